@@ -1,0 +1,87 @@
+"""Read one CSV export with many tasks, although its quoted fields may hold line breaks.
+
+Spark gives such a file to a single task, because a task starting in the middle cannot know
+whether it is inside quotes. That only depends on how many quotes came before. So the file is
+read as plain lines, block by block, and a running count of quotes tells where records end.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from starwharf.functions import csv_text
+from starwharf.functions.numbers import or_zero
+from starwharf.operators.joins import look_up
+from starwharf.operators.running import running_totals
+from starwharf.storage import materialise
+
+
+def records_from_lines(text_files: DataFrame) -> DataFrame:
+    """The ``(path, layout, record)`` rows of exports read with ``text(lineSep="\\n")``."""
+    lines = text_files.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        csv_text.decode(F.col("value").cast("binary")).alias("text"),
+    )
+    records = _join_lines(materialise(_mark_record_bounds(lines), "export-lines"))
+
+    first = F.min(F.struct("place", "record"))
+    headers = (
+        records.where(F.col("place.block") == 0)
+        .groupBy("path")
+        .agg(first.place.alias("header_place"), csv_text.header_names(first.record).alias("names"))
+        .select("path", "header_place", csv_text.layout(F.col("names")).alias("layout"))
+    )
+    return (
+        look_up(records, [(materialise(headers, "export-headers"), ["path"])], spread_by="place")
+        .where(F.col("place") != F.col("header_place"))
+        .select("path", "layout", "record")
+    )
+
+
+def _mark_record_bounds(lines: DataFrame) -> DataFrame:
+    """Add whether each line ``starts`` and ``ends`` outside quotes."""
+    lines = lines.withColumn("quotes", F.regexp_count("text", F.lit('"')))
+    earlier_blocks = (
+        Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    blocks = (
+        lines.groupBy("path", "block")
+        .agg(F.sum("quotes").alias("quotes"))
+        .select("path", "block", or_zero(F.sum("quotes").over(earlier_blocks)).alias("carried"))
+    )
+    block_so_far = (
+        Window.partitionBy("path", "block")
+        .orderBy("line")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    counted = lines.join(blocks, ["path", "block"], "left").withColumn(
+        "seen", F.col("carried") + F.sum("quotes").over(block_so_far)
+    )
+    return counted.select(
+        "path",
+        F.struct("block", "line").alias("place"),
+        "text",
+        ((F.col("seen") - F.col("quotes")) % 2 == 0).alias("starts"),
+        (F.col("seen") % 2 == 0).alias("ends"),
+    )
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Turn marked lines into non-empty records. Only records of several lines are shuffled."""
+    is_whole = F.col("starts") & F.col("ends")
+    pieces = running_totals(
+        lines.where(~is_whole), {"starts": F.col("starts").cast("int")}, ["place"], ["path"]
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("place", "text")))
+    joined = pieces.groupBy("path", "running_starts").agg(
+        F.min("place").alias("place"), F.array_join(in_order.text, "\n").alias("text")
+    )
+    return (
+        lines.where(is_whole)
+        .unionByName(joined, allowMissingColumns=True)
+        .select("path", "place", csv_text.without_carriage_return(F.col("text")).alias("record"))
+        .where(F.col("record") != "")
+    )
