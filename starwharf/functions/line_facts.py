@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 def delivery_days() -> Column:
     """Days from ordering to shipping; 0 if the line is unshipped or shipped before its order."""
-    return F.greatest(F.datediff("shipping_date", "order_date"), F.lit(0))
+    return F.expr("greatest(datediff(shipping_date, order_date), 0)")
 
 
 def missed_promise() -> Column:
     """Whether shipping took longer than promised; null while either duration is unknown."""
-    return F.col("days_ship_real") > F.col("days_ship_sched")
+    return F.expr("days_ship_real > days_ship_sched")
 
 
 def is_late() -> Column:
@@ -23,9 +23,8 @@ def is_late() -> Column:
 
 def profit_margin() -> Column:
     """Profit as a fraction of the amount charged, to 4 places; 0 for free lines and returns."""
-    charged = F.col("order_item_total")
-    margin = F.round(F.try_divide("profit", charged), 4)
-    return F.when(charged > 0, margin).otherwise(0).cast("decimal(24,4)")
+    margin = F.expr("if(order_item_total > 0, round(profit / order_item_total, 4), 0)")
+    return margin.cast("decimal(24,4)")
 
 
 def derived_columns() -> dict[str, Column]:

@@ -1,4 +1,4 @@
-"""The named business measures, each an aggregate over fact lines that carries its own name.
+"""The named business measures, each an aggregate over fact lines.
 
 A measure is defined once here and evaluated anew for every group, because distinct counts and
 ratios do not add up from smaller groups.
@@ -6,11 +6,11 @@ ratios do not add up from smaller groups.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
-from starwharf.functions.numbers import or_zero, ratio
-
 # The report's status colours and the on-time rates at which amber and green begin.
 RED, AMBER, GREEN = "#D64550", "#E9C46A", "#2A9D8F"
 AMBER_FROM, GREEN_FROM = 0.90, 0.95
@@ -19,86 +19,48 @@ AMBER_FROM, GREEN_FROM = 0.90, 0.95
 SMALL_REGION_ORDERS = 100
 
 
-def line_count() -> Column:
-    """Order lines."""
-    return F.count("*").alias("line_count")
-
-
-def total_sales() -> Column:
-    """Sales before discount."""
-    return F.sum("sales").alias("total_sales")
-
-
-def total_profit() -> Column:
-    """Profit, null if no line has any."""
-    return F.sum("profit").alias("total_profit")
-
-
-def total_units() -> Column:
-    """Units sold less units returned."""
-    return F.sum("quantity").alias("total_units")
-
-
-def total_orders() -> Column:
-    """Distinct orders."""
-    return F.count_distinct("order_id").alias("total_orders")
-
-
-def profit_margin() -> Column:
-    """Total profit as a fraction of total sales."""
-    return ratio(total_profit(), total_sales()).alias("profit_margin")
-
-
-def avg_order_value() -> Column:
-    """Sales per distinct order."""
-    return ratio(total_sales(), total_orders()).alias("avg_order_value")
-
-
-def on_time_orders() -> Column:
-    """Lines that are not late. The delivery page calls lines orders."""
-    return F.count_if(~F.col("is_late")).alias("on_time_orders")
-
-
-def late_lines() -> Column:
-    """Late lines."""
-    return F.count_if("is_late").alias("late_lines")
-
-
-def late_orders() -> Column:
-    """Late lines, under the name they have on the delivery page."""
-    return late_lines().alias("late_orders")
-
-
-def on_time_rate() -> Column:
-    """The fraction of lines that are not late."""
-    return ratio(on_time_orders(), line_count()).alias("on_time_rate")
-
+@dataclass(frozen=True)
+class Measure:
+    """An aggregate in Spark SQL. Calling it gives a column under the measure's name."""
 
-def late_rate() -> Column:
-    """What the on-time rate leaves to 1, so 1 for a selection without lines."""
-    return F.coalesce(ratio(late_lines(), line_count()), F.lit(1.0)).alias("late_rate")
+    name: str
+    sql: str
 
+    def __call__(self) -> Column:
+        return F.expr(f"{self.sql} AS {self.name}")
 
-def late_risk_rate() -> Column:
-    """The mean of the source's own 0/1 lateness flag."""
-    return F.avg("late_delivery_risk").alias("late_risk_rate")
 
+def _per(numerator: Measure, denominator: Measure) -> str:
+    return f"try_divide(double({numerator.sql}), double({denominator.sql}))"
 
-def avg_delivery_days() -> Column:
-    """Mean days from ordering to shipping."""
-    return F.avg("delivery_days").alias("avg_delivery_days")
 
+line_count = Measure("line_count", "count(*)")
+total_sales = Measure("total_sales", "sum(sales)")
+total_profit = Measure("total_profit", "sum(profit)")
+total_units = Measure("total_units", "sum(quantity)")
+total_orders = Measure("total_orders", "count(DISTINCT order_id)")
+profit_margin = Measure("profit_margin", _per(total_profit, total_sales))
+avg_order_value = Measure("avg_order_value", _per(total_sales, total_orders))
 
-def colour_of(rate: Column) -> Column:
-    """The status colour of an on-time rate. No rate at all shows red."""
-    rate = or_zero(rate)
-    colour = F.when(rate >= GREEN_FROM, GREEN).when(rate >= AMBER_FROM, AMBER).otherwise(RED)
-    return colour.alias("status_colour")
+late_lines = Measure("late_lines", "count_if(is_late)")
+# The delivery page speaks of orders but counts lines.
+late_orders = Measure("late_orders", late_lines.sql)
+on_time_orders = Measure("on_time_orders", "count_if(NOT is_late)")
+on_time_rate = Measure("on_time_rate", _per(on_time_orders, line_count))
+late_risk_rate = Measure("late_risk_rate", "avg(late_delivery_risk)")
+avg_delivery_days = Measure("avg_delivery_days", "avg(delivery_days)")
 
+# A selection without lines has nothing on time, so its late rate is 1 and it shows red.
+late_rate = Measure("late_rate", f"coalesce({_per(late_lines, line_count)}, 1)")
+status_colour = Measure(
+    "status_colour",
+    f"""CASE WHEN {on_time_rate.sql} >= {GREEN_FROM} THEN '{GREEN}'
+             WHEN {on_time_rate.sql} >= {AMBER_FROM} THEN '{AMBER}'
+             ELSE '{RED}' END""",
+)
 
-def status_colour() -> Column:
-    """The colour of the on-time rate."""
-    return colour_of(on_time_rate())
+COMMERCIAL = (total_sales, total_profit, total_orders, total_units, profit_margin, avg_order_value)
+DELIVERY = (on_time_orders, late_orders, on_time_rate, late_rate, late_risk_rate, avg_delivery_days)
 
 
 def is_worst_region(*selection: str, small_region_orders: int = SMALL_REGION_ORDERS) -> Column:

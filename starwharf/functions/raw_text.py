@@ -2,10 +2,15 @@
 
 Text that is missing or cannot be read becomes null; it never fails a job. Each cast sits behind
 a pattern, because Spark's casts accept more than the export format does and are slow to reject.
+
+The rules are SQL text and take the name of a column. They are applied to dozens of columns at
+once, and one parsed expression is far cheaper to plan than a tree of ``Column`` calls.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,91 +19,103 @@ from starwharf.schemas import CLEAN_COLUMNS, Kind
 # What exports write where there is no value, once spaces are trimmed.
 MISSING_TEXTS = ("", "nan")
 
-NUMBER_TYPE = "decimal(18,8)"
-
 _DIGITS = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _INTEGER = r"\A\s*+[+-]?\d++\s*+\z"
 _PLAIN_NUMBER = rf"\A\s*+{_DIGITS}\s*+\z"
 _ANY_NUMBER = rf"\A\s*+{_DIGITS}(?:[eE][+-]?\d++)?\s*+\z"
 _MONTH_DAY_YEAR = r"\A\s*+(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (?:[01]?\d|2[0-3]):[0-5]\d\s*+\z"
+_SEPARATOR_BUT_SPACE = r"[^\p{L}\p{N} ]"
+_MARKED_SPACE = r"\u0000 "
 
-_WORD_BREAK = "\x00 "
+_COLUMNS = {column.name: column for column in CLEAN_COLUMNS}
 
 
-def is_present(text: Column) -> Column:
+def is_present(column: str) -> Column:
     """True unless the text is null, blank or ``nan``. Never null."""
-    return text.isNotNull() & ~F.trim(text).isin(*MISSING_TEXTS)
+    return F.expr(_present(_quoted(column)))
 
 
-def unless_missing(text: Column) -> Column:
+def unless_missing(column: str) -> Column:
     """The text exactly as it stands, or null if it is missing."""
-    return F.when(is_present(text), text)
+    text = _quoted(column)
+    return F.expr(f"CASE WHEN {_present(text)} THEN {text} END")
 
 
-def is_number(text: Column) -> Column:
+def is_number(column: str) -> Column:
     """Whether the text is written like a number, of whatever size."""
-    return text.rlike(_ANY_NUMBER)
+    return F.col(_quoted(column)).rlike(_ANY_NUMBER)
+
+
+def read_as(kind: Kind, column: str) -> Column:
+    """Read a column of raw text by the rule of a kind."""
+    return F.expr(_RULES[kind](_quoted(column)))
+
+
+def clean_column(name: str) -> Column:
+    """The clean column ``name``, read from its raw source column."""
+    column = _COLUMNS[name]
+    return F.expr(f"{_RULES[column.kind](column.source)} AS {name}")
+
+
+def sources_of(*names: str) -> list[str]:
+    """The raw columns that the named clean columns are read from."""
+    return [_COLUMNS[name].source for name in names]
 
 
-def as_integer(text: Column) -> Column:
-    """A sign and digits as a bigint: ``007`` is 7, while ``17.0`` is unreadable."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+def _quoted(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
 
 
-def as_flag(text: Column) -> Column:
-    """An integer within 32 bits."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
+def _present(text: str) -> str:
+    return f"({text} IS NOT NULL AND trim({text}) NOT IN {MISSING_TEXTS})"
 
 
-def as_number(text: Column) -> Column:
-    """Digits with an optional point and exponent, rounded half away from zero to 8 places."""
-    exact = text.try_cast(NUMBER_TYPE)
-    # An exponent such as e-999999999 is judged by size first; expanding it would stall the task.
-    size = F.abs(text.try_cast("double"))
-    with_exponent = F.when(size < 1e-9, F.lit(0).cast(NUMBER_TYPE)).when(size < 1e11, exact)
-    return F.when(text.rlike(_PLAIN_NUMBER), exact).when(is_number(text), with_exponent)
+def _integer(text: str, sql_type: str = "BIGINT") -> str:
+    """A sign and digits: ``007`` is 7, while ``17.0`` is unreadable."""
+    return f"CASE WHEN {text} RLIKE r'{_INTEGER}' THEN try_cast({text} AS {sql_type}) END"
 
 
-def as_date(text: Column) -> Column:
+def _number(text: str) -> str:
+    """Digits with an optional point and exponent, rounded half away from zero to 8 places.
+
+    An exponent such as e-999999999 is judged by size first; expanding it would stall the task.
+    """
+    size = f"abs(try_cast({text} AS DOUBLE))"
+    return f"""try_cast(
+        CASE WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN {text}
+             WHEN {text} RLIKE r'{_ANY_NUMBER}' THEN
+                 CASE WHEN {size} < 1e-9 THEN '0' WHEN {size} < 1e11 THEN {text} END
+        END AS DECIMAL(18, 8))"""
+
+
+def _date(text: str) -> str:
     """The day of a ``M/D/YYYY H:MM`` text, if both the day and the time exist."""
-    iso_day = F.regexp_replace(text, _MONTH_DAY_YEAR, "$3-$1-$2")
-    return F.when(text.rlike(_MONTH_DAY_YEAR), iso_day.try_cast("date"))
+    iso_day = f"regexp_replace({text}, r'{_MONTH_DAY_YEAR}', '$3-$1-$2')"
+    return f"CASE WHEN {text} RLIKE r'{_MONTH_DAY_YEAR}' THEN try_cast({iso_day} AS DATE) END"
 
 
-def as_label(text: Column) -> Column:
+def _label(text: str) -> str:
     """The text without outer spaces. Tabs and no-break spaces are part of the label."""
-    return F.when(is_present(text), F.trim(text))
+    return f"CASE WHEN {_present(text)} THEN trim({text}) END"
 
 
-def title_case(text: Column) -> Column:
+def _title_label(text: str) -> str:
     """Capitalise every run of letters and digits: ``o'neil (2ND)`` gives ``O'Neil (2nd)``.
 
     ``initcap`` starts words only after a space, so a marked space is put behind every other
     separator and taken out afterwards. The mark is a separator itself, which keeps a mark
     already in the text apart from an inserted one.
     """
-    spaced = F.regexp_replace(text, r"[^\p{L}\p{N} ]", f"$0{_WORD_BREAK}")
-    return F.replace(F.initcap(spaced), F.lit(_WORD_BREAK))
-
-
-_READERS = {
-    Kind.INTEGER: as_integer,
-    Kind.FLAG: as_flag,
-    Kind.NUMBER: as_number,
-    Kind.DATE: as_date,
-    Kind.LABEL: as_label,
-    Kind.UPPER_LABEL: lambda text: F.upper(as_label(text)),
-    Kind.TITLE_LABEL: lambda text: title_case(as_label(text)),
+    spaced = f"regexp_replace({_label(text)}, r'{_SEPARATOR_BUT_SPACE}', '$0{_MARKED_SPACE}')"
+    return f"replace(initcap({spaced}), '{_MARKED_SPACE}')"
+
+
+_RULES: dict[Kind, Callable[[str], str]] = {
+    Kind.INTEGER: _integer,
+    Kind.FLAG: lambda text: _integer(text, "INT"),
+    Kind.NUMBER: _number,
+    Kind.DATE: _date,
+    Kind.LABEL: _label,
+    Kind.UPPER_LABEL: lambda text: f"upper({_label(text)})",
+    Kind.TITLE_LABEL: _title_label,
 }
-_COLUMNS = {column.name: column for column in CLEAN_COLUMNS}
-
-
-def read_as(kind: Kind, text: Column) -> Column:
-    """Read raw text by the rule of its kind."""
-    return _READERS[kind](text)
-
-
-def clean_column(name: str) -> Column:
-    """The clean column ``name``, read from its raw source column."""
-    column = _COLUMNS[name]
-    return read_as(column.kind, F.col(column.source)).alias(name)

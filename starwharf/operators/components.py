@@ -1,33 +1,57 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
-never adds edges, and a chain of n nodes takes about log n passes rather than n.
+never adds edges, and a chain of n nodes takes about log n passes rather than n. Before the first
+pass each task contracts the edges it holds, which settles most small components at once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwharf.operators.joins import look_up
-from starwharf.storage import materialise
+from starwharf.storage import materialise, staged
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """Map each ``node`` to the ``root`` of its component, which is the smallest node in it.
 
-    ``edges`` has two columns of nodes, in either order. Roots themselves get no row.
+    ``edges`` has two bigint columns of nodes, in either order. Roots themselves get no row.
     """
     one, other = edges.columns
     links = edges.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     )
-    links = materialise(links.distinct(), "links")
+    links = materialise(_contract_batches(links.distinct()), "links")
     while not _are_stars(links):
-        links = materialise(_small_star(materialise(_large_star(links), "links")), "links")
+        with staged(_large_star(links), "links") as handed_on:
+            links = materialise(_small_star(handed_on), "links")
     return links.toDF("node", "root")
 
 
+def _contract_batches(links: DataFrame) -> DataFrame:
+    """Replace each Arrow batch of links by stars that connect the same nodes."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
+            ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+            while (ends[0] != ends[1]).any():
+                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+                while (root[root] != root).any():
+                    root = root[root]
+                ends = root[ends]
+            is_leaf = nodes[root] != nodes
+            yield pa.record_batch([nodes[is_leaf], nodes[root][is_leaf]], names=["high", "low"])
+
+    return links.sortWithinPartitions("low").mapInArrow(contract, "high bigint, low bigint")
+
+
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("lowest"))
 

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starwharf.operators.joins import join_null_safe
+from starwharf.storage import checkpoint
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
     """Keep the first row of each key. Null keys form one group.
@@ -15,25 +18,32 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[Column
     each task sends at most one row per key.
     """
     rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order_by))
-    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
 def flag_first_per_key(
-    rows: DataFrame, key: Sequence[str], order_by: Sequence[Column], flag: str
+    rows: DataFrame, key: Sequence[str], order_by: Sequence[Column], flag: str, hot: DataFrame
 ) -> DataFrame:
     """Keep all rows and add ``flag``, true for exactly the first row of each key.
 
-    No row can be dropped early here, so the contest has two stages. Rows first compete within
-    their input partition, and only the winners of these heats meet in one task.
+    No row can be dropped early here, so the ``hot`` keys, as ``joins.hot_keys`` lists them, have
+    a contest in two stages. Their rows first compete within their input partition, and only the
+    winners of these heats meet in one task. All other rows are shuffled once.
     """
 
     def is_first(*within: Column | str) -> Column:
         return F.row_number().over(Window.partitionBy(*key, *within).orderBy(*order_by)) == 1
 
+    hot = F.broadcast(checkpoint(hot))
+    if hot.isEmpty():
+        return rows.withColumn(flag, is_first())
+
     won_heat = F.col(flag)
-    return (
-        rows.withColumn("_heat", F.spark_partition_id())
+    crowded = (
+        join_null_safe(rows, hot, key, "semi")
+        .withColumn("_heat", F.spark_partition_id())
         .withColumn(flag, is_first("_heat"))
         .withColumn(flag, won_heat & is_first(F.when(~won_heat, F.col("_heat"))))
         .drop("_heat")
     )
+    return join_null_safe(rows, hot, key, "anti").withColumn(flag, is_first()).unionByName(crowded)

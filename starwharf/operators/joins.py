@@ -7,6 +7,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwharf.operators.sizing import fits_broadcast
+
 # A key gets one share of a salted join for each time it has this many rows.
 ROWS_PER_SHARE = 250_000
 
@@ -15,17 +17,6 @@ ROWS_PER_SHARE = 250_000
 MAX_HOT_KEYS = 10_000
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the size of ``rows``; for a stored table, from its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
 def look_up(
     rows: DataFrame,
     tables: Iterable[tuple[DataFrame, Sequence[str]]],

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 from starwharf.operators.running import running_totals
 
+# Values are ranked in bands about 1 / 256 of their own size wide. Even the largest decimals
+# make a group no more than some tens of thousands of bands.
+_BANDS_PER_E_FOLD = 256
+
 
 def distribution(rows: DataFrame, column: str, group_by: Sequence[str]) -> DataFrame:
     """One row per group and distinct non-null ``value`` of ``column``.
@@ -27,7 +31,8 @@ def distribution(rows: DataFrame, column: str, group_by: Sequence[str]) -> DataF
         .agg(F.count("*").alias("rows"))
     )
     amounts = {"rows": F.col("rows"), "sum": F.col("value") * F.col("rows").cast("decimal(19,0)")}
-    return running_totals(counts, amounts, ["value"], group_by)
+    band = F.expr(f"floor(sign(value) * log1p(abs(value)) * {_BANDS_PER_E_FOLD})")
+    return running_totals(counts, amounts, ["value"], group_by, ranges=band)
 
 
 def quantile(percent: int) -> Column:

@@ -2,17 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TOTAL_SLICE = "total"
 
+_STRIPES = 8
 
-def cells(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One ``(column_name, value)`` row per cell, so one expression serves many columns."""
-    return rows.unpivot([], list(columns or rows.columns), "column_name", "value")
+
+def cells(stored: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One ``(column_name, value)`` row per cell, so one expression serves many columns.
+
+    The columns are scanned in several stripes. In a columnar table no byte is read twice, and
+    even a single row group keeps several tasks busy.
+    """
+    names = list(columns or stored.columns)
+    stripes = [names[first::_STRIPES] for first in range(min(_STRIPES, len(names)))]
+    return union_all(stored.unpivot([], stripe, "column_name", "value") for stripe in stripes)
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more frames, matching columns by name. Absent columns are null."""
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
 
 
 def with_row_for_each(summary: DataFrame, column: str, labels: Sequence[str]) -> DataFrame:

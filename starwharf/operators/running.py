@@ -1,4 +1,8 @@
-"""Running totals and dense numbering over more rows than one task can sort."""
+"""Running totals and dense numbering over more rows than one task can sort.
+
+A plain window would sort each group, or the whole input, in one task. Here the rows are cut into
+consecutive ranges. Each range is summed on its own and then lifted by the ranges before it.
+"""
 
 from __future__ import annotations
 
@@ -16,18 +20,20 @@ def running_totals(
     amounts: Mapping[str, Column],
     order_by: Sequence[Column | str],
     group_by: Sequence[str] = (),
+    ranges: Column | None = None,
 ) -> DataFrame:
     """Add ``running_<name>`` and ``overall_<name>`` for each of the non-null ``amounts``.
 
-    A plain window would sort each group, or the whole input, in one task. Here the rows are cut
-    into sorted ranges; each range is summed on its own and then lifted by the total of the
-    ranges before it. ``order_by`` must tell the rows of a group apart.
+    ``order_by`` must tell the rows of a group apart. ``ranges`` is an expression that never
+    falls along that order; without one, Spark chooses ranges of about equal size.
     """
-    # Range bounds come from a sample, so they are pinned before two steps rely on them.
-    stretch = F.struct(F.spark_partition_id().alias("range"), *group_by)
-    ranged = checkpoint(
-        rows.repartitionByRange(*group_by, *order_by).withColumn("_stretch", stretch)
-    )
+    if ranges is None:
+        # Spark draws range bounds at random, so they are pinned before two steps rely on them.
+        stretch = F.struct(F.spark_partition_id().alias("range"), *group_by)
+        ranged = rows.repartitionByRange(*group_by, *order_by)
+        ranged = checkpoint(ranged.withColumn("_stretch", stretch))
+    else:
+        ranged = rows.withColumn("_stretch", F.struct(ranges.alias("range"), *group_by))
 
     group = Window.partitionBy(*[f"_stretch.{name}" for name in group_by])
     earlier = group.orderBy("_stretch.range").rowsBetween(Window.unboundedPreceding, -1)
@@ -54,6 +60,17 @@ def running_totals(
 
 
 def number_rows(rows: DataFrame, name: str, order_by: Sequence[Column | str]) -> DataFrame:
-    """Put a bigint column ``name`` first that counts the rows 1, 2, 3 in the given order."""
-    counted = running_totals(rows, {"rows": F.lit(1)}, order_by)
-    return counted.select(F.col("running_rows").alias(name), *rows.columns)
+    """Put a bigint column ``name`` first that counts the rows 1, 2, 3 in the given order.
+
+    Spark's increasing ids have no gaps within a partition, so this needs only one shuffle.
+    """
+    ranged = checkpoint(
+        rows.repartitionByRange(*order_by)
+        .sortWithinPartitions(*order_by)
+        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+    )
+    last_number = F.sum(F.count("*")).over(Window.orderBy("_range"))
+    shifts = ranged.groupBy("_range").agg((last_number - F.max("_id")).alias("_shift"))
+    # There is one shift per partition, however many rows there are.
+    numbered = ranged.join(F.broadcast(shifts), "_range")
+    return numbered.select(F.expr("_id + _shift").alias(name), *rows.columns)

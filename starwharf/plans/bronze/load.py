@@ -6,32 +6,37 @@ the later layers can always be rebuilt from here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starwharf.plans.profiling import exact
 from starwharf.schemas import RAW_COLUMNS
 from starwharf.session import in_parallel
 from starwharf.sources import exports
-from starwharf.sources.warehouse import RAW_TABLE, Warehouse, as_dicts, require_rows
-from starwharf.storage import materialise
+from starwharf.sources.warehouse import Warehouse, as_dicts, require_rows
+from starwharf.storage import staged
 
-QUARANTINE_TABLE = "bronze/quarantine"
+RAW_TABLE = "bronze/table=orders_raw"
+QUARANTINE_TABLE = "bronze/table=quarantine"
+QUARANTINE_COLUMNS = ("file_name", "problem", "record")
 PREVIEW_COLUMNS = ("order_id", "order_item_id", "sales", "order_region")
 
 
 def load_by_header(folder: str, warehouse: Warehouse, *, profile: bool = True) -> DataFrame:
     """Replace the raw table with the exports in ``folder``, matching columns by header name."""
-    records = _staged(exports.read_by_header(warehouse.spark, folder))
-    if profile:
+    parsed = exports.read_by_header(warehouse.spark, folder)
+    if not profile:
+        return _land(parsed.drop("clean_header"), warehouse)
+    # A profile takes several passes, and each needs only some columns of the parsed records.
+    with staged(parsed, "export-records") as records:
         supplied = _supplied_columns(records) or RAW_COLUMNS
         warehouse.report("export_profile", **exact.profile(sound(records).select(*supplied)))
-    return _land(records, warehouse)
+        return _land(records.drop("clean_header"), warehouse)
 
 
 def load_by_position(folder: str, warehouse: Warehouse) -> DataFrame:
     """Replace the raw table with the exports in ``folder``, whatever their headers say."""
-    return _land(_staged(exports.read_by_position(warehouse.spark, folder)), warehouse)
+    return _land(exports.read_by_position(warehouse.spark, folder), warehouse)
 
 
 def sound(records: DataFrame) -> DataFrame:
@@ -41,7 +46,7 @@ def sound(records: DataFrame) -> DataFrame:
 
 def rejected(records: DataFrame) -> DataFrame:
     """The other records as they go to quarantine: file, problem and whole text."""
-    return records.where(F.col("problem").isNotNull()).select("file_name", "problem", "record")
+    return records.where(F.col("problem").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
 def _staged(records: DataFrame) -> DataFrame:
@@ -58,18 +63,27 @@ def _supplied_columns(records: DataFrame) -> list[str]:
 
 
 def _land(records: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Write both tables, and fail unless together they hold every record that was read."""
-    raw, quarantined, records_read = in_parallel(
+    """Write both tables in one pass, and fail unless they hold every record that was read."""
+    read = Observation()
+    table = F.when(F.col("problem").isNull(), "orders_raw").otherwise("quarantine")
+    raw, quarantine = warehouse.replace_split(
+        "bronze",
+        records.observe(read, F.count("*").alias("records")).withColumn("table", table),
+        {"orders_raw": RAW_COLUMNS, "quarantine": QUARANTINE_COLUMNS},
+    )
+    rows, quarantined, sample = in_parallel(
         warehouse.spark,
-        lambda: warehouse.replace(RAW_TABLE, sound(records).select(*RAW_COLUMNS)),
-        lambda: warehouse.replace(QUARANTINE_TABLE, rejected(records)).count(),
-        records.count,
+        raw.count,
+        quarantine.count,
+        lambda: as_dicts(exact.sample_rows(raw, PREVIEW_COLUMNS, 5)),
     )
+    records_read = read.get["records"]
+    require_rows("The raw layer", rows + quarantined, records_read)
     warehouse.report(
         "raw_layer",
         records_read=records_read,
         records_quarantined=quarantined,
-        rows=require_rows(raw, records_read - quarantined, RAW_TABLE),
-        sample=as_dicts(exact.sample_rows(raw, PREVIEW_COLUMNS, 5)),
+        rows=rows,
+        sample=sample,
     )
     return raw

@@ -5,19 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starwharf.plans.bronze import audit, load
-from starwharf.sources.archive import restored_folder
+from starwharf.sources.archive import restored_exports
 from starwharf.sources.tables import read_table
 from starwharf.sources.warehouse import Warehouse
 
 
-def bronze_profile_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_profile_and_load(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Profile the exports, then land their text by header name."""
-    return load.load_by_header(restored_folder(spark, data_dir), Warehouse.fresh(spark, "bronze"))
+    with restored_exports(spark, data_dir) as folder:
+        return load.load_by_header(folder, Warehouse.at(spark, output))
 
 
-def bronze_declared_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_declared_load(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Land the exports' text by position in the declared columns."""
-    return load.load_by_position(restored_folder(spark, data_dir), Warehouse.fresh(spark, "bronze"))
+    with restored_exports(spark, data_dir) as folder:
+        return load.load_by_position(folder, Warehouse.at(spark, output))
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,14 +76,14 @@ def build_calendar(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.build(CALENDAR_TABLE, lambda: calendar(lines))
 
 
-def build_dimensions(lines: DataFrame, warehouse: Warehouse) -> None:
-    """Replace the three keyed dimensions and the calendar, side by side."""
+def build_dimensions(lines: DataFrame, warehouse: Warehouse) -> dict[Dimension, DataFrame]:
+    """Replace the calendar and the three keyed dimensions side by side, and return the latter."""
     keyed = [partial(build_dimension, lines, dimension, warehouse) for dimension in DIMENSIONS]
-    in_parallel(warehouse.spark, *keyed, partial(build_calendar, lines, warehouse))
+    _, *members = in_parallel(warehouse.spark, partial(build_calendar, lines, warehouse), *keyed)
+    return dict(zip(DIMENSIONS, members))
 
 
 def build_star(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace all five tables and return the fact."""
-    build_dimensions(lines, warehouse)
-    members = {dimension: warehouse.read(dimension_table(dimension)) for dimension in DIMENSIONS}
+    members = build_dimensions(lines, warehouse)
     return warehouse.build(FACT_TABLE, lambda: fact_rows(lines, members))

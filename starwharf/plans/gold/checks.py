@@ -1,121 +1,103 @@
 """The guarantees a database gives through constraints, checked here as jobs.
 
-A check is a row of ``check_name``, ``observed``, ``expected`` and ``passed``. A failed check is
-recorded and logged but stops nothing, so one run shows everything that is wrong.
+A check is a row of ``check_name``, ``observed``, ``expected`` and ``passed``. All checks of a run
+are evaluated and reported before any of them stops it, so one run shows everything that is wrong.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwharf.functions.dates import days_spanned
-from starwharf.functions.measures import line_count, total_sales
-from starwharf.functions.numbers import AMOUNT_TYPE, or_zero
-from starwharf.operators.reshape import with_row_for_each
-from starwharf.schemas import DIMENSIONS, PRODUCTS
-from starwharf.sources.star import Star
-from starwharf.sources.warehouse import CALENDAR_TABLE, FACT_TABLE, Warehouse, dimension_table
+from starwharf.operators.reshape import union_all, with_row_for_each
+from starwharf.schemas import DIMENSIONS
+from starwharf.sources.warehouse import (
+    CALENDAR_TABLE,
+    FACT_TABLE,
+    Warehouse,
+    as_dicts,
+    dimension_table,
+)
 
 log = logging.getLogger(__name__)
 
 
-def key_check(name: str, table: DataFrame, key: str) -> DataFrame:
-    """Count the rows that break a primary key by repeating it or lacking it."""
-    return _checks(table, {name: (F.count("*") - F.count_distinct(key), F.lit(0))})
+class FailedCheckError(RuntimeError):
+    """A table that was just written breaks a guarantee that its readers rely on."""
+
+
+def key_checks(keys: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Per ``name: (table, key)``, count the rows that repeat the primary key or lack it."""
+    values = union_all(
+        table.selectExpr(f"'{name}' AS check_name", f"{key} AS key")
+        for name, (table, key) in keys.items()
+    )
+    broken = values.groupBy("check_name").agg(F.expr("count(*) - count(DISTINCT key) AS observed"))
+    return _judged(with_row_for_each(broken, "check_name", list(keys)), "coalesce(observed, 0)", "0")
 
 
 def calendar_checks(days: DataFrame) -> DataFrame:
     """Check that no day comes twice and none between the first and the last is left out."""
-    spanned = or_zero(days_spanned(F.min("full_date"), F.max("full_date")))
-    unbroken = _checks(days, {"calendar_days": (F.count("*"), spanned)})
-    return key_check("dim_date_key", days, "date_key").union(unbroken)
+    checks = {
+        "dim_date_key": ("count(*) - count(DISTINCT date_key)", "0"),
+        "calendar_days": ("count(*)", _days_spanned("full_date")),
+    }
+    return _judged(_figures(days, checks))
 
 
 def star_checks(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Hold a written star against the lines it was built from."""
     fact, days = warehouse.read(FACT_TABLE), warehouse.read(CALENDAR_TABLE)
-    order_days = or_zero(days_spanned(F.min("order_date"), F.max("order_date")))
-    expected_rows, expected_days = lines.agg(F.count("*"), order_days).first()
-
-    lookups = {f"null_{d.key}": (F.count_if(F.isnull(d.key)), F.lit(0)) for d in DIMENSIONS}
-    parts = [
-        *[key_check(f"{d.table}_key", warehouse.read(dimension_table(d)), d.key) for d in DIMENSIONS],
-        key_check("dim_date_key", days, "date_key"),
-        key_check("fact_key", fact, "order_item_id"),
-        _checks(fact, {**lookups, "fact_rows": (F.count("*"), F.lit(expected_rows))}),
-        _checks(days, {"calendar_days": (F.count("*"), F.lit(expected_days))}),
+    keys = {f"{d.table}_key": (warehouse.read(dimension_table(d)), d.key) for d in DIMENSIONS}
+    keys |= {"dim_date_key": (days, "date_key"), "fact_key": (fact, "order_item_id")}
+
+    # Where a check compares two tables, each gives its own side and 0 for the other.
+    lookups = {f"null_{d.key}": (f"count_if({d.key} IS NULL)", "0") for d in DIMENSIONS}
+    wanted = {"fact_rows": ("0", "count(*)"), "calendar_days": ("0", _days_spanned("order_date"))}
+    sides = [
+        _figures(fact, {**lookups, "fact_rows": ("count(*)", "0")}),
+        _figures(days, {"calendar_days": ("count(*)", "0")}),
+        _figures(lines, wanted),
     ]
-    return reduce(DataFrame.union, parts)
-
-
-def record(name: str, checks: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store check results as ``reports/<name>`` and log those that failed."""
-    stored = warehouse.replace(f"reports/{name}", checks)
-    for failed in stored.where(~F.col("passed")).collect():
-        log.warning("%s is %s, expected %s", failed.check_name, failed.observed, failed.expected)
-    return stored
+    both = [F.sum(side).alias(side) for side in ("observed", "expected")]
+    return key_checks(keys).union(_judged(union_all(sides).groupBy("check_name").agg(*both)))
+
+
+def record(name: str, checks: DataFrame, warehouse: Warehouse, *, strict: bool = False) -> None:
+    """Report check results under ``name``. A failure is logged, or with ``strict`` is an error."""
+    results = as_dicts(checks)
+    warehouse.report(name, checks=results)
+    failures = "; ".join(
+        "{check_name} is {observed}, expected {expected}".format(**result)
+        for result in results
+        if not result["passed"]
+    )
+    if failures and strict:
+        raise FailedCheckError(failures)
+    if failures:
+        log.warning("%s: %s", name, failures)
 
 
-def product_fanout(lines: DataFrame) -> DataFrame:
-    """Products filed in several ways, and the fact rows and sales their lookup would add."""
-    filings = (
-        lines.dropna(subset=list(PRODUCTS.match_on))
-        .groupBy(*PRODUCTS.attributes)
-        .agg(line_count(), total_sales())
-    )
-    surplus = F.count("*") - 1
-    return (
-        filings.groupBy(*PRODUCTS.match_on)
-        .agg(
-            F.count("*").alias("variants"),
-            F.sum("line_count").alias("line_count"),
-            (F.sum(filings.line_count) * surplus).alias("extra_fact_rows"),
-            (F.sum("total_sales") * surplus).cast(AMOUNT_TYPE).alias("overstated_sales"),
-        )
-        .where(F.col("variants") > 1)
+def _figures(table: DataFrame, checks: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Evaluate the SQL aggregates of ``name: (observed, expected)`` in one pass over a table."""
+    rows = ", ".join(
+        f"('{name}' AS check_name, bigint({observed}) AS observed, bigint({expected}) AS expected)"
+        for name, (observed, expected) in checks.items()
     )
+    return table.selectExpr(f"inline(array({rows}))")
 
 
-def orphans(star: Star) -> DataFrame:
-    """Per dimension, the lines and sales that reach no member, and the members without lines.
-
-    Uses of a key and its member meet in one aggregation instead of a join, so a hot key shrinks
-    to one row per task before anything is shuffled.
-    """
-    keys = [dimension.key for dimension in DIMENSIONS]
-    mentions = star.fact.unpivot("sales", keys, "key_name", "key").withColumn("is_use", F.lit(True))
-    for dimension in DIMENSIONS:
-        members = star.members(dimension).unpivot([], dimension.key, "key_name", "key")
-        mentions = mentions.unionByName(members, allowMissingColumns=True)
-    per_key = mentions.groupBy("key_name", "key").agg(
-        F.count("is_use").alias("uses"), total_sales(), F.bool_or(F.isnull("is_use")).alias("known")
+def _judged(rows: DataFrame, observed: str = "observed", expected: str = "expected") -> DataFrame:
+    return rows.selectExpr(
+        "check_name",
+        f"bigint({observed}) AS observed",
+        f"bigint({expected}) AS expected",
+        f"{observed} = {expected} AS passed",
     )
 
-    known, uses = F.col("known"), F.col("uses")
-    summary = per_key.groupBy("key_name").agg(
-        F.sum(F.when(known, uses)).alias("matched_lines"),
-        F.sum(F.when(F.isnull("key"), uses)).alias("null_key_lines"),
-        F.sum(F.when(~known & F.isnotnull("key"), uses)).alias("unknown_key_lines"),
-        F.sum(F.when(~known, F.col("total_sales"))).cast(AMOUNT_TYPE).alias("unmatched_sales"),
-        F.count_if(uses == 0).alias("unused_members"),
-    )
-    return with_row_for_each(summary, "key_name", keys).fillna(0)
-
-
-def _checks(table: DataFrame, checks: Mapping[str, tuple[Column, Column]]) -> DataFrame:
-    """Evaluate ``name: (observed, expected)`` aggregates in one pass over a table."""
-    results = [
-        F.struct(
-            F.lit(name).alias("check_name"),
-            observed.cast("bigint").alias("observed"),
-            expected.cast("bigint").alias("expected"),
-            (observed == expected).alias("passed"),
-        )
-        for name, (observed, expected) in checks.items()
-    ]
-    return table.agg(F.array(*results).alias("results")).select(F.inline("results"))
+
+def _days_spanned(day: str) -> str:
+    return f"coalesce(datediff(max({day}), min({day})) + 1, 0)"

@@ -4,67 +4,66 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starwharf.plans.gold import build, checks
+from starwharf.plans.gold import build, checks, lookups
 from starwharf.schemas import CUSTOMERS, GEOGRAPHY, PRODUCTS, Dimension
 from starwharf.sources.star import Star
 from starwharf.sources.tables import read_table
 from starwharf.sources.warehouse import Warehouse
 
 
-def gold_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_star_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build and check the whole star from the typed lines, and return its fact."""
-    fact, _ = _checked_star(spark, data_dir)
+    lines, warehouse = read_table(spark, data_dir, "order_lines"), Warehouse.at(spark, output)
+    fact = build.build_star(lines, warehouse)
+    checks.record("star_checks", checks.star_checks(lines, warehouse), warehouse)
     return fact
 
 
-def gold_build_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_build_checks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the whole star from the typed lines, and return the results of its checks."""
-    _, results = _checked_star(spark, data_dir)
-    return results
+    lines, warehouse = read_table(spark, data_dir, "order_lines"), Warehouse.at(spark, output)
+    build.build_star(lines, warehouse)
+    return warehouse.replace("gold/build_checks", checks.star_checks(lines, warehouse))
 
 
-def gold_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_dim_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the customer dimension: a key for each customer and segment."""
-    return _checked_dimension(spark, data_dir, CUSTOMERS)
+    return _checked_dimension(spark, data_dir, output, CUSTOMERS)
 
 
-def gold_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_dim_products(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the product dimension: a key for each way a product is named and filed."""
-    return _checked_dimension(spark, data_dir, PRODUCTS)
+    return _checked_dimension(spark, data_dir, output, PRODUCTS)
 
 
-def gold_dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_dim_geography(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the geography dimension: a key for each destination."""
-    return _checked_dimension(spark, data_dir, GEOGRAPHY)
+    return _checked_dimension(spark, data_dir, output, GEOGRAPHY)
 
 
-def gold_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_dim_date(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the calendar: every day from the first order to the last."""
-    warehouse = Warehouse.fresh(spark, "calendar")
+    warehouse = Warehouse.at(spark, output)
     days = build.build_calendar(read_table(spark, data_dir, "order_lines"), warehouse)
-    checks.record("calendar_checks", checks.calendar_checks(days), warehouse)
+    checks.record("calendar_checks", checks.calendar_checks(days), warehouse, strict=True)
     return days
 
 
 def product_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn of products whose several filings would multiply fact rows."""
-    return checks.product_fanout(read_table(spark, data_dir, "order_lines"))
+    return lookups.product_fanout(read_table(spark, data_dir, "order_lines"))
 
 
 def star_orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the stored fact's keys against its dimensions, in both directions."""
-    return checks.orphans(Star.stored(spark, data_dir))
-
-
-def _checked_star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    lines, warehouse = read_table(spark, data_dir, "order_lines"), Warehouse.fresh(spark, "gold")
-    fact = build.build_star(lines, warehouse)
-    return fact, checks.record("star_checks", checks.star_checks(lines, warehouse), warehouse)
+    return lookups.orphans(Star.stored(spark, data_dir))
 
 
-def _checked_dimension(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
-    lines, warehouse = read_table(spark, data_dir, "order_lines"), Warehouse.fresh(spark, "gold")
+def _checked_dimension(
+    spark: SparkSession, data_dir: str, output: str | None, dimension: Dimension
+) -> DataFrame:
+    lines, warehouse = read_table(spark, data_dir, "order_lines"), Warehouse.at(spark, output)
     members = build.build_dimension(lines, dimension, warehouse)
-    key_check = checks.key_check(f"{dimension.table}_key", members, dimension.key)
-    checks.record(f"{dimension.table}_checks", key_check, warehouse)
+    key_check = checks.key_checks({f"{dimension.table}_key": (members, dimension.key)})
+    checks.record(f"{dimension.table}_checks", key_check, warehouse, strict=True)
     return members

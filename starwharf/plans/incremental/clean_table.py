@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwharf.functions.dates import month_key
 from starwharf.functions.line_facts import derived_columns
 from starwharf.functions.raw_text import clean_column
 from starwharf.operators.dedup import first_per_key
-from starwharf.plans.silver.clean import LINE_KEY, clean_columns
-from starwharf.schemas import CLEAN_COLUMNS, FEED_REQUIRED, FEED_VERSION
+from starwharf.plans.silver.clean import LINE_KEY, SOURCE_COLUMNS, clean_columns
+from starwharf.schemas import FEED_REQUIRED, FEED_VERSION
 from starwharf.session import in_parallel
-from starwharf.sources.sinks import AppendTable, MergeTable
+from starwharf.sources.sinks import AppendTable, UpsertTable
 from starwharf.sources.warehouse import Warehouse
 
 
@@ -20,16 +19,16 @@ class CurrentOrders:
     """The clean table with, on each row, the feed message that last replaced it."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.table = MergeTable(warehouse, "silver/orders_current", LINE_KEY, month_key("order_date"))
+        self.table = UpsertTable(warehouse, "silver/orders_current", LINE_KEY, FEED_VERSION)
         self.rejected = AppendTable(warehouse, "silver/rejected_messages")
 
     def start_from(self, clean: DataFrame) -> None:
-        """Write the starting rows, unless that has been done. Any message is newer than they are."""
+        """Write the starting rows as batch 0. Any message is newer than they are."""
         no_message = {
             "sent_at": F.lit(None).cast("timestamp_ntz"),
             "feed_id": F.lit(None).cast("bigint"),
         }
-        self.table.create(clean.withColumns(no_message))
+        self.table.upsert(clean.withColumns(no_message), batch_id=0)
 
     def merge(self, messages: DataFrame, batch_id: int) -> None:
         """Apply a batch of raw feed messages, numbered from 1.
@@ -37,22 +36,25 @@ class CurrentOrders:
         A message that lacks a required value is quarantined and changes nothing. Of the others
         the newest for a line wins, also against what earlier batches brought.
         """
-        lacking = [F.when(clean_column(name).isNull(), f"no_{name}") for name in FEED_REQUIRED]
-        refused = messages.select(
-            F.coalesce(*lacking).alias("reason"),
-            *FEED_VERSION,
-            *[column.source for column in CLEAN_COLUMNS],
-        ).where(F.isnotnull("reason"))
-
-        accepted = messages.select(*clean_columns(), *FEED_VERSION).dropna(subset=FEED_REQUIRED)
-        latest = first_per_key(accepted, LINE_KEY, [F.desc(name) for name in FEED_VERSION])
-        changes = latest.withColumns(derived_columns())
         in_parallel(
             messages.sparkSession,
-            lambda: self.rejected.append(refused, batch_id),
-            lambda: self.table.upsert(changes, batch_id, combine=self.table.newest(*FEED_VERSION)),
+            lambda: self.table.upsert(_newest_accepted(messages), batch_id),
+            lambda: self.rejected.append(_refused(messages), batch_id),
         )
 
     def read(self) -> DataFrame:
         """The current clean rows with their ``feed_id``, null where no message has touched them."""
         return self.table.read().drop("sent_at")
+
+
+def _newest_accepted(messages: DataFrame) -> DataFrame:
+    accepted = messages.select(*clean_columns(), *FEED_VERSION).dropna(subset=FEED_REQUIRED)
+    newest = first_per_key(accepted, LINE_KEY, [F.desc(name) for name in FEED_VERSION])
+    return newest.withColumns(derived_columns())
+
+
+def _refused(messages: DataFrame) -> DataFrame:
+    """The other messages as they came, less personal columns, with the first value they lack."""
+    lacking = [F.when(clean_column(name).isNull(), f"no_{name}") for name in FEED_REQUIRED]
+    reason = F.coalesce(*lacking).alias("reason")
+    return messages.select(reason, *FEED_VERSION, *SOURCE_COLUMNS).where("reason IS NOT NULL")

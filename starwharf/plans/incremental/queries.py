@@ -1,4 +1,8 @@
-"""Incremental loads over a data folder. Each works on a written copy; the inputs stay as they are."""
+"""Incremental loads over a data folder.
+
+Each works on a written copy and leaves its inputs as they are. Run again with the same
+``output``, a load goes on from where it stopped and changes nothing that it has finished.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwharf.plans.gold import checks
-from starwharf.plans.incremental import star_load
+from starwharf.plans.incremental import backfill, star_load
 from starwharf.plans.incremental.clean_table import CurrentOrders
 from starwharf.plans.incremental.history import attribute_history
 from starwharf.plans.incremental.restatements import MonthlySummary, changed_lines
@@ -18,9 +22,11 @@ from starwharf.sources.tables import read_table
 from starwharf.sources.warehouse import Warehouse
 
 
-def silver_incremental_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def silver_incremental_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3
+) -> DataFrame:
     """Clean the raw table once, then merge the feed into it batch by batch as it was received."""
-    orders = CurrentOrders(Warehouse.fresh(spark, "upsert"))
+    orders = CurrentOrders(Warehouse.at(spark, output))
     orders.start_from(clean_orders(read_table(spark, data_dir, "orders_raw")))
     feed = read_table(spark, data_dir, "order_feed")
     for batch_id, messages in enumerate(arrival_batches(feed, "received_at", batches), start=1):
@@ -28,38 +34,44 @@ def silver_incremental_upsert(spark: SparkSession, data_dir: str, batches: int =
     return orders.read()
 
 
-def dim_customers_stable_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_customers_stable_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Extend the stored customer dimension by what the typed lines bring, keeping its keys."""
-    warehouse = Warehouse.fresh(spark, "customers")
+    warehouse = Warehouse.at(spark, output)
     stored = read_table(spark, data_dir, CUSTOMERS.table)
     star_load.dimension_store(warehouse, CUSTOMERS).append(stored, batch_id=0)
     lines = read_table(spark, data_dir, "order_lines")
     merged = star_load.extend_dimension(lines, CUSTOMERS, warehouse, batch_id=1)
-    key_check = checks.key_check("dim_customers_key", merged, CUSTOMERS.key)
-    checks.record("load_checks", key_check, warehouse)
+    key_check = checks.key_checks({"dim_customers_key": (merged, CUSTOMERS.key)})
+    checks.record("load_checks", key_check, warehouse, strict=True)
     return merged.select(*stored.columns, (F.col("batch_id") == 1).alias("is_new"))
 
 
-def star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_incremental_load(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Upsert the typed lines into the stored star and return its fact."""
-    warehouse = Warehouse.fresh(spark, "star")
+    warehouse = Warehouse.at(spark, output)
     star_load.copy_star(Star.stored(spark, data_dir), warehouse)
     return star_load.load_lines(read_table(spark, data_dir, "order_lines"), warehouse, batch_id=1)
 
 
-def fact_month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_month_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Supply the months that the stored fact lacks from the typed lines."""
-    fact = star_load.fact_store(Warehouse.fresh(spark, "backfill"))
-    fact.create(read_table(spark, data_dir, "fact_lines"))
+    warehouse = Warehouse.at(spark, output)
+    backfill.split_by_month(read_table(spark, data_dir, "fact_lines"), warehouse)
     members = {dimension: read_table(spark, data_dir, dimension.table) for dimension in DIMENSIONS}
-    lines = read_table(spark, data_dir, "order_lines")
-    return star_load.backfill_months(lines, members, fact, batch_id=1)
+    backfill.backfill_months(read_table(spark, data_dir, "order_lines"), members, warehouse)
+    return backfill.month_totals(warehouse)
 
 
-def monthly_summary_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_summary_maintenance(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Summarise the stored fact, then adjust the summary for the typed lines."""
     stored = read_table(spark, data_dir, "fact_lines")
-    summary = MonthlySummary(Warehouse.fresh(spark, "summary"))
+    summary = MonthlySummary(Warehouse.at(spark, output))
     summary.start_from(stored)
     summary.apply(stored, read_table(spark, data_dir, "order_lines"), batch_id=1)
     return summary.read()
@@ -71,8 +83,10 @@ def restated_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return changed_lines(stored, read_table(spark, data_dir, "order_lines"))
 
 
-def customer_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segment_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store from when to when each customer belonged to which segment."""
     lines = read_table(spark, data_dir, "order_lines")
     periods = attribute_history(lines, "customer_id", "customer_segment")
-    return Warehouse.fresh(spark, "history").replace("gold/customer_segment_history", periods)
+    return Warehouse.at(spark, output).replace("gold/customer_segment_history", periods)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from starwharf.functions.dates import year_and_month
 from starwharf.functions.line_facts import is_late
 from starwharf.functions.numbers import AMOUNT_TYPE
+from starwharf.operators.reshape import union_all
 from starwharf.schemas import LINE_VALUES
-from starwharf.sources.sinks import MergeTable
+from starwharf.sources.sinks import UpsertTable
 from starwharf.sources.warehouse import Warehouse
 
 COMPARED_COLUMNS = ("order_id", *LINE_VALUES)
@@ -47,11 +48,11 @@ class MonthlySummary:
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.table = MergeTable(warehouse, "summaries/monthly", SUMMARY_KEY, F.col("year"))
+        self.table = UpsertTable(warehouse, "summaries/monthly", SUMMARY_KEY)
 
     def start_from(self, stored: DataFrame) -> None:
         """Count the stored lines, unless the summary has been started already."""
-        self.table.create(_add_up(_contributions(stored, sign=1, change=0)))
+        self.table.upsert(_add_up(_contributions(stored, sign=1, change=0)), batch_id=0)
 
     def apply(self, stored: DataFrame, incoming: DataFrame, batch_id: int) -> None:
         """Add a batch, numbered from 1, and take back the versions in ``stored`` it replaces."""
@@ -59,11 +60,7 @@ class MonthlySummary:
         replaced = stored.join(incoming, "order_item_id", "semi")
         added = _contributions(incoming, sign=1, change=1)
         taken_back = _contributions(replaced, sign=-1, change=-1)
-        self.table.upsert(
-            _add_up(added.union(taken_back)),
-            batch_id,
-            combine=lambda before, delta: _add_up(before.unionByName(delta)),
-        )
+        self.table.upsert(_add_up(union_all([self.read(), added, taken_back])), batch_id)
 
     def read(self) -> DataFrame:
         """The summary. A group that has lost all its lines stays, with zeros."""

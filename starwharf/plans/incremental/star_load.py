@@ -3,24 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwharf.functions.dates import month_key, year_and_month
 from starwharf.functions.line_facts import derived_columns
-from starwharf.functions.measures import line_count, total_sales
 from starwharf.functions.numbers import or_zero
 from starwharf.operators.joins import join_null_safe, look_up
 from starwharf.plans.gold import checks
 from starwharf.plans.gold.build import with_keys
 from starwharf.schemas import DIMENSIONS, LINE_VALUES, Dimension
 from starwharf.session import in_parallel
-from starwharf.sources.sinks import AppendTable, MergeTable
+from starwharf.sources.sinks import AppendTable, UpsertTable
 from starwharf.sources.star import Star
 from starwharf.sources.warehouse import Warehouse
-from starwharf.storage import materialise
 
 FACT_KEY = "order_item_id"
 FACT_COLUMNS = (FACT_KEY, "order_id", *[dimension.key for dimension in DIMENSIONS], *LINE_VALUES)
@@ -31,16 +28,16 @@ def dimension_store(warehouse: Warehouse, dimension: Dimension) -> AppendTable:
     return AppendTable(warehouse, f"star/{dimension.table}")
 
 
-def fact_store(warehouse: Warehouse) -> MergeTable:
-    """The stored fact, partitioned by order month."""
-    return MergeTable(warehouse, "star/fact_lines", [FACT_KEY], month_key("order_date"))
+def fact_store(warehouse: Warehouse) -> UpsertTable:
+    """The stored fact. Batch 0 holds the lines it started with."""
+    return UpsertTable(warehouse, "star/fact_lines", [FACT_KEY])
 
 
 def copy_star(star: Star, warehouse: Warehouse) -> None:
     """Start the stored star as a copy of another. Tables that were copied before are kept."""
     in_parallel(
         warehouse.spark,
-        partial(fact_store(warehouse).create, star.fact.select(*FACT_COLUMNS)),
+        partial(fact_store(warehouse).upsert, star.fact.select(*FACT_COLUMNS), 0),
         *[partial(dimension_store(warehouse, d).append, star.members(d), 0) for d in DIMENSIONS],
     )
 
@@ -57,7 +54,7 @@ def extend_dimension(
     """Append the members that ``lines`` need, numbered on from the greatest key; return all."""
     table = dimension_store(warehouse, dimension)
     if not table.is_applied(batch_id):
-        stored = table.read_before(batch_id)
+        stored = table.read()
         seen = lines.select(*dimension.attributes).distinct()
         new = with_keys(join_null_safe(seen, stored, dimension.attributes, "anti"), dimension)
         last_key = or_zero(stored.agg(F.max(dimension.key)).scalar())
@@ -98,27 +95,7 @@ def load_lines(lines: DataFrame, warehouse: Warehouse, batch_id: int) -> DataFra
     table.upsert(keyed_lines(lines, members), batch_id)
 
     fact = table.read()
-    results = [checks.key_check(f"{d.table}_key", rows, d.key) for d, rows in members.items()]
-    results.append(checks.key_check("fact_key", fact, FACT_KEY))
-    checks.record("load_checks", reduce(DataFrame.union, results), warehouse)
+    keys = {f"{d.table}_key": (rows, d.key) for d, rows in members.items()}
+    results = checks.key_checks({**keys, "fact_key": (fact, FACT_KEY)})
+    checks.record("load_checks", results, warehouse, strict=True)
     return fact
-
-
-def backfill_months(
-    lines: DataFrame, members: Mapping[Dimension, DataFrame], fact: MergeTable, batch_id: int
-) -> DataFrame:
-    """Write the months that ``lines`` has and the fact lacks, and total the fact per month.
-
-    No stored month is rewritten, so a line that is stored under another date stays where it is.
-    """
-    stored_months = fact.periods()
-    is_missing = ~month_key("order_date").isin(stored_months)
-    candidates = materialise(keyed_lines(lines.where(is_missing), members), "backfill")
-    # Narrowing the stored ids to the candidates first keeps the whole fact out of the shuffle.
-    taken = fact.read().select(FACT_KEY).join(candidates, FACT_KEY, "semi")
-    fact.replace_periods(candidates.join(taken, FACT_KEY, "anti"), batch_id)
-    return (
-        fact.read()
-        .groupBy(*year_and_month("order_date"))
-        .agg(line_count(), total_sales(), F.bool_or(is_missing).alias("backfilled"))
-    )

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwharf.functions.raw_text import as_label, clean_column
+from starwharf.functions.raw_text import clean_column, read_as
 from starwharf.operators.components import component_roots
 from starwharf.operators.joins import look_up
+from starwharf.schemas import Kind
 from starwharf.storage import materialise
 
 EMAIL = "customer_email"
@@ -47,7 +48,7 @@ def _evidence(raw: DataFrame) -> DataFrame:
     """Each id with digests of what identifies it, so no personal text is ever stored."""
 
     def comparable(name: str) -> Column:
-        return F.lower(as_label(F.col(name)))
+        return F.lower(read_as(Kind.LABEL, name))
 
     email = F.when(F.col(EMAIL).contains("@"), F.array(comparable(EMAIL)))
     postal = F.array(*map(comparable, POSTAL_IDENTITY))

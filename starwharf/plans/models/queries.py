@@ -16,29 +16,40 @@ def customer_id_linking(spark: SparkSession, data_dir: str) -> DataFrame:
     return buyers.link_customer_ids(read_table(spark, data_dir, "orders_raw"))
 
 
-def shipping_days_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipping_days_attribution(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Estimate the days that each mode, destination and product adds to shipping."""
     lines = read_table(spark, data_dir, "fact_lines")
-    return attribution.shipping_effects(lines, Warehouse.fresh(spark, "attribution"))
+    return attribution.shipping_effects(lines, Warehouse.at(spark, output))
 
 
 def late_delivery_classifier(
-    spark: SparkSession, data_dir: str, held_out_from: date = date(2024, 7, 1)
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    held_out_from: date = date(2024, 7, 1),
 ) -> DataFrame:
     """Give recent lines a probability of being late, learned from the earlier ones."""
     lines = read_table(spark, data_dir, "order_lines")
-    return lateness.train_and_score(lines, held_out_from, Warehouse.fresh(spark, "lateness"))
+    return lateness.train_and_score(lines, held_out_from, Warehouse.at(spark, output))
 
 
 def category_demand_forecast(
-    spark: SparkSession, data_dir: str, first_month: date = date(2024, 8, 1), months: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    first_month: date = date(2024, 8, 1),
+    months: int = 6,
 ) -> DataFrame:
     """Forecast half a year of units per category and set them against what was sold."""
     lines = read_table(spark, data_dir, "order_lines")
-    return demand.forecast_and_judge(lines, first_month, months, Warehouse.fresh(spark, "demand"))
+    return demand.forecast_and_judge(lines, first_month, months, Warehouse.at(spark, output))
 
 
-def customer_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_behaviour_clusters(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Sort customers into four groups by their buying habits."""
     lines = read_table(spark, data_dir, "order_lines")
-    return clusters.cluster_customers(lines, Warehouse.fresh(spark, "clusters"))
+    return clusters.cluster_customers(lines, Warehouse.at(spark, output))

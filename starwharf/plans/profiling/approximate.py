@@ -29,7 +29,7 @@ def column_cardinality(raw: DataFrame) -> DataFrame:
     sketch = F.hll_sketch_agg(F.col("value").cast("binary"), SKETCH_BITS)
     counts = (
         cells(raw)
-        .withColumn("value", unless_missing(F.col("value")))
+        .withColumn("value", unless_missing("value"))
         .groupBy("column_name")
         .agg(
             F.count("value").alias("present_values"),
@@ -59,29 +59,23 @@ def numeric_quartiles(raw: DataFrame, columns: Sequence[str] = KEY_MEASURES) ->
     return described.withColumn("value_count", or_zero("value_count"))
 
 
-def heavy_keys(raw: DataFrame, columns: Sequence[str] = KEY_COLUMNS, one_in: int = 100) -> DataFrame:
-    """The values that stand on at least one in ``one_in`` rows, with their numbers of rows.
+def heavy_keys(
+    raw: DataFrame, columns: Sequence[str] = KEY_COLUMNS, one_in: int = 100
+) -> DataFrame:
+    """The values that stand on one in ``one_in`` rows or more, with estimated numbers of rows.
 
-    A frequent-items pass names at most ``2 * one_in`` candidates per column, among them every
-    heavy value. A second pass counts only those, which removes the false ones.
+    A frequent-items sketch of 20 counters per ``one_in`` errs by less than a quarter of that
+    share. Cutting at three quarters of it thus keeps every heavy value and none half as heavy.
     """
-    columns = existing(raw, columns)
-    frequent = raw.freqItems(columns, support=1 / (2 * one_in)).toDF(*columns)
-    candidates = (
-        cells(frequent)
-        .select("column_name", F.explode("value").alias("value"))
-        .where(is_present(F.col("value")))
-        .withColumn("key_value", F.col("value"))
-    )
-    table_rows = F.sum("rows_estimate").over(Window.partitionBy("column_name"))
+    commonest = F.expr(f"approx_top_k(value, {2 * one_in}, {20 * one_in})")
     return (
-        cells(raw, columns)
-        .join(F.broadcast(candidates), ["column_name", "value"], "left")
-        .groupBy("column_name", "key_value")
-        .agg(F.count("*").alias("rows_estimate"))
-        .withColumn("is_heavy", F.col("rows_estimate") * one_in >= table_rows)
-        .where(F.col("is_heavy") & F.col("key_value").isNotNull())
-        .drop("is_heavy")
+        cells(raw, existing(raw, columns))
+        .groupBy("column_name")
+        .agg(F.count("*").alias("table_rows"), commonest.alias("commonest"))
+        .select("*", F.inline("commonest").alias("key_value", "rows_estimate"))
+        .where(F.col("rows_estimate") * one_in >= 0.75 * F.col("table_rows"))
+        .where(is_present("key_value"))
+        .drop("table_rows", "commonest")
     )
 
 

@@ -12,15 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwharf.functions.numbers import or_zero, ratio, rounded_mean
-from starwharf.functions.raw_text import (
-    as_integer,
-    as_number,
-    is_number,
-    is_present,
-    unless_missing,
-)
+from starwharf.functions.raw_text import is_number, is_present, read_as, unless_missing
 from starwharf.operators.quantiles import distribution, interpolated_quantile
 from starwharf.operators.reshape import cells, with_row_for_each
+from starwharf.schemas import Kind
 from starwharf.session import in_parallel
 from starwharf.sources.warehouse import as_dicts
 
@@ -52,15 +47,15 @@ def existing(rows: DataFrame, wanted: Sequence[str]) -> list[str]:
 
 def column_types(raw: DataFrame) -> DataFrame:
     """Infer each column's type from all its values, and count the values that fit each type."""
-    value = F.col("value")
+    integer = F.when(F.col("is_number"), read_as(Kind.INTEGER, "value"))
     present, integers, numbers = map(F.col, ("present_values", "integer_values", "number_values"))
     counts = (
         cells(raw)
-        .select("column_name", "value", is_number(value).alias("is_number"))
+        .select("column_name", "value", is_number("value").alias("is_number"))
         .groupBy("column_name")
         .agg(
-            F.count_if(is_present(value)).alias("present_values"),
-            F.count(F.when(F.col("is_number"), as_integer(value))).alias("integer_values"),
+            F.count_if(is_present("value")).alias("present_values"),
+            F.count(integer).alias("integer_values"),
             F.count_if("is_number").alias("number_values"),
         )
     )
@@ -87,7 +82,7 @@ def column_types(raw: DataFrame) -> DataFrame:
 
 def missing_values(raw: DataFrame, top: int = 15) -> DataFrame:
     """The columns that lack the most values, flagging those that have none at all."""
-    missing, rows = F.count_if(~is_present(F.col("value"))), F.count("*")
+    missing, rows = F.count_if(~is_present("value")), F.count("*")
     return (
         cells(raw)
         .groupBy("column_name")
@@ -108,12 +103,12 @@ def duplicates(raw: DataFrame) -> DataFrame:
     All missing values are alike. Rows are compared by their SHA-256 digest, so the shuffle moves
     32 bytes per row rather than the table.
     """
-
-    def comparable(name: str) -> Column:
-        return F.coalesce(unless_missing(F.col(name)), F.lit(""))
-
-    whole_row = F.unhex(F.sha2(F.to_json(F.array(*map(comparable, raw.columns))), 256))
-    keys = [comparable(key).alias(name) for name, key in DUPLICATE_KEYS.items() if key in raw.columns]
+    whole_row = F.unhex(F.sha2(F.to_json(F.array(*map(unless_missing, raw.columns))), 256))
+    keys = [
+        F.coalesce(unless_missing(key), F.lit("")).alias(name)
+        for name, key in DUPLICATE_KEYS.items()
+        if key in raw.columns
+    ]
     compared = raw.select(whole_row.alias("duplicate_rows"), *keys)
     return compared.agg(
         F.count("*").alias("row_count"),
@@ -124,7 +119,7 @@ def duplicates(raw: DataFrame) -> DataFrame:
 
 def measure_values(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One ``(column_name, value)`` row per cell of the columns, read as a number."""
-    return cells(raw, columns).withColumn("value", as_number(F.col("value")))
+    return cells(raw, columns).withColumn("value", read_as(Kind.NUMBER, "value"))
 
 
 def numeric_summary(raw: DataFrame, columns: Sequence[str] = KEY_MEASURES) -> DataFrame:

@@ -44,8 +44,10 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.heavy_keys(read_table(spark, data_dir, "orders_raw"))
 
 
-def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_rollup(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store monthly sketches per region and roll distinct orders and customers up from them."""
     sketches = approximate.monthly_sketches(read_table(spark, data_dir, "order_lines"))
-    stored = Warehouse.fresh(spark, "sketches").replace("summaries/monthly_sketches", sketches)
+    stored = Warehouse.at(spark, output).replace("summaries/monthly_sketches", sketches)
     return approximate.distinct_rollup(stored)

@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starwharf.plans.refresh import rebuild
-from starwharf.sources.archive import restored_folder
+from starwharf.sources.archive import restored_exports
 from starwharf.sources.tables import read_table
 from starwharf.sources.warehouse import Warehouse
 
 
-def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_full_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Run the archived exports through every layer, ending in the on-time rate by region."""
-    return rebuild.full_refresh(restored_folder(spark, data_dir), Warehouse.fresh(spark, "refresh"))
+    with restored_exports(spark, data_dir) as folder:
+        return rebuild.full_refresh(folder, Warehouse.at(spark, output))
 
 
-def warehouse_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_resume_after_stop(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Rebuild from the raw table in two attempts, stopping before the fact, and list the tables."""
     raw = read_table(spark, data_dir, "orders_raw")
-    warehouse = Warehouse.fresh(spark, "resume", run_id="rebuild")
+    warehouse = Warehouse.at(spark, output, run_id=uuid.uuid4().hex)
     rebuild.rebuild_from_raw(raw, warehouse, stop_after="dimensions")
     rebuild.rebuild_from_raw(raw, warehouse)
     return rebuild.table_inventory(warehouse)

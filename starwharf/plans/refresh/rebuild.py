@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwharf.operators.reshape import union_all, with_row_for_each
 from starwharf.plans.analysis.delivery import on_time_by_region
 from starwharf.plans.bronze.load import load_by_header
 from starwharf.plans.gold import build, checks
 from starwharf.plans.silver.clean import rebuild_clean_layer
 from starwharf.schemas import DIMENSIONS
+from starwharf.session import in_parallel
 from starwharf.sources.star import Star
 from starwharf.sources.warehouse import (
     CALENDAR_TABLE,
@@ -50,28 +51,41 @@ def rebuild_from_raw(
     """Build the clean table and the star from raw rows, which are only read.
 
     If the warehouse has a run id, calling this again after any kind of stop goes on with the
-    tables that are not complete yet.
+    tables that are not complete yet. With ``strict``, an unreadable value or a failed check is an
+    error rather than a line in the reports.
     """
     clean = rebuild_clean_layer(raw, warehouse, strict=strict)
     if stop_after == "dimensions":
         build.build_dimensions(clean, warehouse)
     elif stop_after == "fact":
         build.build_star(clean, warehouse)
-        clean_key = checks.key_check("orders_clean_key", clean, TABLE_KEYS[CLEAN_TABLE])
-        checks.record("checks", clean_key.union(checks.star_checks(clean, warehouse)), warehouse)
+        clean_key = checks.key_checks({"orders_clean_key": (clean, TABLE_KEYS[CLEAN_TABLE])})
+        star_checks = checks.star_checks(clean, warehouse)
+        in_parallel(
+            warehouse.spark,
+            lambda: checks.record("clean_checks", clean_key, warehouse, strict=strict),
+            lambda: checks.record("star_checks", star_checks, warehouse, strict=strict),
+        )
 
 
 def table_inventory(warehouse: Warehouse) -> DataFrame:
     """Rows, distinct keys and sales of the clean table and of each table of the star."""
+    names = {table: table.rpartition("/")[2] for table in TABLE_KEYS}
 
-    def describe(table: str, key: str) -> DataFrame:
-        rows = warehouse.read(table)
-        sales = F.sum("sales") if "sales" in rows.columns else F.lit(None)
-        return rows.agg(
-            F.lit(table.rpartition("/")[2]).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(key).alias("distinct_keys"),
-            sales.alias("total_sales"),
+    def entries(table: str) -> DataFrame:
+        sales = ["sales"] if table in (CLEAN_TABLE, FACT_TABLE) else []
+        return warehouse.read(table).selectExpr(
+            f"'{names[table]}' AS table_name", f"{TABLE_KEYS[table]} AS key", *sales
         )
 
-    return reduce(DataFrame.union, [describe(table, key) for table, key in TABLE_KEYS.items()])
+    totals = (
+        union_all(map(entries, TABLE_KEYS))
+        .groupBy("table_name")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("key").alias("distinct_keys"),
+            F.sum("sales").alias("total_sales"),
+        )
+    )
+    listed = with_row_for_each(totals, "table_name", list(names.values()))
+    return listed.fillna(0, ["row_count", "distinct_keys"])

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwharf.functions import measures as m
+from starwharf.session import in_parallel
 from starwharf.sources.star import Star
 from starwharf.sources.warehouse import Warehouse, require_rows
 
@@ -78,8 +79,12 @@ def customer_product_page(star: Star, top: int = 10) -> DataFrame:
 
 def export_model(star: Star, warehouse: Warehouse) -> DataFrame:
     """Replace the flat extract of labelled lines, and fail if it lost or gained a line."""
-    extract = warehouse.replace(EXTRACT_TABLE, star.lines(*EXTRACT_COLUMNS).select(*EXTRACT_COLUMNS))
-    warehouse.report("report_model", rows=require_rows(extract, star.fact.count(), EXTRACT_TABLE))
+    labelled = star.lines(*EXTRACT_COLUMNS).select(*EXTRACT_COLUMNS)
+    extract, fact_rows = in_parallel(
+        warehouse.spark, lambda: warehouse.replace(EXTRACT_TABLE, labelled), star.fact.count
+    )
+    require_rows(EXTRACT_TABLE, extract.count(), fact_rows)
+    warehouse.report("report_model", rows=fact_rows)
     return extract
 
 

@@ -71,30 +71,38 @@ def measures_for_any_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def measure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_cube(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the main measures for every combination of the five report filters."""
     summary = cube.summary_cube(Star.stored(spark, data_dir))
-    return Warehouse.fresh(spark, "cube").replace("summaries/measure_cube", summary)
+    return Warehouse.at(spark, output).replace("summaries/measure_cube", summary)
 
 
-def executive_page_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def executive_page_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Replace the data set of the executive page."""
     page = pages.executive_page(Star.stored(spark, data_dir))
-    return Warehouse.fresh(spark, "pages").replace("pages/executive", page)
+    return Warehouse.at(spark, output).replace("pages/executive", page)
 
 
-def delivery_page_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_page_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Replace the data set of the delivery page."""
     page = pages.delivery_page(Star.stored(spark, data_dir))
-    return Warehouse.fresh(spark, "pages").replace("pages/delivery", page)
+    return Warehouse.at(spark, output).replace("pages/delivery", page)
 
 
-def customer_product_page_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_product_page_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Replace the data set of the customer and product page."""
     page = pages.customer_product_page(Star.stored(spark, data_dir))
-    return Warehouse.fresh(spark, "pages").replace("pages/customer_product", page)
+    return Warehouse.at(spark, output).replace("pages/customer_product", page)
 
 
-def report_model_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_model_extract(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write every fact line with its labels to one flat table for a reporting tool."""
-    return pages.export_model(Star.stored(spark, data_dir), Warehouse.fresh(spark, "extract"))
+    return pages.export_model(Star.stored(spark, data_dir), Warehouse.at(spark, output))

@@ -2,36 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwharf.functions import measures as m
 from starwharf.functions.dates import CALENDAR_ATTRIBUTES
 from starwharf.operators.calendar import calendar
 from starwharf.operators.joins import join_null_safe
+from starwharf.operators.reshape import union_all
 from starwharf.plans.reporting.date_selections import TIME_MEASURES, time_measures
 from starwharf.sources.star import Star
 from starwharf.storage import checkpoint
 
-AGGREGATES: dict[str, Callable[[], Column]] = {
-    "line_count": m.line_count,
-    "total_sales": m.total_sales,
-    "total_profit": m.total_profit,
-    "total_orders": m.total_orders,
-    "total_units": m.total_units,
-    "profit_margin": m.profit_margin,
-    "avg_order_value": m.avg_order_value,
-    "on_time_orders": m.on_time_orders,
-    "late_orders": m.late_orders,
-    "on_time_rate": m.on_time_rate,
-    "late_rate": m.late_rate,
-    "late_risk_rate": m.late_risk_rate,
-    "avg_delivery_days": m.avg_delivery_days,
-    "status_colour": m.status_colour,
+AGGREGATES = {
+    measure.name: measure for measure in (m.line_count, *m.COMMERCIAL, *m.DELIVERY, m.status_colour)
 }
 WORST_REGION = "is_worst_region"
 MEASURES = (*AGGREGATES, *TIME_MEASURES, WORST_REGION)
@@ -121,6 +108,4 @@ def _time_measures(
         timed = time_measures(sales, selections, groups).drop("total_sales")
         return timed.withColumn("rolled_up", F.lit(len(by) - len(level)))
 
-    return reduce(
-        lambda some, more: some.unionByName(more, allowMissingColumns=True), map(at_level, levels)
-    )
+    return union_all(map(at_level, levels))

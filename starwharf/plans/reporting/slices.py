@@ -21,33 +21,17 @@ SLICES = ("year", "market", "order_region", "customer_segment", "category_name",
 
 def core_measures(star: Star) -> DataFrame:
     """Sales, profit, orders, units, margin and order value, in total and by each slice."""
-    aggregates = [
-        m.total_sales(),
-        m.total_profit(),
-        m.total_orders(),
-        m.total_units(),
-        m.profit_margin(),
-        m.avg_order_value(),
-    ]
-    return by_slice(star.lines(*SLICES), SLICES, aggregates)
+    return by_slice(star.lines(*SLICES), SLICES, [measure() for measure in m.COMMERCIAL])
 
 
 def delivery_measures(star: Star) -> DataFrame:
     """Punctuality, flagged risk and delivery days, in total and by each slice."""
-    aggregates = [
-        m.on_time_orders(),
-        m.late_orders(),
-        m.on_time_rate(),
-        m.late_rate(),
-        m.late_risk_rate(),
-        m.avg_delivery_days(),
-    ]
-    return by_slice(star.lines(*SLICES), SLICES, aggregates)
+    return by_slice(star.lines(*SLICES), SLICES, [measure() for measure in m.DELIVERY])
 
 
 def status_matrix(star: Star) -> DataFrame:
     """The status colour of every cell in the matrix of regions and shipping modes."""
-    figures = F.struct(m.line_count(), m.on_time_rate())
+    figures = F.struct(m.line_count(), m.on_time_rate(), m.status_colour())
     occupied = (
         star.lines("order_region")
         .groupBy("order_region", "shipping_mode")
@@ -65,7 +49,7 @@ def status_matrix(star: Star) -> DataFrame:
             "cell.shipping_mode",
             or_zero("figures.line_count").alias("line_count"),
             "figures.on_time_rate",
-            m.colour_of(F.col("figures.on_time_rate")),
+            F.coalesce("figures.status_colour", F.lit(m.RED)).alias("status_colour"),
         )
     )
 

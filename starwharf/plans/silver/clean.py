@@ -6,17 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwharf.functions.line_facts import derived_columns
-from starwharf.functions.raw_text import clean_column, unless_missing
+from starwharf.functions.raw_text import clean_column, is_present, unless_missing
 from starwharf.operators.dedup import first_per_key
+from starwharf.operators.sizing import spread
 from starwharf.plans.profiling.exact import sample_rows
-from starwharf.plans.silver.values import unreadable_values
+from starwharf.plans.silver.values import TYPED_COLUMNS
 from starwharf.schemas import CLEAN_COLUMNS
 from starwharf.session import in_parallel
 from starwharf.sources.warehouse import CLEAN_TABLE, Warehouse, as_dicts
 
 LINE_KEY = ("order_item_id",)
 PREVIEW_COLUMNS = ("order_id", "order_date", "sales", "profit", "is_late", "order_region")
-UNREADABLE_TABLE = "reports/unreadable_values"
+SOURCE_COLUMNS = tuple(column.source for column in CLEAN_COLUMNS)
 
 
 class UnreadableValuesError(ValueError):
@@ -30,7 +31,7 @@ def clean_columns() -> list[Column]:
 
 def shipping_text() -> Column:
     """The shipping date as it was written, by which versions of a line compete."""
-    return unless_missing(F.col("shipping_date_dateorders")).alias("shipping_text")
+    return unless_missing("shipping_date_dateorders").alias("shipping_text")
 
 
 def version_order() -> list[Column]:
@@ -50,7 +51,7 @@ def clean_orders(raw: DataFrame) -> DataFrame:
     Order date and sales are required of the winner only: a line whose winner lacks them is
     dropped rather than represented by an outdated version.
     """
-    versions = raw.select(*clean_columns(), shipping_text()).where(F.col("order_id").isNotNull())
+    versions = spread(raw).select(*clean_columns(), shipping_text()).where("order_id IS NOT NULL")
     winners = first_per_key(versions, LINE_KEY, version_order()).drop("shipping_text")
     return winners.dropna(subset=["order_date", "sales"]).withColumns(derived_columns())
 
@@ -62,25 +63,29 @@ def rebuild_clean_layer(raw: DataFrame, warehouse: Warehouse, *, strict: bool =
     instead, before the clean table is touched.
     """
 
-    def count_unreadable() -> dict[str, int]:
-        counts = warehouse.build(UNREADABLE_TABLE, lambda: unreadable_values(raw))
-        return {row["column_name"]: row["unreadable_values"] for row in as_dicts(counts)}
-
     def write_table() -> DataFrame:
         return warehouse.build(CLEAN_TABLE, lambda: clean_orders(raw))
 
+    if warehouse.is_reported("clean_layer"):
+        return write_table()
     if strict:
-        unreadable = count_unreadable()
+        unreadable = _count_unreadable(raw)
         if offending := {name: count for name, count in unreadable.items() if count}:
             raise UnreadableValuesError(f"Unreadable values per column: {offending}")
         clean = write_table()
     else:
-        clean, unreadable = in_parallel(warehouse.spark, write_table, count_unreadable)
+        clean, unreadable = in_parallel(warehouse.spark, write_table, lambda: _count_unreadable(raw))
 
-    warehouse.report(
-        "clean_layer",
-        rows=clean.count(),
-        unreadable_values=unreadable,
-        sample=as_dicts(sample_rows(clean, PREVIEW_COLUMNS, 5)),
+    rows, sample = in_parallel(
+        warehouse.spark, clean.count, lambda: as_dicts(sample_rows(clean, PREVIEW_COLUMNS, 5))
     )
+    warehouse.report("clean_layer", rows=rows, unreadable_values=unreadable, sample=sample)
     return clean
+
+
+def _count_unreadable(raw: DataFrame) -> dict[str, int]:
+    counts = [
+        F.count_if(clean_column(column.name).isNull() & is_present(column.source))
+        for column in TYPED_COLUMNS
+    ]
+    return dict(zip([column.source for column in TYPED_COLUMNS], raw.agg(*counts).first()))

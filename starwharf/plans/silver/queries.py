@@ -9,10 +9,10 @@ from starwharf.sources.tables import read_table
 from starwharf.sources.warehouse import Warehouse
 
 
-def silver_orders_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_orders_clean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the clean table from the raw one."""
     raw = read_table(spark, data_dir, "orders_raw")
-    return clean.rebuild_clean_layer(raw, Warehouse.fresh(spark, "silver"))
+    return clean.rebuild_clean_layer(raw, Warehouse.at(spark, output))
 
 
 def unreadable_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,10 +30,12 @@ def dedup_by_latest_shipment(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.latest_shipments(read_table(spark, data_dir, "orders_raw"))
 
 
-def silver_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_row_reconciliation(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Explain the gap between raw and clean row counts, and quarantine the removed rows."""
     raw = read_table(spark, data_dir, "orders_raw")
-    return versions.reconcile_rows(raw, Warehouse.fresh(spark, "reconciliation"))
+    return versions.reconcile_rows(raw, Warehouse.at(spark, output))
 
 
 def silver_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def unreadable_values(raw: DataFrame) -> DataFrame:
     """Per typed column, its missing, readable and unreadable values and the commonest offender."""
     names = [column.source for column in TYPED_COLUMNS]
     value, readable, offender = F.col("value"), F.col("readable"), F.col("offender")
-    is_readable = _per_kind(TYPED_COLUMNS, lambda kind: read_as(kind, value).isNotNull())
+    is_readable = _per_kind(TYPED_COLUMNS, lambda kind: read_as(kind, "value").isNotNull())
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("rows")))
@@ -31,7 +31,7 @@ def unreadable_values(raw: DataFrame) -> DataFrame:
     counts = (
         cells(raw, names)
         .withColumn("readable", is_readable)
-        .withColumn("offender", F.when(~readable & is_present(value), value))
+        .withColumn("offender", F.when(~readable & is_present("value"), value))
         .groupBy("column_name", "readable", "offender")
         .agg(F.count("*").alias("rows"))
         .groupBy("column_name")
@@ -54,7 +54,7 @@ def unreadable_values(raw: DataFrame) -> DataFrame:
 
 def spelling_map(raw: DataFrame) -> DataFrame:
     """Each raw spelling of a label, what it becomes, and how many spellings become the same."""
-    harmonised = _per_kind(LABEL_COLUMNS, lambda kind: read_as(kind, F.col("raw_value")))
+    harmonised = _per_kind(LABEL_COLUMNS, lambda kind: read_as(kind, "raw_value"))
     spellings = materialise(
         cells(raw, [column.source for column in LABEL_COLUMNS])
         .where(F.col("value").isNotNull())

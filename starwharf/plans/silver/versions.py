@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwharf.functions.numbers import or_zero
-from starwharf.functions.raw_text import as_date, clean_column
+from starwharf.functions.raw_text import clean_column, read_as
 from starwharf.operators.dedup import flag_first_per_key
+from starwharf.operators.joins import hot_keys
 from starwharf.operators.reshape import with_row_for_each
+from starwharf.operators.sizing import spread
 from starwharf.plans.silver.clean import LINE_KEY, clean_columns, shipping_text, version_order
+from starwharf.schemas import Kind
 from starwharf.sources.warehouse import Warehouse
 from starwharf.storage import materialise
 
@@ -28,30 +31,33 @@ _DECIDING_TEXTS = {
 def latest_shipments(raw: DataFrame) -> DataFrame:
     """The version of each line that shipped last by the calendar, beside the text rule's day."""
     ranking = ("shipping_date", "order_id", "order_date", "sales")
-    latest = F.max(F.struct(*ranking))
-    return (
-        raw.select(*map(clean_column, (*LINE_KEY, *ranking)), shipping_text())
-        .where(F.col("order_id").isNotNull())
+    lines = (
+        spread(raw)
+        .select(*map(clean_column, (*LINE_KEY, *ranking)), shipping_text())
+        .where("order_id IS NOT NULL")
         .groupBy(*LINE_KEY)
         .agg(
             F.count("*").alias("versions"),
-            *[
-                latest[name].alias(name)
-                for name in ("order_id", "order_date", "shipping_date", "sales")
-            ],
-            as_date(F.max("shipping_text")).alias("text_rule_date"),
+            F.max(F.struct(*ranking)).alias("latest"),
+            F.max("shipping_text").alias("greatest_text"),
         )
-        .withColumn("rules_differ", ~F.col("shipping_date").eqNullSafe(F.col("text_rule_date")))
     )
+    return lines.select(
+        *LINE_KEY,
+        "versions",
+        *[f"latest.{name}" for name in ("order_id", "order_date", "shipping_date", "sales")],
+        read_as(Kind.DATE, "greatest_text").alias("text_rule_date"),
+    ).withColumn("rules_differ", ~F.col("shipping_date").eqNullSafe(F.col("text_rule_date")))
 
 
 def row_outcomes(raw: DataFrame) -> DataFrame:
     """Every raw row, typed, with the first ``outcome`` of cleaning that applies to it."""
     texts = [F.col(source).alias(name) for name, source in _DECIDING_TEXTS.items()]
-    versions = raw.select(*clean_columns(), shipping_text(), *texts)
+    versions = spread(raw).select(*clean_columns(), shipping_text(), *texts)
     no_order_id = F.col("order_id").isNull()
     # Rows without an order id do not compete: they sort behind every row that has one.
-    ranked = flag_first_per_key(versions, LINE_KEY, [no_order_id.asc(), *version_order()], "wins")
+    order = [no_order_id.asc(), *version_order()]
+    hot = hot_keys(raw.select(*map(clean_column, LINE_KEY)), LINE_KEY)
     outcome = (
         F.when(no_order_id, "no_order_id")
         .when(~F.col("wins"), "duplicate")
@@ -59,16 +65,16 @@ def row_outcomes(raw: DataFrame) -> DataFrame:
         .when(F.col("sales").isNull(), "no_sales")
         .otherwise("kept")
     )
-    return ranked.select(outcome.alias("outcome"), *versions.columns)
+    ranked = flag_first_per_key(versions, LINE_KEY, order, "wins", hot)
+    return ranked.withColumn("outcome", outcome).drop("wins")
 
 
 def reconcile_rows(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Quarantine the rows that cleaning removes, and total rows and sales per outcome."""
-    outcomes = row_outcomes(raw)
     is_removed = F.col("outcome") != "kept"
     # Of a kept row only its sales are needed again, so little is stored between the two uses.
-    details = F.when(is_removed, F.struct(*outcomes.columns)).alias("details")
-    judged = materialise(outcomes.select("outcome", "sales", details), "row-outcomes")
+    details = F.when(is_removed, F.struct("*")).alias("details")
+    judged = materialise(row_outcomes(raw).select("outcome", "sales", details), "row-outcomes")
     warehouse.replace(QUARANTINE_TABLE, judged.where(is_removed).select("details.*"))
 
     totals = judged.groupBy("outcome").agg(

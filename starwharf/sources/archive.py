@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -32,11 +33,12 @@ def restore_exports(archive: DataFrame, folder: str) -> None:
     files.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
 
 
-def restored_folder(spark: SparkSession, data_dir: str) -> str:
-    """Restore the ``order_exports`` table of a data folder and return where the files are."""
-    folder = storage.new_folder(spark, "exports")
-    restore_exports(read_table(spark, data_dir, "order_exports"), folder)
-    return folder
+@contextmanager
+def restored_exports(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """A folder with the files of a data folder's ``order_exports``, for the length of a block."""
+    with storage.scratch_folder(spark, "exports") as folder:
+        restore_exports(read_table(spark, data_dir, "order_exports"), folder)
+        yield folder
 
 
 def archived_name(restored_name: Column) -> Column:

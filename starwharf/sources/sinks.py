@@ -1,13 +1,15 @@
 """Parquet tables that take numbered batches, each exactly once.
 
-A table notes the batches it has applied in its own ``_batches`` folder. A batch that is offered
-again is skipped, and one that was interrupted is finished, so a job or stream can be stopped
-anywhere and simply started again. Batches come in ascending order, from one writer at a time.
+A batch is written to a ``batch_id`` partition of its own and then noted as applied. Readers see
+only noted batches, a batch that is offered again is skipped, and one that was interrupted is
+written anew. A job or stream can therefore be stopped anywhere and simply started again. Batch
+ids ascend from 0, the first batch fixes the columns, and a table has one writer at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -17,173 +19,145 @@ from pyspark.sql.types import StructType
 from starwharf import storage
 from starwharf.operators.dedup import first_per_key
 from starwharf.operators.joins import join_null_safe
+from starwharf.operators.sizing import estimated_bytes
 from starwharf.sources.warehouse import IncompleteTableError, Warehouse
 
-# Given the stored rows that a batch touches and the batch itself, returns one row per key.
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+# Changes are folded into a new snapshot once they number this many batches and weigh this share
+# of the old one. Rewriting then costs a small multiple of what the changes themselves did.
+COMPACT_AFTER_BATCHES = 16
+COMPACT_AFTER_SHARE = 0.25
+
+
+@dataclass(frozen=True)
+class _Progress:
+    """What a table consists of. ``batches`` are those that are not folded into the snapshot."""
+
+    sequence: int = 0
+    last_batch: int = -1
+    batches: Sequence[int] = ()
+    snapshot: str | None = None
+    schema: dict[str, Any] | None = None
 
 
 class _BatchTable:
-    """The record of applied batches that both kinds of table keep."""
+    """Writing batches and keeping track of them, which both kinds of table do alike."""
 
     def __init__(self, warehouse: Warehouse, table: str) -> None:
         self.spark = warehouse.spark
         self.path = warehouse.path(table)
 
-    def is_applied(self, batch_id: int) -> bool:
-        """Whether the batch is in the table in full."""
-        return self._note(f"applied-{batch_id}") is not None
-
     def exists(self) -> bool:
         """Whether the table has taken a batch, even an empty one."""
-        return self._note("schema") is not None
+        return self.is_applied(0)
 
-    def _schema(self) -> StructType:
-        schema = self._note("schema")
-        if schema is None:
+    def is_applied(self, batch_id: int) -> bool:
+        """Whether the table has taken this batch or a later one."""
+        return batch_id <= self._progress().last_batch
+
+    def _write(self, rows: DataFrame, batch_id: int) -> _Progress:
+        progress = self._progress()
+        if batch_id <= progress.last_batch:
+            return progress
+        rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        batches, schema = [*progress.batches, batch_id], progress.schema or rows.schema.jsonValue()
+        return self._advance(progress, last_batch=batch_id, batches=batches, schema=schema)
+
+    def _scan(self, progress: _Progress, batches: Sequence[int]) -> DataFrame:
+        if not batches:
             raise IncompleteTableError(f"No batch has been applied to {self.path}.")
-        return StructType.fromJson(schema).toNullable()
-
-    def _scan(self) -> DataFrame:
-        return self.spark.read.schema(self._schema()).parquet(self.path)
+        schema = StructType.fromJson(progress.schema).add("batch_id", "long")
+        folders = [f"{self.path}/batch_id={batch_id}" for batch_id in batches]
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
-    def _mark_applied(self, batch_id: int, schema: StructType) -> None:
-        if not self.exists():
-            self._write_note("schema", schema.jsonValue())
-        self._write_note(f"applied-{batch_id}", {"batch_id": batch_id})
+    def _progress(self) -> _Progress:
+        notes = [storage.read_note(self.spark, self._note_path(turn)) for turn in (0, 1)]
+        found = [_Progress(**note) for note in notes if note]
+        return max(found, key=lambda progress: progress.sequence, default=_Progress())
 
-    def _note(self, name: str) -> dict[str, Any] | None:
-        return storage.read_note(self.spark, f"{self.path}/_batches/{name}.json")
+    def _advance(self, progress: _Progress, **changes: Any) -> _Progress:
+        progress = replace(progress, sequence=progress.sequence + 1, **changes)
+        storage.write_note(self.spark, self._note_path(progress.sequence), asdict(progress))
+        return progress
 
-    def _write_note(self, name: str, note: dict[str, Any]) -> None:
-        storage.write_note(self.spark, f"{self.path}/_batches/{name}.json", note)
+    def _note_path(self, sequence: int) -> str:
+        """Two notes take turns, so a crash while one is written leaves the other intact."""
+        return f"{self.path}/_progress-{sequence % 2}.json"
 
 
 class AppendTable(_BatchTable):
-    """A table that only grows. Each batch has a ``batch_id`` partition of its own."""
+    """A table that only grows."""
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a batch, unless it has been applied before."""
+        self._write(rows, batch_id)
 
     def read(self) -> DataFrame:
         """All rows, with the ``batch_id`` that brought them."""
-        return self._scan()
+        progress = self._progress()
+        return self._scan(progress, progress.batches)
 
-    def read_before(self, batch_id: int) -> DataFrame:
-        """The table as a batch finds it, whatever an interrupted attempt at it left behind."""
-        return self._scan().where(F.col("batch_id") < batch_id).drop("batch_id")
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of a batch."""
-        if not self.is_applied(batch_id):
-            rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
-            self._mark_applied(batch_id, StructType(list(rows.schema)).add("batch_id", "long"))
 
+class UpsertTable(_BatchTable):
+    """A table with one row per ``key``, in which a batch costs what it changes.
 
-class MergeTable(_BatchTable):
-    """A table with one row per ``key``, partitioned by ``period``, a non-null integer per row.
+    Corrections reach lines of any age, so rewriting the partitions that a batch touches would
+    rewrite nearly everything. Instead only the changed rows are written, and reading lays them
+    over the last snapshot. The first batch serves as snapshot until :meth:`compact` writes one.
 
-    A batch rewrites only the periods it touches. Swapping several partitions is not atomic, so
-    their new content is staged in full first, and an interrupted swap is repeated from there.
+    Of two rows for a key, the one that is greater in the ``version`` columns wins, nulls lowest,
+    and then the one from the later batch.
     """
 
     def __init__(
-        self, warehouse: Warehouse, table: str, key: Sequence[str], period: Column
+        self, warehouse: Warehouse, table: str, key: Sequence[str], version: Sequence[str] = ()
     ) -> None:
         super().__init__(warehouse, table)
         self.key = list(key)
-        self.period = period
-        self._staging = f"{self.path}/_batches/staging"
-
-    def read(self, periods: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given periods, by default all. Other partitions are not opened."""
-        rows = self._scan()
-        if periods is not None:
-            rows = rows.where(F.col("period").isin(list(periods)))
-        return rows.drop("period")
-
-    def periods(self) -> list[int]:
-        """The periods that have rows."""
-        return _periods_in(self._scan())
-
-    def create(self, rows: DataFrame, batch_id: int = 0) -> None:
-        """Write the table's first content, unless it has some already."""
-        if not self.exists():
-            clustered = self._clustered(rows)
-            clustered.write.mode("overwrite").partitionBy("period").parquet(self.path)
-            self._write_note(f"applied-{batch_id}", {"batch_id": batch_id})
-            self._write_note("schema", clustered.schema.jsonValue())
-
-    def upsert(
-        self,
-        changes: DataFrame,
-        batch_id: int,
-        *,
-        combine: Combine | None = None,
-        keep: Column | None = None,
-    ) -> None:
+        self.version = list(version)
+
+    def upsert(self, changes: DataFrame, batch_id: int, keep: Column | None = None) -> None:
         """Replace or insert the row of each key in ``changes``, which holds no key twice.
 
-        ``combine`` decides between a stored and a new row; by default the new one wins. A
-        resulting row for which ``keep`` is not true leaves the table.
+        A row for which ``keep`` is not true takes its key out of the table instead.
         """
-        keep = F.lit(True) if keep is None else keep
-        self.create(changes.where(keep), batch_id)
-        if self.is_applied(batch_id):
-            return
-        if not self._note(f"staged-{batch_id}"):
-            with storage.cached(changes):
-                self._stage(batch_id, *self._merged(changes, combine, keep))
-        self._publish(batch_id)
-
-    def replace_periods(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the whole content of the periods they fall in."""
-        if self.is_applied(batch_id):
-            return
-        if not self._note(f"staged-{batch_id}"):
-            self._stage(batch_id, rows, [])
-        self._publish(batch_id)
-
-    def newest(self, *version: str) -> Combine:
-        """The ``combine`` rule under which the row with the greatest version wins."""
-        latest_first = [F.desc_nulls_last(name) for name in version]
-        return lambda stored, new: first_per_key(stored.unionByName(new), self.key, latest_first)
-
-    def _merged(
-        self, changes: DataFrame, combine: Combine | None, keep: Column
-    ) -> tuple[DataFrame, list[int]]:
-        """The new content of the periods that changed rows leave or enter, and those periods."""
+        marked = changes.withColumn("_kept", F.lit(True) if keep is None else keep)
+        progress = self._write(marked, batch_id)
+        if len(progress.batches) >= COMPACT_AFTER_BATCHES:
+            stored, pending = map(estimated_bytes, self._layers(progress))
+            if pending >= COMPACT_AFTER_SHARE * stored:
+                self.compact()
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows. ``narrow`` picks rows by their key before versions are compared."""
+        layers = self._layers(self._progress())
+        return self._overlay(*(map(narrow, layers) if narrow else layers)).drop("batch_id", "_kept")
+
+    def compact(self) -> str:
+        """Fold all batches into one snapshot, which any Parquet reader can use; return its folder."""
+        progress = self._progress()
+        # The snapshot that is being read must not be the one that is replaced.
+        spare = "snapshot-b" if progress.snapshot == "snapshot-a" else "snapshot-a"
+        folder = f"{self.path}/{spare}"
+        self._overlay(*self._layers(progress)).write.mode("overwrite").parquet(folder)
+        self._advance(progress, snapshot=spare, batches=[])
+        return folder
+
+    def _layers(self, progress: _Progress) -> list[DataFrame]:
+        """The snapshot and, if there are any, the changes since."""
+        if progress.snapshot:
+            stored = self.spark.read.parquet(f"{self.path}/{progress.snapshot}")
+            pending = progress.batches
+        else:
+            stored, pending = self._scan(progress, progress.batches[:1]), progress.batches[1:]
+        return [stored, self._scan(progress, pending)] if pending else [stored]
+
+    def _overlay(self, stored: DataFrame, changes: DataFrame | None = None) -> DataFrame:
+        if changes is None:
+            return stored.where("_kept")
         keys = changes.select(*self.key)
-        left = join_null_safe(self._scan(), keys, self.key, "semi").select("period")
-        periods = _periods_in(left.union(changes.where(keep).select(self.period)))
-
-        stored = self.read(periods)
-        if combine is not None:
-            changes = combine(join_null_safe(stored, keys, self.key, "semi"), changes)
+        if self.version:
+            rivals = stored.where(" OR ".join(f"{name} IS NOT NULL" for name in self.version))
+            changes = changes.unionByName(join_null_safe(rivals, keys, self.key, "semi"))
+        newest_first = [F.desc_nulls_last(name) for name in (*self.version, "batch_id")]
         unchanged = join_null_safe(stored, keys, self.key, "anti")
-        return unchanged.unionByName(changes.where(keep)), periods
-
-    def _stage(self, batch_id: int, rows: DataFrame, replaced: list[int]) -> None:
-        self._clustered(rows).to(self._schema()).write.mode("overwrite").parquet(self._staging)
-        filled = _periods_in(self._staged_rows())
-        emptied = sorted(set(replaced) - set(filled))
-        self._write_note(f"staged-{batch_id}", {"filled": filled, "emptied": emptied})
-
-    def _publish(self, batch_id: int) -> None:
-        staged, rows = self._note(f"staged-{batch_id}"), self._staged_rows()
-        if staged["filled"]:
-            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy("period").parquet(self.path)
-        for period in staged["emptied"]:
-            nothing = rows.drop("period").limit(0)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/period={period}")
-        self._mark_applied(batch_id, rows.schema)
-
-    def _staged_rows(self) -> DataFrame:
-        return self.spark.read.schema(self._schema()).parquet(self._staging)
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather each period into few files, while a large period still gets many tasks."""
-        return rows.withColumn("period", self.period).hint("rebalance", "period")
-
-
-def _periods_in(rows: DataFrame) -> list[int]:
-    """Periods are months or years, so the list is never longer than the calendar."""
-    return sorted(row.period for row in rows.select("period").distinct().collect())
+        return unchanged.unionByName(first_per_key(changes, self.key, newest_first)).where("_kept")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -16,7 +16,6 @@ from starwharf.schemas import Dimension
 
 log = logging.getLogger(__name__)
 
-RAW_TABLE = "bronze/orders_raw"
 CLEAN_TABLE = "silver/orders_clean"
 CALENDAR_TABLE = "gold/dim_date"
 FACT_TABLE = "gold/fact_sales"
@@ -46,34 +45,49 @@ class Warehouse:
     run_id: str | None = None
 
     @classmethod
-    def fresh(cls, spark: SparkSession, purpose: str, run_id: str | None = None) -> Warehouse:
-        """An empty warehouse in shared storage, for a job that is given no output folder."""
-        root = storage.new_folder(spark, purpose)
+    def at(cls, spark: SparkSession, root: str | None, run_id: str | None = None) -> Warehouse:
+        """The warehouse in ``root`` or, without one, an empty warehouse in shared storage."""
+        root = root or storage.new_folder(spark, "warehouse")
         log.info("writing to %s", root)
-        return cls(spark, root, run_id)
+        return cls(spark, root.rstrip("/"), run_id)
 
     def path(self, name: str) -> str:
         """Where a table, model or report lies."""
         return f"{self.root}/{name}"
 
+    def has(self, table: str) -> bool:
+        """Whether a table has been written to the end."""
+        return self._completion(table) is not None
+
     def read(self, table: str) -> DataFrame:
         """Read a table, refusing one that is not known to be complete."""
         note = self._completion(table)
         if note is None:
             raise IncompleteTableError(f"No complete table at {self.path(table)}.")
-        return self.spark.read.schema(StructType.fromJson(note["schema"])).parquet(self.path(table))
+        return self._scan(table, StructType.fromJson(note["schema"]))
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table with ``rows`` and return it as read back."""
-        rows.write.mode("overwrite").parquet(self.path(table))
-        note = {"run_id": self.run_id, "schema": rows.schema.jsonValue()}
-        storage.write_note(self.spark, self.path(f"{table}/{_COMPLETE_NOTE}"), note)
-        return self.read(table)
+        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(table))
+        return self._mark_complete(table, rows.schema)
+
+    def replace_split(
+        self, layer: str, rows: DataFrame, columns: Mapping[str, Sequence[str]]
+    ) -> list[DataFrame]:
+        """Replace several tables in one pass over ``rows`` and return them as read back.
+
+        Each row's ``table`` names the entry of ``columns`` that it belongs to. The tables are the
+        partitions ``<layer>/table=<name>`` of one folder, which holds nothing else.
+        """
+        rows.write.mode("overwrite").partitionBy("table").parquet(self.path(layer))
+        return [
+            self._mark_complete(f"{layer}/table={name}", StructType([rows.schema[c] for c in own]))
+            for name, own in columns.items()
+        ]
 
     def build(self, table: str, make_rows: Callable[[], DataFrame]) -> DataFrame:
         """Replace a table, unless this run has completed it already."""
-        note = self._completion(table) if self.run_id else None
-        if note and note["run_id"] == self.run_id:
+        if self._is_from_this_run(f"{table}/{_COMPLETE_NOTE}"):
             log.info("%s is complete in run %s and is kept", table, self.run_id)
             return self.read(table)
         return self.replace(table, make_rows())
@@ -81,27 +95,42 @@ class Warehouse:
     def report(self, name: str, **facts: Any) -> None:
         """Log a few facts about a run and keep them as ``reports/<name>.json``."""
         log.info("%s: %s", name, json.dumps(facts, default=str, ensure_ascii=False))
-        storage.write_note(self.spark, self.path(f"reports/{name}.json"), facts)
+        note = {"run_id": self.run_id, **facts}
+        storage.write_note(self.spark, self.path(f"reports/{name}.json"), note)
 
     def read_report(self, name: str) -> dict[str, Any] | None:
         """The facts last reported under ``name``, if any."""
         return storage.read_note(self.spark, self.path(f"reports/{name}.json"))
 
+    def is_reported(self, name: str) -> bool:
+        """Whether an earlier attempt of this run has made the report already."""
+        return self._is_from_this_run(f"reports/{name}.json")
+
+    def _is_from_this_run(self, note_name: str) -> bool:
+        note = storage.read_note(self.spark, self.path(note_name)) if self.run_id else None
+        return note is not None and note["run_id"] == self.run_id
+
     def _completion(self, table: str) -> dict[str, Any] | None:
         return storage.read_note(self.spark, self.path(f"{table}/{_COMPLETE_NOTE}"))
 
+    def _mark_complete(self, table: str, schema: StructType) -> DataFrame:
+        note = {"run_id": self.run_id, "schema": schema.jsonValue()}
+        storage.write_note(self.spark, self.path(f"{table}/{_COMPLETE_NOTE}"), note)
+        return self._scan(table, schema)
+
+    def _scan(self, table: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.path(table))
+
 
 def dimension_table(dimension: Dimension) -> str:
     """The name of a dimension in the gold layer."""
     return f"gold/{dimension.table}"
 
 
-def require_rows(written: DataFrame, expected: int, table: str) -> int:
-    """Count a written table, and fail unless it has the expected number of rows."""
-    found = written.count()
+def require_rows(table: str, found: int, expected: int) -> None:
+    """Fail unless a written table has the expected number of rows."""
     if found != expected:
         raise RowCountError(f"{table} has {found} rows, expected {expected}.")
-    return found
 
 
 def as_dicts(summary: DataFrame) -> list[dict[str, Any]]:

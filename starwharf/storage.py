@@ -20,14 +20,18 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return the folder that every executor can reach and that outlives any of them."""
+    """Return the folder that every executor can reach and that outlives any of them.
+
+    Only a local session may leave it unset, and then gets a temporary folder.
+    """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
         if not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors share.")
         folder = tempfile.mkdtemp(prefix="starwharf-")
-    if context.getCheckpointDir() is None:
+    if in_use is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -37,6 +41,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/starwharf/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A :func:`new_folder` that is removed again when the block ends."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them where the loss of an executor cannot change them."""
     shared_folder(rows.sparkSession)
@@ -45,24 +60,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: readers prune columns and know the true size."""
-    spark = rows.sparkSession
-    path = new_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, new_folder(rows.sparkSession, purpose))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` computed for the length of a block. Lost parts are computed again.
+def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """:func:`materialise` for rows that nothing needs once the block has ended."""
+    with scratch_folder(rows.sparkSession, purpose) as folder:
+        yield _write_and_read(rows, folder)
 
-    The cache is filled at once, so that joins are planned with its true size.
-    """
-    if rows.is_cached:
-        yield rows
-        return
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows``, once computed, for the length of a block. Lost parts are computed again."""
     try:
-        rows.persist().count()
-        yield rows
+        yield rows.persist()
     finally:
         rows.unpersist()
 
@@ -104,6 +116,11 @@ def read_note(spark: SparkSession, path: str) -> dict[str, Any] | None:
         stream.close()
 
 
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwharf import storage
-from starwharf.functions.dates import month_key
 from starwharf.functions.line_facts import is_late
 from starwharf.functions.measures import late_lines, line_count, total_sales
-from starwharf.functions.raw_text import clean_column
+from starwharf.functions.raw_text import clean_column, sources_of
 from starwharf.operators.dedup import first_per_key
 from starwharf.operators.joins import look_up
 from starwharf.schemas import FEED_VERSION
-from starwharf.sources.sinks import MergeTable
+from starwharf.sources.sinks import UpsertTable
 from starwharf.sources.warehouse import Warehouse
 from starwharf.streaming.job import StreamJob
 
@@ -31,16 +30,17 @@ class OrderProgress(StreamJob):
 
     name = "order_progress"
     line_key = ("order_id", "order_item_id")
+    typed = (*line_key, "shipping_date", "days_ship_real", "days_ship_sched", "sales")
+    reads = (*sources_of(*typed), *FEED_VERSION)
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.lines = MergeTable(warehouse, "feed/lines", self.line_key, month_key("sent_at"))
-        self.orders = MergeTable(warehouse, "feed/orders", ["order_id"], month_key("last_sent_at"))
+        self.lines = UpsertTable(warehouse, "feed/lines", self.line_key, FEED_VERSION)
+        self.orders = UpsertTable(warehouse, "feed/orders", ["order_id"])
 
     def transform(self, source: DataFrame) -> DataFrame:
-        needed = (*self.line_key, "shipping_date", "days_ship_real", "days_ship_sched", "sales")
         return (
-            source.select(*map(clean_column, needed), *FEED_VERSION)
+            source.select(*map(clean_column, self.typed), *FEED_VERSION)
             .dropna(subset=self.line_key)
             .select(
                 *self.line_key,
@@ -52,12 +52,20 @@ class OrderProgress(StreamJob):
         )
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        latest = first_per_key(changes, self.line_key, [F.desc(name) for name in FEED_VERSION])
-        self.lines.upsert(latest, batch_id, combine=self.lines.newest(*FEED_VERSION))
+        with storage.cached(changes) as messages:
+            latest = first_per_key(messages, self.line_key, [F.desc(name) for name in FEED_VERSION])
+            self.lines.upsert(latest, batch_id)
+            self.orders.upsert(self._progress_of(messages.select("order_id").distinct()), batch_id)
 
-        named = [(changes.select("order_id").distinct(), ["order_id"])]
-        progress = (
-            look_up(self.lines.read(), named, spread_by="order_item_id", how="inner")
+    def read(self) -> DataFrame:
+        return self.orders.read()
+
+    def _progress_of(self, orders: DataFrame) -> DataFrame:
+        def of_these_orders(lines: DataFrame) -> DataFrame:
+            return look_up(lines, [(orders, ["order_id"])], spread_by="order_item_id", how="inner")
+
+        return (
+            self.lines.read(narrow=of_these_orders)
             .groupBy("order_id")
             .agg(
                 line_count(),
@@ -68,10 +76,6 @@ class OrderProgress(StreamJob):
                 F.bool_and("is_shipped").alias("is_complete"),
             )
         )
-        self.orders.upsert(progress, batch_id)
-
-    def read(self) -> DataFrame:
-        return self.orders.read()
 
 
 class OverdueLines(StreamJob):
@@ -83,6 +87,8 @@ class OverdueLines(StreamJob):
     """
 
     name = "overdue_lines"
+    typed = ("order_item_id", "order_date", "shipping_date", "days_ship_sched")
+    reads = (*sources_of(*typed), "sent_at")
     # The state has an entry for every line ever seen, so it belongs on disk and not on the heap.
     settings = {
         "spark.sql.streaming.stateStore.providerClass": (
@@ -93,18 +99,16 @@ class OverdueLines(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        key, period = ["order_item_id"], month_key("due_date")
-        self.alerts = MergeTable(warehouse, "feed/overdue_alerts", key, period)
-        self.watched = MergeTable(warehouse, "feed/watched_lines", key, period)
+        self.alerts = UpsertTable(warehouse, "feed/overdue_alerts", ["order_item_id"])
+        self.watched = UpsertTable(warehouse, "feed/watched_lines", ["order_item_id"])
 
     def transform(self, source: DataFrame) -> DataFrame:
-        needed = ("order_item_id", "order_date", "shipping_date", "days_ship_sched")
         promised, sent_on = F.col("days_ship_sched"), F.col("sent_at").cast("date")
         is_shipped = F.isnotnull("shipping_date")
         is_placement = ~is_shipped & promised.between(0, LONGEST_PROMISE_DAYS)
         due = F.date_add("order_date", promised.try_cast("int"))
         return (
-            source.select(*map(clean_column, needed), "sent_at")
+            source.select(*map(clean_column, self.typed), "sent_at")
             .groupBy("order_item_id")
             .agg(
                 F.min(F.when(is_placement, due)).alias("due_date"),
@@ -114,11 +118,17 @@ class OverdueLines(StreamJob):
         )
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        is_past_due = F.col("due_date") < self._today(changes, batch_id)
-        is_unmet = F.isnull("reported_on") | (F.col("reported_on") > F.col("due_date"))
+        with storage.cached(changes) as lines:
+            today = self._today(lines, batch_id)
+            # Messages without a line id move the clock and nothing else.
+            self._judge(lines.dropna(subset="order_item_id").drop("last_sent_on"), today, batch_id)
+
+    def read(self) -> DataFrame:
+        return self.alerts.read()
 
-        # Messages without a line id move the clock and nothing else.
-        lines = changes.where(F.isnotnull("order_item_id")).drop("last_sent_on")
+    def _judge(self, lines: DataFrame, today: date, batch_id: int) -> None:
+        is_past_due = F.col("due_date") < today
+        is_unmet = F.isnull("reported_on") | (F.col("reported_on") > F.col("due_date"))
         if self.watched.exists():
             fallen_due = self.watched.read().where(is_past_due)
             lines = lines.unionByName(fallen_due.join(lines, "order_item_id", "anti"))
@@ -126,9 +136,6 @@ class OverdueLines(StreamJob):
         self.alerts.upsert(lines, batch_id, keep=is_unmet & is_past_due)
         self.watched.upsert(lines, batch_id, keep=is_unmet & ~is_past_due)
 
-    def read(self) -> DataFrame:
-        return self.alerts.read()
-
     def _today(self, changes: DataFrame, batch_id: int) -> date:
         """Advance the clock by this batch. It is noted per batch, so a repeat sees the same day."""
         spark, folder = self.warehouse.spark, self.warehouse.path("feed/clock")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starwharf import storage
 from starwharf.session import default_settings
 from starwharf.sources.inbox import watch_folder
+from starwharf.sources.sinks import AppendTable
 from starwharf.sources.warehouse import Warehouse
 
 # On a local disk Hadoop starts several processes for each checkpoint file that Spark renames in
@@ -34,6 +35,8 @@ class StreamJob(ABC):
     """
 
     name: ClassVar[str]
+    # The columns that the job needs of its source.
+    reads: ClassVar[Sequence[str]] = ("*",)
     settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -45,7 +48,11 @@ class StreamJob(ABC):
 
     @abstractmethod
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        """Apply the changes of one micro-batch to the output tables."""
+        """Apply the changes of one micro-batch to the output tables.
+
+        Every action on ``changes`` reads the source and updates the state anew, so a job that
+        needs them twice caches them.
+        """
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -59,10 +66,16 @@ class StreamJob(ABC):
             self.transform(source)
             .writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(self._write_cached)
+            .foreachBatch(self.write_batch)
             .trigger(**trigger)
         )
-        tuning = _LOCAL_CHECKPOINTS if storage.is_local(spark, checkpoint) else {}
+        # Adaptive execution does not size a stream's state, nor the listing of its new files.
+        cores = str(spark.sparkContext.defaultParallelism)
+        tuning = {
+            "spark.sql.shuffle.partitions": cores,
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+            **(_LOCAL_CHECKPOINTS if storage.is_local(spark, checkpoint) else {}),
+        }
         with default_settings(spark, {**tuning, **self.settings}):
             return writer.start()
 
@@ -70,16 +83,16 @@ class StreamJob(ABC):
         """Process all that has arrived since the last run, then stop."""
         self.start(source).awaitTermination()
 
-    def replay(self, deliveries: Iterable[DataFrame]) -> DataFrame:
-        """Feed stored rows to a new job, which stops after each delivery, and return the result."""
-        spark = self.warehouse.spark
-        inbox = storage.new_folder(spark, "inbox")
-        for delivery in deliveries:
-            delivery.write.mode("append").parquet(inbox)
-            self.catch_up(watch_folder(spark, delivery.schema).parquet(inbox))
+    def replay(self, deliveries: Sequence[DataFrame]) -> DataFrame:
+        """Feed stored rows to the job, which stops after each delivery, and return the result.
+
+        Deliveries that an earlier call made are not made again.
+        """
+        inbox = AppendTable(self.warehouse, f"inbox/{self.name}")
+        for number, delivery in enumerate(deliveries):
+            if number == len(deliveries) - 1 or not inbox.is_applied(number):
+                rows = delivery.select(*self.reads)
+                inbox.append(rows, number)
+                watched = watch_folder(self.warehouse.spark, rows.schema)
+                self.catch_up(watched.parquet(inbox.path, recursiveFileLookup=True))
         return self.read()
-
-    def _write_cached(self, batch: DataFrame, batch_id: int) -> None:
-        # Without the cache, every write would read the source and update the state once more.
-        with storage.cached(batch) as changes:
-            self.write_batch(changes, batch_id)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwharf.plans.bronze.load import rejected, sound
-from starwharf.schemas import RAW_COLUMNS
 from starwharf.session import in_parallel
 from starwharf.sources.sinks import AppendTable
 from starwharf.sources.warehouse import Warehouse
@@ -21,19 +20,20 @@ class ExportLanding(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.landed = AppendTable(warehouse, "bronze/orders_landed")
-        self.quarantine = AppendTable(warehouse, "bronze/landing_quarantine")
+        self.landed = AppendTable(warehouse, "landing/orders_raw")
+        self.quarantine = AppendTable(warehouse, "landing/quarantine")
 
     def transform(self, source: DataFrame) -> DataFrame:
         return source
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        raw = sound(changes).select(*RAW_COLUMNS, "file_name")
-        in_parallel(
-            changes.sparkSession,
-            lambda: self.landed.append(raw, batch_id),
-            lambda: self.quarantine.append(rejected(changes), batch_id),
-        )
+        with cached(changes) as records:
+            raw = sound(records).drop("problem", "record")
+            in_parallel(
+                records.sparkSession,
+                lambda: self.landed.append(raw, batch_id),
+                lambda: self.quarantine.append(rejected(records), batch_id),
+            )
 
     def read(self) -> DataFrame:
         """Per file, its landed and quarantined records and the distinct order ids landed."""
@@ -55,24 +55,23 @@ class FeedDedup(StreamJob):
     """
 
     name = "feed_dedup"
-    columns = ("feed_id", "sent_at", "received_at", "order_id", "order_item_id", "sales")
+    reads = ("feed_id", "sent_at", "received_at", "order_id", "order_item_id", "sales")
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         self.messages = AppendTable(warehouse, "feed/messages")
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return source.select(*self.columns)
+        return source.select(*self.reads)
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
         # Copies are identical, so they collapse within each task before the shuffle.
-        with cached(changes.distinct()) as new:
-            if self.messages.exists():
-                lowest, highest = new.agg(F.min("feed_id"), F.max("feed_id")).first()
-                earlier = self.messages.read_before(batch_id)
-                in_range = earlier.where(F.col("feed_id").between(lowest, highest))
-                new = new.join(in_range, "feed_id", "anti")
-            self.messages.append(new, batch_id)
+        new = changes.distinct()
+        if self.messages.exists():
+            lowest, highest = changes.agg(F.min("feed_id"), F.max("feed_id")).first()
+            earlier = self.messages.read().where(F.col("feed_id").between(lowest, highest))
+            new = new.join(earlier, "feed_id", "anti")
+        self.messages.append(new, batch_id)
 
     def read(self) -> DataFrame:
         return self.messages.read().drop("batch_id")

@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 
 from starwharf.functions import measures as m
 from starwharf.functions.line_facts import is_late
-from starwharf.functions.raw_text import clean_column
+from starwharf.functions.raw_text import clean_column, sources_of
 from starwharf.schemas import GEOGRAPHY
-from starwharf.sources.sinks import MergeTable
+from starwharf.sources.sinks import UpsertTable
 from starwharf.sources.warehouse import Warehouse
 from starwharf.streaming.job import StreamJob
 
 
 class Monitor(StreamJob):
-    """A streaming aggregate whose changed groups are upserted. ``key`` begins with a date."""
+    """A streaming aggregate whose changed groups are upserted."""
 
     key: tuple[str, ...]
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.table = MergeTable(warehouse, f"monitors/{self.name}", self.key, F.year(self.key[0]))
+        self.table = UpsertTable(warehouse, f"monitors/{self.name}", self.key)
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
         self.table.upsert(changes, batch_id)
@@ -35,6 +35,7 @@ class DailySales(Monitor):
 
     name = "daily_sales"
     key = ("order_date", "market")
+    reads = (*key, "sales", "profit", "quantity", "days_ship_real", "days_ship_sched")
 
     def transform(self, source: DataFrame) -> DataFrame:
         return (
@@ -49,6 +50,7 @@ class RegionOnTime(Monitor):
 
     name = "region_on_time"
     key = ("window_start", "order_region")
+    reads = ("order_date", GEOGRAPHY.key, "days_ship_real", "days_ship_sched")
 
     def __init__(self, warehouse: Warehouse, geography: DataFrame) -> None:
         super().__init__(warehouse)
@@ -78,6 +80,7 @@ class FeedQuality(Monitor):
         "no_order_date": "order_date",
         "no_sales": "sales",
     }
+    reads = ("sent_at", "received_at", *sources_of(*required.values()))
 
     def transform(self, source: DataFrame) -> DataFrame:
         judged = source.select(

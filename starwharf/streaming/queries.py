@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwharf import storage
 from starwharf.sources import archive, exports
 from starwharf.sources.inbox import arrival_batches
 from starwharf.sources.tables import read_table
@@ -19,9 +18,12 @@ from starwharf.streaming.landing import ExportLanding, FeedDedup
 from starwharf.streaming.monitors import DailySales, FeedQuality, RegionOnTime
 
 
-def stream_export_landing(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+def stream_export_landing(
+    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """Land the archived exports as they were received, and count what each file brought."""
-    job, inbox = ExportLanding(_output(spark)), storage.new_folder(spark, "inbox")
+    job = ExportLanding(Warehouse.at(spark, output))
+    inbox = job.warehouse.path(f"inbox/{job.name}")
     files = read_table(spark, data_dir, "order_exports")
     for delivery in arrival_batches(files, "received_at", deliveries):
         archive.restore_exports(delivery, inbox)
@@ -29,42 +31,51 @@ def stream_export_landing(spark: SparkSession, data_dir: str, deliveries: int =
     return job.read().withColumn("file_name", archive.archived_name(F.col("file_name")))
 
 
-def stream_feed_dedup(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+def stream_feed_dedup(
+    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """Remove the redeliveries from the feed."""
-    return FeedDedup(_output(spark)).replay(_feed(spark, data_dir, deliveries))
+    return FeedDedup(Warehouse.at(spark, output)).replay(_feed(spark, data_dir, deliveries))
 
 
-def stream_feed_quality(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+def stream_feed_quality(
+    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """Keep daily figures on how much of the feed is delayed or unusable."""
-    return FeedQuality(_output(spark)).replay(_feed(spark, data_dir, deliveries))
+    return FeedQuality(Warehouse.at(spark, output)).replay(_feed(spark, data_dir, deliveries))
 
 
-def stream_order_progress(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+def stream_order_progress(
+    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """Track how far each order in the feed has been shipped."""
-    return OrderProgress(_output(spark)).replay(_feed(spark, data_dir, deliveries))
+    return OrderProgress(Warehouse.at(spark, output)).replay(_feed(spark, data_dir, deliveries))
 
 
-def stream_overdue_lines(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+def stream_overdue_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """Keep the list of lines in the feed that missed their promised day."""
-    return OverdueLines(_output(spark)).replay(_feed(spark, data_dir, deliveries))
+    return OverdueLines(Warehouse.at(spark, output)).replay(_feed(spark, data_dir, deliveries))
 
 
-def stream_daily_sales(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+def stream_daily_sales(
+    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """Keep each market's daily totals up to date from the typed lines."""
+    job = DailySales(Warehouse.at(spark, output))
     lines = read_table(spark, data_dir, "order_lines")
-    return DailySales(_output(spark)).replay(arrival_batches(lines, "shipping_date", deliveries))
+    return job.replay(arrival_batches(lines, "shipping_date", deliveries))
 
 
-def stream_region_on_time(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+def stream_region_on_time(
+    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """Keep each region's four-week on-time rate and colour up to date from the fact lines."""
-    job = RegionOnTime(_output(spark), read_table(spark, data_dir, "dim_geography"))
+    job = RegionOnTime(Warehouse.at(spark, output), read_table(spark, data_dir, "dim_geography"))
     lines = read_table(spark, data_dir, "fact_lines")
     return job.replay(arrival_batches(lines, "shipping_date", deliveries))
 
 
-def _output(spark: SparkSession) -> Warehouse:
-    return Warehouse.fresh(spark, "stream")
-
-
 def _feed(spark: SparkSession, data_dir: str, deliveries: int) -> list[DataFrame]:
     return arrival_batches(read_table(spark, data_dir, "order_feed"), "received_at", deliveries)
