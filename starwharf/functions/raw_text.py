@@ -27,6 +27,14 @@ _MONTH_DAY_YEAR = r"\A\s*+(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (?:[01]?\d|2[0-3]):[0-
 _SEPARATOR_BUT_SPACE = r"[^\p{L}\p{N} ]"
 _MARKED_SPACE = r"\u0000 "
 
+# The usual spellings, which are readable for certain. Checks need not convert these.
+_SURELY_READABLE = {
+    Kind.INTEGER: r"\A\d{1,18}+\z",
+    Kind.FLAG: r"\A\d\z",
+    Kind.NUMBER: r"\A-?+\d{1,9}+(?:\.\d++)?+\z",
+    Kind.DATE: r"\A(?:[1-9]|1[0-2])/(?:[1-9]|1\d|2[0-8])/20\d\d (?:1?\d|2[0-3]):[0-5]\d\z",
+}
+
 _COLUMNS = {column.name: column for column in CLEAN_COLUMNS}
 
 
@@ -43,7 +51,22 @@ def unless_missing(column: str) -> Column:
 
 def is_number(column: str) -> Column:
     """Whether the text is written like a number, of whatever size."""
-    return F.col(_quoted(column)).rlike(_ANY_NUMBER)
+    text = _quoted(column)
+    return F.expr(f"{_may_be_numeric(text)} AND {text} RLIKE r'{_ANY_NUMBER}'")
+
+
+def is_integer(column: str) -> Column:
+    """Whether the text is an integer within 64 bits."""
+    text = _quoted(column)
+    may_be_whole = f"{_may_be_numeric(text)} AND NOT contains({text}, '.')"
+    return F.expr(f"{may_be_whole} AND {_integer(text)} IS NOT NULL")
+
+
+def is_readable(kind: Kind, column: str) -> Column:
+    """Whether the text gives an integer, number or date of that kind. Never null."""
+    text = _quoted(column)
+    converts = f"{_RULES[kind](text)} IS NOT NULL"
+    return F.expr(f"if({text} RLIKE r'{_SURELY_READABLE[kind]}', true, {converts})")
 
 
 def read_as(kind: Kind, column: str) -> Column:
@@ -70,6 +93,11 @@ def _present(text: str) -> str:
     return f"({text} IS NOT NULL AND trim({text}) NOT IN {MISSING_TEXTS})"
 
 
+def _may_be_numeric(text: str) -> str:
+    """White space, signs, the point and digits all sort before a colon, and letters after it."""
+    return f"{text} < ':'"
+
+
 def _integer(text: str, sql_type: str = "BIGINT") -> str:
     """A sign and digits: ``007`` is 7, while ``17.0`` is unreadable."""
     return f"CASE WHEN {text} RLIKE r'{_INTEGER}' THEN try_cast({text} AS {sql_type}) END"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 ROW_GROUP_BYTES = 128 * 2**20
 
 # Below this, one task is done sooner than a shuffle.
-TINY_BYTES = 2**20
+TINY_BYTES = 4 * 2**20
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starwharf.functions import csv_text
 from starwharf.operators.joins import look_up
+from starwharf.operators.sizing import spread
 from starwharf.storage import materialise
 
 
@@ -17,7 +18,7 @@ def audit_files(files: DataFrame) -> DataFrame:
     different number of fields than the header, and which earlier file had the very same bytes.
     """
     # One narrow row per file, so that finding copies does not read the contents again.
-    described = materialise(_describe(files), "export-audit")
+    described = materialise(_describe(spread(files)), "export-audit")
     originals = described.groupBy("digest").agg(
         F.min(F.struct("received_at", "file_name")).file_name.alias("original")
     )

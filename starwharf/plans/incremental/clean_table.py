@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starwharf.functions.line_facts import derived_columns
 from starwharf.functions.raw_text import clean_column
 from starwharf.operators.dedup import first_per_key
+from starwharf.operators.sizing import spread
 from starwharf.plans.silver.clean import LINE_KEY, SOURCE_COLUMNS, clean_columns
 from starwharf.schemas import FEED_REQUIRED, FEED_VERSION
 from starwharf.session import in_parallel
@@ -48,7 +49,7 @@ class CurrentOrders:
 
 
 def _newest_accepted(messages: DataFrame) -> DataFrame:
-    accepted = messages.select(*clean_columns(), *FEED_VERSION).dropna(subset=FEED_REQUIRED)
+    accepted = spread(messages).select(*clean_columns(), *FEED_VERSION).dropna(subset=FEED_REQUIRED)
     newest = first_per_key(accepted, LINE_KEY, [F.desc(name) for name in FEED_VERSION])
     return newest.withColumns(derived_columns())
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,7 +86,7 @@ def _fit(combinations: DataFrame, direct_solver_limit: int) -> tuple[DataFrame |
     ).fit(encoded)
 
     effects = combinations.sparkSession.createDataFrame(
-        pd.DataFrame({"token": vocabulary, "effect_days": model.coefficients.toArray()})
+        pa.table({"token": vocabulary, "effect_days": model.coefficients.toArray()})
     )
     return effects, _error_bound(model.transform(encoded), effects)
 

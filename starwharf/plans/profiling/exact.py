@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwharf.functions.numbers import or_zero, ratio, rounded_mean
-from starwharf.functions.raw_text import is_number, is_present, read_as, unless_missing
+from starwharf.functions.raw_text import is_integer, is_number, is_present, read_as, unless_missing
 from starwharf.operators.quantiles import distribution, interpolated_quantile
 from starwharf.operators.reshape import cells, with_row_for_each
+from starwharf.operators.sizing import spread
 from starwharf.schemas import Kind
 from starwharf.session import in_parallel
 from starwharf.sources.warehouse import as_dicts
@@ -45,18 +46,22 @@ def existing(rows: DataFrame, wanted: Sequence[str]) -> list[str]:
     return [name for name in wanted if name in rows.columns]
 
 
+def row_count(stored: DataFrame) -> Column:
+    """The rows of a table as a scalar subquery. Parquet answers it without reading a column."""
+    return stored.agg(F.count("*")).scalar()
+
+
 def column_types(raw: DataFrame) -> DataFrame:
     """Infer each column's type from all its values, and count the values that fit each type."""
-    integer = F.when(F.col("is_number"), read_as(Kind.INTEGER, "value"))
     present, integers, numbers = map(F.col, ("present_values", "integer_values", "number_values"))
     counts = (
         cells(raw)
-        .select("column_name", "value", is_number("value").alias("is_number"))
+        .withColumn("is_integer", is_integer("value"))
         .groupBy("column_name")
         .agg(
             F.count_if(is_present("value")).alias("present_values"),
-            F.count(integer).alias("integer_values"),
-            F.count_if("is_number").alias("number_values"),
+            F.count_if("is_integer").alias("integer_values"),
+            F.count_if(F.col("is_integer") | is_number("value")).alias("number_values"),
         )
     )
     inferred = (
@@ -82,17 +87,14 @@ def column_types(raw: DataFrame) -> DataFrame:
 
 def missing_values(raw: DataFrame, top: int = 15) -> DataFrame:
     """The columns that lack the most values, flagging those that have none at all."""
-    missing, rows = F.count_if(~is_present("value")), F.count("*")
+    missing, rows = F.col("missing_values"), row_count(raw)
     return (
         cells(raw)
+        .where(~is_present("value"))
         .groupBy("column_name")
-        .agg(
-            missing.alias("missing_values"),
-            ratio(missing * 100, rows).alias("missing_pct"),
-            (missing == rows).alias("all_missing"),
-        )
-        .where(F.col("missing_values") > 0)
-        .orderBy(F.desc("missing_values"), "column_name")
+        .agg(F.count("*").alias("missing_values"))
+        .withColumns({"missing_pct": ratio(missing * 100, rows), "all_missing": missing == rows})
+        .orderBy(missing.desc(), "column_name")
         .limit(top)
     )
 
@@ -109,7 +111,7 @@ def duplicates(raw: DataFrame) -> DataFrame:
         for name, key in DUPLICATE_KEYS.items()
         if key in raw.columns
     ]
-    compared = raw.select(whole_row.alias("duplicate_rows"), *keys)
+    compared = spread(raw).select(whole_row.alias("duplicate_rows"), *keys)
     return compared.agg(
         F.count("*").alias("row_count"),
         F.lit(len(raw.columns)).alias("column_count"),

@@ -1,23 +1,15 @@
-"""The main measures, precomputed for every combination of the report's filters.
-
-A plain ``cube`` with a distinct count would copy every line 32 times ahead of its shuffle. Sums
-need no such thing, since they add up from the finest cells. Order counts add up too, across any
-column in which the order has a single value, and most orders vary in one column at most. So each
-order is rolled up only over the columns it varies in, and the rest is done on totals.
-
-A set of columns is a bit mask throughout, with the first column highest.
-"""
+"""The main measures, precomputed for every combination of the report's filters."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwharf.functions import measures as m
-from starwharf.functions.numbers import AMOUNT_TYPE
-from starwharf.operators.reshape import union_all
+from starwharf.operators.rollup import totals_by_level
 from starwharf.sources.star import Star
 
 FILTERS = ("year", "market", "department_name", "customer_segment", "shipping_mode")
@@ -26,55 +18,16 @@ FILTERS = ("year", "market", "department_name", "customer_segment", "shipping_mo
 def summary_cube(star: Star, filters: Sequence[str] = FILTERS) -> DataFrame:
     """One row per subset of ``filters``, columns with few values, and combination of values.
 
-    ``rolled_up`` is the mask of the columns that the row is a total over.
+    ``rolled_up`` has a bit for each column that the row is a total over, the first column highest.
     """
-    bits = {name: 2**place for place, name in enumerate(reversed(filters))}
-    lines = star.lines(*filters)
-    sums = (
-        lines.groupBy(*filters)
-        .agg(m.line_count(), m.late_lines(), m.total_sales(), m.total_profit())
-        .withColumns({"varying": F.lit(0), "rolled_up": F.lit(0)})
-    )
-    totals = union_all([sums, _order_counts(lines, bits)])
-    return (
-        _roll_up(totals, bits, "~varying")
-        .groupBy("rolled_up", *filters)
-        .agg(
-            *[F.sum(name).alias(name) for name in ("line_count", "total_orders")],
-            *[F.sum(name).cast(AMOUNT_TYPE).alias(name) for name in ("total_sales", "total_profit")],
-            F.sum("late_lines").alias("late_lines"),
-        )
-    )
-
-
-def _order_counts(lines: DataFrame, bits: Mapping[str, int]) -> DataFrame:
-    """Orders per cell, kept apart by the columns they are ``varying`` in and rolled up over those.
-
-    However long an order is, it touches no more cells than the cube has.
-    """
-    varying = " + ".join(
-        f"if(size(array_distinct(cells.{name})) > 1, {bit}, 0)" for name, bit in bits.items()
-    )
-    touched = (
-        lines.groupBy("order_id")
-        .agg(F.collect_set(F.struct(*bits)).alias("cells"))
-        .withColumn("varying", F.expr(varying))
-        .select("order_id", "varying", F.lit(0).alias("rolled_up"), F.inline("cells"))
-    )
-    return (
-        _roll_up(touched, bits, "varying")
-        .distinct()
-        .groupBy("varying", "rolled_up", *bits)
-        .agg(F.count("*").alias("total_orders"))
-    )
-
-
-def _roll_up(rows: DataFrame, bits: Mapping[str, int], mask: str) -> DataFrame:
-    """Repeat each row for every subset of the SQL expression ``mask``, blanking those columns."""
-    subsets = F.expr(f"filter(sequence(0, {sum(bits.values())}), s -> (s & {mask}) = s)")
-    blanked = {name: F.expr(f"if((_subset & {bit}) = 0, {name}, NULL)") for name, bit in bits.items()}
-    return (
-        rows.withColumn("_subset", F.explode(subsets))
-        .withColumns({"rolled_up": F.expr("rolled_up | _subset"), **blanked})
-        .drop("_subset")
+    subsets = [kept for size in range(len(filters) + 1) for kept in combinations(filters, size)]
+    sums = [m.line_count(), m.total_sales(), m.total_profit(), m.late_lines()]
+    return totals_by_level(star.lines(*filters), filters, subsets, sums, "order_id").select(
+        "rolled_up",
+        *filters,
+        "line_count",
+        F.col("distinct_count").alias("total_orders"),
+        "total_sales",
+        "total_profit",
+        "late_lines",
     )

@@ -5,13 +5,15 @@ Unlike the analyses, these keep every line: one with a null or unknown key joins
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwharf.functions import measures as m
-from starwharf.functions.numbers import or_zero, percentage
+from starwharf.functions.numbers import or_zero, percentage, ratio
 from starwharf.operators.joins import join_null_safe
-from starwharf.operators.reshape import by_slice
+from starwharf.operators.rollup import rolled_up_mask, totals_by_level
 from starwharf.plans.analysis.delivery import on_time_by_region
 from starwharf.plans.reporting.selection import evaluate
 from starwharf.sources.star import Star
@@ -19,14 +21,30 @@ from starwharf.sources.star import Star
 SLICES = ("year", "market", "order_region", "customer_segment", "category_name", "shipping_mode")
 
 
-def core_measures(star: Star) -> DataFrame:
+def core_measures(star: Star, slices: Sequence[str] = SLICES) -> DataFrame:
     """Sales, profit, orders, units, margin and order value, in total and by each slice."""
-    return by_slice(star.lines(*SLICES), SLICES, [measure() for measure in m.COMMERCIAL])
+    sums = [m.total_sales(), m.total_profit(), m.total_units()]
+    totals = totals_by_level(star.lines(*slices), slices, _levels(slices), sums, "order_id")
+    sales, profit, orders = map(F.col, ("total_sales", "total_profit", "distinct_count"))
+    return totals.select(
+        *_slice_and_member(slices),
+        sales,
+        profit,
+        orders.alias("total_orders"),
+        "total_units",
+        ratio(profit, sales).alias("profit_margin"),
+        ratio(sales, orders).alias("avg_order_value"),
+    )
 
 
-def delivery_measures(star: Star) -> DataFrame:
+def delivery_measures(star: Star, slices: Sequence[str] = SLICES) -> DataFrame:
     """Punctuality, flagged risk and delivery days, in total and by each slice."""
-    return by_slice(star.lines(*SLICES), SLICES, [measure() for measure in m.DELIVERY])
+    return (
+        star.lines(*slices)
+        .groupingSets(_levels(slices), *slices)
+        .agg(F.grouping_id().alias("rolled_up"), *[measure() for measure in m.DELIVERY])
+        .select(*_slice_and_member(slices), *[measure.name for measure in m.DELIVERY])
+    )
 
 
 def status_matrix(star: Star) -> DataFrame:
@@ -81,3 +99,17 @@ def reconcile_on_time(star: Star) -> DataFrame:
         F.col("on_time_pct").alias("analysis_pct"),
         ((or_zero(lines) == analysed_lines) & same_rate).alias("agrees"),
     )
+
+
+def _levels(slices: Sequence[str]) -> list[list[str]]:
+    return [[], *[[name] for name in slices]]
+
+
+def _slice_and_member(slices: Sequence[str]) -> list[Column]:
+    """The column that a row is grouped by, or ``total``, and its value as text."""
+    names = [f"WHEN {rolled_up_mask(slices, [name])} THEN '{name}'" for name in slices]
+    values = [f"string({name})" for name in slices]
+    return [
+        F.expr(f"CASE rolled_up {' '.join(names)} ELSE 'total' END AS slice_name"),
+        F.expr(f"coalesce({', '.join(values)}) AS member"),
+    ]

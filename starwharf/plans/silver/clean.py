@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwharf.functions.line_facts import derived_columns
-from starwharf.functions.raw_text import clean_column, is_present, unless_missing
+from starwharf.functions.raw_text import clean_column, unless_missing
 from starwharf.operators.dedup import first_per_key
 from starwharf.operators.sizing import spread
 from starwharf.plans.profiling.exact import sample_rows
-from starwharf.plans.silver.values import TYPED_COLUMNS
+from starwharf.plans.silver.values import count_unreadable
 from starwharf.schemas import CLEAN_COLUMNS
 from starwharf.session import in_parallel
 from starwharf.sources.warehouse import CLEAN_TABLE, Warehouse, as_dicts
@@ -69,23 +69,15 @@ def rebuild_clean_layer(raw: DataFrame, warehouse: Warehouse, *, strict: bool =
     if warehouse.is_reported("clean_layer"):
         return write_table()
     if strict:
-        unreadable = _count_unreadable(raw)
+        unreadable = count_unreadable(raw)
         if offending := {name: count for name, count in unreadable.items() if count}:
             raise UnreadableValuesError(f"Unreadable values per column: {offending}")
         clean = write_table()
     else:
-        clean, unreadable = in_parallel(warehouse.spark, write_table, lambda: _count_unreadable(raw))
+        clean, unreadable = in_parallel(warehouse.spark, write_table, lambda: count_unreadable(raw))
 
     rows, sample = in_parallel(
         warehouse.spark, clean.count, lambda: as_dicts(sample_rows(clean, PREVIEW_COLUMNS, 5))
     )
     warehouse.report("clean_layer", rows=rows, unreadable_values=unreadable, sample=sample)
     return clean
-
-
-def _count_unreadable(raw: DataFrame) -> dict[str, int]:
-    counts = [
-        F.count_if(clean_column(column.name).isNull() & is_present(column.source))
-        for column in TYPED_COLUMNS
-    ]
-    return dict(zip([column.source for column in TYPED_COLUMNS], raw.agg(*counts).first()))

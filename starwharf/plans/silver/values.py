@@ -7,9 +7,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwharf.functions.raw_text import is_present, read_as
+from starwharf.functions.numbers import or_zero
+from starwharf.functions.raw_text import is_present, is_readable, read_as, unless_missing
 from starwharf.operators.joins import look_up
 from starwharf.operators.reshape import cells, with_row_for_each
+from starwharf.plans.profiling.exact import row_count
 from starwharf.schemas import CLEAN_COLUMNS, CleanColumn, Kind
 from starwharf.storage import materialise
 
@@ -20,38 +22,43 @@ LABEL_COLUMNS = tuple(column for column in CLEAN_COLUMNS if column.is_label)
 def unreadable_values(raw: DataFrame) -> DataFrame:
     """Per typed column, its missing, readable and unreadable values and the commonest offender."""
     names = [column.source for column in TYPED_COLUMNS]
-    value, readable, offender = F.col("value"), F.col("readable"), F.col("offender")
-    is_readable = _per_kind(TYPED_COLUMNS, lambda kind: read_as(kind, "value").isNotNull())
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("rows")))
-
-    # Only offending texts are told apart, so all readable values shuffle as one row per task.
-    most_rows_first = F.when(offender.isNotNull(), F.struct(-F.col("rows"), offender))
-    counts = (
+    rows, offender = F.col("rows"), F.col("offender")
+    commonest_first = F.when(offender.isNotNull(), F.struct(-rows, offender))
+    problems = (
         cells(raw, names)
-        .withColumn("readable", is_readable)
-        .withColumn("offender", F.when(~readable & is_present("value"), value))
-        .groupBy("column_name", "readable", "offender")
+        .where(~_per_kind(TYPED_COLUMNS, lambda kind: is_readable(kind, "value")))
+        .groupBy("column_name", unless_missing("value").alias("offender"))
         .agg(F.count("*").alias("rows"))
         .groupBy("column_name")
         .agg(
-            rows_where(~readable & offender.isNull()).alias("missing_values"),
-            rows_where(readable).alias("readable_values"),
-            rows_where(offender.isNotNull()).alias("unreadable_values"),
-            F.min(most_rows_first).offender.alias("top_unreadable"),
+            F.sum(F.when(offender.isNull(), rows)).alias("missing"),
+            F.sum(F.when(offender.isNotNull(), rows)).alias("unreadable"),
+            F.min(commonest_first).offender.alias("top_unreadable"),
         )
     )
+    missing, unreadable = or_zero("missing"), or_zero("unreadable")
     expected = _per_kind(
         TYPED_COLUMNS, lambda kind: F.lit((Kind.INTEGER if kind is Kind.FLAG else kind).value)
     )
-    return (
-        with_row_for_each(counts, "column_name", names)
-        .select("column_name", expected.alias("expected_type"), *counts.columns[1:])
-        .fillna(0)
+    return with_row_for_each(problems, "column_name", names).select(
+        "column_name",
+        expected.alias("expected_type"),
+        missing.alias("missing_values"),
+        (row_count(raw) - missing - unreadable).alias("readable_values"),
+        unreadable.alias("unreadable_values"),
+        "top_unreadable",
     )
 
 
+def count_unreadable(raw: DataFrame) -> dict[str, int]:
+    """Only the unreadable values per typed column, which takes no shuffle."""
+    counts = {
+        c.source: F.count_if(~is_readable(c.kind, c.source) & is_present(c.source))
+        for c in TYPED_COLUMNS
+    }
+    return dict(zip(counts, raw.agg(*counts.values()).first()))
+
+
 def spelling_map(raw: DataFrame) -> DataFrame:
     """Each raw spelling of a label, what it becomes, and how many spellings become the same."""
     harmonised = _per_kind(LABEL_COLUMNS, lambda kind: read_as(kind, "raw_value"))

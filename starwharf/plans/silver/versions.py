@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwharf.functions.numbers import or_zero
 from starwharf.functions.raw_text import clean_column, read_as
 from starwharf.operators.dedup import flag_first_per_key
 from starwharf.operators.joins import hot_keys
-from starwharf.operators.reshape import with_row_for_each
+from starwharf.operators.reshape import union_all, with_row_for_each
 from starwharf.operators.sizing import spread
 from starwharf.plans.silver.clean import LINE_KEY, clean_columns, shipping_text, version_order
 from starwharf.schemas import Kind
 from starwharf.sources.warehouse import Warehouse
-from starwharf.storage import materialise
 
 QUARANTINE_TABLE = "silver/removed_rows"
 OUTCOMES = ("no_order_id", "duplicate", "no_order_date", "no_sales", "kept")
@@ -71,14 +69,18 @@ def row_outcomes(raw: DataFrame) -> DataFrame:
 
 def reconcile_rows(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Quarantine the rows that cleaning removes, and total rows and sales per outcome."""
-    is_removed = F.col("outcome") != "kept"
-    # Of a kept row only its sales are needed again, so little is stored between the two uses.
-    details = F.when(is_removed, F.struct("*")).alias("details")
-    judged = materialise(row_outcomes(raw).select("outcome", "sales", details), "row-outcomes")
-    warehouse.replace(QUARANTINE_TABLE, judged.where(is_removed).select("details.*"))
+    removed = warehouse.replace(QUARANTINE_TABLE, row_outcomes(raw).where("outcome != 'kept'"))
 
-    totals = judged.groupBy("outcome").agg(
-        F.count("*").alias("row_count"), F.sum("sales").alias("total_sales")
+    # Every raw row is booked as kept, and each removed one is then moved to its own outcome.
+    bookings = [
+        raw.select(F.lit("kept").alias("outcome"), F.lit(1).alias("rows"), clean_column("sales")),
+        removed.selectExpr("'kept' AS outcome", "-1 AS rows", "-sales AS sales"),
+        removed.selectExpr("outcome", "1 AS rows", "sales"),
+    ]
+    rows = F.sum("rows")
+    totals = (
+        union_all(bookings)
+        .groupBy("outcome")
+        .agg(rows.alias("row_count"), F.when(rows > 0, F.sum("sales")).alias("total_sales"))
     )
-    accounted = with_row_for_each(totals, "outcome", OUTCOMES)
-    return accounted.withColumn("row_count", or_zero("row_count"))
+    return with_row_for_each(totals, "outcome", OUTCOMES).fillna(0, ["row_count"])

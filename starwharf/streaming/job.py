@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -41,6 +42,7 @@ class StreamJob(ABC):
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
+        self.checkpoint = warehouse.path(f"checkpoints/{self.name}")
 
     @abstractmethod
     def transform(self, source: DataFrame) -> DataFrame:
@@ -61,27 +63,21 @@ class StreamJob(ABC):
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from the checkpoint: ``every`` so often, or by default until nothing is left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        spark, checkpoint = self.warehouse.spark, self.warehouse.path(f"checkpoints/{self.name}")
         writer = (
             self.transform(source)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
+            .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self.write_batch)
             .trigger(**trigger)
         )
-        # Adaptive execution does not size a stream's state, nor the listing of its new files.
-        cores = str(spark.sparkContext.defaultParallelism)
-        tuning = {
-            "spark.sql.shuffle.partitions": cores,
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-            **(_LOCAL_CHECKPOINTS if storage.is_local(spark, checkpoint) else {}),
-        }
-        with default_settings(spark, {**tuning, **self.settings}):
+        with self._tuned():
             return writer.start()
 
     def catch_up(self, source: DataFrame) -> None:
         """Process all that has arrived since the last run, then stop."""
-        self.start(source).awaitTermination()
+        # A file source reads its settings from the session while it runs, not when it starts.
+        with self._tuned():
+            self.start(source).awaitTermination()
 
     def replay(self, deliveries: Sequence[DataFrame]) -> DataFrame:
         """Feed stored rows to the job, which stops after each delivery, and return the result.
@@ -96,3 +92,14 @@ class StreamJob(ABC):
                 watched = watch_folder(self.warehouse.spark, rows.schema)
                 self.catch_up(watched.parquet(inbox.path, recursiveFileLookup=True))
         return self.read()
+
+    def _tuned(self) -> AbstractContextManager[None]:
+        spark = self.warehouse.spark
+        # Adaptive execution sizes neither a stream's state nor the listing of its new files.
+        cores = str(spark.sparkContext.defaultParallelism)
+        sizes = {
+            "spark.sql.shuffle.partitions": cores,
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        }
+        on_disk = _LOCAL_CHECKPOINTS if storage.is_local(spark, self.checkpoint) else {}
+        return default_settings(spark, {**sizes, **on_disk, **self.settings})
