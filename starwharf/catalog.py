@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from starwharf.plans.analysis import queries as analysis
 from starwharf.plans.bronze import queries as bronze
@@ -18,7 +18,8 @@ from starwharf.plans.reporting import queries as reporting
 from starwharf.plans.silver import queries as silver
 from starwharf.streaming import queries as streaming
 
-Job = Callable[[SparkSession, str], DataFrame]
+# A job takes a session and a data folder. One that writes tables also takes an ``output`` folder.
+Job = Callable[..., DataFrame]
 
 _AREAS = (
     refresh,

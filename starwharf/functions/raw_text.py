@@ -9,12 +9,12 @@ once, and one parsed expression is far cheaper to plan than a tree of ``Column``
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starwharf.schemas import CLEAN_COLUMNS, Kind
+from starwharf.schemas import CLEAN_BY_NAME, Kind
 
 # What exports write where there is no value, once spaces are trimmed.
 MISSING_TEXTS = ("", "nan")
@@ -35,8 +35,6 @@ _SURELY_READABLE = {
     Kind.DATE: r"\A(?:[1-9]|1[0-2])/(?:[1-9]|1\d|2[0-8])/20\d\d (?:1?\d|2[0-3]):[0-5]\d\z",
 }
 
-_COLUMNS = {column.name: column for column in CLEAN_COLUMNS}
-
 
 def is_present(column: str) -> Column:
     """True unless the text is null, blank or ``nan``. Never null."""
@@ -74,15 +72,35 @@ def read_as(kind: Kind, column: str) -> Column:
     return F.expr(_RULES[kind](_quoted(column)))
 
 
+def read_all_as(kind: Kind, columns: Sequence[str]) -> Column:
+    """An array of several columns of raw text, all read by the rule of one kind."""
+    texts = ", ".join(map(_quoted, columns))
+    return F.expr(f"transform(array({texts}), cell -> {_RULES[kind]('cell')})")
+
+
 def clean_column(name: str) -> Column:
     """The clean column ``name``, read from its raw source column."""
-    column = _COLUMNS[name]
+    column = CLEAN_BY_NAME[name]
     return F.expr(f"{_RULES[column.kind](column.source)} AS {name}")
 
 
+def gives_value(name: str) -> Column:
+    """Whether the clean column ``name`` would not be null, without converting its text."""
+    column = CLEAN_BY_NAME[name]
+    return is_readable(column.kind, column.source)
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """The SHA-256 of a row's exact texts, in which all missing values are alike."""
+    texts = ", ".join(map(_quoted, columns))
+    values = f"transform(array({texts}), cell -> if({_present('cell')}, cell, ''))"
+    # The byte FF occurs in no UTF-8 text, so different rows cannot join to the same bytes.
+    return F.expr(f"unhex(sha2(array_join({values}, string(X'FF')), 256))")
+
+
 def sources_of(*names: str) -> list[str]:
     """The raw columns that the named clean columns are read from."""
-    return [_COLUMNS[name].source for name in names]
+    return [CLEAN_BY_NAME[name].source for name in names]
 
 
 def _quoted(column: str) -> str:

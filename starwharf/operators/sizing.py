@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ ROW_GROUP_BYTES = 128 * 2**20
 # Below this, one task is done sooner than a shuffle.
 TINY_BYTES = 4 * 2**20
 
+_MOST_TASKS = 2**31 - 1
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of ``rows``; for a stored table, from its files."""
@@ -34,3 +38,13 @@ def spread(stored: DataFrame) -> DataFrame:
         return stored
     busy = stored.select(F.spark_partition_id()).distinct().count()
     return stored.repartition(cores) if 3 * busy < cores else stored
+
+
+def packed(rows: DataFrame, file_bytes: int) -> DataFrame:
+    """Merge the tasks of a scan of ``file_bytes`` until each has a row group's worth of input.
+
+    Spark counts every file as 4 MiB or more, so it reads small files a few dozen to a task, and
+    each task would write a tiny file of its own. Nothing is shuffled and no core is left idle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(min(max(cores, math.ceil(file_bytes / ROW_GROUP_BYTES)), _MOST_TASKS))

@@ -24,6 +24,9 @@ from starwharf.storage import checkpoint
 
 DAYS_PER_YEAR = 365.25
 
+# Hundreds of lanes are tested at once, so the bar is three standard deviations and not two.
+REVIEW_Z_SCORE = 3.0
+
 # The median, and the on-time levels at which the status turns amber and green.
 PROMISE_LEVELS = (50, round(100 * measures.AMBER_FROM), round(100 * measures.GREEN_FROM))
 
@@ -42,6 +45,48 @@ def on_time_by_region(star: Star) -> DataFrame:
     )
 
 
+def whole_order_punctuality(star: Star) -> DataFrame:
+    """Per region, the share of orders without any late line beside the share of lines on time.
+
+    The headline report counts lines, while a buyer waits for the whole order. An order that goes
+    to several regions is judged in each by the lines it has there.
+    """
+    late, lines = F.col("late_lines"), F.col("line_count")
+    return (
+        star.lines("order_region")
+        .groupBy("order_region", "order_id")
+        .agg(line_count(), late_lines())
+        .groupBy("order_region")
+        .agg(
+            F.count("*").alias("total_orders"),
+            F.count_if(late.between(1, lines - 1)).alias("partly_late_orders"),
+            F.count_if(late == lines).alias("wholly_late_orders"),
+            ratio(F.count_if(late == 0), F.count("*")).alias("order_on_time_rate"),
+            ratio(F.sum(lines - late), F.sum(lines)).alias("line_on_time_rate"),
+        )
+    )
+
+
+def lane_review(star: Star) -> DataFrame:
+    """Each lane, a destination and a shipping mode, against the late rate of that mode overall.
+
+    A lane needs review if even the lower end of the Wilson score interval of its late rate lies
+    above the mode's, so a small lane is not singled out for a few unlucky lines.
+    """
+    lane = ("order_region", "order_country", "shipping_mode")
+    mode = Window.partitionBy("shipping_mode")
+    late, lines, z = F.col("late_lines"), F.col("line_count"), REVIEW_Z_SCORE
+    margin = z * F.sqrt(late * (1 - late / lines) + z**2 / 4)
+    return (
+        star.lines(*lane)
+        .groupBy(*lane)
+        .agg(line_count(), late_lines(), measures.late_rate())
+        .withColumn("late_rate_at_least", F.round((late + z**2 / 2 - margin) / (lines + z**2), 6))
+        .withColumn("mode_late_rate", ratio(F.sum(late).over(mode), F.sum(lines).over(mode)))
+        .withColumn("needs_review", F.col("late_rate_at_least") > F.col("mode_late_rate"))
+    )
+
+
 def lateness_by_mode(star: Star) -> DataFrame:
     """Mean delivery days and the late percentage per shipping mode, worst first."""
     mean_days = rounded_mean(F.sum("delivery_days"), line_count(), 1)
@@ -57,7 +102,7 @@ def lateness_by_mode(star: Star) -> DataFrame:
 
 
 def lateness_verdicts(lines: DataFrame) -> DataFrame:
-    """Cross-tabulate, per mode, lateness by reported days, by the dates and by the source's flag."""
+    """Cross-tabulate, per mode, lateness by reported days, by dates and by the source's flag."""
     flag = F.col("late_delivery_risk")
     days_between_dates = F.datediff("shipping_date", "order_date")
     mode_lines = F.sum("line_count").over(Window.partitionBy("shipping_mode"))

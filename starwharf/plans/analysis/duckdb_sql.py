@@ -247,3 +247,32 @@ FROM (
 )
 WINDOW ranking AS (ORDER BY total_profit DESC, customer_id)
 """
+
+WHOLE_ORDER_ON_TIME_RATE = f"""
+SELECT order_region, count(DISTINCT order_id) AS total_orders,
+    count(DISTINCT order_id) FILTER (any_late AND NOT all_late) AS partly_late_orders,
+    count(DISTINCT order_id) FILTER (all_late) AS wholly_late_orders,
+    count(DISTINCT order_id) FILTER (NOT any_late) / total_orders AS order_on_time_rate,
+    avg((NOT is_late)::INTEGER) AS line_on_time_rate
+FROM (
+    SELECT *, bool_or(is_late) OVER whole AS any_late, bool_and(is_late) OVER whole AS all_late
+    FROM {LINES} WINDOW whole AS (PARTITION BY order_region, order_id)
+)
+GROUP BY order_region
+"""
+
+DELIVERY_LANE_REVIEW = f"""
+SELECT order_region, order_country, shipping_mode, n AS line_count, late_lines, p AS late_rate,
+    round((p + 9 / (2 * n) - 3 * sqrt(p * (1 - p) / n + 9 / (4 * n * n))) / (1 + 9 / n), 6)
+        AS late_rate_at_least,
+    mode_late_rate, late_rate_at_least > mode_late_rate AS needs_review
+FROM (
+    SELECT order_region, order_country, shipping_mode, mode_late_rate,
+        count(*) AS n, count(*) FILTER (is_late) AS late_lines, avg(is_late::INTEGER) AS p
+    FROM (
+        SELECT *, avg(is_late::INTEGER) OVER (PARTITION BY shipping_mode) AS mode_late_rate
+        FROM {LINES}
+    )
+    GROUP BY ALL
+)
+"""

@@ -1,4 +1,4 @@
-"""Business analyses over the star stored in a data folder."""
+"""Business analyses over the star in a data folder or a rebuilt warehouse."""
 
 from __future__ import annotations
 
@@ -11,47 +11,57 @@ from starwharf.sources.tables import read_table
 
 def region_revenue_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sales and profit per region, with the mean margin of its lines."""
-    return revenue.revenue_by_region(Star.stored(spark, data_dir))
+    return revenue.revenue_by_region(Star.at(spark, data_dir))
 
 
 def region_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank regions by sales and show how much of the whole the leaders hold."""
-    return revenue.revenue_shares(Star.stored(spark, data_dir))
+    return revenue.revenue_shares(Star.at(spark, data_dir))
 
 
 def region_margin_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far apart the best and the worst regional margin are."""
-    return revenue.margin_spread(Star.stored(spark, data_dir))
+    return revenue.margin_spread(Star.at(spark, data_dir))
 
 
 def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """List sales month by month."""
-    return revenue.monthly_sales(Star.stored(spark, data_dir))
+    return revenue.monthly_sales(Star.at(spark, data_dir))
 
 
 def monthly_sales_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """List monthly sales with their three-month moving average."""
-    return revenue.monthly_moving_average(Star.stored(spark, data_dir))
+    return revenue.monthly_moving_average(Star.at(spark, data_dir))
 
 
 def yearly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """List sales year by year and mark the years that the record covers only in part."""
-    return revenue.yearly_sales(Star.stored(spark, data_dir))
+    return revenue.yearly_sales(Star.at(spark, data_dir))
 
 
 def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the runs of days on which the fact has nothing."""
-    return revenue.days_without_lines(Star.stored(spark, data_dir))
+    return revenue.days_without_lines(Star.at(spark, data_dir))
 
 
 def region_on_time_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank regions by the percentage of lines delivered on time, worst first."""
-    return delivery.on_time_by_region(Star.stored(spark, data_dir))
+    return delivery.on_time_by_region(Star.at(spark, data_dir))
+
+
+def whole_order_on_time_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each region by whole orders, which are on time only if all their lines are."""
+    return delivery.whole_order_punctuality(Star.at(spark, data_dir))
+
+
+def delivery_lane_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the countries in which a shipping mode is clearly later than it is overall."""
+    return delivery.lane_review(Star.at(spark, data_dir))
 
 
 def shipping_mode_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank shipping modes by the percentage of late lines."""
-    return delivery.lateness_by_mode(Star.stored(spark, data_dir))
+    return delivery.lateness_by_mode(Star.at(spark, data_dir))
 
 
 def lateness_definition_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,17 +71,17 @@ def lateness_definition_agreement(spark: SparkSession, data_dir: str) -> DataFra
 
 def shipping_promise_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how many days each mode would have to promise to be on time often enough."""
-    return delivery.promise_calibration(Star.stored(spark, data_dir))
+    return delivery.promise_calibration(Star.at(spark, data_dir))
 
 
 def region_mix_adjusted_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find regions that are later than their choice of shipping modes explains."""
-    return delivery.mix_adjusted_lateness(Star.stored(spark, data_dir))
+    return delivery.mix_adjusted_lateness(Star.at(spark, data_dir))
 
 
 def delivery_trend_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each region's late rate over time to see where it is rising."""
-    return delivery.lateness_trend(Star.stored(spark, data_dir))
+    return delivery.lateness_trend(Star.at(spark, data_dir))
 
 
 def open_line_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,44 +91,44 @@ def open_line_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_by_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the ten products that earn the most."""
-    return products.top_by_profit(Star.stored(spark, data_dir))
+    return products.top_by_profit(Star.at(spark, data_dir))
 
 
 def product_leader_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the best product's profit with that of the second and the third."""
-    return products.leader_gap(Star.stored(spark, data_dir))
+    return products.leader_gap(Star.at(spark, data_dir))
 
 
 def category_profit_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order the categories by what they earn."""
-    return products.category_ranking(Star.stored(spark, data_dir))
+    return products.category_ranking(Star.at(spark, data_dir))
 
 
 def product_weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe how much of each product sells in a week, and how evenly."""
-    return products.weekly_demand(Star.stored(spark, data_dir))
+    return products.weekly_demand(Star.at(spark, data_dir))
 
 
 def discount_band_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what deeper discounts do to each department's margin."""
-    return products.margin_by_discount(Star.stored(spark, data_dir))
+    return products.margin_by_discount(Star.at(spark, data_dir))
 
 
 def suspicious_loss_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick out losses that are extreme for their product."""
-    return products.outlying_losses(Star.stored(spark, data_dir))
+    return products.outlying_losses(Star.at(spark, data_dir))
 
 
 def segment_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much each customer segment orders, in all and per order."""
-    return customers.value_by_segment(Star.stored(spark, data_dir))
+    return customers.value_by_segment(Star.at(spark, data_dir))
 
 
 def segment_value_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether the differences in order value between segments are more than chance."""
-    return customers.compare_segments(Star.stored(spark, data_dir))
+    return customers.compare_segments(Star.at(spark, data_dir))
 
 
 def customer_profit_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw the curve of cumulative profit over all customers, best first."""
-    return customers.profit_concentration(Star.stored(spark, data_dir))
+    return customers.profit_concentration(Star.at(spark, data_dir))

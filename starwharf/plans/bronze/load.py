@@ -13,11 +13,10 @@ from starwharf.plans.profiling import exact
 from starwharf.schemas import RAW_COLUMNS
 from starwharf.session import in_parallel
 from starwharf.sources import exports
-from starwharf.sources.warehouse import Warehouse, as_dicts, require_rows
+from starwharf.sources.warehouse import LANDED_EXPORTS, Warehouse, as_dicts, require_rows
 from starwharf.storage import staged
 
-RAW_TABLE = "bronze/table=orders_raw"
-QUARANTINE_TABLE = "bronze/table=quarantine"
+QUARANTINE_TABLE = f"{LANDED_EXPORTS}/table=quarantine"
 QUARANTINE_COLUMNS = ("file_name", "problem", "record")
 PREVIEW_COLUMNS = ("order_id", "order_item_id", "sales", "order_region")
 
@@ -49,11 +48,6 @@ def rejected(records: DataFrame) -> DataFrame:
     return records.where(F.col("problem").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
-def _staged(records: DataFrame) -> DataFrame:
-    """Parse the exports once, and to the end, before the old raw table is touched."""
-    return materialise(records, "export-records")
-
-
 def _supplied_columns(records: DataFrame) -> list[str]:
     """The declared columns that at least one loaded file has."""
     headers = sound(records).select("clean_header").distinct()
@@ -67,7 +61,7 @@ def _land(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     read = Observation()
     table = F.when(F.col("problem").isNull(), "orders_raw").otherwise("quarantine")
     raw, quarantine = warehouse.replace_split(
-        "bronze",
+        LANDED_EXPORTS,
         records.observe(read, F.count("*").alias("records")).withColumn("table", table),
         {"orders_raw": RAW_COLUMNS, "quarantine": QUARANTINE_COLUMNS},
     )

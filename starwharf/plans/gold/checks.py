@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwharf.errors import FailedCheckError
 from starwharf.operators.reshape import union_all, with_row_for_each
 from starwharf.schemas import DIMENSIONS
 from starwharf.sources.warehouse import (
@@ -25,10 +26,6 @@ from starwharf.sources.warehouse import (
 log = logging.getLogger(__name__)
 
 
-class FailedCheckError(RuntimeError):
-    """A table that was just written breaks a guarantee that its readers rely on."""
-
-
 def key_checks(keys: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """Per ``name: (table, key)``, count the rows that repeat the primary key or lack it."""
     values = union_all(

@@ -56,7 +56,7 @@ def product_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the stored fact's keys against its dimensions, in both directions."""
-    return lookups.orphans(Star.stored(spark, data_dir))
+    return lookups.orphans(Star.at(spark, data_dir))
 
 
 def _checked_dimension(

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwharf.functions.line_facts import derived_columns
-from starwharf.functions.raw_text import clean_column
+from starwharf.functions.raw_text import gives_value
 from starwharf.operators.dedup import first_per_key
 from starwharf.operators.sizing import spread
-from starwharf.plans.silver.clean import LINE_KEY, SOURCE_COLUMNS, clean_columns
+from starwharf.plans.silver.clean import LINE_KEY, SOURCE_COLUMNS, typed_rows
 from starwharf.schemas import FEED_REQUIRED, FEED_VERSION
 from starwharf.session import in_parallel
 from starwharf.sources.sinks import AppendTable, UpsertTable
@@ -48,14 +48,18 @@ class CurrentOrders:
         return self.table.read().drop("sent_at")
 
 
+def _refusal() -> Column:
+    """The first required value that a message lacks, null if it has them all."""
+    return F.coalesce(*[F.when(~gives_value(name), f"no_{name}") for name in FEED_REQUIRED])
+
+
 def _newest_accepted(messages: DataFrame) -> DataFrame:
-    accepted = spread(messages).select(*clean_columns(), *FEED_VERSION).dropna(subset=FEED_REQUIRED)
+    accepted = typed_rows(spread(messages).where(_refusal().isNull()), *FEED_VERSION)
     newest = first_per_key(accepted, LINE_KEY, [F.desc(name) for name in FEED_VERSION])
     return newest.withColumns(derived_columns())
 
 
 def _refused(messages: DataFrame) -> DataFrame:
-    """The other messages as they came, less personal columns, with the first value they lack."""
-    lacking = [F.when(clean_column(name).isNull(), f"no_{name}") for name in FEED_REQUIRED]
-    reason = F.coalesce(*lacking).alias("reason")
+    """The other messages as they came, less personal columns."""
+    reason = _refusal().alias("reason")
     return messages.select(reason, *FEED_VERSION, *SOURCE_COLUMNS).where("reason IS NOT NULL")

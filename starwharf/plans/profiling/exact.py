@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwharf.functions.numbers import or_zero, ratio, rounded_mean
-from starwharf.functions.raw_text import is_integer, is_number, is_present, read_as, unless_missing
+from starwharf.functions.raw_text import (
+    is_integer,
+    is_number,
+    is_present,
+    read_as,
+    row_digest,
+    unless_missing,
+)
 from starwharf.operators.quantiles import distribution, interpolated_quantile
 from starwharf.operators.reshape import cells, with_row_for_each
 from starwharf.operators.sizing import spread
@@ -105,13 +112,12 @@ def duplicates(raw: DataFrame) -> DataFrame:
     All missing values are alike. Rows are compared by their SHA-256 digest, so the shuffle moves
     32 bytes per row rather than the table.
     """
-    whole_row = F.unhex(F.sha2(F.to_json(F.array(*map(unless_missing, raw.columns))), 256))
     keys = [
         F.coalesce(unless_missing(key), F.lit("")).alias(name)
         for name, key in DUPLICATE_KEYS.items()
         if key in raw.columns
     ]
-    compared = spread(raw).select(whole_row.alias("duplicate_rows"), *keys)
+    compared = spread(raw).select(row_digest(raw.columns).alias("duplicate_rows"), *keys)
     return compared.agg(
         F.count("*").alias("row_count"),
         F.lit(len(raw.columns)).alias("column_count"),

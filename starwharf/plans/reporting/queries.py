@@ -1,4 +1,4 @@
-"""Measures and report data over the star stored in a data folder."""
+"""Measures and report data over the star in a data folder or a rebuilt warehouse."""
 
 from __future__ import annotations
 
@@ -12,52 +12,52 @@ from starwharf.sources.warehouse import Warehouse
 
 def core_measures_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the commercial measures down by each reporting dimension."""
-    return slices.core_measures(Star.stored(spark, data_dir))
+    return slices.core_measures(Star.at(spark, data_dir))
 
 
 def delivery_measures_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the delivery measures down by each reporting dimension."""
-    return slices.delivery_measures(Star.stored(spark, data_dir))
+    return slices.delivery_measures(Star.at(spark, data_dir))
 
 
 def on_time_status_colour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the traffic light for each region and shipping mode."""
-    return slices.status_matrix(Star.stored(spark, data_dir))
+    return slices.status_matrix(Star.at(spark, data_dir))
 
 
 def worst_region_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the least punctual region of some size, per year and overall."""
-    return slices.worst_regions(Star.stored(spark, data_dir))
+    return slices.worst_regions(Star.at(spark, data_dir))
 
 
 def measure_analysis_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each region whether the report and the analysis tell the same on-time rate."""
-    return slices.reconcile_on_time(Star.stored(spark, data_dir))
+    return slices.reconcile_on_time(Star.at(spark, data_dir))
 
 
 def sales_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accumulate each market's sales through the days of each year."""
-    return time_series.year_to_date(Star.stored(spark, data_dir))
+    return time_series.year_to_date(Star.at(spark, data_dir))
 
 
 def sales_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each region's growth from one month to the next."""
-    return time_series.month_over_month(Star.stored(spark, data_dir))
+    return time_series.month_over_month(Star.at(spark, data_dir))
 
 
 def sales_rolling_three_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each category's sales per selling day over a rolling three months."""
-    return time_series.rolling_daily_mean(Star.stored(spark, data_dir))
+    return time_series.rolling_daily_mean(Star.at(spark, data_dir))
 
 
 def time_measures_for_any_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the time measures for every day, week, month, quarter and year, and the latest days."""
-    return date_selections.for_periods(Star.stored(spark, data_dir))
+    return date_selections.for_periods(Star.at(spark, data_dir))
 
 
 def measures_for_any_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve two standing requests: the full regional scorecard and a drill into weekend losses."""
-    star = Star.stored(spark, data_dir)
+    star = Star.at(spark, data_dir)
     scorecard = selection.evaluate(star, selection.MEASURES, ["year", "order_region"], totals=True)
     weekend_losses = selection.evaluate(
         star,
@@ -73,7 +73,7 @@ def measures_for_any_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_cube(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the main measures for every combination of the five report filters."""
-    summary = cube.summary_cube(Star.stored(spark, data_dir))
+    summary = cube.summary_cube(Star.at(spark, data_dir))
     return Warehouse.at(spark, output).replace("summaries/measure_cube", summary)
 
 
@@ -81,7 +81,7 @@ def executive_page_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Replace the data set of the executive page."""
-    page = pages.executive_page(Star.stored(spark, data_dir))
+    page = pages.executive_page(Star.at(spark, data_dir))
     return Warehouse.at(spark, output).replace("pages/executive", page)
 
 
@@ -89,7 +89,7 @@ def delivery_page_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Replace the data set of the delivery page."""
-    page = pages.delivery_page(Star.stored(spark, data_dir))
+    page = pages.delivery_page(Star.at(spark, data_dir))
     return Warehouse.at(spark, output).replace("pages/delivery", page)
 
 
@@ -97,7 +97,7 @@ def customer_product_page_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Replace the data set of the customer and product page."""
-    page = pages.customer_product_page(Star.stored(spark, data_dir))
+    page = pages.customer_product_page(Star.at(spark, data_dir))
     return Warehouse.at(spark, output).replace("pages/customer_product", page)
 
 
@@ -105,4 +105,4 @@ def report_model_extract(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write every fact line with its labels to one flat table for a reporting tool."""
-    return pages.export_model(Star.stored(spark, data_dir), Warehouse.at(spark, output))
+    return pages.export_model(Star.at(spark, data_dir), Warehouse.at(spark, output))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwharf.errors import UnreadableValuesError
 from starwharf.functions.line_facts import derived_columns
-from starwharf.functions.raw_text import clean_column, unless_missing
+from starwharf.functions.raw_text import gives_value, read_all_as, unless_missing
 from starwharf.operators.dedup import first_per_key
 from starwharf.operators.sizing import spread
 from starwharf.plans.profiling.exact import sample_rows
 from starwharf.plans.silver.values import count_unreadable
-from starwharf.schemas import CLEAN_COLUMNS
+from starwharf.schemas import CLEAN_COLUMNS, sources_by_kind
 from starwharf.session import in_parallel
 from starwharf.sources.warehouse import CLEAN_TABLE, Warehouse, as_dicts
 
@@ -20,13 +21,19 @@ PREVIEW_COLUMNS = ("order_id", "order_date", "sales", "profit", "is_late", "orde
 SOURCE_COLUMNS = tuple(column.source for column in CLEAN_COLUMNS)
 
 
-class UnreadableValuesError(ValueError):
-    """A strict rebuild met raw text that does not fit its column's type."""
+def typed_rows(raw: DataFrame, *extra: Column | str) -> DataFrame:
+    """All typed and harmonised columns, read from raw text, followed by the ``extra`` ones.
 
-
-def clean_columns() -> list[Column]:
-    """All typed and harmonised columns, read from raw text."""
-    return [clean_column(column.name) for column in CLEAN_COLUMNS]
+    Each rule runs over an array of its columns. Written out for every column, the rules would
+    generate a method too large for the JVM to compile.
+    """
+    sources = sources_by_kind()
+    arrays = {f"_{kind}": read_all_as(kind, names) for kind, names in sources.items()}
+    columns = [
+        F.expr(f"_{column.kind}[{sources[column.kind].index(column.source)}] AS {column.name}")
+        for column in CLEAN_COLUMNS
+    ]
+    return raw.withColumns(arrays).select(*columns, *extra)
 
 
 def shipping_text() -> Column:
@@ -51,7 +58,7 @@ def clean_orders(raw: DataFrame) -> DataFrame:
     Order date and sales are required of the winner only: a line whose winner lacks them is
     dropped rather than represented by an outdated version.
     """
-    versions = spread(raw).select(*clean_columns(), shipping_text()).where("order_id IS NOT NULL")
+    versions = typed_rows(spread(raw).where(gives_value("order_id")), shipping_text())
     winners = first_per_key(versions, LINE_KEY, version_order()).drop("shipping_text")
     return winners.dropna(subset=["order_date", "sales"]).withColumns(derived_columns())
 

@@ -1,7 +1,8 @@
 """The clean-layer jobs in DuckDB SQL, for the tests to compare with."""
 
 from starwharf.functions.duckdb_sql import DERIVED, percent, present, read_as, typed
-from starwharf.schemas import CLEAN_COLUMNS, Kind
+from starwharf.plans.silver.validation import LINE_RULES
+from starwharf.schemas import CLEAN_BY_NAME, CLEAN_COLUMNS, REPEATED_COLUMNS, Kind
 
 _SHIPPING_TEXT = (
     f"if({present('shipping_date_dateorders')}, shipping_date_dateorders, NULL) AS shipping_text"
@@ -116,3 +117,26 @@ FROM order_lines
 GROUP BY order_id
 HAVING customers > 1 OR order_dates > 1 OR regions > 1 OR shipping_modes > 1
 """
+
+REPEATED_COLUMN_CHECK = " UNION ALL ".join(
+    f"""
+    SELECT '{dropped}' AS dropped_column, '{CLEAN_BY_NAME[name].source}' AS kept_column,
+        count(*) FILTER (repeat <> {name}) AS conflicting_rows,
+        count(repeat) FILTER ({name} IS NULL) AS recoverable_rows, count(*) AS row_count
+    FROM {typed("orders_raw", f"{read_as(CLEAN_BY_NAME[name].kind, dropped)} AS repeat")}
+    """
+    for dropped, name in REPEATED_COLUMNS.items()
+)
+
+LINE_RULE_VIOLATIONS = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS rule, count(holds) AS checked_lines,
+        count(*) FILTER (NOT holds) AS broken_lines,
+        coalesce(sum(sales) FILTER (NOT holds), 0)::DECIMAL(28, 2) AS broken_sales
+    FROM (
+        SELECT sales, {rule} AS holds
+        FROM (SELECT * REPLACE (unit_price::DECIMAL(19, 2) AS unit_price) FROM order_lines)
+    )
+    """
+    for name, rule in LINE_RULES.items()
+)

@@ -25,6 +25,11 @@ def label_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.spelling_map(read_table(spark, data_dir, "orders_raw"))
 
 
+def repeated_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the raw columns which cleaning drops as repeats hold nothing of their own."""
+    return values.repeated_columns(read_table(spark, data_dir, "orders_raw"))
+
+
 def dedup_by_latest_shipment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each line's latest shipment by real date and flag where text order disagrees."""
     return versions.latest_shipments(read_table(spark, data_dir, "orders_raw"))
@@ -51,3 +56,8 @@ def delivery_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_grain_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find orders with more than one customer, date, region or shipping mode."""
     return validation.order_conflicts(read_table(spark, data_dir, "order_lines"))
+
+
+def line_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the typed lines whose amounts, dates or late flag contradict each other."""
+    return validation.rule_violations(read_table(spark, data_dir, "order_lines"))

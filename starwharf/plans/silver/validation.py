@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwharf.functions.line_facts import derived_columns
 from starwharf.functions.measures import late_lines, line_count, total_sales
-from starwharf.functions.numbers import AMOUNT_TYPE, mean_percentage, percentage
+from starwharf.functions.numbers import mean_percentage, or_zero, percentage
+from starwharf.operators.joins import look_up
+from starwharf.storage import materialise
 
 # What all lines of one order are expected to share.
 _ORDER_ATTRIBUTES = {
@@ -17,6 +21,15 @@ _ORDER_ATTRIBUTES = {
     "shipping_modes": "shipping_mode",
 }
 
+# What should hold between the columns of one line. Amounts may be a cent off through rounding.
+LINE_RULES = {
+    "ships_after_ordering": "shipping_date >= order_date",
+    "sales_are_price_times_quantity": "abs(sales - unit_price * quantity) <= 0.01",
+    "total_is_sales_less_discount": "abs(order_item_total - (sales - discount)) <= 0.01",
+    "discount_within_sales": "abs(discount) <= abs(sales)",
+    "risk_flag_matches_days": "(late_delivery_risk = 1) = (days_ship_real > days_ship_sched)",
+}
+
 
 def summary(lines: DataFrame) -> DataFrame:
     """One row that shows whether the lines look right: size, span, rates, gaps and ids."""
@@ -41,13 +54,34 @@ def status_counts(lines: DataFrame) -> DataFrame:
 
 def order_conflicts(lines: DataFrame) -> DataFrame:
     """Orders whose lines disagree on an order attribute, and so count in several slices."""
-    # Most orders collapse to one variant, so the four distinct counts see few rows.
-    variants = lines.groupBy("order_id", *_ORDER_ATTRIBUTES.values()).agg(
-        line_count(), total_sales()
-    )
-    orders = variants.groupBy("order_id").agg(
-        F.sum("line_count").alias("line_count"),
-        *[F.count_distinct(column).alias(name) for name, column in _ORDER_ATTRIBUTES.items()],
-        F.sum("total_sales").cast(AMOUNT_TYPE).alias("total_sales"),
+    # Four distinct counts would shuffle every line five times. Extremes find the few orders that
+    # need them with one row per order.
+    differs = " OR ".join(f"min({name}) < max({name})" for name in _ORDER_ATTRIBUTES.values())
+    mixed = lines.groupBy("order_id").agg(F.expr(f"{differs} AS differs")).where("differs")
+    tables = [(materialise(mixed.select("order_id"), "mixed-orders"), ["order_id"])]
+    return (
+        look_up(lines, tables, spread_by="order_item_id", how="inner")
+        .groupBy("order_id")
+        .agg(
+            line_count(),
+            *[F.count_distinct(column).alias(name) for name, column in _ORDER_ATTRIBUTES.items()],
+            total_sales(),
+        )
     )
-    return orders.where(F.greatest(*_ORDER_ATTRIBUTES) > 1)
+
+
+def rule_violations(lines: DataFrame, rules: Mapping[str, str] = LINE_RULES) -> DataFrame:
+    """Per rule, the lines it could be checked on, those that break it, and their sales.
+
+    A rule is a SQL condition. It is not checked on a line for which it is null.
+    """
+    figures = [
+        F.struct(
+            F.lit(name).alias("rule"),
+            F.count(F.expr(rule)).alias("checked_lines"),
+            F.count_if(~F.expr(rule)).alias("broken_lines"),
+            or_zero(F.sum(F.when(~F.expr(rule), F.col("sales")))).alias("broken_sales"),
+        )
+        for name, rule in rules.items()
+    ]
+    return lines.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))

@@ -1,4 +1,4 @@
-"""What cleaning does to single values: which cannot be read, and which spellings merge."""
+"""What cleaning does to single values: which are unreadable, which merge, which are dropped."""
 
 from __future__ import annotations
 
@@ -12,7 +12,14 @@ from starwharf.functions.raw_text import is_present, is_readable, read_as, unles
 from starwharf.operators.joins import look_up
 from starwharf.operators.reshape import cells, with_row_for_each
 from starwharf.plans.profiling.exact import row_count
-from starwharf.schemas import CLEAN_COLUMNS, CleanColumn, Kind
+from starwharf.schemas import (
+    CLEAN_BY_NAME,
+    CLEAN_COLUMNS,
+    REPEATED_COLUMNS,
+    CleanColumn,
+    Kind,
+    sources_by_kind,
+)
 from starwharf.storage import materialise
 
 TYPED_COLUMNS = tuple(column for column in CLEAN_COLUMNS if not column.is_label)
@@ -76,11 +83,31 @@ def spelling_map(raw: DataFrame) -> DataFrame:
     )
 
 
+def repeated_columns(raw: DataFrame) -> DataFrame:
+    """What is lost by dropping each raw column that is meant to repeat one that is kept.
+
+    Rows conflict where both have a value and these differ. They are recoverable where only the
+    dropped column has one. Equal texts, as nearly all are, are not converted at all.
+    """
+
+    def figures(dropped: str, kept: CleanColumn) -> Column:
+        differs = ~F.col(dropped).eqNullSafe(F.col(kept.source))
+        repeat, value = read_as(kept.kind, dropped), read_as(kept.kind, kept.source)
+        return F.struct(
+            F.lit(dropped).alias("dropped_column"),
+            F.lit(kept.source).alias("kept_column"),
+            F.count_if(differs & (repeat != value)).alias("conflicting_rows"),
+            F.count_if(differs & repeat.isNotNull() & value.isNull()).alias("recoverable_rows"),
+        )
+
+    pairs = [figures(dropped, CLEAN_BY_NAME[name]) for dropped, name in REPEATED_COLUMNS.items()]
+    totals = raw.agg(F.array(*pairs).alias("pairs"), F.count("*").alias("row_count"))
+    return totals.select(F.inline("pairs"), "row_count")
+
+
 def _per_kind(columns: Sequence[CleanColumn], rule: Callable[[Kind], Column]) -> Column:
     """Apply to each cell the rule for the kind of its ``column_name``."""
-    sources: dict[Kind, list[str]] = {}
-    for column in columns:
-        sources.setdefault(column.kind, []).append(column.source)
+    sources = sources_by_kind(columns)
     return F.coalesce(
         *[F.when(F.col("column_name").isin(names), rule(kind)) for kind, names in sources.items()]
     )

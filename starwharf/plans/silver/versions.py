@@ -10,7 +10,7 @@ from starwharf.operators.dedup import flag_first_per_key
 from starwharf.operators.joins import hot_keys
 from starwharf.operators.reshape import union_all, with_row_for_each
 from starwharf.operators.sizing import spread
-from starwharf.plans.silver.clean import LINE_KEY, clean_columns, shipping_text, version_order
+from starwharf.plans.silver.clean import LINE_KEY, shipping_text, typed_rows, version_order
 from starwharf.schemas import Kind
 from starwharf.sources.warehouse import Warehouse
 
@@ -51,7 +51,7 @@ def latest_shipments(raw: DataFrame) -> DataFrame:
 def row_outcomes(raw: DataFrame) -> DataFrame:
     """Every raw row, typed, with the first ``outcome`` of cleaning that applies to it."""
     texts = [F.col(source).alias(name) for name, source in _DECIDING_TEXTS.items()]
-    versions = spread(raw).select(*clean_columns(), shipping_text(), *texts)
+    versions = typed_rows(spread(raw), shipping_text(), *texts)
     no_order_id = F.col("order_id").isNull()
     # Rows without an order id do not compete: they sort behind every row that has one.
     order = [no_order_id.asc(), *version_order()]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import StrEnum
 
@@ -119,6 +120,25 @@ CLEAN_COLUMNS = (
     CleanColumn("order_city", "order_city", Kind.TITLE_LABEL),
     CleanColumn("order_status", "order_status", Kind.LABEL),
 )
+CLEAN_BY_NAME = {column.name: column for column in CLEAN_COLUMNS}
+
+# The raw columns that the clean layer drops as repeats, each with the clean column it repeats.
+REPEATED_COLUMNS = {
+    "order_customer_id": "customer_id",
+    "order_item_cardprod_id": "product_id",
+    "product_category_id": "category_id",
+    "sales_per_customer": "order_item_total",
+    "benefit_per_order": "profit",
+    "product_price": "unit_price",
+}
+
+
+def sources_by_kind(columns: Iterable[CleanColumn] = CLEAN_COLUMNS) -> dict[Kind, list[str]]:
+    """The raw sources of some clean columns, grouped by how they are read."""
+    sources: dict[Kind, list[str]] = {}
+    for column in columns:
+        sources.setdefault(column.kind, []).append(column.source)
+    return sources
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwharf.functions import csv_text
+from starwharf.operators.sizing import estimated_bytes, packed
 from starwharf.schemas import RAW_COLUMNS, RAW_SCHEMA
 from starwharf.sources.inbox import watch_folder
 from starwharf.sources.large_exports import records_from_lines
@@ -50,7 +51,8 @@ def read_by_header(
     ``clean_header`` lists the names that the record's file has.
     """
     files = _export_files(spark, folder)
-    records = _records_from_content(files.where(F.col("length") <= large_file_bytes))
+    small = _records_from_content(files.where(F.col("length") <= large_file_bytes))
+    records = packed(small, estimated_bytes(files))
     if (large := _large_file_records(files, folder, large_file_bytes)) is not None:
         records = records.unionByName(large)
 
@@ -79,7 +81,8 @@ def read_by_position(
     """
     files = _export_files(spark, folder)
     parsed = spark.read.schema(_DECLARED_SCHEMA).options(**_FILE_OPTIONS).csv(folder)
-    records = _from_csv_source(parsed.where(F.col("_metadata.file_size") <= large_file_bytes))
+    small = _from_csv_source(parsed.where(F.col("_metadata.file_size") <= large_file_bytes))
+    records = packed(small, estimated_bytes(files))
     if (large := _large_file_records(files, folder, large_file_bytes)) is not None:
         row = F.from_csv("record", _DECLARED_SCHEMA, _FIELD_OPTIONS)
         records = records.unionByName(large.select("path", F.inline(F.array(row))))

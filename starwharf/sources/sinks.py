@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starwharf import storage
+from starwharf.errors import IncompleteTableError
 from starwharf.operators.dedup import first_per_key
 from starwharf.operators.joins import join_null_safe
 from starwharf.operators.sizing import estimated_bytes
-from starwharf.sources.warehouse import IncompleteTableError, Warehouse
+from starwharf.sources.warehouse import Warehouse
 
 # Changes are folded into a new snapshot once they number this many batches and weigh this share
 # of the old one. Rewriting then costs a small multiple of what the changes themselves did.

@@ -27,6 +27,12 @@ class Star:
     fact: DataFrame
     members: Callable[[Dimension], DataFrame]
 
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> Star:
+        """The star in a folder, which is either a rebuilt warehouse or a data folder."""
+        warehouse = Warehouse(spark, folder)
+        return cls.built(warehouse) if warehouse.has(FACT_TABLE) else cls.stored(spark, folder)
+
     @classmethod
     def stored(cls, spark: SparkSession, data_dir: str) -> Star:
         """The star kept in a data folder as ``fact_lines`` and three dimension tables."""

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starwharf import storage
+from starwharf.errors import IncompleteTableError, RowCountError
 from starwharf.schemas import Dimension
 
 log = logging.getLogger(__name__)
 
+LANDED_EXPORTS = "bronze/exports"
+RAW_TABLE = f"{LANDED_EXPORTS}/table=orders_raw"
 CLEAN_TABLE = "silver/orders_clean"
 CALENDAR_TABLE = "gold/dim_date"
 FACT_TABLE = "gold/fact_sales"
@@ -24,14 +27,6 @@ FACT_TABLE = "gold/fact_sales"
 _COMPLETE_NOTE = "_complete.json"
 
 
-class IncompleteTableError(RuntimeError):
-    """A table was never written, or its writer stopped midway."""
-
-
-class RowCountError(RuntimeError):
-    """A table read back has another number of rows than were meant to be written."""
-
-
 @dataclass(frozen=True)
 class Warehouse:
     """The tables under ``root``.
@@ -72,16 +67,16 @@ class Warehouse:
         return self._mark_complete(table, rows.schema)
 
     def replace_split(
-        self, layer: str, rows: DataFrame, columns: Mapping[str, Sequence[str]]
+        self, folder: str, rows: DataFrame, columns: Mapping[str, Sequence[str]]
     ) -> list[DataFrame]:
         """Replace several tables in one pass over ``rows`` and return them as read back.
 
         Each row's ``table`` names the entry of ``columns`` that it belongs to. The tables are the
-        partitions ``<layer>/table=<name>`` of one folder, which holds nothing else.
+        partitions ``<folder>/table=<name>`` of one folder, which holds nothing else.
         """
-        rows.write.mode("overwrite").partitionBy("table").parquet(self.path(layer))
+        rows.write.mode("overwrite").partitionBy("table").parquet(self.path(folder))
         return [
-            self._mark_complete(f"{layer}/table={name}", StructType([rows.schema[c] for c in own]))
+            self._mark_complete(f"{folder}/table={name}", rows.select(*own).schema)
             for name, own in columns.items()
         ]
 

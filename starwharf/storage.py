@@ -16,6 +16,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starwharf.errors import SharedFolderError
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -29,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
         if not re.fullmatch(r"local(\[.*])?", context.master):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors share.")
+            raise SharedFolderError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors share.")
         folder = tempfile.mkdtemp(prefix="starwharf-")
     if in_use is None:
         context.setCheckpointDir(folder)
@@ -85,6 +87,12 @@ def is_local(spark: SparkSession, path: str) -> bool:
     return file_system.getUri().getScheme() == "file"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system and without relative parts."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder if it is absent and return its fully qualified URI."""
     file_system, location = _locate(spark, path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwharf.operators.sizing import estimated_bytes, packed
 from starwharf.plans.bronze.load import rejected, sound
 from starwharf.session import in_parallel
 from starwharf.sources.sinks import AppendTable
@@ -27,7 +28,7 @@ class ExportLanding(StreamJob):
         return source
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        with cached(changes) as records:
+        with cached(packed(changes, estimated_bytes(changes))) as records:
             raw = sound(records).drop("problem", "record")
             in_parallel(
                 records.sparkSession,
