@@ -9,6 +9,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starwharf.catalog import JOBS
@@ -43,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("starwharf").setLevel(logging.INFO)
     try:
         result = args.run(start_session(), args)
-    except (FileNotFoundError, ValueError, WarehouseError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError, WarehouseError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     if args.save:

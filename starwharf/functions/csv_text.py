@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starwharf.functions.sql_text import text_array
 from starwharf.schemas import RAW_COLUMNS
 
 EXPORT_ENCODING = "ISO-8859-1"
@@ -64,7 +65,7 @@ def layout(names: Column) -> Column:
 
     ``positions`` holds the field index of each declared column, -1 where the file lacks it.
     """
-    declared = F.split(F.lit(",".join(RAW_COLUMNS)), ",")
+    declared = text_array(RAW_COLUMNS)
     positions = F.transform(declared, lambda name: (F.array_position(names, name) - 1).cast("int"))
     return F.struct(
         F.array_join(names, ",").alias("clean_header"),

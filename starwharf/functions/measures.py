@@ -25,38 +25,44 @@ class Measure:
 
     name: str
     sql: str
+    without_lines: int | str | None = None
 
     def __call__(self) -> Column:
         return F.expr(f"{self.sql} AS {self.name}")
 
+    def or_empty(self) -> Column:
+        """The computed measure, in rows that may have been added for groups without lines."""
+        return F.coalesce(self.name, F.lit(self.without_lines)).alias(self.name)
+
 
 def _per(numerator: Measure, denominator: Measure) -> str:
     return f"try_divide(double({numerator.sql}), double({denominator.sql}))"
 
 
-line_count = Measure("line_count", "count(*)")
+line_count = Measure("line_count", "count(*)", without_lines=0)
 total_sales = Measure("total_sales", "sum(sales)")
 total_profit = Measure("total_profit", "sum(profit)")
 total_units = Measure("total_units", "sum(quantity)")
-total_orders = Measure("total_orders", "count(DISTINCT order_id)")
+total_orders = Measure("total_orders", "count(DISTINCT order_id)", without_lines=0)
 profit_margin = Measure("profit_margin", _per(total_profit, total_sales))
 avg_order_value = Measure("avg_order_value", _per(total_sales, total_orders))
 
-late_lines = Measure("late_lines", "count_if(is_late)")
+late_lines = Measure("late_lines", "count_if(is_late)", without_lines=0)
 # The delivery page speaks of orders but counts lines.
-late_orders = Measure("late_orders", late_lines.sql)
-on_time_orders = Measure("on_time_orders", "count_if(NOT is_late)")
+late_orders = Measure("late_orders", late_lines.sql, without_lines=0)
+on_time_orders = Measure("on_time_orders", "count_if(NOT is_late)", without_lines=0)
 on_time_rate = Measure("on_time_rate", _per(on_time_orders, line_count))
 late_risk_rate = Measure("late_risk_rate", "avg(late_delivery_risk)")
 avg_delivery_days = Measure("avg_delivery_days", "avg(delivery_days)")
 
 # A selection without lines has nothing on time, so its late rate is 1 and it shows red.
-late_rate = Measure("late_rate", f"coalesce({_per(late_lines, line_count)}, 1)")
+late_rate = Measure("late_rate", f"coalesce({_per(late_lines, line_count)}, 1)", without_lines=1)
 status_colour = Measure(
     "status_colour",
     f"""CASE WHEN {on_time_rate.sql} >= {GREEN_FROM} THEN '{GREEN}'
              WHEN {on_time_rate.sql} >= {AMBER_FROM} THEN '{AMBER}'
              ELSE '{RED}' END""",
+    without_lines=RED,
 )
 
 COMMERCIAL = (total_sales, total_profit, total_orders, total_units, profit_margin, avg_order_value)

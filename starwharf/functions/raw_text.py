@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starwharf.functions.sql_text import quoted
 from starwharf.schemas import CLEAN_BY_NAME, Kind
 
 # What exports write where there is no value, once spaces are trimmed.
@@ -38,43 +39,43 @@ _SURELY_READABLE = {
 
 def is_present(column: str) -> Column:
     """True unless the text is null, blank or ``nan``. Never null."""
-    return F.expr(_present(_quoted(column)))
+    return F.expr(_present(quoted(column)))
 
 
 def unless_missing(column: str) -> Column:
     """The text exactly as it stands, or null if it is missing."""
-    text = _quoted(column)
+    text = quoted(column)
     return F.expr(f"CASE WHEN {_present(text)} THEN {text} END")
 
 
 def is_number(column: str) -> Column:
     """Whether the text is written like a number, of whatever size."""
-    text = _quoted(column)
+    text = quoted(column)
     return F.expr(f"{_may_be_numeric(text)} AND {text} RLIKE r'{_ANY_NUMBER}'")
 
 
 def is_integer(column: str) -> Column:
     """Whether the text is an integer within 64 bits."""
-    text = _quoted(column)
+    text = quoted(column)
     may_be_whole = f"{_may_be_numeric(text)} AND NOT contains({text}, '.')"
     return F.expr(f"{may_be_whole} AND {_integer(text)} IS NOT NULL")
 
 
 def is_readable(kind: Kind, column: str) -> Column:
     """Whether the text gives an integer, number or date of that kind. Never null."""
-    text = _quoted(column)
+    text = quoted(column)
     converts = f"{_RULES[kind](text)} IS NOT NULL"
     return F.expr(f"if({text} RLIKE r'{_SURELY_READABLE[kind]}', true, {converts})")
 
 
 def read_as(kind: Kind, column: str) -> Column:
     """Read a column of raw text by the rule of a kind."""
-    return F.expr(_RULES[kind](_quoted(column)))
+    return F.expr(_RULES[kind](quoted(column)))
 
 
 def read_all_as(kind: Kind, columns: Sequence[str]) -> Column:
     """An array of several columns of raw text, all read by the rule of one kind."""
-    texts = ", ".join(map(_quoted, columns))
+    texts = ", ".join(map(quoted, columns))
     return F.expr(f"transform(array({texts}), cell -> {_RULES[kind]('cell')})")
 
 
@@ -92,7 +93,7 @@ def gives_value(name: str) -> Column:
 
 def row_digest(columns: Sequence[str]) -> Column:
     """The SHA-256 of a row's exact texts, in which all missing values are alike."""
-    texts = ", ".join(map(_quoted, columns))
+    texts = ", ".join(map(quoted, columns))
     values = f"transform(array({texts}), cell -> if({_present('cell')}, cell, ''))"
     # The byte FF occurs in no UTF-8 text, so different rows cannot join to the same bytes.
     return F.expr(f"unhex(sha2(array_join({values}, string(X'FF')), 256))")
@@ -103,10 +104,6 @@ def sources_of(*names: str) -> list[str]:
     return [CLEAN_BY_NAME[name].source for name in names]
 
 
-def _quoted(column: str) -> str:
-    return "`" + column.replace("`", "``") + "`"
-
-
 def _present(text: str) -> str:
     return f"({text} IS NOT NULL AND trim({text}) NOT IN {MISSING_TEXTS})"
 

@@ -1,0 +1,19 @@
+"""Put arbitrary names and texts into SQL expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def quoted(column: str) -> str:
+    """A column name as an identifier, whatever characters it has."""
+    return "`" + column.replace("`", "``") + "`"
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    """A literal array of strings, in one call to the JVM however long it is."""
+    escaped = [text.replace("\\", "\\\\").replace("'", "\\'") for text in texts]
+    return F.expr("array(" + ", ".join(f"'{text}'" for text in escaped) + ")")

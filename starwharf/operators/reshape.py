@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwharf.functions.sql_text import quoted, text_array
+
 _STRIPES = 8
 
 
@@ -17,7 +19,7 @@ def cells(stored: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     The columns are scanned in several stripes. In a columnar table no byte is read twice, and
     even a single row group keeps several tasks busy.
     """
-    names = list(columns or stored.columns)
+    names = [quoted(name) for name in columns or stored.columns]
     stripes = [names[first::_STRIPES] for first in range(min(_STRIPES, len(names)))]
     return union_all(stored.unpivot([], stripe, "column_name", "value") for stripe in stripes)
 
@@ -30,6 +32,6 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def with_row_for_each(summary: DataFrame, column: str, labels: Sequence[str]) -> DataFrame:
     """Return exactly one row per label, with null figures where ``summary`` has no row."""
     wanted = summary.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(labels))).alias(column)
+        F.explode(text_array(labels)).alias(column)
     )
     return wanted.join(summary, column, "left")

@@ -65,7 +65,8 @@ def _fit(combinations: DataFrame, direct_solver_limit: int) -> tuple[DataFrame |
         "lines",
         (ratio(F.col("days"), F.col("lines")) - mean).alias("label"),
     )
-    squares = rows.agg(F.sum(F.col("lines") * F.col("label") ** 2)).first()[0]
+    lines = F.col("lines")
+    squares, squared_weights = rows.agg(F.sum(lines * F.col("label") ** 2), F.sum(lines**2)).first()
     if not squares:
         return None, 0.0
 
@@ -74,7 +75,7 @@ def _fit(combinations: DataFrame, direct_solver_limit: int) -> tuple[DataFrame |
     direct = len(vocabulary) <= direct_solver_limit
     # Spark divides the errors by their weight and the penalty by the label's standard deviation,
     # that of the population in one solver and of the sample in the other. This undoes both.
-    deviation = math.sqrt(squares / (weight if direct else weight - 1))
+    deviation = math.sqrt(squares / (weight if direct else weight - squared_weights / weight))
     model = LinearRegression(
         weightCol="lines",
         regParam=PENALTY * deviation / weight,

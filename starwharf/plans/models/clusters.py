@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwharf.functions.measures import avg_order_value, line_count, total_sales, total_units
-from starwharf.functions.numbers import ratio
+from starwharf.functions.numbers import or_zero, ratio
 from starwharf.sources.warehouse import Warehouse
 from starwharf.storage import materialise
 
@@ -42,12 +42,12 @@ def cluster_customers(
         "log_units_per_line": F.log("units_per_line"),
         "discount_share": F.col("discount_share"),
     }
-    if habits.isEmpty():
-        assigned = habits.withColumn("cluster_id", F.lit(0))
-    else:
-        points = habits.withColumn("features", _standardised(habits, list(coordinates.values())))
+    if varying := _standardised(habits, list(coordinates.values())):
+        points = habits.withColumn("features", array_to_vector(F.array(*varying)))
         model = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-2, predictionCol="cluster_id")
         assigned = model.fit(points).transform(points).drop("features")
+    else:
+        assigned = habits.withColumn("cluster_id", F.lit(0))
 
     centres = assigned.groupBy("cluster_id").agg(
         F.count("*").alias("customers"),
@@ -57,11 +57,11 @@ def cluster_customers(
     return assigned
 
 
-def _standardised(rows: DataFrame, coordinates: list[Column]) -> Column:
-    """The coordinates as a vector, each with mean 0 and variance 1, or 0 if it is constant."""
-    moments = rows.agg(*[F.array(F.avg(x), F.stddev_pop(x)) for x in coordinates]).first()
-    scaled = [
-        (x - mean) / spread if spread > _CONSTANT_BELOW else F.lit(0.0)
+def _standardised(rows: DataFrame, coordinates: list[Column]) -> list[Column]:
+    """The coordinates in which the rows differ at all, each with mean 0 and variance 1."""
+    moments = rows.agg(*[F.array(F.avg(x), or_zero(F.stddev_pop(x))) for x in coordinates]).first()
+    return [
+        (x - mean) / spread
         for x, (mean, spread) in zip(coordinates, moments)
+        if spread > _CONSTANT_BELOW
     ]
-    return array_to_vector(F.array(*scaled))

@@ -20,6 +20,7 @@ from starwharf.functions.raw_text import (
     row_digest,
     unless_missing,
 )
+from starwharf.functions.sql_text import text_array
 from starwharf.operators.quantiles import distribution, interpolated_quantile
 from starwharf.operators.reshape import cells, with_row_for_each
 from starwharf.operators.sizing import spread
@@ -77,7 +78,7 @@ def column_types(raw: DataFrame) -> DataFrame:
         .when(numbers == present, "number")
         .otherwise("text")
     )
-    position = F.find_in_set("column_name", F.lit(",".join(raw.columns)))
+    position = F.array_position(text_array(raw.columns), F.col("column_name")).cast("int")
     return (
         with_row_for_each(counts, "column_name", raw.columns)
         .fillna(0)

@@ -54,6 +54,8 @@ def rebuild_from_raw(
     tables that are not complete yet. With ``strict``, an unreadable value or a failed check is an
     error rather than a line in the reports.
     """
+    if stop_after not in STAGES:
+        raise ValueError(f"Unknown stage {stop_after}; choose from {STAGES}.")
     clean = rebuild_clean_layer(raw, warehouse, strict=strict)
     if stop_after == "dimensions":
         build.build_dimensions(clean, warehouse)

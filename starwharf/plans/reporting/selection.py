@@ -37,7 +37,8 @@ def evaluate(
 
     ``by`` and ``where`` may name any column of the fact, a dimension or the calendar. A filter is
     one value, a list of values (``None`` selects the null member), or a function from the column
-    to a condition. Time measures keep the filters on labels but look beyond those on dates.
+    to a condition. Time measures keep the filters on labels but look beyond those on dates, so
+    they also give rows for periods without lines.
 
     With ``totals``, the columns of ``by`` are rolled up from the right and every measure is
     computed anew at each level. ``rolled_up`` counts the columns that a row is a total over.
@@ -56,14 +57,16 @@ def evaluate(
     else:
         result = lines.groupBy(*by).agg(F.lit(0).alias("rolled_up"), *aggregates)
 
+    if any(name in TIME_MEASURES for name in measures):
+        timed = _time_measures(star, by, where, levels)
+        result = join_null_safe(result, timed, [*by, "rolled_up"], "full").withColumns(
+            {name: AGGREGATES[name].or_empty() for name in needed}
+        )
     if WORST_REGION in measures:
         others = [name for name in by if name != "order_region"]
         shows_regions = F.col("rolled_up") < len(by) - by.index("order_region")
         flag = F.when(shows_regions, m.is_worst_region("rolled_up", *others)).otherwise(0)
         result = result.withColumn(WORST_REGION, flag)
-    if any(name in TIME_MEASURES for name in measures):
-        timed = _time_measures(star, by, where, levels)
-        result = join_null_safe(result, timed, [*by, "rolled_up"], "left")
     return result.select(*by, *(["rolled_up"] if totals else []), *measures)
 
 

@@ -49,11 +49,11 @@ def delivery_measures(star: Star, slices: Sequence[str] = SLICES) -> DataFrame:
 
 def status_matrix(star: Star) -> DataFrame:
     """The status colour of every cell in the matrix of regions and shipping modes."""
-    figures = F.struct(m.line_count(), m.on_time_rate(), m.status_colour())
+    shown = (m.line_count, m.on_time_rate, m.status_colour)
     occupied = (
         star.lines("order_region")
         .groupBy("order_region", "shipping_mode")
-        .agg(figures.alias("figures"))
+        .agg(F.struct(*[measure() for measure in shown]).alias("figures"))
     )
     # The empty cells are added to a few dozen aggregated rows. The struct lets null be a mode.
     mode = F.struct("shipping_mode")
@@ -62,13 +62,8 @@ def status_matrix(star: Star) -> DataFrame:
         .withColumn("cell", F.explode("modes"))
         .groupBy("order_region", "cell")
         .agg(F.max(F.when(F.col("cell") == mode, F.col("figures"))).alias("figures"))
-        .select(
-            "order_region",
-            "cell.shipping_mode",
-            or_zero("figures.line_count").alias("line_count"),
-            "figures.on_time_rate",
-            F.coalesce("figures.status_colour", F.lit(m.RED)).alias("status_colour"),
-        )
+        .select("order_region", "cell.shipping_mode", "figures.*")
+        .withColumns({measure.name: measure.or_empty() for measure in shown})
     )
 
 

@@ -43,12 +43,9 @@ def restored_exports(spark: SparkSession, data_dir: str) -> Iterator[str]:
 
 def archived_name(restored_name: Column) -> Column:
     """The name under which a restored file is archived."""
-    return F.url_decode(restored_name)
+    return F.url_decode(F.regexp_extract(restored_name, r"\Aexport-(.*)\.csv\z", 1))
 
 
 def _safe_name(name: Column) -> Column:
-    """Percent-encode a name so that it stays in its folder and Spark does not hide the file."""
-    encoded = F.url_encode(name)
-    for unsafe, code in ((r"\*", "%2A"), (r"\A_", "%5F"), (r"\A\.", "%2E")):
-        encoded = F.regexp_replace(encoded, unsafe, code)
-    return encoded
+    """A name that stays in its folder and that Spark takes neither for hidden nor compressed."""
+    return F.format_string("export-%s.csv", F.url_encode(name))

@@ -2,10 +2,16 @@
 
 Every reader gives one row per record: ``file_name``, the declared raw columns, and ``problem``,
 which is null for a sound record. A record with a problem also keeps its whole text in ``record``.
+
+Files are cut into records here and not by ``spark.read.csv``. With line breaks inside quotes, that
+source reads a file of any size in one task, and it rewrites or keeps stray carriage returns when
+LF and CRLF endings are mixed.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,23 +28,15 @@ LARGE_FILE_BYTES = 32 * 2**20
 WRONG_FIELD_COUNT = "wrong_field_count"
 HEADER_COLLISION = "header_collision"
 
-_DECLARED_SCHEMA = f"{RAW_SCHEMA}, record string"
-_FIELD_OPTIONS = {
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_PARSER_FIELDS = 20_000
+_PARSER_OPTIONS = {
     "escape": '"',
     # No Latin-1 text equals this marker, so a quoted empty field stays the empty string.
     "nullValue": "\N{SYMBOL FOR NULL}",
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "record",
-    # A parser that skips columns does not notice a wrong number of fields.
-    "columnPruning": "false",
-}
-_FILE_OPTIONS = {
-    **_FIELD_OPTIONS,
-    "encoding": csv_text.EXPORT_ENCODING,
-    "header": "true",
-    "multiLine": "true",
-    # Detected line endings would be rewritten inside quotes and must not vary within a file.
-    "lineSep": "\n",
+    "columnNameOfCorruptRecord": "malformed",
+    "maxColumns": str(_PARSER_FIELDS),
 }
 
 
@@ -50,57 +48,61 @@ def read_by_header(
     Absent columns and empty fields are null, and unknown columns are dropped. The extra column
     ``clean_header`` lists the names that the record's file has.
     """
-    files = _export_files(spark, folder)
-    small = _records_from_content(files.where(F.col("length") <= large_file_bytes))
-    records = packed(small, estimated_bytes(files))
-    if (large := _large_file_records(files, folder, large_file_bytes)) is not None:
-        records = records.unionByName(large)
-
     fields, layout = F.col("fields"), F.col("layout")
     problem = F.when(layout.has_collision, HEADER_COLLISION).when(
         F.size(fields) != layout.width, WRONG_FIELD_COUNT
     )
     values = F.transform(layout.positions, lambda at: csv_text.field_value(F.get(fields, at)))
-    picked = records.withColumn("fields", csv_text.fields(F.col("record"))).select(
-        _file_name(F.col("path")),
-        values.alias("values"),
-        problem.alias("problem"),
-        F.when(problem.isNotNull(), F.col("record")).alias("record"),
-        "layout.clean_header",
-    )
     columns = [f"values[{index}] AS {name}" for index, name in enumerate(RAW_COLUMNS)]
-    return picked.selectExpr("file_name", *columns, "problem", "record", "clean_header")
+    return (
+        _records(spark, folder, large_file_bytes)
+        .withColumn("fields", csv_text.fields(F.col("record")))
+        .select(_file_name(), values.alias("values"), *_verdict(problem), "layout.clean_header")
+        .selectExpr("file_name", *columns, "problem", "record", "clean_header")
+    )
 
 
 def read_by_position(
     spark: SparkSession, folder: str, large_file_bytes: int = LARGE_FILE_BYTES
 ) -> DataFrame:
-    """Fill the declared columns in order, skipping each file's header unread.
+    """Parse each record with the declared all-text schema, skipping each file's header unread.
 
     An unquoted empty field is null and a quoted one is the empty string.
     """
-    files = _export_files(spark, folder)
-    parsed = spark.read.schema(_DECLARED_SCHEMA).options(**_FILE_OPTIONS).csv(folder)
-    small = _from_csv_source(parsed.where(F.col("_metadata.file_size") <= large_file_bytes))
-    records = packed(small, estimated_bytes(files))
-    if (large := _large_file_records(files, folder, large_file_bytes)) is not None:
-        row = F.from_csv("record", _DECLARED_SCHEMA, _FIELD_OPTIONS)
-        records = records.unionByName(large.select("path", F.inline(F.array(row))))
-    return _with_problem(records)
+    return _by_position(_records(spark, folder, large_file_bytes))
+
+
+def stream_by_position(
+    spark: SparkSession, folder: str, large_file_bytes: int = LARGE_FILE_BYTES
+) -> DataFrame:
+    """:func:`read_by_position` as a stream over the files that arrive in ``folder``.
+
+    Splitting a file takes windows, which a stream cannot run. A large file therefore comes as one
+    row with its path in ``large_file``, for :func:`expand_large_files` to read in the micro-batch.
+    """
+    files = watch_folder(spark, _FILE_SCHEMA).format("binaryFile").load(folder)
+    is_large = F.col("length") > large_file_bytes
+    return _by_position(_records_from_content(files.where(~is_large))).unionByName(
+        files.where(is_large).select(F.col("path").alias("large_file")), allowMissingColumns=True
+    )
 
 
-def stream_by_position(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`read_by_position` as a stream over the files that arrive in ``folder``."""
-    parsed = watch_folder(spark, _DECLARED_SCHEMA).options(**_FILE_OPTIONS).csv(folder)
-    return _with_problem(_from_csv_source(parsed))
+def expand_large_files(batch: DataFrame) -> DataFrame:
+    """Replace the rows that stand for large files in a micro-batch by the files' records."""
+    records = batch.where("large_file IS NULL").drop("large_file")
+    # These are no more paths than Spark has listed for the batch itself.
+    announced = batch.select("large_file").dropna().collect()
+    if not announced:
+        return records
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in announced]
+    lines = batch.sparkSession.read.text(paths, lineSep="\n")
+    return records.unionByName(_by_position(records_from_lines(lines)))
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """The exports in a folder as ``(file_name, received_at, content)``, like their archive."""
     return _export_files(spark, folder).select(
-        _file_name(F.col("_metadata.file_path")),
-        F.col("modificationTime").alias("received_at"),
-        "content",
+        _file_name("_metadata.file_path"), F.col("modificationTime").alias("received_at"), "content"
     )
 
 
@@ -113,6 +115,18 @@ def _export_files(spark: SparkSession, folder: str) -> DataFrame:
         raise
 
 
+def _records(spark: SparkSession, folder: str, large_file_bytes: int) -> DataFrame:
+    """The ``(path, layout, record)`` rows of all files in a folder."""
+    files = _export_files(spark, folder)
+    is_large, folder_bytes = F.col("length") > large_file_bytes, estimated_bytes(files)
+    records = packed(_records_from_content(files.where(~is_large)), folder_bytes)
+    if folder_bytes <= large_file_bytes or packed(files.where(is_large), folder_bytes).isEmpty():
+        return records
+    lines = spark.read.text(folder, lineSep="\n")
+    large = records_from_lines(lines.where(F.col("_metadata.file_size") > large_file_bytes))
+    return records.unionByName(large)
+
+
 def _records_from_content(files: DataFrame) -> DataFrame:
     records = F.col("records")
     return (
@@ -126,30 +140,23 @@ def _records_from_content(files: DataFrame) -> DataFrame:
     )
 
 
-def _large_file_records(files: DataFrame, folder: str, limit: int) -> DataFrame | None:
-    if files.where(F.col("length") > limit).isEmpty():
-        return None
-    lines = files.sparkSession.read.text(folder, lineSep="\n")
-    return records_from_lines(lines.where(F.col("_metadata.file_size") > limit))
-
-
-def _from_csv_source(parsed: DataFrame) -> DataFrame:
-    """Remove what CRLF endings leave behind when records are cut at LF."""
-    last = F.col(RAW_COLUMNS[-1])
-    last_value = F.when(last != "\r", csv_text.without_carriage_return(last))
-    is_empty_line = F.col(RAW_COLUMNS[0]).eqNullSafe("\r") & F.col("record").eqNullSafe("")
-    return parsed.where(~is_empty_line).withColumns(
-        {RAW_COLUMNS[-1]: last_value, "path": F.col("_metadata.file_path")}
+def _by_position(records: DataFrame) -> DataFrame:
+    # The parser fails beyond its limit of fields, so such a record is swapped for a short bad one.
+    text = F.col("record")
+    is_short = F.octet_length(text) < _PARSER_FIELDS
+    fits = is_short | (F.size(csv_text.fields(text)) < _PARSER_FIELDS)
+    row = F.from_csv(
+        F.when(fits, text).otherwise(","), f"{RAW_SCHEMA}, malformed string", _PARSER_OPTIONS
     )
+    problem = F.when(F.isnotnull("malformed"), WRONG_FIELD_COUNT)
+    parsed = records.select("path", "record", F.inline(F.array(row)))
+    return parsed.select(_file_name(), *RAW_COLUMNS, *_verdict(problem))
 
 
-def _with_problem(records: DataFrame) -> DataFrame:
-    problem = F.when(F.col("record").isNotNull(), WRONG_FIELD_COUNT)
-    return records.select(
-        _file_name(F.col("path")), *RAW_COLUMNS, problem.alias("problem"), "record"
-    )
+def _verdict(problem: Column) -> list[Column]:
+    return [problem.alias("problem"), F.when(problem.isNotNull(), F.col("record")).alias("record")]
 
 
-def _file_name(uri: Column) -> Column:
+def _file_name(uri: str = "path") -> Column:
     encoded = F.substring_index(uri, "/", -1)
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")

@@ -52,8 +52,8 @@ class StreamJob(ABC):
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
         """Apply the changes of one micro-batch to the output tables.
 
-        Every action on ``changes`` reads the source and updates the state anew, so a job that
-        needs them twice caches them.
+        Every action on ``changes`` reads the source and updates the state anew. A job with state
+        must run one even for a batch it has seen, and a job that runs several caches the rows.
         """
 
     @abstractmethod

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starwharf.operators.sizing import estimated_bytes, packed
 from starwharf.plans.bronze.load import rejected, sound
 from starwharf.session import in_parallel
+from starwharf.sources.exports import expand_large_files
 from starwharf.sources.sinks import AppendTable
 from starwharf.sources.warehouse import Warehouse
 from starwharf.storage import cached
@@ -28,7 +29,8 @@ class ExportLanding(StreamJob):
         return source
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        with cached(packed(changes, estimated_bytes(changes))) as records:
+        with cached(packed(changes, estimated_bytes(changes))) as batch:
+            records = expand_large_files(batch)
             raw = sound(records).drop("problem", "record")
             in_parallel(
                 records.sparkSession,

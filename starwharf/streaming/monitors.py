@@ -24,7 +24,11 @@ class Monitor(StreamJob):
         self.table = UpsertTable(warehouse, f"monitors/{self.name}", self.key)
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        self.table.upsert(changes, batch_id)
+        if self.table.is_applied(batch_id):
+            # Spark commits a repeated batch only if its state has been computed again.
+            changes.write.format("noop").mode("append").save()
+        else:
+            self.table.upsert(changes, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
