@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starwharf.functions.sql_text import text_array
+from starwharf.functions.literals import text_array
 from starwharf.schemas import RAW_COLUMNS
 
 EXPORT_ENCODING = "ISO-8859-1"

@@ -1,8 +1,8 @@
-"""Put arbitrary names and texts into SQL expressions."""
+"""Put arbitrary names and values into expressions."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,3 +17,9 @@ def text_array(texts: Iterable[str]) -> Column:
     """A literal array of strings, in one call to the JVM however long it is."""
     escaped = [text.replace("\\", "\\\\").replace("'", "\\'") for text in texts]
     return F.expr("array(" + ", ".join(f"'{text}'" for text in escaped) + ")")
+
+
+def is_one_of(column: Column, values: Collection[object]) -> Column:
+    """Like ``isin``, but ``None`` among the values matches null."""
+    listed = column.isin([value for value in values if value is not None])
+    return listed | column.isNull() if None in values else listed

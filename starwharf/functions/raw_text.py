@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starwharf.functions.sql_text import quoted
+from starwharf.functions.literals import quoted
 from starwharf.schemas import CLEAN_BY_NAME, Kind
 
 # What exports write where there is no value, once spaces are trimmed.

@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwharf.operators.joins import join_null_safe
-from starwharf.storage import checkpoint
+from starwharf.functions.literals import is_one_of
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
@@ -22,28 +21,29 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[Column
 
 
 def flag_first_per_key(
-    rows: DataFrame, key: Sequence[str], order_by: Sequence[Column], flag: str, hot: DataFrame
+    rows: DataFrame, key: str, order_by: Sequence[Column], flag: str, hot: DataFrame
 ) -> DataFrame:
     """Keep all rows and add ``flag``, true for exactly the first row of each key.
 
-    No row can be dropped early here, so the ``hot`` keys, as ``joins.hot_keys`` lists them, have
-    a contest in two stages. Their rows first compete within their input partition, and only the
-    winners of these heats meet in one task. All other rows are shuffled once.
+    No row can be dropped early here, so the ``hot`` keys, a list of bounded length from
+    ``joins.hot_keys``, have a contest in two stages. Their rows first compete within their input
+    partition, and only the winners of these heats meet in one task. Other rows are shuffled once.
     """
 
     def is_first(*within: Column | str) -> Column:
-        return F.row_number().over(Window.partitionBy(*key, *within).orderBy(*order_by)) == 1
+        return F.row_number().over(Window.partitionBy(key, *within).orderBy(*order_by)) == 1
 
-    hot = F.broadcast(checkpoint(hot))
-    if hot.isEmpty():
+    listed = [row[key] for row in hot.collect()]
+    if not listed:
         return rows.withColumn(flag, is_first())
 
-    won_heat = F.col(flag)
+    # Unlike a join, a filter is pushed to the scan, so each branch computes only its own rows.
+    is_hot, won_heat = is_one_of(F.col(key), listed).eqNullSafe(True), F.col(flag)
     crowded = (
-        join_null_safe(rows, hot, key, "semi")
+        rows.where(is_hot)
         .withColumn("_heat", F.spark_partition_id())
         .withColumn(flag, is_first("_heat"))
         .withColumn(flag, won_heat & is_first(F.when(~won_heat, F.col("_heat"))))
         .drop("_heat")
     )
-    return join_null_safe(rows, hot, key, "anti").withColumn(flag, is_first()).unionByName(crowded)
+    return rows.where(~is_hot).withColumn(flag, is_first()).unionByName(crowded)

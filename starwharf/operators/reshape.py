@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwharf.functions.sql_text import quoted, text_array
+from starwharf.functions.literals import quoted, text_array
 
 _STRIPES = 8
 

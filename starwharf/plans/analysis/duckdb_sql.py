@@ -201,7 +201,8 @@ FROM weeks GROUP BY 1
 DISCOUNT_BAND_MARGIN = f"""
 SELECT department_name,
     CASE WHEN discount < 0 THEN 0 WHEN discount > sales THEN 100
-        ELSE (discount::DECIMAL(38, 2) * 2000)::HUGEINT // (sales::DECIMAL(38, 2) * 100)::HUGEINT * 5
+        ELSE (discount::DECIMAL(38, 2) * 2000)::HUGEINT
+            // (sales::DECIMAL(38, 2) * 100)::HUGEINT * 5
     END::INTEGER AS discount_band,
     count(*) AS line_count, count(*) FILTER (profit < 0) AS loss_lines,
     sum(sales)::DECIMAL(28, 2) AS total_sales, sum(profit)::DECIMAL(28, 2) AS total_profit,
@@ -227,7 +228,9 @@ FROM {LINES} WHERE has_customer GROUP BY 1 ORDER BY 3 DESC
 SEGMENT_VALUE_COMPARISON = f"""
 WITH segments AS (
     SELECT segment, count(*) AS n, avg(amount)::DOUBLE AS mean, var_samp(amount) AS spread
-    FROM (SELECT customer_segment AS segment, sum(sales) AS amount FROM {LINES} GROUP BY 1, order_id)
+    FROM (
+        SELECT customer_segment AS segment, sum(sales) AS amount FROM {LINES} GROUP BY 1, order_id
+    )
     GROUP BY 1
 )
 SELECT a.segment AS segment_a, b.segment AS segment_b, a.n AS orders_a, b.n AS orders_b,

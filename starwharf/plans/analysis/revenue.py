@@ -46,8 +46,8 @@ def revenue_shares(star: Star) -> DataFrame:
 def margin_spread(star: Star) -> DataFrame:
     """The regions with the lowest and the highest margin, and the distance between them."""
     # Whole cents are exact as doubles, so regions with equal margins really tie.
-    margin_of_cents = ratio(total_profit() * 100, total_sales() * 100)
-    regions = star.lines("order_region").groupBy("order_region").agg(margin_of_cents.alias("margin"))
+    margin_of_cents = ratio(total_profit() * 100, total_sales() * 100).alias("margin")
+    regions = star.lines("order_region").groupBy("order_region").agg(margin_of_cents)
     margin = F.col("margin")
 
     def first_region(by: Column) -> Column:

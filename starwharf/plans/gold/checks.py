@@ -33,7 +33,8 @@ def key_checks(keys: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
         for name, (table, key) in keys.items()
     )
     broken = values.groupBy("check_name").agg(F.expr("count(*) - count(DISTINCT key) AS observed"))
-    return _judged(with_row_for_each(broken, "check_name", list(keys)), "coalesce(observed, 0)", "0")
+    listed = with_row_for_each(broken, "check_name", list(keys))
+    return _judged(listed, "coalesce(observed, 0)", "0")
 
 
 def calendar_checks(days: DataFrame) -> DataFrame:

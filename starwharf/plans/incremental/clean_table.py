@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwharf.functions.line_facts import derived_columns
 from starwharf.functions.raw_text import gives_value
 from starwharf.operators.dedup import first_per_key
 from starwharf.operators.sizing import spread
-from starwharf.plans.silver.clean import LINE_KEY, SOURCE_COLUMNS, typed_rows
+from starwharf.plans.silver.clean import LINE_KEY, SOURCE_COLUMNS
+from starwharf.plans.silver.readings import clean_columns, with_readings
 from starwharf.schemas import FEED_REQUIRED, FEED_VERSION
 from starwharf.session import in_parallel
 from starwharf.sources.sinks import AppendTable, UpsertTable
@@ -20,7 +21,7 @@ class CurrentOrders:
     """The clean table with, on each row, the feed message that last replaced it."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.table = UpsertTable(warehouse, "silver/orders_current", LINE_KEY, FEED_VERSION)
+        self.table = UpsertTable(warehouse, "silver/orders_current", [LINE_KEY], FEED_VERSION)
         self.rejected = AppendTable(warehouse, "silver/rejected_messages")
 
     def start_from(self, clean: DataFrame) -> None:
@@ -54,8 +55,9 @@ def _refusal() -> Column:
 
 
 def _newest_accepted(messages: DataFrame) -> DataFrame:
-    accepted = typed_rows(spread(messages).where(_refusal().isNull()), *FEED_VERSION)
-    newest = first_per_key(accepted, LINE_KEY, [F.desc(name) for name in FEED_VERSION])
+    accepted = with_readings(spread(messages).where(_refusal().isNull()))
+    typed = accepted.select(*clean_columns(), *FEED_VERSION)
+    newest = first_per_key(typed, [LINE_KEY], [F.desc(name) for name in FEED_VERSION])
     return newest.withColumns(derived_columns())
 
 

@@ -16,7 +16,8 @@ def token(name: Column, value: Column) -> Column:
 
 def tokens(**categories: Column) -> Column:
     """The ``tokens`` of a row, one for each of its categories."""
-    return F.array(*[token(F.lit(name), value) for name, value in categories.items()]).alias("tokens")
+    named = [token(F.lit(name), value) for name, value in categories.items()]
+    return F.array(*named).alias("tokens")
 
 
 def indicators() -> CountVectorizer:

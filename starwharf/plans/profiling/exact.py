@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwharf.functions.literals import text_array
 from starwharf.functions.numbers import or_zero, ratio, rounded_mean
 from starwharf.functions.raw_text import (
     is_integer,
@@ -20,7 +21,6 @@ from starwharf.functions.raw_text import (
     row_digest,
     unless_missing,
 )
-from starwharf.functions.sql_text import text_array
 from starwharf.operators.quantiles import distribution, interpolated_quantile
 from starwharf.operators.reshape import cells, with_row_for_each
 from starwharf.operators.sizing import spread

@@ -17,6 +17,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwharf.functions.literals import text_array
 from starwharf.functions.measures import total_sales
 from starwharf.functions.numbers import AMOUNT_TYPE, ratio
 from starwharf.operators.calendar import calendar, span_of
@@ -83,7 +84,7 @@ def for_periods(
     for name, (first, last) in (ranges or {}).items():
         anchors[name] = F.when(day.between(first, last), F.lit(first).cast("date"))
 
-    periods = F.create_map(*[part for kind, anchor in anchors.items() for part in (F.lit(kind), anchor)])
+    periods = F.map_from_arrays(text_array(anchors), F.array(*anchors.values()))
     selections = (
         calendar(daily, "full_date")
         .withColumn("age", days_from_end)
@@ -118,4 +119,4 @@ def _days_per_use() -> Column:
         "last_month": F.array_distinct(F.flatten(F.transform(days, month_earlier))),
         "rolling": F.sequence(F.date_add(before, 1), last),
     }
-    return F.map_from_arrays(F.lit(list(uses)), F.array(*uses.values()))
+    return F.map_from_arrays(text_array(uses), F.array(*uses.values()))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starwharf.functions import measures as m
 from starwharf.functions.dates import CALENDAR_ATTRIBUTES
+from starwharf.functions.literals import is_one_of
 from starwharf.operators.calendar import calendar
 from starwharf.operators.joins import join_null_safe
 from starwharf.operators.reshape import union_all
@@ -86,8 +87,7 @@ def _filtered(rows: DataFrame, where: Mapping[str, Any]) -> DataFrame:
             rows = rows.where(wanted(column))
         else:
             values = list(wanted) if isinstance(wanted, (list, tuple, set)) else [wanted]
-            listed = column.isin([value for value in values if value is not None])
-            rows = rows.where(listed | column.isNull() if None in values else listed)
+            rows = rows.where(is_one_of(column, values))
     return rows
 
 

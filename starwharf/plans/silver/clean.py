@@ -2,40 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starwharf.errors import UnreadableValuesError
 from starwharf.functions.line_facts import derived_columns
-from starwharf.functions.raw_text import gives_value, read_all_as, unless_missing
+from starwharf.functions.raw_text import gives_value, unless_missing
 from starwharf.operators.dedup import first_per_key
 from starwharf.operators.sizing import spread
 from starwharf.plans.profiling.exact import sample_rows
+from starwharf.plans.silver.readings import clean_columns, unreadable_counts, with_readings
 from starwharf.plans.silver.values import count_unreadable
-from starwharf.schemas import CLEAN_COLUMNS, sources_by_kind
+from starwharf.schemas import CLEAN_COLUMNS
 from starwharf.session import in_parallel
 from starwharf.sources.warehouse import CLEAN_TABLE, Warehouse, as_dicts
 
-LINE_KEY = ("order_item_id",)
+LINE_KEY = "order_item_id"
 PREVIEW_COLUMNS = ("order_id", "order_date", "sales", "profit", "is_late", "order_region")
 SOURCE_COLUMNS = tuple(column.source for column in CLEAN_COLUMNS)
 
 
-def typed_rows(raw: DataFrame, *extra: Column | str) -> DataFrame:
-    """All typed and harmonised columns, read from raw text, followed by the ``extra`` ones.
-
-    Each rule runs over an array of its columns. Written out for every column, the rules would
-    generate a method too large for the JVM to compile.
-    """
-    sources = sources_by_kind()
-    arrays = {f"_{kind}": read_all_as(kind, names) for kind, names in sources.items()}
-    columns = [
-        F.expr(f"_{column.kind}[{sources[column.kind].index(column.source)}] AS {column.name}")
-        for column in CLEAN_COLUMNS
-    ]
-    return raw.withColumns(arrays).select(*columns, *extra)
-
-
 def shipping_text() -> Column:
     """The shipping date as it was written, by which versions of a line compete."""
     return unless_missing("shipping_date_dateorders").alias("shipping_text")
@@ -49,42 +35,49 @@ def version_order() -> list[Column]:
     columns settle ties, so that row order never matters.
     """
     names = ["shipping_text", *[column.name for column in CLEAN_COLUMNS]]
-    return [F.desc_nulls_last(name) for name in names if name not in LINE_KEY]
+    return [F.desc_nulls_last(name) for name in names if name != LINE_KEY]
 
 
-def clean_orders(raw: DataFrame) -> DataFrame:
+def clean_orders(raw: DataFrame, tally: Observation | None = None) -> DataFrame:
     """The winning version of each line that has an order id, with its derived columns.
 
     Order date and sales are required of the winner only: a line whose winner lacks them is
-    dropped rather than represented by an outdated version.
+    dropped rather than represented by an outdated version. A ``tally`` receives the number of raw
+    ``rows`` and of each column's unreadable values.
     """
-    versions = typed_rows(spread(raw).where(gives_value("order_id")), shipping_text())
-    winners = first_per_key(versions, LINE_KEY, version_order()).drop("shipping_text")
+    read = with_readings(spread(raw))
+    if tally is not None:
+        read = read.observe(tally, F.count("*").alias("rows"), *unreadable_counts())
+    versions = read.where(gives_value("order_id")).select(*clean_columns(), shipping_text())
+    winners = first_per_key(versions, [LINE_KEY], version_order()).drop("shipping_text")
     return winners.dropna(subset=["order_date", "sales"]).withColumns(derived_columns())
 
 
 def rebuild_clean_layer(raw: DataFrame, warehouse: Warehouse, *, strict: bool = False) -> DataFrame:
-    """Replace the clean table and report on it.
+    """Replace the clean table and report on it, in one pass over the raw text.
 
     Unreadable values become null and are counted per column. With ``strict`` they stop the job
     instead, before the clean table is touched.
     """
+    resumed = warehouse.is_built(CLEAN_TABLE)
+    if strict and not resumed:
+        if offending := {name: count for name, count in count_unreadable(raw).items() if count}:
+            raise UnreadableValuesError(f"Unreadable values per column: {offending}")
 
-    def write_table() -> DataFrame:
-        return warehouse.build(CLEAN_TABLE, lambda: clean_orders(raw))
+    tally = Observation()
+    clean = warehouse.build(CLEAN_TABLE, lambda: clean_orders(raw, tally))
+    if resumed and warehouse.is_reported("clean_layer"):
+        return clean
 
-    if warehouse.is_reported("clean_layer"):
-        return write_table()
-    if strict:
+    sample = sample_rows(clean, PREVIEW_COLUMNS, 5)
+    raw_rows, rows, shown = in_parallel(
+        warehouse.spark, raw.count, clean.count, lambda: as_dicts(sample)
+    )
+    # Spark keeps no tally of a stage that ends empty, and tallies a task twice if it is run again.
+    unreadable = tally.get if rows and not resumed else {}
+    if unreadable.pop("rows", None) != raw_rows:
         unreadable = count_unreadable(raw)
-        if offending := {name: count for name, count in unreadable.items() if count}:
-            raise UnreadableValuesError(f"Unreadable values per column: {offending}")
-        clean = write_table()
-    else:
-        clean, unreadable = in_parallel(warehouse.spark, write_table, lambda: count_unreadable(raw))
-
-    rows, sample = in_parallel(
-        warehouse.spark, clean.count, lambda: as_dicts(sample_rows(clean, PREVIEW_COLUMNS, 5))
+    warehouse.report(
+        "clean_layer", raw_rows=raw_rows, rows=rows, unreadable_values=unreadable, sample=shown
     )
-    warehouse.report("clean_layer", rows=rows, unreadable_values=unreadable, sample=sample)
     return clean

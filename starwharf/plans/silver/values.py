@@ -14,17 +14,15 @@ from starwharf.operators.reshape import cells, with_row_for_each
 from starwharf.plans.profiling.exact import row_count
 from starwharf.schemas import (
     CLEAN_BY_NAME,
-    CLEAN_COLUMNS,
+    LABEL_COLUMNS,
     REPEATED_COLUMNS,
+    TYPED_COLUMNS,
     CleanColumn,
     Kind,
     sources_by_kind,
 )
 from starwharf.storage import materialise
 
-TYPED_COLUMNS = tuple(column for column in CLEAN_COLUMNS if not column.is_label)
-LABEL_COLUMNS = tuple(column for column in CLEAN_COLUMNS if column.is_label)
-
 
 def unreadable_values(raw: DataFrame) -> DataFrame:
     """Per typed column, its missing, readable and unreadable values and the commonest offender."""

@@ -10,7 +10,8 @@ from starwharf.operators.dedup import flag_first_per_key
 from starwharf.operators.joins import hot_keys
 from starwharf.operators.reshape import union_all, with_row_for_each
 from starwharf.operators.sizing import spread
-from starwharf.plans.silver.clean import LINE_KEY, shipping_text, typed_rows, version_order
+from starwharf.plans.silver.clean import LINE_KEY, shipping_text, version_order
+from starwharf.plans.silver.readings import clean_columns, with_readings
 from starwharf.schemas import Kind
 from starwharf.sources.warehouse import Warehouse
 
@@ -31,9 +32,9 @@ def latest_shipments(raw: DataFrame) -> DataFrame:
     ranking = ("shipping_date", "order_id", "order_date", "sales")
     lines = (
         spread(raw)
-        .select(*map(clean_column, (*LINE_KEY, *ranking)), shipping_text())
+        .select(*map(clean_column, (LINE_KEY, *ranking)), shipping_text())
         .where("order_id IS NOT NULL")
-        .groupBy(*LINE_KEY)
+        .groupBy(LINE_KEY)
         .agg(
             F.count("*").alias("versions"),
             F.max(F.struct(*ranking)).alias("latest"),
@@ -41,7 +42,7 @@ def latest_shipments(raw: DataFrame) -> DataFrame:
         )
     )
     return lines.select(
-        *LINE_KEY,
+        LINE_KEY,
         "versions",
         *[f"latest.{name}" for name in ("order_id", "order_date", "shipping_date", "sales")],
         read_as(Kind.DATE, "greatest_text").alias("text_rule_date"),
@@ -51,11 +52,11 @@ def latest_shipments(raw: DataFrame) -> DataFrame:
 def row_outcomes(raw: DataFrame) -> DataFrame:
     """Every raw row, typed, with the first ``outcome`` of cleaning that applies to it."""
     texts = [F.col(source).alias(name) for name, source in _DECIDING_TEXTS.items()]
-    versions = typed_rows(spread(raw), shipping_text(), *texts)
+    versions = with_readings(spread(raw)).select(*clean_columns(), shipping_text(), *texts)
     no_order_id = F.col("order_id").isNull()
     # Rows without an order id do not compete: they sort behind every row that has one.
     order = [no_order_id.asc(), *version_order()]
-    hot = hot_keys(raw.select(*map(clean_column, LINE_KEY)), LINE_KEY)
+    hot = hot_keys(raw.select(clean_column(LINE_KEY)), [LINE_KEY])
     outcome = (
         F.when(no_order_id, "no_order_id")
         .when(~F.col("wins"), "duplicate")

@@ -121,6 +121,8 @@ CLEAN_COLUMNS = (
     CleanColumn("order_status", "order_status", Kind.LABEL),
 )
 CLEAN_BY_NAME = {column.name: column for column in CLEAN_COLUMNS}
+TYPED_COLUMNS = tuple(column for column in CLEAN_COLUMNS if not column.is_label)
+LABEL_COLUMNS = tuple(column for column in CLEAN_COLUMNS if column.is_label)
 
 # The raw columns that the clean layer drops as repeats, each with the clean column it repeats.
 REPEATED_COLUMNS = {
@@ -133,7 +135,7 @@ REPEATED_COLUMNS = {
 }
 
 
-def sources_by_kind(columns: Iterable[CleanColumn] = CLEAN_COLUMNS) -> dict[Kind, list[str]]:
+def sources_by_kind(columns: Iterable[CleanColumn]) -> dict[Kind, list[str]]:
     """The raw sources of some clean columns, grouped by how they are read."""
     sources: dict[Kind, list[str]] = {}
     for column in columns:

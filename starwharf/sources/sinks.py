@@ -28,6 +28,8 @@ from starwharf.sources.warehouse import Warehouse
 COMPACT_AFTER_BATCHES = 16
 COMPACT_AFTER_SHARE = 0.25
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class _Progress:
@@ -39,6 +41,11 @@ class _Progress:
     snapshot: str | None = None
     schema: dict[str, Any] | None = None
 
+    @property
+    def pending(self) -> Sequence[int]:
+        """The batches that lie over the snapshot, or over the first batch while there is none."""
+        return self.batches if self.snapshot else self.batches[1:]
+
 
 class _BatchTable:
     """Writing batches and keeping track of them, which both kinds of table do alike."""
@@ -128,18 +135,17 @@ class UpsertTable(_BatchTable):
             if pending >= COMPACT_AFTER_SHARE * stored:
                 self.compact()
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, narrow: Narrowing | None = None) -> DataFrame:
         """The current rows. ``narrow`` picks rows by their key before versions are compared."""
-        layers = self._layers(self._progress())
-        return self._overlay(*(map(narrow, layers) if narrow else layers)).drop("batch_id", "_kept")
+        return self._current(self._progress(), narrow).drop("batch_id", "_kept")
 
     def compact(self) -> str:
-        """Fold all batches into one snapshot, which any Parquet reader can use; return its folder."""
+        """Fold all batches into one snapshot for any Parquet reader, and return its folder."""
         progress = self._progress()
         # The snapshot that is being read must not be the one that is replaced.
         spare = "snapshot-b" if progress.snapshot == "snapshot-a" else "snapshot-a"
         folder = f"{self.path}/{spare}"
-        self._overlay(*self._layers(progress)).write.mode("overwrite").parquet(folder)
+        self._current(progress).write.mode("overwrite").parquet(folder)
         self._advance(progress, snapshot=spare, batches=[])
         return folder
 
@@ -147,18 +153,21 @@ class UpsertTable(_BatchTable):
         """The snapshot and, if there are any, the changes since."""
         if progress.snapshot:
             stored = self.spark.read.parquet(f"{self.path}/{progress.snapshot}")
-            pending = progress.batches
         else:
-            stored, pending = self._scan(progress, progress.batches[:1]), progress.batches[1:]
-        return [stored, self._scan(progress, pending)] if pending else [stored]
+            stored = self._scan(progress, progress.batches[:1])
+        return [stored, self._scan(progress, progress.pending)] if progress.pending else [stored]
 
-    def _overlay(self, stored: DataFrame, changes: DataFrame | None = None) -> DataFrame:
-        if changes is None:
+    def _current(self, progress: _Progress, narrow: Narrowing | None = None) -> DataFrame:
+        layers = self._layers(progress)
+        stored, *pending = map(narrow, layers) if narrow else layers
+        if not pending:
             return stored.where("_kept")
+        changes = pending[0]
         keys = changes.select(*self.key)
         if self.version:
-            rivals = stored.where(" OR ".join(f"{name} IS NOT NULL" for name in self.version))
+            rivals = stored.dropna(how="all", subset=self.version)
             changes = changes.unionByName(join_null_safe(rivals, keys, self.key, "semi"))
-        newest_first = [F.desc_nulls_last(name) for name in (*self.version, "batch_id")]
-        unchanged = join_null_safe(stored, keys, self.key, "anti")
-        return unchanged.unionByName(first_per_key(changes, self.key, newest_first)).where("_kept")
+        if self.version or len(progress.pending) > 1:
+            newest_first = [F.desc_nulls_last(name) for name in (*self.version, "batch_id")]
+            changes = first_per_key(changes, self.key, newest_first)
+        return join_null_safe(stored, keys, self.key, "anti").unionByName(changes).where("_kept")

@@ -82,11 +82,15 @@ class Warehouse:
 
     def build(self, table: str, make_rows: Callable[[], DataFrame]) -> DataFrame:
         """Replace a table, unless this run has completed it already."""
-        if self._is_from_this_run(f"{table}/{_COMPLETE_NOTE}"):
+        if self.is_built(table):
             log.info("%s is complete in run %s and is kept", table, self.run_id)
             return self.read(table)
         return self.replace(table, make_rows())
 
+    def is_built(self, table: str) -> bool:
+        """Whether an earlier attempt of this run has completed the table."""
+        return self._is_from_this_run(f"{table}/{_COMPLETE_NOTE}")
+
     def report(self, name: str, **facts: Any) -> None:
         """Log a few facts about a run and keep them as ``reports/<name>.json``."""
         log.info("%s: %s", name, json.dumps(facts, default=str, ensure_ascii=False))

@@ -33,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*])?", context.master):
             raise SharedFolderError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors share.")
         folder = tempfile.mkdtemp(prefix="starwharf-")
-    if in_use is None:
+    if in_use is None or not in_use.startswith(qualified(spark, folder)):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

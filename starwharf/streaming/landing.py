@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwharf.operators.reshape import union_all
 from starwharf.operators.sizing import estimated_bytes, packed
 from starwharf.plans.bronze.load import rejected, sound
 from starwharf.session import in_parallel
@@ -40,8 +41,10 @@ class ExportLanding(StreamJob):
 
     def read(self) -> DataFrame:
         """Per file, its landed and quarantined records and the distinct order ids landed."""
-        landed = self.landed.read().select("file_name", "order_id")
-        records = landed.unionByName(self.quarantine.read(), allowMissingColumns=True)
+        needed = "file_name string, order_id string, problem string"
+        nothing = self.warehouse.spark.createDataFrame([], needed).limit(0)
+        written = [table.read() for table in (self.landed, self.quarantine) if table.exists()]
+        records = union_all([nothing, *written])
         return records.groupBy("file_name").agg(
             F.count_if(F.isnull("problem")).alias("landed_rows"),
             F.count("problem").alias("quarantined_rows"),

@@ -29,7 +29,10 @@ def test_regions_merge_across_markets_and_unmatched_lines_drop_out():
         ("South", 100, None, None),
         ("North", 1, 54, 25.5),
     ]
-    assert ordered(delivery.on_time_by_region(found)) == [("South", 1, 0, 100), ("North", 2, 100, 0)]
+    assert ordered(delivery.on_time_by_region(found)) == [
+        ("South", 1, 0, 100),
+        ("North", 2, 100, 0),
+    ]
 
 
 def test_revenue_shares_accumulate_and_the_null_region_loses_ties():

@@ -49,7 +49,8 @@ def test_all_failed_checks_are_reported_before_a_strict_run_stops(built):
         checks.record("checks", results, built, strict=True)
     reported = built.read_report("checks")["checks"]
     assert len(reported) == 10
-    assert {check["check_name"]: check["observed"] for check in reported if not check["passed"]} == {
+    failed = {check["check_name"]: check["observed"] for check in reported if not check["passed"]}
+    assert failed == {
         "fact_key": 2,
         "fact_rows": 6,
         "null_customer_key": 1,

@@ -1,7 +1,5 @@
 """Loads that change a stored table in place, and that can be repeated or interrupted."""
 
-import pytest
-
 from starwharf.plans.analysis.revenue import revenue_by_region
 from starwharf.plans.incremental import backfill, queries, star_load
 from starwharf.plans.incremental.clean_table import CurrentOrders

@@ -5,7 +5,6 @@ from random import Random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from starwharf.plans.models import attribution, buyers, clusters, demand, lateness, queries
 from tests.support import LATE, line, raw_row, rows, table
@@ -32,7 +31,7 @@ def test_shipping_effects_equal_the_ridge_solution(warehouse, direct_solver_limi
     random = Random(7)
     choices = dict(zip(attribution.FACTORS, [["Air", "", None], [1, 2, None], [1, 2, 3]]))
     cases = [{name: random.choice(some) for name, some in choices.items()} for _ in range(200)]
-    days = [case["product_key"] + 4 * (case["geo_key"] is None) + random.randint(0, 2) for case in cases]
+    days = [c["product_key"] + 4 * (c["geo_key"] is None) + random.randint(0, 2) for c in cases]
     members = [(name, value) for name, some in choices.items() for value in some]
     design = np.array([[case[name] == value for name, value in members] for case in cases], float)
     exact = np.linalg.solve(design.T @ design + 10 * np.eye(9), design.T @ (days - np.mean(days)))
@@ -92,7 +91,10 @@ def test_the_forecast_does_not_see_the_months_it_predicts():
         rows(demand.forecast(table("order_lines", lines), date(2024, 1, 1), months=1))
         for lines in (past, past + future)
     )
-    assert [row[:5] for row in informed] == [("Retired", 2024, 1, 0, 0), ("Tents", 2024, 1, 900, 6.5)]
+    assert [row[:5] for row in informed] == [
+        ("Retired", 2024, 1, 0, 0),
+        ("Tents", 2024, 1, 900, 6.5),
+    ]
     assert [row[5] for row in informed] == [row[5] for row in blind]
 
 

@@ -71,7 +71,7 @@ def test_first_per_key_treats_null_as_one_key(skewed):
 def test_flagging_keeps_all_rows_and_marks_one_per_key(skewed, rows_per_share):
     twice = skewed.union(skewed)
     hot = hot_keys(twice, ["key"], rows_per_share)
-    flagged = rows(flag_first_per_key(twice, ["key"], [F.desc("id")], "wins", hot))
+    flagged = rows(flag_first_per_key(twice, "key", [F.desc("id")], "wins", hot))
     assert_same_rows([row[:2] for row in flagged], SKEWED * 2)
     winners = [(key, number) for number, key, wins in flagged if wins]
     assert_same_rows(winners, {key: number for number, key in SKEWED}.items())

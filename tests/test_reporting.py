@@ -135,8 +135,12 @@ def test_last_month_is_the_calendar_month_before(sales):
 
 
 def test_the_rolling_mean_is_over_days_with_sales(sales):
-    expected = [(2022, 12, 1, 10), (2023, 1, 3, 70 / 3), (2023, 2, 3, 70 / 3), (2023, 3, 3, 140 / 3)]
-    assert_same_rows(rows(time_series.rolling_daily_mean(sales, by=[])), expected)
+    assert rows(time_series.rolling_daily_mean(sales, by=[])) == [
+        (2022, 12, 1, 10),
+        (2023, 1, 3, 70 / 3),
+        (2023, 2, 3, 70 / 3),
+        (2023, 3, 3, 140 / 3),
+    ]
 
 
 def test_time_measures_for_any_period_equal_summing_the_days_by_hand():

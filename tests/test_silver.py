@@ -1,6 +1,7 @@
 """Cleaning raw text, and the reports on it. The dirty values are made up for the tests."""
 
 import pytest
+from pyspark.sql import Observation
 
 from starwharf.errors import UnreadableValuesError
 from starwharf.plans.silver import clean, validation, values, versions
@@ -55,6 +56,17 @@ def test_the_clean_layer_is_reported_on_and_holds_nothing_personal(raw, warehous
     assert unreadable == {"order_item_id": 1, "order_date_dateorders": 1, "sales": 1}
 
 
+def test_a_tally_inflated_by_a_repeated_task_is_not_reported(raw, warehouse, monkeypatch):
+    monkeypatch.setattr(Observation, "get", {"rows": 2 * len(RAW), "sales": 2})
+    clean.rebuild_clean_layer(raw, warehouse)
+    assert warehouse.read_report("clean_layer")["unreadable_values"]["sales"] == 1
+
+
+def test_unreadable_values_are_counted_even_if_no_row_survives(warehouse):
+    clean.rebuild_clean_layer(table("orders_raw", [raw_row(1, order_id="x")]), warehouse)
+    assert warehouse.read_report("clean_layer")["unreadable_values"]["order_id"] == 1
+
+
 def test_a_strict_rebuild_stops_before_it_writes(raw, warehouse):
     with pytest.raises(UnreadableValuesError, match="sales"):
         clean.rebuild_clean_layer(raw, warehouse, strict=True)
@@ -125,7 +137,8 @@ def test_a_null_beside_a_value_is_no_conflict():
         line(3, order_id=2),
         line(4, order_id=2, shipping_mode="road", order_region=None),
     ]
-    assert rows(validation.order_conflicts(table("order_lines", lines))) == [(2, 2, 1, 1, 1, 2, 200)]
+    found = rows(validation.order_conflicts(table("order_lines", lines)))
+    assert found == [(2, 2, 1, 1, 1, 2, 200)]
 
 
 def test_rules_are_checked_only_where_their_columns_are_known():

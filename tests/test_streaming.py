@@ -98,3 +98,9 @@ def test_a_line_counts_in_the_four_windows_that_began_on_the_mondays_before(ware
         ("2023-01-23", 0.5),
         ("2023-01-30", 0),
     ]
+
+
+def test_a_folder_in_which_nothing_has_arrived_yet(spark, warehouse, tmp_path):
+    job = ExportLanding(warehouse)
+    job.catch_up(exports.stream_by_position(spark, write_files(tmp_path / "in", {})))
+    assert rows(job.read()) == []
