@@ -20,6 +20,11 @@ def date_key(day: Column | str) -> Column:
     return month_key(day) * 100 + F.dayofmonth(day)
 
 
+def day_of_key(key: str) -> Column:
+    """The day that a column of :func:`date_key` values stands for."""
+    return F.expr(f"make_date({key} DIV 10000, {key} DIV 100 % 100, {key} % 100)")
+
+
 def year_and_month(day: Column | str) -> list[Column]:
     """The columns ``year`` and ``month``."""
     return [F.year(day).alias("year"), F.month(day).alias("month")]

@@ -20,11 +20,12 @@ from starwharf.schemas import CLEAN_BY_NAME, Kind
 # What exports write where there is no value, once spaces are trimmed.
 MISSING_TEXTS = ("", "nan")
 
-_DIGITS = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
-_INTEGER = r"\A\s*+[+-]?\d++\s*+\z"
-_PLAIN_NUMBER = rf"\A\s*+{_DIGITS}\s*+\z"
-_ANY_NUMBER = rf"\A\s*+{_DIGITS}(?:[eE][+-]?\d++)?\s*+\z"
-_MONTH_DAY_YEAR = r"\A\s*+(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (?:[01]?\d|2[0-3]):[0-5]\d\s*+\z"
+# No text can match in two ways, so even a huge one is judged in linear time.
+_DIGITS = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
+_INTEGER = r"\A\s*[+-]?\d+\s*\z"
+_PLAIN_NUMBER = rf"\A\s*{_DIGITS}\s*\z"
+_ANY_NUMBER = rf"\A\s*{_DIGITS}(?:[eE][+-]?\d+)?\s*\z"
+_MONTH_DAY_YEAR = r"\A\s*(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (?:[01]?\d|2[0-3]):[0-5]\d\s*\z"
 _SEPARATOR_BUT_SPACE = r"[^\p{L}\p{N} ]"
 _MARKED_SPACE = r"\u0000 "
 

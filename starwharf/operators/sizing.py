@@ -36,7 +36,7 @@ def spread(stored: DataFrame) -> DataFrame:
     cores = stored.sparkSession.sparkContext.defaultParallelism
     if not TINY_BYTES <= estimated_bytes(stored) < cores * ROW_GROUP_BYTES:
         return stored
-    busy = stored.select(F.spark_partition_id()).distinct().count()
+    busy = len(stored.select(F.spark_partition_id()).distinct().collect())
     return stored.repartition(cores) if 3 * busy < cores else stored
 
 

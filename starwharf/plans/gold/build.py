@@ -8,14 +8,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwharf.functions.dates import date_key
+from starwharf.functions.dates import date_key, day_of_key
 from starwharf.functions.line_facts import derived_columns
 from starwharf.operators.calendar import calendar
 from starwharf.operators.joins import look_up
 from starwharf.operators.running import number_rows
 from starwharf.schemas import DIMENSIONS, Dimension
 from starwharf.session import in_parallel
-from starwharf.sources.warehouse import CALENDAR_TABLE, FACT_TABLE, Warehouse, dimension_table
+from starwharf.sources.warehouse import (
+    CALENDAR_TABLE,
+    FACT_PARTITION,
+    FACT_TABLE,
+    Warehouse,
+    dimension_table,
+)
 
 # The sales fact, in table order.
 FACT_COLUMNS = (
@@ -86,4 +92,11 @@ def build_dimensions(lines: DataFrame, warehouse: Warehouse) -> dict[Dimension,
 def build_star(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace all five tables and return the fact."""
     members = build_dimensions(lines, warehouse)
-    return warehouse.build(FACT_TABLE, lambda: fact_rows(lines, members))
+    rows = _laid_out(fact_rows(lines, members))
+    return warehouse.build(FACT_TABLE, lambda: rows, [FACT_PARTITION]).drop(FACT_PARTITION)
+
+
+def _laid_out(fact: DataFrame) -> DataFrame:
+    """A folder per year and files in date order let date filters skip data. It takes no shuffle."""
+    by_year = fact.withColumn(FACT_PARTITION, F.year(day_of_key("date_key")))
+    return by_year.sortWithinPartitions(FACT_PARTITION, "date_key")

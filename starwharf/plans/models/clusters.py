@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwharf.functions.measures import avg_order_value, line_count, total_sales, total_units
 from starwharf.functions.numbers import or_zero, ratio
+from starwharf.session import in_parallel
 from starwharf.sources.warehouse import Warehouse
 from starwharf.storage import materialise
 
@@ -33,7 +36,7 @@ def buying_habits(lines: DataFrame) -> DataFrame:
 
 
 def cluster_customers(
-    lines: DataFrame, warehouse: Warehouse, clusters: int = 4, seed: int = 1
+    lines: DataFrame, warehouse: Warehouse, clusters: int = 4, starts: int = 2
 ) -> DataFrame:
     """Assign each customer to a k-means cluster, and store the centres with their sizes."""
     habits = materialise(buying_habits(lines), "buying-habits")
@@ -44,8 +47,7 @@ def cluster_customers(
     }
     if varying := _standardised(habits, list(coordinates.values())):
         points = habits.withColumn("features", array_to_vector(F.array(*varying)))
-        model = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-2, predictionCol="cluster_id")
-        assigned = model.fit(points).transform(points).drop("features")
+        assigned = _best_fit(points, clusters, starts).transform(points).drop("features")
     else:
         assigned = habits.withColumn("cluster_id", F.lit(0))
 
@@ -57,6 +59,17 @@ def cluster_customers(
     return assigned
 
 
+def _best_fit(points: DataFrame, clusters: int, starts: int) -> KMeansModel:
+    """The most compact of several fits, since one start can settle on a poor grouping."""
+
+    def fit(seed: int) -> KMeansModel:
+        search = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-2, predictionCol="cluster_id")
+        return search.fit(points)
+
+    fits = in_parallel(points.sparkSession, *[partial(fit, seed) for seed in range(starts)])
+    return min(fits, key=lambda model: model.summary.trainingCost)
+
+
 def _standardised(rows: DataFrame, coordinates: list[Column]) -> list[Column]:
     """The coordinates in which the rows differ at all, each with mean 0 and variance 1."""
     moments = rows.agg(*[F.array(F.avg(x), or_zero(F.stddev_pop(x))) for x in coordinates]).first()

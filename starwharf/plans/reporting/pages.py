@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwharf.functions import measures as m
+from starwharf.operators.joins import join_null_safe
+from starwharf.operators.reshape import union_all
 from starwharf.session import in_parallel
 from starwharf.sources.star import Star
 from starwharf.sources.warehouse import Warehouse, require_rows
@@ -32,49 +36,65 @@ EXTRACT_COLUMNS = (
 )
 
 
+class Chart(NamedTuple):
+    """A visual that shows one measure for each member of a label."""
+
+    visual: str
+    label: str
+    measure: m.Measure
+
+
 def executive_page(star: Star) -> DataFrame:
     """Headline cards, sales by year and by region, and profit by category."""
-    cards = _cards(star, m.total_sales(), m.total_profit(), m.total_orders(), m.profit_margin())
-    return (
-        cards.union(_chart(star, "sales_by_year", "year", m.total_sales()))
-        .union(_chart(star, "sales_by_region", "order_region", m.total_sales()))
-        .union(_chart(star, "profit_by_category", "category_name", m.total_profit()))
+    charts = _charts(
+        star,
+        Chart("sales_by_year", "year", m.total_sales),
+        Chart("sales_by_region", "order_region", m.total_sales),
+        Chart("profit_by_category", "category_name", m.total_profit),
     )
+    cards = _cards(star, m.total_sales, m.total_profit, m.total_orders, m.profit_margin)
+    return cards.unionByName(charts)
 
 
 def delivery_page(star: Star) -> DataFrame:
     """Punctuality cards, lateness by mode, on-time rate by region, and the worst region."""
-    visuals = F.when(m.is_worst_region() == 1, F.lit(["on_time_by_region", "worst_region"]))
+    visuals = F.array(F.lit("on_time_by_region"), F.when(m.is_worst_region() == 1, "worst_region"))
     regions = (
         star.lines("order_region")
-        .groupBy("order_region")
+        .groupBy(F.col("order_region").alias("member"))
         .agg(m.on_time_rate(), m.total_orders())
-        .withColumn("visuals", visuals.otherwise(F.lit(["on_time_by_region"])))
-        .select(F.explode("visuals"), "order_region", "on_time_rate")
+        .withColumn("visuals", F.array_compact(visuals))
+        .selectExpr("explode(visuals) AS visual", "member", "on_time_rate AS figure")
     )
-    cards = _cards(star, m.on_time_rate(), m.late_orders(), m.avg_delivery_days())
-    return cards.union(_chart(star, "late_by_mode", "shipping_mode", m.late_rate())).union(regions)
+    modes = _charts(star, Chart("late_by_mode", "shipping_mode", m.late_rate))
+    cards = _cards(star, m.on_time_rate, m.late_orders, m.avg_delivery_days)
+    return union_all([cards, modes, regions])
 
 
 def customer_product_page(star: Star, top: int = 10) -> DataFrame:
-    """The most profitable products and the table of segments."""
-
-    def table(visual: str, label: str) -> DataFrame:
-        return (
-            star.lines(label)
-            .groupBy(F.lit(visual).alias("visual"), F.col(label).alias("member"))
-            .agg(
-                m.total_sales(),
-                m.total_profit(),
-                m.total_units(),
-                m.total_orders(),
-                m.avg_order_value(),
-            )
-        )
-
-    best_first = [F.desc_nulls_last("total_profit"), F.asc_nulls_last("member")]
-    products = table("top_products", "product_name").orderBy(*best_first).limit(top)
-    return products.union(table("segments", "customer_segment"))
+    """The most profitable products and the table of segments.
+
+    Counting orders shuffles their ids, so the products are ranked first and only the lines of the
+    ``top`` few are counted.
+    """
+    shown = (m.total_sales, m.total_profit, m.total_units, m.total_orders, m.avg_order_value)
+
+    def members(label: str) -> DataFrame:
+        return star.lines(label).withColumnRenamed(label, "member")
+
+    def table(visual: str, lines: DataFrame) -> DataFrame:
+        figures = [measure() for measure in shown]
+        return lines.groupBy(F.lit(visual).alias("visual"), "member").agg(*figures)
+
+    products = members("product_name")
+    best = (
+        products.groupBy("member")
+        .agg(m.total_profit())
+        .orderBy(F.desc_nulls_last("total_profit"), F.asc_nulls_last("member"))
+        .limit(top)
+    )
+    of_best = join_null_safe(products, F.broadcast(best), ["member"], "semi")
+    return table("top_products", of_best).union(table("segments", members("customer_segment")))
 
 
 def export_model(star: Star, warehouse: Warehouse) -> DataFrame:
@@ -88,16 +108,26 @@ def export_model(star: Star, warehouse: Warehouse) -> DataFrame:
     return extract
 
 
-def _cards(star: Star, *measures: Column) -> DataFrame:
-    totals = star.fact.agg(*measures)
-    figures = totals.select(*[F.col(name).cast("double") for name in totals.columns])
-    return figures.unpivot(F.lit("card").alias("visual"), totals.columns, "member", "figure")
+def _cards(star: Star, *measures: m.Measure) -> DataFrame:
+    totals = star.fact.agg(*[measure().cast("double").alias(measure.name) for measure in measures])
+    return totals.unpivot(F.lit("card").alias("visual"), totals.columns, "member", "figure")
+
 
+def _charts(star: Star, *charts: Chart) -> DataFrame:
+    """The rows of several charts, each on a label of its own, from one pass over the fact."""
+    labels = [chart.label for chart in charts]
+
+    def point(chart: Chart) -> Column:
+        row = F.struct(
+            F.lit(chart.visual).alias("visual"),
+            F.col(chart.label).cast("string").alias("member"),
+            chart.measure().cast("double").alias("figure"),
+        )
+        return F.when(F.grouping(chart.label) == 0, row)
 
-def _chart(star: Star, visual: str, label: str, measure: Column) -> DataFrame:
     return (
-        star.lines(label)
-        .groupBy(label)
-        .agg(measure.cast("double").alias("figure"))
-        .select(F.lit(visual), F.col(label).cast("string"), "figure")
+        star.lines(*labels)
+        .groupingSets([[label] for label in labels], *labels)
+        .agg(F.coalesce(*map(point, charts)).alias("point"))
+        .select("point.*")
     )

@@ -8,12 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwharf.functions.dates import CALENDAR_ATTRIBUTES
+from starwharf.functions.dates import CALENDAR_ATTRIBUTES, day_of_key
 from starwharf.functions.line_facts import derived_columns
 from starwharf.operators.joins import look_up
 from starwharf.schemas import DIMENSIONS, Dimension
 from starwharf.sources.tables import read_table
-from starwharf.sources.warehouse import FACT_TABLE, Warehouse, dimension_table
+from starwharf.sources.warehouse import FACT_PARTITION, FACT_TABLE, Warehouse, dimension_table
 
 
 @dataclass(frozen=True)
@@ -42,9 +42,11 @@ class Star:
     @classmethod
     def built(cls, warehouse: Warehouse) -> Star:
         """The star that a rebuild wrote to the gold layer of a warehouse."""
-        key = F.col("date_key")
-        day = F.make_date((key / 10_000).cast("int"), (key / 100).cast("int") % 100, key % 100)
-        fact = warehouse.read(FACT_TABLE).withColumn("order_date", day)
+        fact = (
+            warehouse.read(FACT_TABLE)
+            .withColumnRenamed(FACT_PARTITION, "year")
+            .withColumn("order_date", day_of_key("date_key"))
+        )
         return cls(fact, lambda dimension: warehouse.read(dimension_table(dimension)))
 
     def lines(self, *columns: str, matched_only: bool = False) -> DataFrame:

@@ -22,6 +22,7 @@ RAW_TABLE = f"{LANDED_EXPORTS}/table=orders_raw"
 CLEAN_TABLE = "silver/orders_clean"
 CALENDAR_TABLE = "gold/dim_date"
 FACT_TABLE = "gold/fact_sales"
+FACT_PARTITION = "order_year"
 
 # Written into a table's folder after its last file, and gone as soon as the table is replaced.
 _COMPLETE_NOTE = "_complete.json"
@@ -80,12 +81,14 @@ class Warehouse:
             for name, own in columns.items()
         ]
 
-    def build(self, table: str, make_rows: Callable[[], DataFrame]) -> DataFrame:
+    def build(
+        self, table: str, make_rows: Callable[[], DataFrame], partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Replace a table, unless this run has completed it already."""
         if self.is_built(table):
             log.info("%s is complete in run %s and is kept", table, self.run_id)
             return self.read(table)
-        return self.replace(table, make_rows())
+        return self.replace(table, make_rows(), partition_by)
 
     def is_built(self, table: str) -> bool:
         """Whether an earlier attempt of this run has completed the table."""

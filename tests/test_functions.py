@@ -39,7 +39,7 @@ READINGS = {
         "1e-999999999": 0,
         "9999999999.5": 9999999999.5,
         **dict.fromkeys(["1e10", "9999999999.999999995", "1e999999999", "1,204.50", "$3"]),
-        **dict.fromkeys([".", "1e", "NaN", "Infinity", "1d", "0x10"]),
+        **dict.fromkeys([".", "1e", "NaN", "Infinity", "1d", "0x10", "1" * 200_000 + "x"]),
     },
     Kind.DATE: {
         "1/5/2018 9:05": "2018-01-05",

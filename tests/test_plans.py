@@ -5,10 +5,12 @@ import re
 import pytest
 
 from starwharf.catalog import JOBS
+from starwharf.plans.gold.build import build_star
 from starwharf.plans.reporting.selection import evaluate
 from starwharf.plans.silver.clean import SOURCE_COLUMNS, clean_orders
 from starwharf.sources.star import Star
 from starwharf.sources.tables import read_table
+from tests.support import line, rows, table
 
 
 @pytest.fixture
@@ -63,6 +65,13 @@ def test_report_filters_reach_the_scans(spark, data_dir, plan_of):
     assert "EqualTo(market,EAST)" in plan
 
 
+def test_a_year_filter_reads_one_partition_of_a_built_star(warehouse, plan_of):
+    build_star(table("order_lines", [line(1), line(2, order_date="2024-01-01")]), warehouse)
+    selected = evaluate(Star.built(warehouse), ["line_count"], where={"year": 2024})
+    assert re.search(r"PartitionFilters: \[[^]]*order_year#\d+ = 2024", plan_of(selected))
+    assert rows(selected) == [(1,)]
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_a_dimension_too_large_to_broadcast_is_joined_with_salt(spark, data_dir, plan_of):
     plan = plan_of(JOBS["segment_order_value"](spark, data_dir))
