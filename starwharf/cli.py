@@ -82,7 +82,7 @@ def _rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild the clean layer and the star from the raw layer."""
     warehouse = Warehouse.at(spark, args.warehouse, args.run_id)
     raw = ExportLanding(warehouse).landed.read() if args.landed else warehouse.read(RAW_TABLE)
-    rebuild.rebuild_from_raw(raw, warehouse, strict=args.strict)
+    rebuild.rebuild_from_raw(raw, warehouse, strict=args.strict, by_calendar=args.by_calendar)
     return rebuild.table_inventory(warehouse)
 
 
@@ -145,6 +145,7 @@ def _parser() -> ArgumentParser:
     added = command("rebuild", _rebuild, "warehouse")
     added.add_argument("--run-id", help="give the same id again to resume an interrupted run")
     switch(added, "--landed", "start from what the land command has appended")
+    switch(added, "--by-calendar", "compare a line's shipping dates as days and not as text")
     switch(added, "--strict", strict)
 
     command("sql", _sql, "warehouse").add_argument("query")

@@ -21,7 +21,7 @@ def date_key(day: Column | str) -> Column:
 
 
 def day_of_key(key: str) -> Column:
-    """The day that a column of :func:`date_key` values stands for."""
+    """The day that a :func:`date_key`, given as a column name or as digits, stands for."""
     return F.expr(f"make_date({key} DIV 10000, {key} DIV 100 % 100, {key} % 100)")
 
 

@@ -69,8 +69,11 @@ def number_rows(rows: DataFrame, name: str, order_by: Sequence[Column | str]) ->
         .sortWithinPartitions(*order_by)
         .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
-    last_number = F.sum(F.count("*")).over(Window.orderBy("_range"))
-    shifts = ranged.groupBy("_range").agg((last_number - F.max("_id")).alias("_shift"))
-    # There is one shift per partition, however many rows there are.
-    numbered = ranged.join(F.broadcast(shifts), "_range")
-    return numbered.select(F.expr("_id + _shift").alias(name), *rows.columns)
+    # This fetches one row per partition, however many rows there are.
+    ranges = ranged.groupBy("_range").agg(F.count("*"), F.max("_id")).collect()
+    shifts, last_number = {}, 0
+    for index, size, last_id in sorted(ranges):
+        last_number += size
+        shifts[index] = last_number - last_id
+    listed = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
+    return ranged.select(F.expr(f"_id + array({listed})[_range]").alias(name), *rows.columns)

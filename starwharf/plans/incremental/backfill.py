@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Set
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwharf.functions.dates import month_key, year_and_month
+from starwharf.functions.dates import day_of_key, month_key, year_and_month
 from starwharf.functions.measures import line_count, total_sales
 from starwharf.plans.incremental.star_load import FACT_KEY, keyed_lines
 from starwharf.schemas import Dimension
@@ -32,8 +32,8 @@ def backfill_months(
     place only when all its files are written, so after a stop the month is simply still missing.
     """
     fact = warehouse.read(MONTHLY_FACT_TABLE)
-    stored_months = [row.order_month for row in fact.select("order_month").distinct().collect()]
-    missing = lines.where(~month_key("order_date").isin(stored_months))
+    stored_months = {row.order_month for row in fact.select("order_month").distinct().collect()}
+    missing = lines.where(_outside(stored_months))
     with staged(keyed_lines(missing, members), "backfill") as candidates:
         # Narrowing the stored ids to the candidates first keeps the whole fact out of the shuffle.
         taken = fact.select(FACT_KEY).join(candidates, FACT_KEY, "semi")
@@ -51,6 +51,15 @@ def month_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _outside(months: Set[int]) -> Column:
+    """Whether a line is in none of the yyyymm ``months``, as date ranges that reach the scan."""
+    following = {key + 1 if key % 100 < 12 else (key // 100 + 1) * 100 + 1 for key in months}
+    day, outside = F.col("order_date"), F.lit(True)
+    for first, after in zip(sorted(months - following), sorted(following - months)):
+        outside &= (day < day_of_key(f"{first}01")) | (day >= day_of_key(f"{after}01"))
+    return outside
+
+
 def _by_month(rows: DataFrame, *, backfilled: bool) -> DataFrame:
     """Gather each month into few files, while a large month still gets many tasks."""
     added = {"backfilled": F.lit(backfilled), "order_month": month_key("order_date")}

@@ -78,6 +78,7 @@ def train_and_score(lines: DataFrame, held_out_from: date, warehouse: Warehouse)
     model, late_rate = train(lines.where(is_past))
     model.write().overwrite().save(warehouse.path(MODEL_NAME))
     held_out = lines.where(~is_past & F.isnotnull("order_item_id"))
+    # The fitted model holds on to the session through its summary, so tasks get the saved one.
     scores = warehouse.replace("scores/late_delivery", score(load_model(warehouse), held_out))
 
     outcome = F.col("is_late").cast("double")

@@ -46,17 +46,22 @@ def full_refresh(
 
 
 def rebuild_from_raw(
-    raw: DataFrame, warehouse: Warehouse, *, stop_after: Stage = "fact", strict: bool = False
+    raw: DataFrame,
+    warehouse: Warehouse,
+    *,
+    stop_after: Stage = "fact",
+    strict: bool = False,
+    by_calendar: bool = False,
 ) -> None:
     """Build the clean table and the star from raw rows, which are only read.
 
     If the warehouse has a run id, calling this again after any kind of stop goes on with the
     tables that are not complete yet. With ``strict``, an unreadable value or a failed check is an
-    error rather than a line in the reports.
+    error rather than a line in the reports. ``by_calendar`` is that of ``clean.version_order``.
     """
     if stop_after not in STAGES:
         raise ValueError(f"Unknown stage {stop_after}; choose from {STAGES}.")
-    clean = rebuild_clean_layer(raw, warehouse, strict=strict)
+    clean = rebuild_clean_layer(raw, warehouse, strict=strict, by_calendar=by_calendar)
     if stop_after == "dimensions":
         build.build_dimensions(clean, warehouse)
     elif stop_after == "fact":

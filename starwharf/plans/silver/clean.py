@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -27,18 +29,21 @@ def shipping_text() -> Column:
     return unless_missing("shipping_date_dateorders").alias("shipping_text")
 
 
-def version_order() -> list[Column]:
+def version_order(*, by_calendar: bool = False) -> list[Column]:
     """The order of a line's versions, winner first.
 
     Shipping dates compare as text, so 9/9/2023 beats 10/10/2023; published figures rest on that.
-    ``versions.latest_shipments`` shows where true date order would choose otherwise. The other
-    columns settle ties, so that row order never matters.
+    ``by_calendar`` compares them as days instead, and ``versions.latest_shipments`` shows where
+    that makes a difference. The other columns settle ties, so that row order never matters.
     """
-    names = ["shipping_text", *[column.name for column in CLEAN_COLUMNS]]
+    newest = "shipping_date" if by_calendar else "shipping_text"
+    names = dict.fromkeys([newest, *[column.name for column in CLEAN_COLUMNS]])
     return [F.desc_nulls_last(name) for name in names if name != LINE_KEY]
 
 
-def clean_orders(raw: DataFrame, tally: Observation | None = None) -> DataFrame:
+def clean_orders(
+    raw: DataFrame, *, by_calendar: bool = False, tally: Observation | None = None
+) -> DataFrame:
     """The winning version of each line that has an order id, with its derived columns.
 
     Order date and sales are required of the winner only: a line whose winner lacks them is
@@ -49,11 +54,17 @@ def clean_orders(raw: DataFrame, tally: Observation | None = None) -> DataFrame:
     if tally is not None:
         read = read.observe(tally, F.count("*").alias("rows"), *unreadable_counts())
     versions = read.where(gives_value("order_id")).select(*clean_columns(), shipping_text())
-    winners = first_per_key(versions, [LINE_KEY], version_order()).drop("shipping_text")
-    return winners.dropna(subset=["order_date", "sales"]).withColumns(derived_columns())
+    return (
+        first_per_key(versions, [LINE_KEY], version_order(by_calendar=by_calendar))
+        .drop("shipping_text")
+        .dropna(subset=["order_date", "sales"])
+        .withColumns(derived_columns())
+    )
 
 
-def rebuild_clean_layer(raw: DataFrame, warehouse: Warehouse, *, strict: bool = False) -> DataFrame:
+def rebuild_clean_layer(
+    raw: DataFrame, warehouse: Warehouse, *, strict: bool = False, by_calendar: bool = False
+) -> DataFrame:
     """Replace the clean table and report on it, in one pass over the raw text.
 
     Unreadable values become null and are counted per column. With ``strict`` they stop the job
@@ -65,7 +76,8 @@ def rebuild_clean_layer(raw: DataFrame, warehouse: Warehouse, *, strict: bool =
             raise UnreadableValuesError(f"Unreadable values per column: {offending}")
 
     tally = Observation()
-    clean = warehouse.build(CLEAN_TABLE, lambda: clean_orders(raw, tally))
+    make_rows = partial(clean_orders, raw, by_calendar=by_calendar, tally=tally)
+    clean = warehouse.build(CLEAN_TABLE, make_rows)
     if resumed and warehouse.is_reported("clean_layer"):
         return clean
 

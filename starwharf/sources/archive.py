@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwharf import storage
+from starwharf.operators.sizing import spread
 from starwharf.sources.tables import read_table
 
 
@@ -29,7 +30,7 @@ def restore_exports(archive: DataFrame, folder: str) -> None:
                     file.write(content.as_buffer())
             yield batch.select(["name"])
 
-    files = archive.select(_safe_name(F.col("file_name")).alias("name"), "content")
+    files = spread(archive).select(_safe_name(F.col("file_name")).alias("name"), "content")
     files.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
 
 

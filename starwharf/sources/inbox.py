@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -22,7 +24,11 @@ def arrival_batches(rows: DataFrame, arrival: str, count: int) -> list[DataFrame
     Every row is in exactly one batch; those without an arrival are in the last. The cuts depend
     on the data alone, so a restarted job sees the same batches.
     """
-    day = F.unix_date(F.col(arrival).cast("date"))
-    first, last = rows.agg(F.min(day), F.max(day)).fillna(0).first()
-    batch = F.coalesce(F.floor((day - first) * count / (last - first + 1)), F.lit(count - 1))
-    return [rows.where(batch == number) for number in range(count)]
+    arrived = F.col(arrival)
+    first, last = rows.agg(F.min(arrived).cast("date"), F.max(arrived).cast("date")).first()
+    batches = []
+    for number in range(1, count):
+        cut = first and first + timedelta(((last - first).days + 1) * number // count)
+        batches.append(rows.where(arrived < cut))
+        rows = rows.where(arrived.isNull() | (arrived >= cut))
+    return [*batches, rows]

@@ -1,12 +1,16 @@
 """Read one CSV export with many tasks, although its quoted fields may hold line breaks.
 
-Spark gives such a file to a single task, because a task starting in the middle cannot know
-whether it is inside quotes. That only depends on how many quotes came before. So the file is
-read as plain lines, block by block, and a running count of quotes tells where records end.
+A task that starts in the middle of such a file cannot know whether it is inside quotes. That only
+depends on how many quotes came before. So the file is read as plain lines, block by block, and a
+running count of quotes tells where records end. Only records of several lines are shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,72 +20,81 @@ from starwharf.operators.joins import look_up
 from starwharf.operators.running import running_totals
 from starwharf.storage import materialise
 
+_BLOCK = ["path", "block"]
+
 
 def records_from_lines(text_files: DataFrame) -> DataFrame:
     """The ``(path, layout, record)`` rows of exports read with ``text(lineSep="\\n")``."""
-    lines = text_files.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        csv_text.decode(F.col("value").cast("binary")).alias("text"),
-    )
-    records = _join_lines(materialise(_mark_record_bounds(lines), "export-lines"))
+    # Spark may cut the files into other blocks when it scans them again, so it scans them once.
+    lines = materialise(_count_quotes(text_files), "export-lines")
+    records = _join_lines(_mark_record_bounds(lines))
 
-    first = F.min(F.struct("place", "record"))
+    first = F.min(F.struct("line", "record"))
     headers = (
-        records.where(F.col("place.block") == 0)
+        records.where(F.col("block") == 0)
         .groupBy("path")
-        .agg(first.place.alias("header_place"), csv_text.header_names(first.record).alias("names"))
-        .select("path", "header_place", csv_text.layout(F.col("names")).alias("layout"))
+        .agg(first.line.alias("header_line"), csv_text.header_names(first.record).alias("names"))
+        .select("path", "header_line", csv_text.layout(F.col("names")).alias("layout"))
     )
     return (
-        look_up(records, [(materialise(headers, "export-headers"), ["path"])], spread_by="place")
-        .where(F.col("place") != F.col("header_place"))
+        look_up(records, [(materialise(headers, "export-headers"), ["path"])], spread_by="line")
+        .where(F.col("line") != F.col("header_line"))
         .select("path", "layout", "record")
     )
 
 
+def _count_quotes(text_files: DataFrame) -> DataFrame:
+    """Each line with its own ``quotes`` and the number that its task has ``seen`` up to its end."""
+    lines = text_files.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        csv_text.decode(F.col("value").cast("binary")).alias("text"),
+    ).withColumn("quotes", F.regexp_count("text", F.lit('"')).cast("bigint"))
+
+    # A window could keep this count only after shuffling all lines.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        so_far = 0
+        for batch in batches:
+            yield batch.append_column("seen", pc.cumulative_sum(batch["quotes"], start=so_far))
+            so_far += pc.sum(batch["quotes"], min_count=0).as_py()
+
+    return lines.mapInArrow(count, lines.withColumn("seen", F.col("quotes")).schema)
+
+
 def _mark_record_bounds(lines: DataFrame) -> DataFrame:
-    """Add whether each line ``starts`` and ``ends`` outside quotes."""
-    lines = lines.withColumn("quotes", F.regexp_count("text", F.lit('"')))
-    earlier_blocks = (
-        Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    blocks = (
-        lines.groupBy("path", "block")
-        .agg(F.sum("quotes").alias("quotes"))
-        .select("path", "block", or_zero(F.sum("quotes").over(earlier_blocks)).alias("carried"))
-    )
-    block_so_far = (
-        Window.partitionBy("path", "block")
-        .orderBy("line")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    counted = lines.join(blocks, ["path", "block"], "left").withColumn(
-        "seen", F.col("carried") + F.sum("quotes").over(block_so_far)
-    )
-    return counted.select(
-        "path",
-        F.struct("block", "line").alias("place"),
-        "text",
-        ((F.col("seen") - F.col("quotes")) % 2 == 0).alias("starts"),
-        (F.col("seen") % 2 == 0).alias("ends"),
+    """Add whether each line ``starts`` and ``ends`` outside quotes.
+
+    The rare block in which a task's count is odd where the file's own is even gets a ``flip``.
+    """
+    in_file = F.sum(F.sum("quotes")).over(Window.partitionBy("path").orderBy("block"))
+    flips = lines.groupBy(*_BLOCK).agg(F.pmod(in_file - F.max("seen"), F.lit(2)).alias("flip"))
+    tables = [(materialise(flips.where("flip = 1"), "export-blocks"), _BLOCK)]
+    seen = F.col("seen") + or_zero("flip")
+    return look_up(lines, tables, spread_by="line").withColumns(
+        {"starts": (seen - F.col("quotes")) % 2 == 0, "ends": seen % 2 == 0}
     )
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
-    """Turn marked lines into non-empty records. Only records of several lines are shuffled."""
+    """Turn marked lines into non-empty records, each at the block and line where it begins."""
     is_whole = F.col("starts") & F.col("ends")
-    pieces = running_totals(
-        lines.where(~is_whole), {"starts": F.col("starts").cast("int")}, ["place"], ["path"]
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("place", "text")))
-    joined = pieces.groupBy("path", "running_starts").agg(
-        F.min("place").alias("place"), F.array_join(in_order.text, "\n").alias("text")
+    pieces = materialise(lines.where(~is_whole), "export-pieces")
+    joined = (
+        running_totals(pieces, {"starts": F.col("starts").cast("int")}, ["block", "line"], ["path"])
+        .groupBy("path", "running_starts")
+        .agg(F.sort_array(F.collect_list(F.struct("block", "line", "text"))).alias("pieces"))
+        .selectExpr(
+            "path",
+            "pieces[0].block AS block",
+            "pieces[0].line AS line",
+            "array_join(pieces.text, chr(10)) AS text",
+        )
     )
     return (
         lines.where(is_whole)
-        .unionByName(joined, allowMissingColumns=True)
-        .select("path", "place", csv_text.without_carriage_return(F.col("text")).alias("record"))
+        .select(*joined.columns)
+        .union(joined)
+        .withColumn("record", csv_text.without_carriage_return(F.col("text")))
         .where(F.col("record") != "")
     )

@@ -64,7 +64,7 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table with ``rows`` and return it as read back."""
-        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(table))
+        _overwrite(rows, self.path(table), partition_by)
         return self._mark_complete(table, rows.schema)
 
     def replace_split(
@@ -75,7 +75,7 @@ class Warehouse:
         Each row's ``table`` names the entry of ``columns`` that it belongs to. The tables are the
         partitions ``<folder>/table=<name>`` of one folder, which holds nothing else.
         """
-        rows.write.mode("overwrite").partitionBy("table").parquet(self.path(folder))
+        _overwrite(rows, self.path(folder), ["table"])
         return [
             self._mark_complete(f"{folder}/table={name}", rows.select(*own).schema)
             for name, own in columns.items()
@@ -138,3 +138,9 @@ def require_rows(table: str, found: int, expected: int) -> None:
 def as_dicts(summary: DataFrame) -> list[dict[str, Any]]:
     """The rows of a summary of fixed length, in the form that reports take."""
     return [row.asDict() for row in summary.collect()]
+
+
+def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace all partitions, even in a session that is set to keep the untouched ones."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(path)

@@ -7,7 +7,6 @@ an object store.
 from __future__ import annotations
 
 import json
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -17,6 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from starwharf.errors import SharedFolderError
+from starwharf.session import is_single_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -30,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
-        if not re.fullmatch(r"local(\[.*])?", context.master):
+        if not is_single_machine(spark):
             raise SharedFolderError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors share.")
         folder = tempfile.mkdtemp(prefix="starwharf-")
     if in_use is None or not in_use.startswith(qualified(spark, folder)):
@@ -81,7 +81,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def is_local(spark: SparkSession, path: str) -> bool:
+def is_on_disk(spark: SparkSession, path: str) -> bool:
     """Whether a path lies on a local or mounted disk."""
     file_system, _ = _locate(spark, path)
     return file_system.getUri().getScheme() == "file"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starwharf import storage
-from starwharf.session import default_settings
+from starwharf.session import default_settings, is_single_machine
 from starwharf.sources.inbox import watch_folder
 from starwharf.sources.sinks import AppendTable
 from starwharf.sources.warehouse import Warehouse
@@ -94,12 +94,12 @@ class StreamJob(ABC):
         return self.read()
 
     def _tuned(self) -> AbstractContextManager[None]:
-        spark = self.warehouse.spark
-        # Adaptive execution sizes neither a stream's state nor the listing of its new files.
-        cores = str(spark.sparkContext.defaultParallelism)
-        sizes = {
-            "spark.sql.shuffle.partitions": cores,
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-        }
-        on_disk = _LOCAL_CHECKPOINTS if storage.is_local(spark, self.checkpoint) else {}
-        return default_settings(spark, {**sizes, **on_disk, **self.settings})
+        spark, settings = self.warehouse.spark, dict(self.settings)
+        if is_single_machine(spark):
+            # Adaptive execution sizes neither a stream's state nor the listing of its new files.
+            cores = str(spark.sparkContext.defaultParallelism)
+            settings["spark.sql.shuffle.partitions"] = cores
+            settings["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
+            if storage.is_on_disk(spark, self.checkpoint):
+                settings |= _LOCAL_CHECKPOINTS
+        return default_settings(spark, settings)

@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
+from importlib import import_module
 from pathlib import Path
 from typing import Any
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starwharf.catalog import JOBS
 from starwharf.functions.line_facts import derived_columns
 from starwharf.schemas import INPUT_SCHEMAS, RAW_COLUMNS
 from starwharf.sources.star import Star
@@ -159,6 +161,12 @@ def assert_same_rows(found: Iterable[Sequence], expected: Iterable[Sequence]) ->
         assert len(row) == len(wanted) and all(map(_same, row, wanted)), (tuple(row), wanted)
 
 
+def sql_of(job: str) -> str | None:
+    """The SQL that states a job's result, if its package has any."""
+    package = JOBS[job].__module__.rpartition(".")[0]
+    return getattr(import_module(f"{package}.duckdb_sql"), job.upper(), None)
+
+
 def run_sql(data_dir: str | Path, sql: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows that DuckDB gives for a query over a data folder."""
     with duckdb.connect() as database:

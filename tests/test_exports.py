@@ -38,6 +38,8 @@ def large_file_bytes(request, settings):
     if request.param == "whole files":
         return exports.LARGE_FILE_BYTES
     settings("spark.sql.files.maxPartitionBytes", 8000)
+    settings("spark.sql.files.openCostInBytes", 100)
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
     return 1000
 
 

@@ -1,18 +1,10 @@
 """Every job whose result SQL can state is compared with DuckDB, row for row."""
 
-from importlib import import_module
-
 import pytest
 
 from starwharf.catalog import JOBS
 from tests.awkward import write_awkward_folder
-from tests.support import assert_matches_sql
-
-
-def sql_of(name):
-    package = JOBS[name].__module__.rpartition(".")[0]
-    return getattr(import_module(f"{package}.duckdb_sql"), name.upper(), None)
-
+from tests.support import assert_matches_sql, sql_of
 
 WITH_SQL = [name for name in JOBS if sql_of(name)]
 

@@ -5,6 +5,8 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from starwharf.plans.models import attribution, buyers, clusters, demand, lateness, queries
 from tests.support import LATE, line, raw_row, rows, table
@@ -51,6 +53,8 @@ def test_equal_durations_leave_nothing_to_attribute(warehouse):
 
 
 def test_the_classifier_beats_the_base_rate_and_ignores_outcomes(spark, data_root, warehouse):
+    # Once a session has observed a metric, as every load does, it cannot be sent to a task.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     scores = queries.late_delivery_classifier(spark, str(data_root / "sf0.01"), warehouse.root)
     found = rows(scores, "is_late", "late_probability")
     assert all(0 <= probability <= 1 for _, probability in found)

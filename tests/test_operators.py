@@ -187,3 +187,11 @@ def test_packed_tasks_grow_with_the_input(spark):
     assert sizing.packed(scan, 1000).rdd.getNumPartitions() == cores
     assert sizing.packed(scan, 2000 * sizing.ROW_GROUP_BYTES).rdd.getNumPartitions() == 2000
     assert sizing.packed(scan, 2**63).rdd.getNumPartitions() == 5000
+
+
+def test_only_a_table_that_would_leave_cores_idle_is_spread(spark, data_root):
+    one_row_group = spark.read.parquet(str(data_root / "sf0.1" / "orders_raw.parquet"))
+    busy = sizing.spread(one_row_group).select(F.spark_partition_id()).distinct().count()
+    assert 3 * busy >= spark.sparkContext.defaultParallelism
+    for left_alone in (spark.range(10), spark.range(10**15)):
+        assert sizing.spread(left_alone) is left_alone

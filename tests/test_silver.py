@@ -46,6 +46,11 @@ def test_one_version_of_each_line_survives(records):
     assert found == [(1, 11), (2, 22), (4, 42), (5, 52), (None, 72)]
 
 
+def test_versions_can_compete_by_the_calendar_instead(raw):
+    found = rows(clean.clean_orders(raw, by_calendar=True), "order_item_id", "sales")
+    assert found[:3] == [(1, 12), (2, 22), (3, 32)]
+
+
 def test_the_clean_layer_is_reported_on_and_holds_nothing_personal(raw, warehouse):
     columns = clean.rebuild_clean_layer(raw, warehouse).columns
     assert len(columns) == 30

@@ -69,6 +69,12 @@ def test_a_table_whose_write_failed_cannot_be_read(spark, warehouse):
         warehouse.read("gold/t")
 
 
+def test_replacing_a_table_leaves_no_old_partition(warehouse, settings):
+    settings("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    warehouse.replace("t", pairs(("a", 1)), ["n"])
+    assert rows(warehouse.replace("t", pairs(("b", 2)), ["n"])) == [("b", 2)]
+
+
 def test_a_table_is_built_once_per_run(spark, warehouse):
     def built(run_id, size):
         return replace(warehouse, run_id=run_id).build("t", lambda: spark.range(size)).count()

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starwharf.sources import exports
+from starwharf.sources.inbox import arrival_batches, watch_folder
 from starwharf.streaming.fulfilment import OrderProgress, OverdueLines
 from starwharf.streaming.landing import ExportLanding, FeedDedup
 from starwharf.streaming.monitors import DailySales, RegionOnTime
@@ -28,6 +29,14 @@ def crashing(job):
     return job
 
 
+@pytest.mark.parametrize(
+    ("days", "sizes"), [([1, 2, 3, 6, None], [2, 1, 2]), ([4], [0, 0, 1]), ([None], [0, 0, 1])]
+)
+def test_every_row_arrives_in_exactly_one_batch(days, sizes):
+    lines = table("fact_lines", [line(1, shipping_date=day and f"2023-01-0{day}") for day in days])
+    assert [batch.count() for batch in arrival_batches(lines, "shipping_date", 3)] == sizes
+
+
 def test_a_repeated_batch_is_not_counted_twice_and_a_late_line_still_counts(warehouse):
     deliveries = [
         table("order_lines", [line(1), line(2, order_date="2024-06-01", market=None, profit=None)]),
@@ -41,6 +50,19 @@ def test_a_repeated_batch_is_not_counted_twice_and_a_late_line_still_counts(ware
     ]
 
 
+def test_a_job_can_keep_running_while_files_arrive(spark, warehouse, tmp_path):
+    inbox, lines, job = str(tmp_path / "in"), table("order_lines", [line(1)]), DailySales(warehouse)
+    lines.write.parquet(inbox)
+    running = job.start(watch_folder(spark, lines.schema).parquet(inbox), every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        lines.write.mode("append").parquet(inbox)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows(job.read(), "line_count") == [(2,)]
+
+
 def test_each_export_lands_once_whatever_its_size(spark, warehouse, tmp_path):
     inbox = write_files(tmp_path / "in", {"a.csv": csv_bytes([raw_row(1)]) + b"too,short\n"})
 
