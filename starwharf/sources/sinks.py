@@ -20,6 +20,7 @@ from starwharf import storage
 from starwharf.errors import IncompleteTableError
 from starwharf.operators.dedup import first_per_key
 from starwharf.operators.joins import join_null_safe
+from starwharf.operators.reshape import union_all
 from starwharf.operators.sizing import estimated_bytes
 from starwharf.sources.warehouse import Warehouse
 
@@ -28,8 +29,6 @@ from starwharf.sources.warehouse import Warehouse
 COMPACT_AFTER_BATCHES = 16
 COMPACT_AFTER_SHARE = 0.25
 
-Narrowing = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class _Progress:
@@ -135,9 +134,14 @@ class UpsertTable(_BatchTable):
             if pending >= COMPACT_AFTER_SHARE * stored:
                 self.compact()
 
-    def read(self, narrow: Narrowing | None = None) -> DataFrame:
-        """The current rows. ``narrow`` picks rows by their key before versions are compared."""
-        return self._current(self._progress(), narrow).drop("batch_id", "_kept")
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current(self._progress()).drop("batch_id", "_kept")
+
+    def read_part(self, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows that ``pick`` chooses by their key. Only these are shuffled."""
+        versions = pick(union_all(self._layers(self._progress())))
+        return self._newest(versions).where("_kept").drop("batch_id", "_kept")
 
     def compact(self) -> str:
         """Fold all batches into one snapshot for any Parquet reader, and return its folder."""
@@ -157,17 +161,18 @@ class UpsertTable(_BatchTable):
             stored = self._scan(progress, progress.batches[:1])
         return [stored, self._scan(progress, progress.pending)] if progress.pending else [stored]
 
-    def _current(self, progress: _Progress, narrow: Narrowing | None = None) -> DataFrame:
-        layers = self._layers(progress)
-        stored, *pending = map(narrow, layers) if narrow else layers
-        if not pending:
-            return stored.where("_kept")
-        changes = pending[0]
+    def _current(self, progress: _Progress) -> DataFrame:
+        if not progress.pending:
+            return self._layers(progress)[0].where("_kept")
+        stored, changes = self._layers(progress)
         keys = changes.select(*self.key)
         if self.version:
             rivals = stored.dropna(how="all", subset=self.version)
             changes = changes.unionByName(join_null_safe(rivals, keys, self.key, "semi"))
         if self.version or len(progress.pending) > 1:
-            newest_first = [F.desc_nulls_last(name) for name in (*self.version, "batch_id")]
-            changes = first_per_key(changes, self.key, newest_first)
+            changes = self._newest(changes)
         return join_null_safe(stored, keys, self.key, "anti").unionByName(changes).where("_kept")
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        newest_first = [F.desc_nulls_last(name) for name in (*self.version, "batch_id")]
+        return first_per_key(versions, self.key, newest_first)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwharf.errors import IncompleteTableError
 from starwharf.functions.dates import CALENDAR_ATTRIBUTES, day_of_key
 from starwharf.functions.line_facts import derived_columns
 from starwharf.operators.joins import look_up
@@ -41,13 +42,24 @@ class Star:
 
     @classmethod
     def built(cls, warehouse: Warehouse) -> Star:
-        """The star that a rebuild wrote to the gold layer of a warehouse."""
+        """The star that a rebuild wrote to the gold layer of a warehouse.
+
+        A rebuild numbers the members anew and writes the fact last. A dimension that is newer than
+        the fact would give its lines the wrong labels, and is refused.
+        """
+
+        def members(dimension: Dimension) -> DataFrame:
+            table = dimension_table(dimension)
+            if warehouse.completed_at(table) > warehouse.completed_at(FACT_TABLE):
+                raise IncompleteTableError(f"{table} is newer than the fact; finish the rebuild.")
+            return warehouse.read(table)
+
         fact = (
             warehouse.read(FACT_TABLE)
             .withColumnRenamed(FACT_PARTITION, "year")
             .withColumn("order_date", day_of_key("date_key"))
         )
-        return cls(fact, lambda dimension: warehouse.read(dimension_table(dimension)))
+        return cls(fact, members)
 
     def lines(self, *columns: str, matched_only: bool = False) -> DataFrame:
         """The fact with the named dimension and calendar columns added.

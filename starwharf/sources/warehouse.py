@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,14 +54,15 @@ class Warehouse:
 
     def has(self, table: str) -> bool:
         """Whether a table has been written to the end."""
-        return self._completion(table) is not None
+        return self._note(f"{table}/{_COMPLETE_NOTE}") is not None
 
     def read(self, table: str) -> DataFrame:
         """Read a table, refusing one that is not known to be complete."""
-        note = self._completion(table)
-        if note is None:
-            raise IncompleteTableError(f"No complete table at {self.path(table)}.")
-        return self._scan(table, StructType.fromJson(note["schema"]))
+        return self._scan(table, StructType.fromJson(self._completion(table)["schema"]))
+
+    def completed_at(self, table: str) -> datetime:
+        """When a table was last written to the end."""
+        return datetime.fromisoformat(self._completion(table)["completed_at"])
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table with ``rows`` and return it as read back."""
@@ -102,21 +104,31 @@ class Warehouse:
 
     def read_report(self, name: str) -> dict[str, Any] | None:
         """The facts last reported under ``name``, if any."""
-        return storage.read_note(self.spark, self.path(f"reports/{name}.json"))
+        return self._note(f"reports/{name}.json")
 
     def is_reported(self, name: str) -> bool:
         """Whether an earlier attempt of this run has made the report already."""
         return self._is_from_this_run(f"reports/{name}.json")
 
     def _is_from_this_run(self, note_name: str) -> bool:
-        note = storage.read_note(self.spark, self.path(note_name)) if self.run_id else None
+        note = self._note(note_name) if self.run_id else None
         return note is not None and note["run_id"] == self.run_id
 
-    def _completion(self, table: str) -> dict[str, Any] | None:
-        return storage.read_note(self.spark, self.path(f"{table}/{_COMPLETE_NOTE}"))
+    def _note(self, name: str) -> dict[str, Any] | None:
+        return storage.read_note(self.spark, self.path(name))
+
+    def _completion(self, table: str) -> dict[str, Any]:
+        note = self._note(f"{table}/{_COMPLETE_NOTE}")
+        if note is None:
+            raise IncompleteTableError(f"No complete table at {self.path(table)}.")
+        return note
 
     def _mark_complete(self, table: str, schema: StructType) -> DataFrame:
-        note = {"run_id": self.run_id, "schema": schema.jsonValue()}
+        note = {
+            "run_id": self.run_id,
+            "completed_at": datetime.now(UTC),
+            "schema": schema.jsonValue(),
+        }
         storage.write_note(self.spark, self.path(f"{table}/{_COMPLETE_NOTE}"), note)
         return self._scan(table, schema)
 

@@ -65,7 +65,7 @@ class OrderProgress(StreamJob):
             return look_up(lines, [(orders, ["order_id"])], spread_by="order_item_id", how="inner")
 
         return (
-            self.lines.read(narrow=of_these_orders)
+            self.lines.read_part(of_these_orders)
             .groupBy("order_id")
             .agg(
                 line_count(),

@@ -1,5 +1,7 @@
 """The command line, from a folder of exports to answers."""
 
+import re
+
 import pytest
 
 from starwharf.catalog import JOBS
@@ -44,6 +46,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert list(listed) == list(JOBS)
 
 
+def test_every_job_is_documented(pytestconfig):
+    documentation = (pytestconfig.rootpath / "docs" / "jobs.md").read_text()
+    assert re.findall(r"### `(\w+)`", documentation) == list(JOBS)
+
+
 def test_analyses_run_on_a_refreshed_warehouse(refreshed, result_of):
     found = result_of("run", "region_on_time_rate", refreshed)
     assert found == [("South", 1, 100, 0), ("São North", 2, 50, 0)]

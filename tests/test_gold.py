@@ -4,10 +4,11 @@ from dataclasses import replace
 
 import pytest
 
-from starwharf.errors import FailedCheckError
+from starwharf.errors import FailedCheckError, IncompleteTableError
 from starwharf.plans.gold import build, checks, lookups
 from starwharf.plans.refresh import rebuild
 from starwharf.schemas import CUSTOMERS
+from starwharf.sources.star import Star
 from starwharf.sources.warehouse import FACT_TABLE, Warehouse, dimension_table
 from tests.support import data_files, frame, line, raw_row, rows, star, table
 
@@ -99,6 +100,13 @@ def test_a_resumed_rebuild_keeps_complete_tables_and_replaces_torn_ones(warehous
         assert rows(resumed.read(name)) == rows(warehouse.read(name))
 
 
+def test_an_old_fact_is_not_labelled_from_a_new_dimension(warehouse):
+    warehouse.replace(FACT_TABLE, frame("customer_key bigint, date_key int", [(1, 20230105)]))
+    build.build_dimension(table("order_lines", LINES), CUSTOMERS, warehouse)
+    with pytest.raises(IncompleteTableError, match="finish the rebuild"):
+        Star.built(warehouse).lines("customer_segment")
+
+
 def test_an_unknown_stage_is_refused(warehouse):
     with pytest.raises(ValueError, match="gold"):
         rebuild.rebuild_from_raw(table("orders_raw", []), warehouse, stop_after="gold")

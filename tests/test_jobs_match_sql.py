@@ -1,4 +1,9 @@
-"""Every job whose result SQL can state is compared with DuckDB, row for row."""
+"""Every job whose result SQL can state is compared with DuckDB, row for row.
+
+On the awkward data nothing may be broadcast, so those runs take the plans meant for large tables.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,21 +11,28 @@ from starwharf.catalog import JOBS
 from tests.awkward import write_awkward_folder
 from tests.support import assert_matches_sql, sql_of
 
-WITH_SQL = [name for name in JOBS if sql_of(name)]
-
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_awkward_folder(tmp_path_factory.mktemp("awkward"))
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_realistic_data(spark, data_root, name):
-    data_dir = str(data_root / "sf0.001")
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, sql_of(name))
-
-
-@pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_data_with_the_plans_for_large_tables(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, sql_of(name))
+def comparisons(request, spark, data_root, tmp_path_factory):
+    """The selected comparisons, running a few at a time because each keeps only one core busy."""
+    folders = {
+        "realistic": str(data_root / "sf0.001"),
+        "awkward": write_awkward_folder(tmp_path_factory.mktemp("awkward")),
+    }
+
+    def compare(name, data):
+        session = spark.newSession()
+        if data == "awkward":
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        assert_matches_sql(JOBS[name](session, folders[data]), folders[data], sql_of(name))
+
+    cases = [test.callspec.params for test in request.session.items if test.path == request.path]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
+@pytest.mark.parametrize("data", ["realistic", "awkward"])
+def test_a_job_returns_what_its_sql_states(comparisons, name, data):
+    comparisons[name, data].result()

@@ -113,6 +113,7 @@ def test_upserts_replace_insert_and_remove_without_rewriting(warehouse):
     first_files = data_files(current.path)
     current.upsert(pairs(("b", 2), ("c", -1), ("d", 2), (None, 2)), 1, keep=F.col("n") > 0)
     assert rows(current.read()) == [("a", 1), ("b", 2), ("d", 2), (None, 2)]
+    assert rows(current.read_part(lambda stored: stored.where("key IN ('b', 'c')"))) == [("b", 2)]
     current.upsert(pairs(("c", 3), ("d", 3)), 2)
     assert rows(current.read()) == [("a", 1), ("b", 2), ("c", 3), ("d", 3), (None, 2)]
     assert first_files.items() <= data_files(current.path).items()
