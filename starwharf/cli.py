@@ -99,7 +99,8 @@ def _measures(spark: SparkSession, args: Namespace) -> DataFrame:
         where.setdefault(column, []).append(value)
     star = Star.at(spark, args.data)
     result = selection.evaluate(star, args.measures, args.by, where, args.totals)
-    return result.orderBy(*args.by) if args.by else result
+    order = ["rolled_up", *args.by] if args.totals else args.by
+    return result.orderBy(*order) if order else result
 
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:

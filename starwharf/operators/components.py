@@ -60,7 +60,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Hand every node's higher neighbours on to its lowest neighbour."""
     lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
     moved = look_up(links, [(lowest, ["low"])], spread_by="high")
-    return moved.select("high", F.coalesce("lowest", "low").alias("low"))
+    return moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:

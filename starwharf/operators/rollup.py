@@ -61,15 +61,18 @@ def _partial_counts(
 ) -> DataFrame:
     """Ids per cell, apart by the columns they are ``_varying`` in, of which some are ``_done``.
 
-    However many rows an id has, it touches no more cells than the finest level has.
+    An id's cells are made distinct across all tasks before they are gathered. However many rows it
+    has, its task thus receives no more than one entry for each cell of the finest level.
     """
     varying = " + ".join(
         f"if(size(array_distinct(_cells.{name})) > 1, {bit}, 0)" for name, bit in bits.items()
     )
     needed = _array([_array({mask & vary for mask in masks}) for vary in range(2 ** len(bits))])
     return (
-        rows.groupBy(counted)
-        .agg(F.collect_set(F.struct(*bits)).alias("_cells"))
+        rows.select(counted, *bits)
+        .distinct()
+        .groupBy(counted)
+        .agg(F.collect_list(F.struct(*bits)).alias("_cells"))
         .withColumn("_varying", F.expr(varying))
         .select(counted, "_varying", F.inline("_cells"))
         .withColumn("_done", F.explode(F.expr(f"{needed}[_varying]")))

@@ -59,4 +59,5 @@ def _evidence(raw: DataFrame) -> DataFrame:
         .select(clean_column("customer_id"), F.explode(identities).alias("identity"))
         .where(F.isnotnull("customer_id"))
         .select("customer_id", F.unhex(F.sha2(F.to_json("identity"), 256)).alias("evidence"))
+        .distinct()
     )

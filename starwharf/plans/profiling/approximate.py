@@ -17,8 +17,9 @@ from starwharf.plans.profiling.exact import KEY_MEASURES, QUARTILES, existing, m
 # 2**14 registers give distinct counts a standard error below 1 percent in at most 16 KiB.
 SKETCH_BITS = 14
 
-# A quartile's rank is off by at most one part in this many.
-RANK_ACCURACY = 10_000
+# A quartile's rank is off by at most one part in this many. The summaries grow in proportion, and
+# one task per column merges those of all others.
+RANK_ACCURACY = 2_500
 
 KEY_COLUMNS = ("customer_id", "product_card_id", "order_id")
 _COUNTED_IDS = {"orders": "order_id", "customers": "customer_id"}

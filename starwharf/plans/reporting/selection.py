@@ -39,7 +39,7 @@ def evaluate(
     ``by`` and ``where`` may name any column of the fact, a dimension or the calendar. A filter is
     one value, a list of values (``None`` selects the null member), or a function from the column
     to a condition. Time measures keep the filters on labels but look beyond those on dates, so
-    they also give rows for periods without lines.
+    a period without lines has a row if one of them has a value there.
 
     With ``totals``, the columns of ``by`` are rolled up from the right and every measure is
     computed anew at each level. ``rolled_up`` counts the columns that a row is a total over.
@@ -58,8 +58,8 @@ def evaluate(
     else:
         result = lines.groupBy(*by).agg(F.lit(0).alias("rolled_up"), *aggregates)
 
-    if any(name in TIME_MEASURES for name in measures):
-        timed = _time_measures(star, by, where, levels)
+    if over_time := [name for name in measures if name in TIME_MEASURES]:
+        timed = _time_measures(star, by, where, levels).dropna(how="all", subset=over_time)
         result = join_null_safe(result, timed, [*by, "rolled_up"], "full").withColumns(
             {name: AGGREGATES[name].or_empty() for name in needed}
         )

@@ -29,6 +29,9 @@ from starwharf.sources.warehouse import Warehouse
 COMPACT_AFTER_BATCHES = 16
 COMPACT_AFTER_SHARE = 0.25
 
+# They are also folded, however little they weigh, before their folders become slow to list.
+MOST_PENDING_BATCHES = 1000
+
 
 @dataclass(frozen=True)
 class _Progress:
@@ -128,11 +131,8 @@ class UpsertTable(_BatchTable):
         A row for which ``keep`` is not true takes its key out of the table instead.
         """
         marked = changes.withColumn("_kept", F.lit(True) if keep is None else keep)
-        progress = self._write(marked, batch_id)
-        if len(progress.batches) >= COMPACT_AFTER_BATCHES:
-            stored, pending = map(estimated_bytes, self._layers(progress))
-            if pending >= COMPACT_AFTER_SHARE * stored:
-                self.compact()
+        if self._needs_compacting(self._write(marked, batch_id)):
+            self.compact()
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -153,6 +153,13 @@ class UpsertTable(_BatchTable):
         self._advance(progress, snapshot=spare, batches=[])
         return folder
 
+    def _needs_compacting(self, progress: _Progress) -> bool:
+        batches = len(progress.batches)
+        if batches < COMPACT_AFTER_BATCHES:
+            return False
+        stored, pending = map(estimated_bytes, self._layers(progress))
+        return pending >= COMPACT_AFTER_SHARE * stored or batches >= MOST_PENDING_BATCHES
+
     def _layers(self, progress: _Progress) -> list[DataFrame]:
         """The snapshot and, if there are any, the changes since."""
         if progress.snapshot:

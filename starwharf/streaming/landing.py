@@ -76,7 +76,8 @@ class FeedDedup(StreamJob):
         if self.messages.exists():
             lowest, highest = changes.agg(F.min("feed_id"), F.max("feed_id")).first()
             earlier = self.messages.read().where(F.col("feed_id").between(lowest, highest))
-            new = new.join(earlier, "feed_id", "anti")
+            # Narrowed to the ids of a small batch first, the history stays out of the shuffle.
+            new = new.join(earlier.join(new, "feed_id", "semi"), "feed_id", "anti")
         self.messages.append(new, batch_id)
 
     def read(self) -> DataFrame:

@@ -83,6 +83,11 @@ def test_a_period_without_lines_still_has_its_time_measures(sales):
     ]
 
 
+def test_a_period_with_nothing_to_show_has_no_row(sales):
+    found = evaluate(sales, ["sales_ytd"], ["year", "month"], {"market": None})
+    assert rows(found) == [(2023, 3, 80)]
+
+
 def test_colours_change_exactly_at_their_thresholds():
     late_of_twenty = {"a": 1, "b": 2, "c": 3}
     lines = [

@@ -128,8 +128,11 @@ def test_an_older_version_never_wins_even_after_compaction(spark, warehouse):
     assert rows(current.read()) == [("a", 7), ("b", 6)]
 
 
-def test_a_long_run_of_batches_is_folded_as_it_goes(warehouse, monkeypatch):
+@pytest.mark.parametrize(("share", "most"), [(0.25, 99), (99, 2)], ids=["by weight", "by number"])
+def test_a_long_run_of_batches_is_folded_as_it_goes(warehouse, monkeypatch, share, most):
     monkeypatch.setattr(sinks, "COMPACT_AFTER_BATCHES", 2)
+    monkeypatch.setattr(sinks, "COMPACT_AFTER_SHARE", share)
+    monkeypatch.setattr(sinks, "MOST_PENDING_BATCHES", most)
     current = UpsertTable(warehouse, "current", ["key"])
     for batch_id, key in enumerate("abacbd"):
         current.upsert(pairs((key, batch_id)), batch_id)
