@@ -120,7 +120,7 @@ def write_files(folder: Path, files: Mapping[str, bytes]) -> str:
 
 def frame(schema: str, records: Iterable[Record]) -> DataFrame:
     """A DataFrame of tuples or dicts. Dates may be ISO text, and decimals plain numbers."""
-    return SparkSession.active().createDataFrame(_arrow(schema, records), schema)
+    return SparkSession.builder.getOrCreate().createDataFrame(_arrow(schema, records), schema)
 
 
 def table(name: str, records: Iterable[Record]) -> DataFrame:
