@@ -8,6 +8,7 @@ pass each task contracts the edges it holds, which settles most small components
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +23,19 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """Map each ``node`` to the ``root`` of its component, which is the smallest node in it.
 
     ``edges`` has two bigint columns of nodes, in either order. Roots themselves get no row.
+    Each pass removes the links of the one before, and only the result stays in shared storage.
     """
     one, other = edges.columns
     links = edges.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     )
-    links = materialise(_contract_batches(links.distinct()), "links")
-    while not _are_stars(links):
-        with staged(_large_star(links), "links") as handed_on:
-            links = materialise(_small_star(handed_on), "links")
-    return links.toDF("node", "root")
+    with ExitStack() as latest:
+        links = latest.enter_context(staged(_contract_batches(links.distinct()), "links"))
+        while not _are_stars(links):
+            with staged(_large_star(links), "links") as handed_on:
+                latest.close()
+                links = latest.enter_context(staged(_small_star(handed_on), "links"))
+        return materialise(links.toDF("node", "root"), "roots")
 
 
 def _contract_batches(links: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,9 @@ from starwharf.session import is_single_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Computes rows once and returns them as a stored table.
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach and that outlives any of them.
@@ -72,6 +75,13 @@ def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         yield _write_and_read(rows, folder)
 
 
+@contextmanager
+def staging(purpose: str) -> Iterator[Stage]:
+    """A function that stages any number of tables, all of which go when the block ends."""
+    with ExitStack() as tables:
+        yield lambda rows: tables.enter_context(staged(rows, purpose))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows``, once computed, for the length of a block. Lost parts are computed again."""

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from threading import Event, Thread
 
 import pytest
 from pyspark.sql import SparkSession
@@ -41,6 +43,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -70,3 +74,27 @@ def settings(spark: SparkSession) -> Iterator:
 def no_broadcast(settings) -> None:
     """Make every table count as too large to broadcast."""
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+@pytest.fixture
+def lose_work(spark: SparkSession) -> Callable:
+    """A block in which Spark keeps forgetting all shuffle outputs, as when an executor dies."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    @contextmanager
+    def losing(every: float) -> Iterator[None]:
+        finished = Event()
+
+        def keep_losing() -> None:
+            while not finished.wait(every):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+        losses = Thread(target=keep_losing)
+        losses.start()
+        try:
+            yield
+        finally:
+            finished.set()
+            losses.join()
+
+    return losing

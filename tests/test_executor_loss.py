@@ -1,35 +1,16 @@
 """Jobs give the same answers when Spark has to compute lost work again."""
 
-from threading import Event, Thread
-
 import pytest
 
 from starwharf.catalog import JOBS
 from tests.support import assert_matches_sql, sql_of
 
 
-@pytest.fixture
-def losing_shuffle_outputs(spark, settings):
-    """Keep making Spark forget all shuffle outputs, as it does for an executor that has died."""
-    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    finished = Event()
-
-    def keep_losing():
-        while not finished.wait(0.7):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    losses = Thread(target=keep_losing)
-    losses.start()
-    yield
-    finished.set()
-    losses.join()
-
-
-@pytest.mark.usefixtures("losing_shuffle_outputs")
 @pytest.mark.parametrize(
     "name", ["gold_star_schema", "customer_profit_concentration", "stream_daily_sales"]
 )
-def test_keys_ranks_and_stream_totals_survive(spark, data_root, name):
+def test_keys_ranks_and_stream_totals_survive(spark, data_root, name, settings, lose_work):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
     data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, sql_of(name))
+    with lose_work(every=0.7):
+        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, sql_of(name))
