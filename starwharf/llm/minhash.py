@@ -25,6 +25,8 @@ from starwharf.llm.words import (
 # at the threshold. That loses a true link less often than the bands do.
 _DEVIATIONS = 6
 
+Numbers = Column | np.ndarray
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -75,7 +77,7 @@ class MinHash:
         equal = F.zip_with(one, other, lambda mine, theirs: mine == theirs)
         return F.size(F.array_remove(equal, False)) >= needed
 
-    def is_similar(self, shared: Column, size: Column, other_size: Column) -> Column:
+    def is_similar(self, shared: Numbers, size: Numbers, other_size: Numbers) -> Numbers:
         """Whether sets of these sizes with ``shared`` common elements reach the threshold."""
         return 100 * shared >= self.min_percent * (size + other_size - shared)
 

@@ -1,30 +1,39 @@
 """Group near-duplicate documents by MinHash, without comparing all members of a bucket.
 
 1. Exact copies collapse into one *node*, whose signature puts it into one bucket per band.
-2. Each member of a bucket is compared with the bucket's most central node. A comparison checks
-   the signatures first and then the full sets.
+2. A bucket's most central node is its *centre*. The other members of a centre's buckets are its
+   *circle*, and each is compared with it: by signature first and then on the full sets.
 3. Links become components by alternating large-star and small-star steps.
-4. A bucket whose other members now share a component is settled. In the rest, those outside the
-   leading component take turns as pivots against the members of other components, wherever an
-   exact bound on their overlap leaves a link possible.
+4. A circle that now lies in one component is settled. From the others, an exact bound removes
+   the nodes that cannot reach any further component. Those left outside the circle's leading
+   component challenge its members on the full sets, in tiles of bounded size, and a tile returns
+   only links that join components.
 
-The components are those that comparing every two members of every bucket would give, but a
-family of a million copies costs about a million comparisons.
+No link that comparing every two members of every bucket would find is lost, yet a family of a
+million copies costs about a million comparisons.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwharf.llm.minhash import MinHash
 from starwharf.llm.rows import unwrap, wrap
+from starwharf.llm.words import offsets_of
 from starwharf.operators.components import component_roots
 from starwharf.operators.joins import look_up
 from starwharf.storage import Stage, materialise, staging
 
-# An unsettled bucket gets about this many pivots at first, and this many times more in each pass.
-PIVOT_GROWTH = 32
+# Each side of a tile holds about this many shingles.
+TILE_SHINGLES = 100_000
+
+# A circle's first pass takes one column of tiles, which tends to connect most of it. Each further
+# pass takes this many times more, until no challenger is left.
+COLUMN_GROWTH = 32
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -80,83 +89,84 @@ def _groups(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _link(rows: DataFrame, nodes: DataFrame, minhash: MinHash, stage: Stage) -> DataFrame:
     """The ``root`` of every ``node`` that is not its own."""
-    members = _members_around_centres(nodes, minhash, stage)
+    circles = stage(_circles(nodes, minhash, stage))
     # Only texts that share a bucket have their full sets worked out and kept.
-    involved = members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
+    involved = circles.select(F.explode(F.array("node", "centre")).alias("node")).distinct()
     wanted = nodes.join(involved, "node").select("node", "first.key")
     texts = rows.dropDuplicates(["key"]).join(wanted, "key")
     sets = stage(texts.select("node", minhash.shingles("text").alias("shingles")))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        return _confirmed(pairs, nodes.select("node", "signature"), sets, minhash, stage)
-
-    roots = component_roots(confirmed(members))
-    waiting = _unsettled(members.select("bucket", "node"), roots, stage)
+    signatures = nodes.select("node", "signature")
+    roots = component_roots(_links_to_centres(circles, signatures, sets, minhash, stage))
+    waiting = _unsettled(circles, roots, stage)
     if waiting.isEmpty():
         return roots
 
     size, foreign = F.col("size"), F.col("foreign")
     bounds = _overlap_bounds(sets.join(waiting.select("node", "root").distinct(), "node"), stage)
     hopeful = bounds.where(minhash.is_similar(foreign, size, foreign))
-    waiting = stage(waiting.select("bucket", "node").join(hopeful, "node"))
-    quota = PIVOT_GROWTH
+    waiting, quota = stage(waiting.join(hopeful, "node", "semi")), 1
     while not waiting.isEmpty():
-        contest = _unsettled(waiting, roots, stage)
-        lot = F.pmod(F.xxhash64("node"), F.lit(2**40)) / 2**40
-        is_pivot = (F.col("root") != F.col("leader")) & (lot * F.col("outsiders") < quota)
-        links = stage(confirmed(_possible_links(contest, contest.where(is_pivot), minhash)))
+        contest = _unsettled(waiting.select(*circles.columns), roots, stage)
+        column = F.pmod(F.xxhash64("node", F.lit(quota)), F.col("columns"))
+        challenges = (F.col("root") != F.col("leader")) & (column < quota)
+        contest = contest.withColumn("column", F.when(challenges, column))
+        links = stage(_links_in_tiles(stage(contest.join(sets, "node")), quota, minhash))
         if not links.isEmpty():
             roots = component_roots(roots.union(links))
-        waiting = contest.where(~is_pivot & (F.col("outsiders") > quota)).select(*waiting.columns)
-        quota *= PIVOT_GROWTH
+        waiting = contest.where(F.col("column").isNull() & (F.col("columns") > quota))
+        quota *= COLUMN_GROWTH
     return roots
 
 
-def _members_around_centres(nodes: DataFrame, minhash: MinHash, stage: Stage) -> DataFrame:
-    """Each ``bucket`` and ``node`` in it but the ``pivot``, the one that meets most nodes overall.
+def _circles(nodes: DataFrame, minhash: MinHash, stage: Stage) -> DataFrame:
+    """Each ``centre`` with each ``node`` of its circle and that node's ``size``.
 
-    Among variants of one text that is the original, to which all of them are likely to link.
+    A bucket's centre is the member that meets most nodes in all its buckets. Among variants of
+    one text that is the original, to which all of them are likely to link.
     """
-    placed = nodes.select("node", F.explode(minhash.buckets(F.col("signature"))).alias("bucket"))
+    bucket = F.explode(minhash.buckets(F.col("signature"))).alias("bucket")
+    placed = nodes.select("node", "size", bucket)
     shared = stage(placed.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"))
     members = stage(look_up(placed, [(shared, ["bucket"])], spread_by="node", how="inner"))
     meetings = members.groupBy("node").agg(F.sum("crowd").alias("meetings"))
-    centre = F.max(F.struct("meetings", "node"))["node"].alias("pivot")
+    centre = F.max(F.struct("meetings", "node"))["node"].alias("centre")
     centres = stage(members.join(meetings, "node").groupBy("bucket").agg(centre))
     around = look_up(members, [(centres, ["bucket"])], spread_by="node", how="inner")
-    return stage(around.where("node != pivot").select("bucket", "node", "pivot"))
+    return around.where("node != centre").select("centre", "node", "size").distinct()
 
 
-def _confirmed(
-    pairs: DataFrame, signatures: DataFrame, sets: DataFrame, minhash: MinHash, stage: Stage
+def _links_to_centres(
+    circles: DataFrame, signatures: DataFrame, sets: DataFrame, minhash: MinHash, stage: Stage
 ) -> DataFrame:
-    """The similar ones among pairs of ``node`` and ``pivot``. Sets move only for likely pairs."""
+    """The nodes that are similar to their centre. Sets move only where the signatures agree."""
     mine, theirs = F.col("mine"), F.col("theirs")
 
-    def passing(candidates: DataFrame, values: DataFrame, test: Column) -> DataFrame:
-        of_pivots = [(values.toDF("pivot", "theirs"), ["pivot"])]
-        halves = look_up(stage(candidates), of_pivots, spread_by="node", how="inner")
-        return halves.join(values.toDF("node", "mine"), "node").where(test).select("node", "pivot")
+    def passing(pairs: DataFrame, values: DataFrame, test: Column) -> DataFrame:
+        of_centres = [(values.toDF("centre", "theirs"), ["centre"])]
+        halves = look_up(pairs, of_centres, spread_by="node", how="inner")
+        return halves.join(values.toDF("node", "mine"), "node").where(test).select("node", "centre")
 
-    distinct = pairs.select("node", "pivot").distinct()
-    likely = passing(distinct, signatures, minhash.signatures_agree(mine, theirs))
+    likely = stage(passing(circles, signatures, minhash.signatures_agree(mine, theirs)))
     sizes = [F.size(each).cast("long") for each in (F.array_intersect(mine, theirs), mine, theirs)]
     return passing(likely, sets, minhash.is_similar(*sizes))
 
 
-def _unsettled(members: DataFrame, roots: DataFrame, stage: Stage) -> DataFrame:
-    """The members of buckets that hold several components, each with its ``root``.
+def _unsettled(circles: DataFrame, roots: DataFrame, stage: Stage) -> DataFrame:
+    """The members of circles that hold several components, each with its ``root``.
 
-    ``leader`` is the bucket's largest component and ``outsiders`` the number of other members.
+    ``leader`` is the circle's largest component. Its members fill ``rows`` of tiles, and those
+    outside the leader fill ``columns``.
     """
-    labelled = stage(_with_roots(members, roots))
-    components = labelled.groupBy("bucket", "root").count()
-    standings = components.groupBy("bucket").agg(
-        F.max(F.struct("count", "root"))["root"].alias("leader"),
-        (F.sum("count") - F.max("count")).alias("outsiders"),
+    labelled = stage(_with_roots(circles, roots))
+    components = labelled.groupBy("centre", "root").agg(F.sum("size").alias("shingles"))
+    standings = components.groupBy("centre").agg(
+        F.max(F.struct("shingles", "root"))["root"].alias("leader"),
+        F.ceil(F.sum("shingles") / TILE_SHINGLES).alias("rows"),
+        F.ceil((F.sum("shingles") - F.max("shingles")) / TILE_SHINGLES).alias("columns"),
     )
-    mixed = stage(standings.where("outsiders > 0"))
-    return stage(look_up(labelled, [(mixed, ["bucket"])], spread_by="node", how="inner"))
+    mixed = stage(standings.where("columns > 0"))
+    return stage(look_up(labelled, [(mixed, ["centre"])], spread_by="node", how="inner"))
 
 
 def _overlap_bounds(sets: DataFrame, stage: Stage) -> DataFrame:
@@ -173,15 +183,40 @@ def _overlap_bounds(sets: DataFrame, stage: Stage) -> DataFrame:
     return foreign.groupBy("node", "size").agg(F.count("*").alias("foreign"))
 
 
-def _possible_links(members: DataFrame, pivots: DataFrame, minhash: MinHash) -> DataFrame:
-    """Pivots with the members of other components in their buckets, where the bounds allow it."""
-    pivots = pivots.select("bucket", "node", "root", "size", "foreign")
-    pivots = pivots.toDF("bucket", "pivot", "pivot_root", "pivot_size", "pivot_foreign")
-    at_best = F.least("foreign", "pivot_foreign")
-    return look_up(members, [(pivots, ["bucket"])], spread_by="node", how="inner").where(
-        (F.col("root") != F.col("pivot_root"))
-        & minhash.is_similar(at_best, F.col("size"), F.col("pivot_size"))
+def _links_in_tiles(contest: DataFrame, quota: int, minhash: MinHash) -> DataFrame:
+    """Let each challenger, a node with a ``column``, meet each member of its circle in one tile."""
+    all_rows = F.sequence(F.lit(0), F.col("rows") - 1)
+    open_columns = F.sequence(F.lit(0), F.least("columns", F.lit(quota)) - 1)
+    challengers = contest.dropna(subset="column").withColumn("row", F.explode(all_rows))
+    members = contest.withColumn("column", F.explode(open_columns)).withColumn(
+        "row", F.pmod(F.xxhash64("node"), F.col("rows"))
     )
+    tile = ["centre", "row", "column"]
+    left, right = (side.select(*tile, "root", "shingles") for side in (challengers, members))
+
+    def compare(challenging: pa.Table, met: pa.Table) -> pa.Table:
+        return _joining_links(challenging, met, minhash)
+
+    tiles = left.groupBy(*tile).cogroup(right.groupBy(*tile))
+    return tiles.applyInArrow(compare, "node bigint, root bigint")
+
+
+def _joining_links(challengers: pa.Table, members: pa.Table, minhash: MinHash) -> pa.Table:
+    """Links between roots, just enough to join each challenger to every member it is similar to."""
+    both = pa.concat_tables([side.select(["root", "shingles"]) for side in (members, challengers)])
+    roots = np.array(both["root"].to_numpy())
+    sizes = pc.list_value_length(both["shingles"]).to_numpy().astype(np.int64)
+    distinct, codes = np.unique(pc.list_flatten(both["shingles"]), return_inverse=True)
+    bounds, count, links = offsets_of(sizes), len(members), []
+    for index in range(count, len(both) if count else 0):
+        is_held = np.zeros(len(distinct), np.int64)
+        is_held[codes[bounds[index] : bounds[index + 1]]] = 1
+        shared = np.add.reduceat(is_held[codes[: bounds[count]]], bounds[:count])
+        reached = roots[:count][minhash.is_similar(shared, sizes[index], sizes[:count])]
+        for root in set(reached) - {roots[index]}:
+            links.append((root, roots[index]))
+            roots[roots == root] = roots[index]
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["node", "root"])
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:

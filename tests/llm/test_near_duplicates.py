@@ -50,7 +50,7 @@ def test_components_are_those_of_all_pairs(spark, realistic, tmp_path):
 
 
 def test_links_that_the_centre_of_a_crowded_bucket_lacks(no_broadcast, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "PIVOT_GROWTH", 12)
+    monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 3_000)
     original = prose("crowd", 100)
     outliers = [variant(original, seed, 3) for seed in range(120)]
     texts = [original] * 100 + outliers + [variant(text, text, 1) for text in outliers[:60]]
