@@ -2,8 +2,8 @@
 
 1. Documents are stored as *blocks* of word numbers. A block lists each of its n-grams once, with
    a count, so even the most frequent n-gram makes only one row per block.
-2. The n-grams are partitioned by hash, exploded and summed into the count table.
-3. They are joined to that table, partition by partition, with no further shuffle.
+2. The n-grams are partitioned by hash, and each partition is summed into a count table.
+3. The same shuffle is read again, exploded and joined to the count table of its partition.
 4. The counts go back to their blocks, where words back off and scores are summed per document.
 
 N-grams cross the shuffles in arrays, which take half the space of rows. The work is done in waves
@@ -49,8 +49,9 @@ _SETTINGS = {
 }
 
 _BLOCK = "doc_ids array<bigint>, counts array<bigint>, vocabulary binary, codes binary"
-_GRAMS = "partition int, block bigint, first_slot int, grams array<bigint>, counts array<int>"
-_TOTALS = "block bigint, slots array<int>, totals array<bigint>"
+_GRAMS = "partition int not null, block long, first_slot int, grams array<long>, counts array<int>"
+_COUNTS = "partition int not null, gram bigint, total bigint"
+_TOTALS = "block bigint, slots array<int>, outside array<bigint>"
 _SCORES = "doc_id bigint, n_words bigint, n_backoffs bigint, n_unknown bigint, log10_score double"
 
 
@@ -85,9 +86,9 @@ def score_documents(
         partitions = max(needed, spark.sparkContext.defaultParallelism)
 
         def totals_of(wave: int) -> DataFrame:
-            grams = _exploded_grams(blocks, order, wave, waves, partitions)
-            joined = grams.join(_count_table(grams).hint("shuffle_hash"), ["partition", "gram"])
-            totals = joined.select("block", "slot", "total").mapInArrow(_pack_totals, _TOTALS)
+            grams = _partitioned_grams(blocks, order, wave, waves, partitions)
+            table = grams.mapInArrow(_count, _COUNTS).repartitionById(partitions, "partition")
+            totals = _join_counts(grams, table).mapInArrow(_pack_totals, _TOTALS)
             return stage(totals).withColumn("wave", F.lit(wave))
 
         def score(block: pa.Table, totals: pa.Table) -> pa.Table:
@@ -124,10 +125,10 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     return encoded.mapInArrow(encode, _BLOCK).withColumn("block", F.monotonically_increasing_id())
 
 
-def _exploded_grams(
+def _partitioned_grams(
     blocks: DataFrame, order: int, wave: int, waves: int, partitions: int
 ) -> DataFrame:
-    """The wave's distinct n-grams per block, with their ``count`` and ``slot`` in hash order."""
+    """The wave's distinct n-grams per block. An n-gram's *slot* is its rank there by hash."""
 
     def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
@@ -147,23 +148,43 @@ def _exploded_grams(
                 }
             )
 
-    place = F.col("place")
-    return (
-        blocks.drop("doc_ids")
-        .mapInArrow(list_grams, _GRAMS)
-        .repartitionById(partitions, "partition")
-        .select("*", F.posexplode("grams").alias("place", "gram"))
-        .withColumns({"count": F.col("counts")[place], "slot": F.col("first_slot") + place})
-        .select("partition", "gram", "count", "block", "slot")
-    )
+    listed = blocks.drop("doc_ids").mapInArrow(list_grams, _GRAMS)
+    return listed.repartitionById(partitions, "partition")
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A partition's count table. An n-gram seen once needs no row, as nothing else asks for it."""
+
+    def summed(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+        grams, counts = map(np.concatenate, zip(*parts))
+        order = np.argsort(grams, kind="stable")
+        firsts = np.flatnonzero(begins_run(grams[order]))
+        return grams[order[firsts]], np.add.reduceat(counts[order], firsts, dtype=np.int64)
 
+    parts = []
+    for batch in batches:
+        partition = batch["partition"][0]
+        parts.append((batch["grams"].flatten().to_numpy(), batch["counts"].flatten().to_numpy()))
+        if sum(len(grams) for grams, _ in parts) > 2 * GRAMS_PER_PARTITION:
+            parts = [summed(parts)]
+    if parts:
+        grams, totals = summed(parts)
+        table = {"partition": pa.repeat(partition, len(grams)), "gram": grams, "total": totals}
+        yield pa.record_batch(table).filter(totals > 1)
+
+
+def _join_counts(grams: DataFrame, table: DataFrame) -> DataFrame:
+    """Per block and slot: how often the n-gram occurs ``outside`` the block, if it does.
 
-def _count_table(grams: DataFrame) -> DataFrame:
-    """The ``total`` of each n-gram in several blocks. For any other, its block knows it."""
-    counted = grams.groupBy("partition", "gram").agg(
-        F.sum("count").alias("total"), F.count("*").alias("blocks")
+    Spark shares the shuffle of ``grams`` with the count table only while both read it alike. So
+    this uses every column, and an outer explode, from which the optimizer infers no filter.
+    """
+    place = F.col("place")
+    exploded = grams.select("*", F.posexplode_outer("grams").alias("place", "gram")).withColumns(
+        {"inside": F.col("counts")[place], "slot": F.col("first_slot") + place}
     )
-    return counted.where("blocks > 1").drop("blocks")
+    joined = exploded.join(table.hint("shuffle_hash"), ["partition", "gram"])
+    return joined.selectExpr("block", "slot", "total - inside AS outside").where("outside > 0")
 
 
 def _pack_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,8 +193,8 @@ def _pack_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = batch["block"].to_numpy()
         firsts = np.flatnonzero(begins_run(blocks))
         sizes = np.diff(firsts, append=len(blocks))
-        slots, totals = (as_lists(batch[name], sizes) for name in ("slot", "total"))
-        yield pa.record_batch({"block": blocks[firsts], "slots": slots, "totals": totals})
+        slots, outside = (as_lists(batch[name], sizes) for name in ("slot", "outside"))
+        yield pa.record_batch({"block": blocks[firsts], "slots": slots, "outside": outside})
 
 
 def _counts_elsewhere(block: pa.Table, totals: pa.Table, order: int, waves: int) -> np.ndarray:
@@ -190,8 +211,8 @@ def _counts_elsewhere(block: pa.Table, totals: pa.Table, order: int, waves: int)
     in_corpus = in_block.copy()
     first_slots = offsets_of(np.bincount(_range_of(grams[new_gram], waves), minlength=waves))
     sizes = pc.list_value_length(totals["slots"]).to_numpy()
-    slots, found = (pc.list_flatten(totals[name]).to_numpy() for name in ("slots", "totals"))
-    in_corpus[np.repeat(first_slots[totals["wave"].to_numpy()], sizes) + slots] = found
+    slots, found = (pc.list_flatten(totals[name]).to_numpy() for name in ("slots", "outside"))
+    in_corpus[np.repeat(first_slots[totals["wave"].to_numpy()], sizes) + slots] += found
 
     elsewhere = np.zeros(hashes.size, np.int64)
     elsewhere[cells] = np.repeat(in_corpus, in_block) - np.repeat(in_document, in_document)
