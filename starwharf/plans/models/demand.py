@@ -15,22 +15,19 @@ from pyspark.sql import functions as F
 
 from starwharf.functions.dates import year_and_month
 from starwharf.functions.numbers import or_zero, ratio
-from starwharf.operators.calendar import Span, fill_periods
+from starwharf.operators.calendar import Span, fill_periods, span_of
 from starwharf.sources.warehouse import Warehouse
 from starwharf.storage import checkpoint
 
-# Whole years, so that every month of the year weighs the same.
-HISTORY_YEARS = 2
-
 
 def forecast(lines: DataFrame, first_month: date, months: int) -> DataFrame:
-    """Forecast ``months`` months from the lines ordered before ``first_month``.
+    """Forecast ``months`` months from all lines ordered before ``first_month``.
 
     Beside each forecast stand the actual units and a baseline, the mean of the last twelve months.
     """
     series = checkpoint(_monthly_units(lines, first_month, months))
     offset = F.col("offset")
-    history = series.where(offset.between(-12 * HISTORY_YEARS, -1))
+    history = series.where(offset < 0)
     wave = F.col("cos_part") * F.cos(_angle()) + F.col("sin_part") * F.sin(_angle())
     expected = F.col("business_units") * (F.col("mean_share") + wave)
     return (
@@ -66,14 +63,14 @@ def forecast_and_judge(
 def _monthly_units(lines: DataFrame, first_month: date, months: int) -> DataFrame:
     """Units per known category and month, at an ``offset`` in months from ``first_month``."""
     start = F.trunc(F.lit(first_month), "month")
-    # All older lines gather in one month ahead of the history; they only show a category exists.
-    span = Span(F.add_months(start, -12 * HISTORY_YEARS - 1), F.add_months(start, months - 1))
-    month_start = F.greatest(F.trunc("order_date", "month"), span.first)
-    sold = (
-        lines.where(F.isnotnull("category_name") & (month_start <= span.last))
+    month_start, last = F.trunc("order_date", "month"), F.add_months(start, months - 1)
+    sold = checkpoint(
+        lines.where(F.isnotnull("category_name") & (month_start <= last))
         .groupBy("category_name", month_start.alias("month_start"))
         .agg(or_zero(F.sum("quantity")).alias("units"))
     )
+    # The history begins with the first sale, and covers the baseline's twelve months at least.
+    span = Span(F.least(span_of(sold, "month_start").first, F.add_months(start, -12)), last)
     sold_earlier = F.isnotnull("units") & (F.col("month_start") < start)
     return (
         fill_periods(sold, ["category_name"], "month_start", "month", span)
@@ -90,14 +87,16 @@ def _monthly_units(lines: DataFrame, first_month: date, months: int) -> DataFram
 
 def _business_units(history: DataFrame) -> DataFrame:
     """The units expected of all categories together in each month of the year."""
+    # A month in which nothing at all was sold is a gap in the record and tells nothing of seasons.
+    traded = F.nullif("units", F.lit(0.0))
     seasons = (
         history.groupBy("month", "offset")
         .agg(F.sum("units").cast("double").alias("units"))
         .groupBy("month")
         .agg(
-            F.avg("units").alias("usual"),
+            F.avg(traded).alias("usual"),
             F.max_by("units", "offset").alias("latest"),
-            (F.var_samp("units") / HISTORY_YEARS).alias("noise"),
+            F.try_divide(F.var_samp(traded), F.count(traded)).alias("noise"),
         )
     )
     year = Window.partitionBy()

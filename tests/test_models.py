@@ -125,3 +125,18 @@ def test_clustering_copes_with_too_few_different_customers(warehouse, customers)
 def test_two_different_customers_get_a_cluster_each(warehouse):
     lines = table("order_lines", [line(1), line(2, customer_id=2, sales=900)])
     assert rows(clusters.cluster_customers(lines, warehouse), "cluster_id") == [(0,), (1,)]
+
+
+def test_the_oldest_month_counts_in_the_forecast():
+    recent = [
+        line(n, order_date=f"2023-{n:02}-01", category_name=name, quantity=10)
+        for n in range(1, 13)
+        for name in ("Pots", "Tents")
+    ]
+
+    def forecasts(oldest_category):
+        lines = [*recent, line(0, order_date="2019-01-01", category_name=oldest_category)]
+        found = demand.forecast(table("order_lines", lines), date(2024, 1, 1), months=1)
+        return dict(rows(found, "category_name", "forecast_units"))
+
+    assert forecasts("Tents")["Tents"] > forecasts("Pots")["Tents"]
