@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starwharf.catalog import JOBS
 from starwharf.errors import WarehouseError
 from starwharf.plans.bronze import audit, load
-from starwharf.plans.refresh import rebuild
+from starwharf.plans.refresh import rebuild, update
 from starwharf.plans.reporting import selection
+from starwharf.schemas import INPUT_SCHEMAS
 from starwharf.session import start_session
 from starwharf.sources import exports, views
 from starwharf.sources.star import Star
@@ -26,7 +27,8 @@ from starwharf.streaming.landing import ExportLanding
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
 _FOLDERS = {
-    "exports": "a folder of Latin-1 CSV files",
+    "exports": "a folder of Latin-1 CSV files, plain or ending in .gz or .zip",
+    "feed": "a Parquet file or folder of feed messages",
     "warehouse": "the folder that holds the layers",
     "data": "a folder of input tables or, for jobs on the star, a rebuilt warehouse",
 }
@@ -62,7 +64,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check CSV exports for header drift, malformed records and copies, loading nothing."""
-    return audit.audit_files(exports.read_files(spark, args.exports))
+    return audit.audit_files(exports.list_files(spark, args.exports))
 
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -74,7 +76,7 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
 def _land(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append the CSV exports that have arrived since the last run, each exactly once."""
     job = ExportLanding(Warehouse.at(spark, args.warehouse))
-    job.catch_up(exports.stream_by_position(spark, args.exports))
+    job.catch_up(exports.arriving_files(spark, args.exports))
     return job.read()
 
 
@@ -86,6 +88,13 @@ def _rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
     return rebuild.table_inventory(warehouse)
 
 
+def _update(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take new feed messages through the clean layer and the star, without a rebuild."""
+    warehouse = Warehouse.at(spark, args.warehouse)
+    update.apply_feed(spark.read.schema(INPUT_SCHEMAS["order_feed"]).parquet(args.feed), warehouse)
+    return update.monthly_region_report(Star.built(warehouse))
+
+
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run Spark SQL over the schemas bronze, silver and gold."""
     views.publish(Warehouse(spark, args.warehouse))
@@ -99,7 +108,8 @@ def _measures(spark: SparkSession, args: Namespace) -> DataFrame:
         where.setdefault(column, []).append(value)
     star = Star.at(spark, args.data)
     result = selection.evaluate(star, args.measures, args.by, where, args.totals)
-    order = ["rolled_up", *args.by] if args.totals else args.by
+    groups = result.columns[: len(args.by)]
+    order = ["rolled_up", *groups] if args.totals else groups
     return result.orderBy(*order) if order else result
 
 
@@ -149,6 +159,8 @@ def _parser() -> ArgumentParser:
     switch(added, "--by-calendar", "compare a line's shipping dates as days and not as text")
     switch(added, "--strict", strict)
 
+    command("update", _update, "feed", "warehouse")
+
     command("sql", _sql, "warehouse").add_argument("query")
 
     added = command("measures", _measures, "data")

@@ -1,4 +1,4 @@
-"""Records, fields and headers of CSV text held in a column.
+"""Fields and headers of CSV records held in a column.
 
 Spark's CSV source applies one layout to all files it reads. These expressions serve the jobs in
 which each file's own header decides what its fields mean.
@@ -12,42 +12,20 @@ from pyspark.sql import functions as F
 from starwharf.functions.literals import text_array
 from starwharf.schemas import RAW_COLUMNS
 
-EXPORT_ENCODING = "ISO-8859-1"
-
 # All repeats are possessive, so matching needs neither backtracking nor a deep stack.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
-_FIELD = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?,'
-
-
-def decode(content: Column) -> Column:
-    """The text of an export's bytes."""
-    return F.decode(content, EXPORT_ENCODING)
-
-
-def records(text: Column) -> Column:
-    """The non-empty records of a file, header first. Line breaks inside quotes end none."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
-
-
-def after_header(file_records: Column) -> Column:
-    """All records but the first."""
-    return F.slice(file_records, 2, F.size(file_records))
-
-
-def without_carriage_return(text: Column) -> Column:
-    """Text that was cut at an LF, without the CR of a CRLF ending."""
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
 def fields(record: Column) -> Column:
-    """The fields of a record without their outer quotes. See :func:`field_value`."""
+    """The fields of a record as they are written. See :func:`field_value`."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
 def field_value(field: Column) -> Column:
-    """The text of one of :func:`fields`: doubled quotes become one and empty becomes null."""
-    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
+    """The text of a field, null if empty. Only in a quoted field do two quotes stand for one."""
+    unquoted = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), unquoted).otherwise(field))
 
 
 def snake_case(name: Column) -> Column:

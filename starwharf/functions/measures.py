@@ -35,6 +35,13 @@ class Measure:
         return F.coalesce(self.name, F.lit(self.without_lines)).alias(self.name)
 
 
+def colour_of(rate: str) -> str:
+    """SQL for the status colour of an on-time rate, which is red if the rate is null."""
+    return f"""CASE WHEN {rate} >= {GREEN_FROM} THEN '{GREEN}'
+                    WHEN {rate} >= {AMBER_FROM} THEN '{AMBER}'
+                    ELSE '{RED}' END"""
+
+
 def _per(numerator: Measure, denominator: Measure) -> str:
     return f"try_divide(double({numerator.sql}), double({denominator.sql}))"
 
@@ -57,13 +64,7 @@ avg_delivery_days = Measure("avg_delivery_days", "avg(delivery_days)")
 
 # A selection without lines has nothing on time, so its late rate is 1 and it shows red.
 late_rate = Measure("late_rate", f"coalesce({_per(late_lines, line_count)}, 1)", without_lines=1)
-status_colour = Measure(
-    "status_colour",
-    f"""CASE WHEN {on_time_rate.sql} >= {GREEN_FROM} THEN '{GREEN}'
-             WHEN {on_time_rate.sql} >= {AMBER_FROM} THEN '{AMBER}'
-             ELSE '{RED}' END""",
-    without_lines=RED,
-)
+status_colour = Measure("status_colour", colour_of(on_time_rate.sql), without_lines=RED)
 
 COMMERCIAL = (total_sales, total_profit, total_orders, total_units, profit_margin, avg_order_value)
 DELIVERY = (on_time_orders, late_orders, on_time_rate, late_rate, late_risk_rate, avg_delivery_days)

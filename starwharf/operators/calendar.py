@@ -28,8 +28,11 @@ def span_of(rows: DataFrame, day: str) -> Span:
 
 def calendar(rows: DataFrame, day: str = "order_date") -> DataFrame:
     """One row of calendar attributes for every day from the first to the last ``day``."""
-    days = rows.agg(F.sequence(F.min(day), F.max(day)).alias("days"))
-    return days.select(F.explode("days").alias("day")).select(
+    span = rows.agg(F.min(day).alias("first"), F.datediff(F.max(day), F.min(day)).alias("days"))
+    # Year by year, so that one date centuries off makes no huge array.
+    years = span.selectExpr("*", "explode(sequence(0, days, 366)) AS start")
+    offsets = years.selectExpr("first", "explode(sequence(start, least(start + 365, days))) AS n")
+    return offsets.select(F.date_add("first", "n").alias("day")).select(
         *[derive(F.col("day")).alias(name) for name, derive in CALENDAR_ATTRIBUTES.items()]
     )
 

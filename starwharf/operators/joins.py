@@ -28,10 +28,12 @@ def look_up(
 
     A table small enough for Spark to broadcast is joined plainly, without moving ``rows``. A
     larger one is joined with hot keys salted by ``spread_by``, a column that varies within a key.
+    Small tables go first, so the labels that they replace by keys stay out of any shuffle.
     """
     joined = rows
-    for table, on in tables:
-        if fits_broadcast(table):
+    sized = [(fits_broadcast(table), table, on) for table, on in tables]
+    for fits, table, on in sorted(sized, key=lambda entry: not entry[0]):
+        if fits:
             joined = joined.join(table, list(on), how)
         else:
             joined = salted_join(joined, table, on, hot_keys(rows, on), spread_by, how)

@@ -15,8 +15,6 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwharf.operators.reshape import union_all
-
 
 def rolled_up_mask(columns: Sequence[str], level: Collection[str]) -> int:
     """The mask of the ``columns`` that a level does not group by, like Spark's ``grouping_id``."""
@@ -36,50 +34,46 @@ def totals_by_level(
     and ``distinct_count``, the number of different ids in the non-null column ``counted``.
     """
     bits, masks = _bits(columns), [rolled_up_mask(columns, level) for level in levels]
-    finest = rows.groupBy(*columns).agg(*sums)
-    totals = union_all(
-        [
-            finest.withColumns({"_varying": F.lit(0), "_done": F.lit(0)}),
-            _partial_counts(rows, bits, masks, counted),
-        ]
-    )
+    cells = rows.groupBy(counted, *columns).agg(*sums)
+    amounts = cells.schema.fields[1 + len(columns) :]
+    summed = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in amounts]
     completions = F.expr(f"filter({_array(masks)}, mask -> (mask & _varying) = _done)")
-    summed = [
-        F.sum(field.name).cast(field.dataType).alias(field.name)
-        for field in finest.schema.fields[len(columns) :]
-    ]
     return (
-        totals.withColumn("rolled_up", F.explode(completions))
+        _partial_totals(cells, bits, masks, counted, summed)
+        .withColumn("rolled_up", F.explode(completions))
         .withColumns(_blanked(bits, "rolled_up"))
         .groupBy("rolled_up", *columns)
         .agg(*summed, F.sum("distinct_count").alias("distinct_count"))
     )
 
 
-def _partial_counts(
-    rows: DataFrame, bits: Mapping[str, int], masks: Sequence[int], counted: str
+def _partial_totals(
+    cells: DataFrame,
+    bits: Mapping[str, int],
+    masks: Sequence[int],
+    counted: str,
+    summed: Sequence[Column],
 ) -> DataFrame:
-    """Ids per cell, apart by the columns they are ``_varying`` in, of which some are ``_done``.
+    """Sums and ids per cell, apart by the columns the ids are ``_varying`` in, some ``_done``.
 
-    An id's cells are made distinct across all tasks before they are gathered. However many rows it
-    has, its task thus receives no more than one entry for each cell of the finest level.
+    ``cells`` has one row per id and cell of the finest level, so however many rows an id had, its
+    task gathers no more than that. The sums travel along, and the input is read only once.
     """
     varying = " + ".join(
         f"if(size(array_distinct(_cells.{name})) > 1, {bit}, 0)" for name, bit in bits.items()
     )
     needed = _array([_array({mask & vary for mask in masks}) for vary in range(2 ** len(bits))])
     return (
-        rows.select(counted, *bits)
-        .distinct()
-        .groupBy(counted)
-        .agg(F.collect_list(F.struct(*bits)).alias("_cells"))
+        cells.groupBy(counted)
+        .agg(F.collect_list(F.struct(*cells.columns[1:])).alias("_cells"))
         .withColumn("_varying", F.expr(varying))
         .select(counted, "_varying", F.inline("_cells"))
         .withColumn("_done", F.explode(F.expr(f"{needed}[_varying]")))
         .withColumns(_blanked(bits, "_done"))
-        .distinct()
+        .groupBy(counted, "_varying", "_done", *bits)
+        .agg(*summed)
         .groupBy("_varying", "_done", *bits)
-        .agg(F.count("*").alias("distinct_count"))
+        .agg(*summed, F.count("*").alias("distinct_count"))
     )
 
 

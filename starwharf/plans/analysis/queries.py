@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwharf.plans.analysis import customers, delivery, products, revenue
 from starwharf.sources.star import Star
-from starwharf.sources.tables import read_table
 
 
 def region_revenue_profit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +65,7 @@ def shipping_mode_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lateness_definition_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where reported days, dates and the source's flag disagree on what was late."""
-    return delivery.lateness_verdicts(read_table(spark, data_dir, "fact_lines"))
+    return delivery.lateness_verdicts(Star.at(spark, data_dir).fact)
 
 
 def shipping_promise_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +85,7 @@ def delivery_trend_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_line_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each shipping mode's unshipped lines from day to day."""
-    return delivery.open_backlog(read_table(spark, data_dir, "fact_lines"))
+    return delivery.open_backlog(Star.at(spark, data_dir).fact)
 
 
 def top_products_by_profit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwharf.functions import csv_text
 from starwharf.operators.joins import look_up
 from starwharf.operators.sizing import spread
+from starwharf.sources.records import digested_batches
 from starwharf.storage import materialise
 
 
 def audit_files(files: DataFrame) -> DataFrame:
-    """Describe each ``(file_name, received_at, content)`` row.
+    """Describe each file, given by ``file_name``, ``received_at`` and ``content`` or ``path``.
 
     The result shows how the header departs from the declared columns, how many records have a
     different number of fields than the header, and which earlier file had the very same bytes.
@@ -35,20 +36,18 @@ def audit_files(files: DataFrame) -> DataFrame:
 
 
 def _describe(files: DataFrame) -> DataFrame:
-    body = csv_text.after_header(F.col("records"))
-    width = F.col("layout.width")
-    malformed = F.filter(body, lambda record: F.size(csv_text.fields(record)) != width)
+    def is_malformed(record: Column, index: Column) -> Column:
+        return F.col("is_broken")[index] | (F.size(csv_text.fields(record)) != F.size("names"))
+
     return (
-        files.withColumn("records", csv_text.records(csv_text.decode(F.col("content"))))
-        .withColumn("names", csv_text.header_names(F.get("records", 0)))
-        .withColumn("layout", csv_text.layout(F.col("names")))
-        .select(
-            "file_name",
-            "received_at",
-            F.sha2("content", 256).alias("digest"),
-            "layout.*",
-            F.size(body).cast("bigint").alias("record_count"),
-            F.size(malformed).cast("bigint").alias("malformed_records"),
+        digested_batches(files)
+        .withColumn("names", csv_text.header_names(F.col("header")))
+        .groupBy("file_name", "received_at", "digest")
+        .agg(
+            F.min("names").alias("header"),
+            F.sum(F.size("records")).alias("record_count"),
+            F.sum(F.size(F.filter("records", is_malformed))).alias("malformed_records"),
         )
-        .drop("positions")
+        .select("*", F.inline(F.array(csv_text.layout(F.col("header")))))
+        .drop("header", "positions")
     )

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwharf.functions.dates import date_key, day_of_key
+from starwharf.functions.dates import date_key
 from starwharf.functions.line_facts import derived_columns
 from starwharf.operators.calendar import calendar
 from starwharf.operators.joins import look_up
@@ -46,6 +46,9 @@ FACT_COLUMNS = (
     "shipping_mode",
 )
 
+# Stored behind those: the day of shipping, for the analyses of backlog, and the partition.
+_ALSO_STORED = ("shipping_date", FACT_PARTITION)
+
 
 def with_keys(members: DataFrame, dimension: Dimension) -> DataFrame:
     """Number distinct members from 1 by all their attributes, so that every run agrees."""
@@ -65,11 +68,14 @@ def fact_rows(lines: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataF
     several categories comes out once for each, which the build checks then report.
     """
     tables = [(rows.select(d.key, *d.match_on), d.match_on) for d, rows in members.items()]
-    return (
-        look_up(lines, tables, spread_by="order_item_id")
-        .withColumns({"date_key": date_key("order_date"), **derived_columns()})
-        .select(*FACT_COLUMNS)
-    )
+    keyed = with_fact_columns(look_up(lines, tables, spread_by="order_item_id"))
+    return keyed.select(*FACT_COLUMNS, *_ALSO_STORED)
+
+
+def with_fact_columns(lines: DataFrame) -> DataFrame:
+    """Add what the fact derives from a typed line."""
+    dates = {"date_key": date_key("order_date"), FACT_PARTITION: F.year("order_date")}
+    return lines.withColumns(dates | derived_columns())
 
 
 def build_dimension(lines: DataFrame, dimension: Dimension, warehouse: Warehouse) -> DataFrame:
@@ -92,11 +98,6 @@ def build_dimensions(lines: DataFrame, warehouse: Warehouse) -> dict[Dimension,
 def build_star(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace all five tables and return the fact."""
     members = build_dimensions(lines, warehouse)
-    rows = _laid_out(fact_rows(lines, members))
-    return warehouse.build(FACT_TABLE, lambda: rows, [FACT_PARTITION]).drop(FACT_PARTITION)
-
-
-def _laid_out(fact: DataFrame) -> DataFrame:
-    """A folder per year and files in date order let date filters skip data. It takes no shuffle."""
-    by_year = fact.withColumn(FACT_PARTITION, F.year(day_of_key("date_key")))
-    return by_year.sortWithinPartitions(FACT_PARTITION, "date_key")
+    # A folder per year and files in date order let date filters skip data. It takes no shuffle.
+    rows = fact_rows(lines, members).sortWithinPartitions(FACT_PARTITION, "date_key")
+    return warehouse.build(FACT_TABLE, lambda: rows, [FACT_PARTITION]).select(*FACT_COLUMNS)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from starwharf.functions.dates import day_of_key, month_key, year_and_month
 from starwharf.functions.measures import line_count, total_sales
-from starwharf.plans.incremental.star_load import FACT_KEY, keyed_lines
+from starwharf.plans.incremental.star_load import keyed_lines
 from starwharf.schemas import Dimension
+from starwharf.sources.increments import FACT_KEY
 from starwharf.sources.warehouse import Warehouse
 from starwharf.storage import staged
 

@@ -8,29 +8,37 @@ from pyspark.sql import functions as F
 from starwharf.functions.line_facts import derived_columns
 from starwharf.functions.raw_text import gives_value
 from starwharf.operators.dedup import first_per_key
+from starwharf.operators.ranges import near_keys
 from starwharf.operators.sizing import spread
 from starwharf.plans.silver.clean import LINE_KEY, SOURCE_COLUMNS
 from starwharf.plans.silver.readings import clean_columns, with_readings
 from starwharf.schemas import FEED_REQUIRED, FEED_VERSION
 from starwharf.session import in_parallel
+from starwharf.sources.increments import without_message
+from starwharf.sources.journal import Journal
 from starwharf.sources.sinks import AppendTable, UpsertTable
 from starwharf.sources.warehouse import Warehouse
 
+# What is kept of a message: no personal column is among these.
+MESSAGE_COLUMNS = (*FEED_VERSION, *SOURCE_COLUMNS)
+
 
 class CurrentOrders:
     """The clean table with, on each row, the feed message that last replaced it."""
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        self.table = UpsertTable(warehouse, "silver/orders_current", [LINE_KEY], FEED_VERSION)
+    def __init__(self, warehouse: Warehouse, table: UpsertTable | None = None) -> None:
+        own = UpsertTable(warehouse, "silver/orders_current", [LINE_KEY], FEED_VERSION)
+        self.table = table or own
         self.rejected = AppendTable(warehouse, "silver/rejected_messages")
+        self.journal = Journal(warehouse, "orders_current", self.merge)
 
     def start_from(self, clean: DataFrame) -> None:
         """Write the starting rows as batch 0. Any message is newer than they are."""
-        no_message = {
-            "sent_at": F.lit(None).cast("timestamp_ntz"),
-            "feed_id": F.lit(None).cast("bigint"),
-        }
-        self.table.upsert(clean.withColumns(no_message), batch_id=0)
+        self.table.upsert(without_message(clean), batch_id=0)
+
+    def load(self, messages: DataFrame) -> None:
+        """Merge those of the messages that no earlier load had, as the next batch."""
+        self.journal.load_unseen(messages.select(*MESSAGE_COLUMNS), "feed_id")
 
     def merge(self, messages: DataFrame, batch_id: int) -> None:
         """Apply a batch of raw feed messages, numbered from 1.
@@ -44,6 +52,14 @@ class CurrentOrders:
             lambda: self.rejected.append(_refused(messages), batch_id),
         )
 
+    def changed_by(self, batch_id: int) -> DataFrame:
+        """The current rows that a merged batch inserted or replaced."""
+        offered = self.table.read_batch(batch_id)
+        is_near = near_keys(offered, LINE_KEY)
+        # A row that no message has touched cannot outrank one, so the starting rows stay unread.
+        current = self.table.read_part(lambda rows: rows.where(is_near).dropna(subset="feed_id"))
+        return offered.join(current, "feed_id", "semi")
+
     def read(self) -> DataFrame:
         """The current clean rows with their ``feed_id``, null where no message has touched them."""
         return self.table.read().drop("sent_at")
@@ -64,4 +80,4 @@ def _newest_accepted(messages: DataFrame) -> DataFrame:
 def _refused(messages: DataFrame) -> DataFrame:
     """The other messages as they came, less personal columns."""
     reason = _refusal().alias("reason")
-    return messages.select(reason, *FEED_VERSION, *SOURCE_COLUMNS).where("reason IS NOT NULL")
+    return messages.select(reason, *MESSAGE_COLUMNS).where("reason IS NOT NULL")

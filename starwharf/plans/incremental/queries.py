@@ -2,6 +2,7 @@
 
 Each works on a written copy and leaves its inputs as they are. Run again with the same
 ``output``, a load goes on from where it stopped and changes nothing that it has finished.
+Input that has changed since is applied as a further load.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from starwharf.plans.incremental.restatements import MonthlySummary, changed_lin
 from starwharf.plans.silver.clean import clean_orders
 from starwharf.schemas import CUSTOMERS, DIMENSIONS
 from starwharf.sources.inbox import arrival_batches
+from starwharf.sources.increments import dimension_store
 from starwharf.sources.star import Star
 from starwharf.sources.tables import read_table
 from starwharf.sources.warehouse import Warehouse
@@ -29,8 +31,8 @@ def silver_incremental_upsert(
     orders = CurrentOrders(Warehouse.at(spark, output))
     orders.start_from(clean_orders(read_table(spark, data_dir, "orders_raw")))
     feed = read_table(spark, data_dir, "order_feed")
-    for batch_id, messages in enumerate(arrival_batches(feed, "received_at", batches), start=1):
-        orders.merge(messages, batch_id)
+    for messages in arrival_batches(feed, "received_at", batches):
+        orders.load(messages)
     return orders.read()
 
 
@@ -40,12 +42,12 @@ def dim_customers_stable_merge(
     """Extend the stored customer dimension by what the typed lines bring, keeping its keys."""
     warehouse = Warehouse.at(spark, output)
     stored = read_table(spark, data_dir, CUSTOMERS.table)
-    star_load.dimension_store(warehouse, CUSTOMERS).append(stored, batch_id=0)
+    dimension_store(warehouse, CUSTOMERS).append(stored, batch_id=0)
     lines = read_table(spark, data_dir, "order_lines")
-    merged = star_load.extend_dimension(lines, CUSTOMERS, warehouse, batch_id=1)
+    merged = star_load.extend_dimension(lines, CUSTOMERS, warehouse)
     key_check = checks.key_checks({"dim_customers_key": (merged, CUSTOMERS.key)})
     checks.record("load_checks", key_check, warehouse, strict=True)
-    return merged.select(*stored.columns, (F.col("batch_id") == 1).alias("is_new"))
+    return merged.select(*stored.columns, (F.col("batch_id") > 0).alias("is_new"))
 
 
 def star_incremental_load(
@@ -54,7 +56,8 @@ def star_incremental_load(
     """Upsert the typed lines into the stored star and return its fact."""
     warehouse = Warehouse.at(spark, output)
     star_load.copy_star(Star.stored(spark, data_dir), warehouse)
-    return star_load.load_lines(read_table(spark, data_dir, "order_lines"), warehouse, batch_id=1)
+    star_load.load(read_table(spark, data_dir, "order_lines"), warehouse)
+    return Star.at(spark, warehouse.root).fact.select(*star_load.FACT_COLUMNS)
 
 
 def fact_month_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -73,7 +76,7 @@ def monthly_summary_maintenance(
     stored = read_table(spark, data_dir, "fact_lines")
     summary = MonthlySummary(Warehouse.at(spark, output))
     summary.start_from(stored)
-    summary.apply(stored, read_table(spark, data_dir, "order_lines"), batch_id=1)
+    summary.load(stored, read_table(spark, data_dir, "order_lines"))
     return summary.read()
 
 

@@ -8,14 +8,25 @@ from pyspark.sql import functions as F
 from starwharf.functions.dates import year_and_month
 from starwharf.functions.line_facts import is_late
 from starwharf.functions.numbers import AMOUNT_TYPE
+from starwharf.operators.dedup import first_per_key
 from starwharf.operators.reshape import union_all
 from starwharf.schemas import LINE_VALUES
+from starwharf.sources.journal import Journal, fingerprint
 from starwharf.sources.sinks import UpsertTable
 from starwharf.sources.warehouse import Warehouse
 
 COMPARED_COLUMNS = ("order_id", *LINE_VALUES)
 SUMMARY_KEY = ("year", "month", "shipping_mode")
 
+_SUMMED_COLUMNS = (
+    "order_item_id",
+    "order_date",
+    "shipping_mode",
+    "sales",
+    "days_ship_real",
+    "days_ship_sched",
+)
+
 
 def changed_lines(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The stored lines that ``incoming`` would alter, with the names of the altered columns."""
@@ -49,11 +60,28 @@ class MonthlySummary:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.table = UpsertTable(warehouse, "summaries/monthly", SUMMARY_KEY)
+        self.warehouse = warehouse
 
     def start_from(self, stored: DataFrame) -> None:
         """Count the stored lines, unless the summary has been started already."""
         self.table.upsert(_add_up(_contributions(stored, sign=1, change=0)), batch_id=0)
 
+    def load(self, stored: DataFrame, incoming: DataFrame, load_id: str | None = None) -> None:
+        """Apply a load, unless it is a repeat. ``stored`` holds the lines the summary began with.
+
+        A line that an earlier load brought is taken back as that load had it.
+        """
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            loaded = journal.loads.read().where(F.col("batch_id") < batch_id)
+            versions = union_all([stored.select(*_SUMMED_COLUMNS), loaded])
+            restated = versions.join(batch, "order_item_id", "semi")
+            counted = first_per_key(restated, ["order_item_id"], [F.desc_nulls_last("batch_id")])
+            self.apply(counted, batch, batch_id)
+
+        journal = Journal(self.warehouse, "monthly_summary", apply)
+        journal.load(incoming.select(*_SUMMED_COLUMNS), load_id or fingerprint(incoming))
+
     def apply(self, stored: DataFrame, incoming: DataFrame, batch_id: int) -> None:
         """Add a batch, numbered from 1, and take back the versions in ``stored`` it replaces."""
         incoming = incoming.where(F.isnotnull("order_item_id"))

@@ -8,60 +8,73 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwharf.functions.line_facts import derived_columns
 from starwharf.functions.numbers import or_zero
+from starwharf.operators.calendar import calendar
 from starwharf.operators.joins import join_null_safe, look_up
 from starwharf.plans.gold import checks
-from starwharf.plans.gold.build import with_keys
+from starwharf.plans.gold.build import with_fact_columns, with_keys
 from starwharf.schemas import DIMENSIONS, LINE_VALUES, Dimension
 from starwharf.session import in_parallel
-from starwharf.sources.sinks import AppendTable, UpsertTable
+from starwharf.sources.increments import (
+    FACT_KEY,
+    calendar_store,
+    dimension_store,
+    fact_store,
+    increments_of,
+)
+from starwharf.sources.journal import Journal
 from starwharf.sources.star import Star
-from starwharf.sources.warehouse import Warehouse
+from starwharf.sources.warehouse import FACT_TABLE, Warehouse
 
-FACT_KEY = "order_item_id"
 FACT_COLUMNS = (FACT_KEY, "order_id", *[dimension.key for dimension in DIMENSIONS], *LINE_VALUES)
 
 
-def dimension_store(warehouse: Warehouse, dimension: Dimension) -> AppendTable:
-    """The stored dimension. Batch 0 holds the members it started with."""
-    return AppendTable(warehouse, f"star/{dimension.table}")
-
-
-def fact_store(warehouse: Warehouse) -> UpsertTable:
-    """The stored fact. Batch 0 holds the lines it started with."""
-    return UpsertTable(warehouse, "star/fact_lines", [FACT_KEY])
-
-
 def copy_star(star: Star, warehouse: Warehouse) -> None:
-    """Start the stored star as a copy of another. Tables that were copied before are kept."""
+    """Start from a copy of a star, whose keys are checked first, unless the warehouse has one."""
+    if fact_store(warehouse).exists():
+        return
+    _check_keys(star.fact, {d: star.members(d) for d in DIMENSIONS}, warehouse)
     in_parallel(
         warehouse.spark,
-        partial(fact_store(warehouse).upsert, star.fact.select(*FACT_COLUMNS), 0),
         *[partial(dimension_store(warehouse, d).append, star.members(d), 0) for d in DIMENSIONS],
     )
+    fact_store(warehouse).upsert(star.fact.select(*FACT_COLUMNS), 0)
+
+
+def load(lines: DataFrame, warehouse: Warehouse, load_id: str | None = None) -> None:
+    """Take typed lines into the star, unless they repeat a load by ``load_id`` or by content."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        load_lines(batch, warehouse, batch_id)
 
+    Journal(increments_of(warehouse), "star", apply).load(lines, load_id)
 
-def read_star(warehouse: Warehouse) -> Star:
-    """The stored star, ready for any analysis or measure."""
-    fact = fact_store(warehouse).read().withColumns(derived_columns())
-    return Star(fact, lambda dimension: dimension_store(warehouse, dimension).read())
 
+def extend_dimension(lines: DataFrame, dimension: Dimension, warehouse: Warehouse) -> DataFrame:
+    """Append the members that ``lines`` need, numbered on from the greatest key; return all.
 
-def extend_dimension(
-    lines: DataFrame, dimension: Dimension, warehouse: Warehouse, batch_id: int
-) -> DataFrame:
-    """Append the members that ``lines`` need, numbered on from the greatest key; return all."""
+    Doing so again finds nothing to add, so this needs no record of the loads it has seen.
+    """
     table = dimension_store(warehouse, dimension)
-    if not table.is_applied(batch_id):
-        stored = table.read()
-        seen = lines.select(*dimension.attributes).distinct()
-        new = with_keys(join_null_safe(seen, stored, dimension.attributes, "anti"), dimension)
-        last_key = or_zero(stored.agg(F.max(dimension.key)).scalar())
-        table.append(new.withColumn(dimension.key, F.col(dimension.key) + last_key), batch_id)
+    stored = table.read()
+    seen = lines.select(*dimension.attributes).distinct()
+    new = with_keys(join_null_safe(seen, stored, dimension.attributes, "anti"), dimension)
+    if not new.isEmpty():
+        key = F.col(dimension.key) + or_zero(stored.agg(F.max(dimension.key)).scalar())
+        table.append(new.withColumn(dimension.key, key), table.last_batch() + 1)
     return table.read()
 
 
+def extend_calendar(lines: DataFrame, warehouse: Warehouse) -> None:
+    """Append the days that keep a rebuilt calendar unbroken up to the dates of ``lines``."""
+    table = calendar_store(warehouse)
+    known = table.read().select("full_date")
+    needed = calendar(known.union(lines.select("order_date")), "full_date")
+    new = needed.join(known, "full_date", "anti")
+    if not new.isEmpty():
+        table.append(new, table.last_batch() + 1)
+
+
 def keyed_lines(lines: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
     """The stored form of the lines that have an id.
 
@@ -87,15 +100,26 @@ def keyed_lines(lines: DataFrame, members: Mapping[Dimension, DataFrame]) -> Dat
 def load_lines(lines: DataFrame, warehouse: Warehouse, batch_id: int) -> DataFrame:
     """Upsert a batch of new and restated lines, numbered from 1, and return the fact.
 
-    The dimensions are written first, so that no reader ever meets a key without its member.
+    The dimensions are written first, so that no reader ever meets a key without its member. Only
+    the keys that the batch brings are checked, since it cannot disturb the others.
     """
-    steps = [partial(extend_dimension, lines, d, warehouse, batch_id) for d in DIMENSIONS]
+    before = {d: dimension_store(warehouse, d).last_batch() for d in DIMENSIONS}
+    steps = [partial(extend_dimension, lines, d, warehouse) for d in DIMENSIONS]
+    is_rebuilt = warehouse.has(FACT_TABLE)
+    if is_rebuilt:
+        steps.append(partial(extend_calendar, lines, warehouse))
     members = dict(zip(DIMENSIONS, in_parallel(warehouse.spark, *steps)))
-    table = fact_store(warehouse)
-    table.upsert(keyed_lines(lines, members), batch_id)
+    added = {d: rows.where(F.col("batch_id") > before[d]) for d, rows in members.items()}
+    _check_keys(lines.dropna(subset=FACT_KEY), added, warehouse)
+
+    table, keyed = fact_store(warehouse), keyed_lines(lines, members)
+    table.upsert(with_fact_columns(keyed) if is_rebuilt else keyed, batch_id)
+    return table.read()
+
 
-    fact = table.read()
+def _check_keys(
+    fact: DataFrame, members: Mapping[Dimension, DataFrame], warehouse: Warehouse
+) -> None:
     keys = {f"{d.table}_key": (rows, d.key) for d, rows in members.items()}
     results = checks.key_checks({**keys, "fact_key": (fact, FACT_KEY)})
     checks.record("load_checks", results, warehouse, strict=True)
-    return fact

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starwharf.plans.models import attribution, buyers, clusters, demand, lateness
+from starwharf.sources.star import Star
 from starwharf.sources.tables import read_table
 from starwharf.sources.warehouse import Warehouse
 
@@ -20,7 +21,7 @@ def shipping_days_attribution(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Estimate the days that each mode, destination and product adds to shipping."""
-    lines = read_table(spark, data_dir, "fact_lines")
+    lines = Star.at(spark, data_dir).fact
     return attribution.shipping_effects(lines, Warehouse.at(spark, output))
 
 

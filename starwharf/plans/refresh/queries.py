@@ -1,4 +1,4 @@
-"""End-to-end rebuilds over a data folder."""
+"""End-to-end rebuilds and updates over a data folder."""
 
 from __future__ import annotations
 
@@ -6,10 +6,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starwharf.plans.refresh import rebuild
+from starwharf.plans.refresh import rebuild, update
 from starwharf.sources.archive import restored_exports
+from starwharf.sources.inbox import arrival_batches
+from starwharf.sources.star import Star
 from starwharf.sources.tables import read_table
-from starwharf.sources.warehouse import Warehouse
+from starwharf.sources.warehouse import FACT_TABLE, Warehouse
 
 
 def warehouse_full_refresh(
@@ -29,3 +31,16 @@ def warehouse_resume_after_stop(
     rebuild.rebuild_from_raw(raw, warehouse, stop_after="dimensions")
     rebuild.rebuild_from_raw(raw, warehouse)
     return rebuild.table_inventory(warehouse)
+
+
+def warehouse_incremental_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 3
+) -> DataFrame:
+    """Build a warehouse once, keep it current load by load from the feed, and report on it."""
+    warehouse = Warehouse.at(spark, output)
+    if not warehouse.has(FACT_TABLE):
+        rebuild.rebuild_from_raw(read_table(spark, data_dir, "orders_raw"), warehouse)
+    feed = read_table(spark, data_dir, "order_feed")
+    for messages in arrival_batches(feed, "received_at", loads):
+        update.apply_feed(messages, warehouse)
+    return update.monthly_region_report(Star.built(warehouse))

@@ -12,15 +12,16 @@ Each measure turns the selected days into another set of days and sums the sales
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwharf.functions.literals import text_array
 from starwharf.functions.measures import total_sales
-from starwharf.functions.numbers import AMOUNT_TYPE, ratio
+from starwharf.functions.numbers import AMOUNT_TYPE, or_zero, ratio
 from starwharf.operators.calendar import calendar, span_of
+from starwharf.operators.running import running_totals
 from starwharf.plans.reporting.time_series import ROLLING_MONTHS, growth
 from starwharf.sources.star import Star
 from starwharf.storage import checkpoint
@@ -50,13 +51,7 @@ def time_measures(daily: DataFrame, selections: DataFrame, by: Sequence[str] = (
     return (
         needed.join(daily, "full_date", "inner" if by else "left")
         .groupBy(*names, *by)
-        .agg(
-            summed("selected").alias("total_sales"),
-            summed("year").alias("sales_ytd"),
-            summed("last_month").alias("sales_last_month"),
-            growth(summed("selected"), summed("last_month")).alias("sales_mom"),
-            ratio(F.sum(sales("rolling")), F.count(sales("rolling"))).alias("sales_rolling_avg"),
-        )
+        .agg(*_measures(summed, ratio(F.sum(sales("rolling")), F.count(sales("rolling")))))
     )
 
 
@@ -85,20 +80,90 @@ def for_periods(
         anchors[name] = F.when(day.between(first, last), F.lit(first).cast("date"))
 
     periods = F.map_from_arrays(text_array(anchors), F.array(*anchors.values()))
-    selections = (
+    spans = (
         calendar(daily, "full_date")
         .withColumn("age", days_from_end)
         .select(day, F.explode(periods).alias("period", "anchor"))
         .where(F.isnotnull("anchor"))
         .groupBy("period", "anchor")
-        .agg(
-            F.min(day).alias("period_start"),
-            F.max(day).alias("period_end"),
-            F.collect_list(day).alias("days"),
-        )
+        .agg(F.min(day).alias("period_start"), F.max(day).alias("period_end"))
         .drop("anchor")
     )
-    return time_measures(daily, selections)
+    return _from_running_sums(daily, spans)
+
+
+def for_chosen_ranges(star: Star, chosen: DataFrame) -> DataFrame:
+    """The time measures for each ``period_id`` from ``from_date`` to ``to_date``, null being open.
+
+    ``period_start`` and ``period_end`` are cut to the span of the fact. A range that has no day
+    within it has nulls throughout.
+    """
+    daily = checkpoint(star.lines("full_date").groupBy("full_date").agg(total_sales()))
+    span = span_of(daily, "full_date")
+    first, last = F.greatest("from_date", span.first), F.least("to_date", span.last)
+    spans = chosen.select("period_id", first.alias("period_start"), last.alias("period_end"))
+    measured = _from_running_sums(daily, spans.where("period_start <= period_end"))
+    return chosen.select("period_id").join(measured, "period_id", "left")
+
+
+def _from_running_sums(daily: DataFrame, spans: DataFrame) -> DataFrame:
+    """The measures from ``period_start`` to ``period_end``, both within the span of ``daily``.
+
+    A sum over consecutive days is the running sum at their end less that before their start, so
+    every period takes the same few lookups, however long it or the calendar is.
+    """
+    day, first, last = F.col("full_date"), F.col("period_start"), F.col("period_end")
+    days = calendar(daily, "full_date").select(day).join(daily, "full_date", "left")
+    amounts = {"sales": or_zero("total_sales"), "days": F.isnotnull("total_sales").cast("int")}
+    running = running_totals(days, amounts, [day], ranges=F.year(day))
+
+    def month_earlier(end: Column) -> Column:
+        return F.when(first < last, _months_before(end, 1)).otherwise(F.add_months(end, -1))
+
+    # Each stretch as the day before it and its last day. A period that starts on a month's last
+    # day has only that one day of the month, so it skips the rest of a longer month before.
+    stretches = [
+        ("selected", F.date_sub(first, 1), last),
+        ("year", F.date_sub(F.trunc(last, "year"), 1), last),
+        ("last_month", F.date_sub(F.add_months(first, -1), 1), F.add_months(first, -1)),
+        ("last_month", month_earlier(first), month_earlier(last)),
+        ("rolling", _months_before(last, ROLLING_MONTHS), last),
+    ]
+    lookups = [
+        F.struct(F.lit(use).alias("use"), F.lit(sign).alias("sign"), end.alias("full_date"))
+        for use, *ends in stretches
+        for sign, end in zip((-1, 1), ends)
+    ]
+
+    def over(use: str, amount: str) -> Column:
+        return F.sum(F.when(F.col("use") == use, F.col("sign") * F.col(f"running_{amount}")))
+
+    def summed(use: str) -> Column:
+        return F.when(over(use, "days") > 0, over(use, "sales")).cast(AMOUNT_TYPE)
+
+    # A day before the calendar finds no row, which is right: nothing had been sold by then.
+    return (
+        spans.select("*", F.inline(F.array(*lookups)))
+        .join(running, "full_date")
+        .groupBy(*spans.columns)
+        .agg(*_measures(summed, ratio(over("rolling", "sales"), over("rolling", "days"))))
+    )
+
+
+def _measures(summed: Callable[[str], Column], rolling_mean: Column) -> list[Column]:
+    return [
+        summed("selected").alias("total_sales"),
+        summed("year").alias("sales_ytd"),
+        summed("last_month").alias("sales_last_month"),
+        growth(summed("selected"), summed("last_month")).alias("sales_mom"),
+        rolling_mean.alias("sales_rolling_avg"),
+    ]
+
+
+def _months_before(day: Column, months: int) -> Column:
+    """The same day so many months earlier; from a month's last day, that month's last day."""
+    earlier = F.add_months(day, -months)
+    return F.when(day == F.last_day(day), F.last_day(earlier)).otherwise(earlier)
 
 
 def _days_per_use() -> Column:
@@ -111,12 +176,10 @@ def _days_per_use() -> Column:
         closes_month = (day == F.last_day(day)) & F.array_contains(days, F.date_sub(day, 1))
         return F.sequence(earlier, F.when(closes_month, F.last_day(earlier)).otherwise(earlier))
 
-    before = F.add_months(last, -ROLLING_MONTHS)
-    before = F.when(last == F.last_day(last), F.last_day(before)).otherwise(before)
     uses = {
         "selected": days,
         "year": F.sequence(F.trunc(last, "year"), last),
         "last_month": F.array_distinct(F.flatten(F.transform(days, month_earlier))),
-        "rolling": F.sequence(F.date_add(before, 1), last),
+        "rolling": F.sequence(F.date_add(_months_before(last, ROLLING_MONTHS), 1), last),
     }
     return F.map_from_arrays(text_array(uses), F.array(*uses.values()))

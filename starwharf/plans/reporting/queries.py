@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwharf.plans.reporting import cube, date_selections, pages, selection, slices, time_series
+from starwharf.plans.reporting.requests import answer_requests
 from starwharf.sources.star import Star
+from starwharf.sources.tables import read_table
 from starwharf.sources.warehouse import Warehouse
 
 
@@ -71,6 +73,17 @@ def measures_for_any_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def report_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every request in the table of report requests, totals included."""
+    return answer_requests(Star.at(spark, data_dir), read_table(spark, data_dir, "report_requests"))
+
+
+def report_period_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the time measures for every range of dates that a report has chosen."""
+    chosen = read_table(spark, data_dir, "report_periods")
+    return date_selections.for_chosen_ranges(Star.at(spark, data_dir), chosen)
+
+
 def measure_cube(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the main measures for every combination of the five report filters."""
     summary = cube.summary_cube(Star.at(spark, data_dir))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -11,8 +13,10 @@ from pyspark.sql import functions as F
 from starwharf.functions import measures as m
 from starwharf.functions.dates import CALENDAR_ATTRIBUTES
 from starwharf.functions.literals import is_one_of
+from starwharf.functions.numbers import or_zero, ratio
 from starwharf.operators.calendar import calendar
 from starwharf.operators.joins import join_null_safe
+from starwharf.operators.ranges import key_ranges
 from starwharf.operators.reshape import union_all
 from starwharf.plans.reporting.date_selections import TIME_MEASURES, time_measures
 from starwharf.sources.star import Star
@@ -26,6 +30,11 @@ MEASURES = (*AGGREGATES, *TIME_MEASURES, WORST_REGION)
 
 _DATE_COLUMNS = {*CALENDAR_ATTRIBUTES, "order_date"}
 
+# A filter on one of these selects stretches of time, and not the same days in every year.
+_DATE_ANCHORS = {"year", "date_key", "full_date", "order_date"}
+
+_PUNCTUALITY = ("on_time_orders", "late_orders", "on_time_rate", "late_rate", "status_colour")
+
 
 def evaluate(
     star: Star,
@@ -41,22 +50,30 @@ def evaluate(
     to a condition. Time measures keep the filters on labels but look beyond those on dates, so
     a period without lines has a row if one of them has a value there.
 
+    ``on_time_orders`` and ``late_orders`` set ``is_late`` themselves, in place of any filter or
+    group on it. The on-time rate still divides by the selected lines, so it may then exceed 1.
+
     With ``totals``, the columns of ``by`` are rolled up from the right and every measure is
-    computed anew at each level. ``rolled_up`` counts the columns that a row is a total over.
+    computed anew at each level. ``rolled_up`` counts the columns that a row is a total over, and
+    the grand total is there even without lines. A column of ``by`` that is named like a requested
+    measure is returned as ``line_<name>``.
     """
-    by, where = list(by), dict(where or {})
-    _validate(measures, by)
+    fields, where = list(by), dict(where or {})
+    _validate(measures, fields)
+    copies = {f"line_{name}": F.col(name) for name in fields if name in measures}
+    by = [f"line_{name}" if name in measures else name for name in fields]
     levels = [by[:kept] for kept in range(len(by) + 1)] if totals else [by]
+    if copies:
+        star = replace(star, fact=star.lines(*set(fields) & set(measures)).withColumns(copies))
 
     needed = [name for name in measures if name in AGGREGATES]
     if WORST_REGION in measures:
         needed += ["on_time_rate", "total_orders"]
-    aggregates = [AGGREGATES[name]() for name in dict.fromkeys(needed)]
-    lines = _filtered(star.lines(*by, *where), where)
-    if totals and by:
-        result = lines.rollup(*by).agg(F.bit_count(F.grouping_id()).alias("rolled_up"), *aggregates)
+    lines = _narrowed_to_dates(star, where).lines(*by, *where)
+    if "is_late" in (*by, *where) and set(needed) & set(_PUNCTUALITY):
+        result = _with_own_lateness(lines, where, levels, needed)
     else:
-        result = lines.groupBy(*by).agg(F.lit(0).alias("rolled_up"), *aggregates)
+        result = _aggregated(_filtered(lines, where), levels, needed)
 
     if over_time := [name for name in measures if name in TIME_MEASURES]:
         timed = _time_measures(star, by, where, levels).dropna(how="all", subset=over_time)
@@ -80,6 +97,56 @@ def _validate(measures: Sequence[str], by: Sequence[str]) -> None:
         raise ValueError(f"{WORST_REGION} compares regions, so group by order_region.")
 
 
+def _aggregated(lines: DataFrame, levels: Sequence[list[str]], names: Sequence[str]) -> DataFrame:
+    """The named aggregates at each level. The last level has all the grouping columns."""
+    by, aggregates = levels[-1], [AGGREGATES[name]() for name in dict.fromkeys(names)]
+    if len(levels) == 1:
+        return lines.groupBy(*by).agg(F.lit(0).alias("rolled_up"), *aggregates)
+    # Grouping sets give no row at all without lines, so the grand total is taken apart from them.
+    rolled_up = F.bit_count(F.grouping_id()).alias("rolled_up")
+    grouped = lines.groupingSets(levels[1:], *by).agg(rolled_up, *aggregates)
+    return union_all([grouped, lines.agg(F.lit(len(by)).alias("rolled_up"), *aggregates)])
+
+
+def _with_own_lateness(
+    lines: DataFrame, where: Mapping[str, Any], levels: Sequence[list[str]], names: Sequence[str]
+) -> DataFrame:
+    """Like :func:`_aggregated`, but the counts of on-time and late lines ignore ``is_late``."""
+    counts = _PUNCTUALITY[:2]
+    plain = ["line_count", *[name for name in names if name not in _PUNCTUALITY]]
+    selected = _aggregated(_filtered(lines, where), levels, plain)
+
+    others = {name: wanted for name, wanted in where.items() if name != "is_late"}
+    groups = [*[name for name in levels[-1] if name != "is_late"], "rolled_up"]
+    counted = _aggregated(_filtered(lines, others), levels, counts).groupBy(*groups)
+    counted = counted.agg(*[F.sum(name).alias(name) for name in counts])
+
+    rate = ratio(F.col("on_time_orders"), F.col("line_count"))
+    # A group without selected lines still has its counts, unless it would need a value of is_late.
+    how = "left" if "is_late" in levels[-1] else "full"
+    return join_null_safe(selected, counted, groups, how).withColumns(
+        {
+            **{name: AGGREGATES[name].or_empty() for name in plain},
+            "on_time_rate": rate,
+            "late_rate": 1 - or_zero(rate),
+            "status_colour": F.expr(m.colour_of("try_divide(on_time_orders, line_count)")),
+        }
+    )
+
+
+def _narrowed_to_dates(star: Star, where: Mapping[str, Any]) -> Star:
+    """Try the date filters on every day there is, and read only around the days that pass."""
+    on_dates = {name: wanted for name, wanted in where.items() if name in _DATE_COLUMNS}
+    if not _DATE_ANCHORS & on_dates.keys():
+        return star
+    day = F.expr(f"date_add(DATE '{date.min}', int(id))")
+    attributes = {name: derive(day) for name, derive in CALENDAR_ATTRIBUTES.items()}
+    days = star.fact.sparkSession.range(date.max.toordinal())
+    passing = _filtered(days.withColumns({**attributes, "order_date": day}), on_dates)
+    ranges = key_ranges(passing, "id")
+    return star.ordered_within([tuple(date.min + timedelta(n) for n in ends) for ends in ranges])
+
+
 def _filtered(rows: DataFrame, where: Mapping[str, Any]) -> DataFrame:
     for name, wanted in where.items():
         column = F.col(name)

@@ -230,4 +230,9 @@ INPUT_SCHEMAS = {
         product_name string, category_name string, department_name string
     """,
     "dim_geography": "geo_key bigint, market string, order_region string, order_country string",
+    "report_requests": """
+        request_id bigint, measures array<string>, group_by array<string>,
+        filters array<struct<field string, allowed array<string>>>, from_date date, to_date date
+    """,
+    "report_periods": "period_id bigint, from_date date, to_date date",
 }

@@ -3,30 +3,29 @@
 Every reader gives one row per record: ``file_name``, the declared raw columns, and ``problem``,
 which is null for a sound record. A record with a problem also keeps its whole text in ``record``.
 
-Files are cut into records here and not by ``spark.read.csv``. With line breaks inside quotes, that
-source reads a file of any size in one task, and it rewrites or keeps stray carriage returns when
-LF and CRLF endings are mixed.
+Files are cut into records by :mod:`records` and not by ``spark.read.csv``. With line breaks inside
+quotes, that source reads a file of any size in one task, an unclosed quote swallows the rest of
+the file, and mixed LF and CRLF endings do not stay exact.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwharf.functions import csv_text
-from starwharf.operators.sizing import estimated_bytes, packed
+from starwharf.operators.sizing import estimated_bytes
 from starwharf.schemas import RAW_COLUMNS, RAW_SCHEMA
 from starwharf.sources.inbox import watch_folder
-from starwharf.sources.large_exports import records_from_lines
+from starwharf.sources.records import record_batches
 
-# Files up to this size are read by one task each, without a shuffle. Larger ones are split.
+# A larger plain file is shared among tasks in ranges of this size. No result depends on it.
 LARGE_FILE_BYTES = 32 * 2**20
 
 WRONG_FIELD_COUNT = "wrong_field_count"
 HEADER_COLLISION = "header_collision"
+BROKEN_RECORD = "broken_record"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _PARSER_FIELDS = 20_000
@@ -55,7 +54,7 @@ def read_by_header(
     values = F.transform(layout.positions, lambda at: csv_text.field_value(F.get(fields, at)))
     columns = [f"values[{index}] AS {name}" for index, name in enumerate(RAW_COLUMNS)]
     return (
-        _records(spark, folder, large_file_bytes)
+        _folder_records(spark, folder, large_file_bytes)
         .withColumn("fields", csv_text.fields(F.col("record")))
         .select(_file_name(), values.alias("values"), *_verdict(problem), "layout.clean_header")
         .selectExpr("file_name", *columns, "problem", "record", "clean_header")
@@ -69,40 +68,25 @@ def read_by_position(
 
     An unquoted empty field is null and a quoted one is the empty string.
     """
-    return _by_position(_records(spark, folder, large_file_bytes))
-
+    return _by_position(_folder_records(spark, folder, large_file_bytes))
 
-def stream_by_position(
-    spark: SparkSession, folder: str, large_file_bytes: int = LARGE_FILE_BYTES
-) -> DataFrame:
-    """:func:`read_by_position` as a stream over the files that arrive in ``folder``.
 
-    Splitting a file takes windows, which a stream cannot run. A large file therefore comes as one
-    row with its path in ``large_file``, for :func:`expand_large_files` to read in the micro-batch.
-    """
-    files = watch_folder(spark, _FILE_SCHEMA).format("binaryFile").load(folder)
-    is_large = F.col("length") > large_file_bytes
-    return _by_position(_records_from_content(files.where(~is_large))).unionByName(
-        files.where(is_large).select(F.col("path").alias("large_file")), allowMissingColumns=True
-    )
+def files_by_position(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """:func:`read_by_position` for files listed by ``path`` and ``length``."""
+    total_bytes = files.agg(F.sum("length")).first()[0] or 0
+    return _by_position(_records(files, total_bytes, large_file_bytes))
 
 
-def expand_large_files(batch: DataFrame) -> DataFrame:
-    """Replace the rows that stand for large files in a micro-batch by the files' records."""
-    records = batch.where("large_file IS NULL").drop("large_file")
-    # These are no more paths than Spark has listed for the batch itself.
-    announced = batch.select("large_file").dropna().collect()
-    if not announced:
-        return records
-    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in announced]
-    lines = batch.sparkSession.read.text(paths, lineSep="\n")
-    return records.unionByName(_by_position(records_from_lines(lines)))
+def arriving_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the ``path`` and ``length`` of each file that arrives in ``folder``."""
+    return _listing(watch_folder(spark, _FILE_SCHEMA).format("binaryFile").load(folder))
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The exports in a folder as ``(file_name, received_at, content)``, like their archive."""
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The exports in a folder as ``(file_name, received_at, path)``."""
+    path = "_metadata.file_path"
     return _export_files(spark, folder).select(
-        _file_name("_metadata.file_path"), F.col("modificationTime").alias("received_at"), "content"
+        _file_name(path), F.col("modificationTime").alias("received_at"), F.col(path).alias("path")
     )
 
 
@@ -115,28 +99,23 @@ def _export_files(spark: SparkSession, folder: str) -> DataFrame:
         raise
 
 
-def _records(spark: SparkSession, folder: str, large_file_bytes: int) -> DataFrame:
-    """The ``(path, layout, record)`` rows of all files in a folder."""
+def _listing(files: DataFrame) -> DataFrame:
+    return files.select(F.col("_metadata.file_path").alias("path"), "length")
+
+
+def _folder_records(spark: SparkSession, folder: str, large_file_bytes: int) -> DataFrame:
     files = _export_files(spark, folder)
-    is_large, folder_bytes = F.col("length") > large_file_bytes, estimated_bytes(files)
-    records = packed(_records_from_content(files.where(~is_large)), folder_bytes)
-    if folder_bytes <= large_file_bytes or packed(files.where(is_large), folder_bytes).isEmpty():
-        return records
-    lines = spark.read.text(folder, lineSep="\n")
-    large = records_from_lines(lines.where(F.col("_metadata.file_size") > large_file_bytes))
-    return records.unionByName(large)
+    return _records(_listing(files), estimated_bytes(files), large_file_bytes)
 
 
-def _records_from_content(files: DataFrame) -> DataFrame:
-    records = F.col("records")
+def _records(files: DataFrame, total_bytes: int, large_file_bytes: int) -> DataFrame:
+    """The ``(path, layout, record, is_broken)`` rows of the listed files."""
     return (
-        files.select(
-            F.col("_metadata.file_path").alias("path"),
-            csv_text.records(csv_text.decode(F.col("content"))).alias("records"),
-        )
-        .withColumn("names", csv_text.header_names(F.get(records, 0)))
+        record_batches(files, total_bytes, large_file_bytes)
+        .withColumn("names", csv_text.header_names(F.col("header")))
         .withColumn("layout", csv_text.layout(F.col("names")))
-        .select("path", "layout", F.explode(csv_text.after_header(records)).alias("record"))
+        .select("path", "layout", F.inline(F.arrays_zip("records", "is_broken")))
+        .toDF("path", "layout", "record", "is_broken")
     )
 
 
@@ -144,16 +123,17 @@ def _by_position(records: DataFrame) -> DataFrame:
     # The parser fails beyond its limit of fields, so such a record is swapped for a short bad one.
     text = F.col("record")
     is_short = F.octet_length(text) < _PARSER_FIELDS
-    fits = is_short | (F.size(csv_text.fields(text)) < _PARSER_FIELDS)
+    fits = ~F.col("is_broken") & (is_short | (F.size(csv_text.fields(text)) < _PARSER_FIELDS))
     row = F.from_csv(
         F.when(fits, text).otherwise(","), f"{RAW_SCHEMA}, malformed string", _PARSER_OPTIONS
     )
     problem = F.when(F.isnotnull("malformed"), WRONG_FIELD_COUNT)
-    parsed = records.select("path", "record", F.inline(F.array(row)))
+    parsed = records.select("path", "record", "is_broken", F.inline(F.array(row)))
     return parsed.select(_file_name(), *RAW_COLUMNS, *_verdict(problem))
 
 
 def _verdict(problem: Column) -> list[Column]:
+    problem = F.when(F.col("is_broken"), BROKEN_RECORD).otherwise(problem)
     return [problem.alias("problem"), F.when(problem.isNotNull(), F.col("record")).alias("record")]
 
 

@@ -21,8 +21,8 @@ def watch_folder(spark: SparkSession, schema: StructType | str) -> DataStreamRea
 def arrival_batches(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
     """Cut ``rows`` into ``count`` equally long stretches of ``arrival`` days, earliest first.
 
-    Every row is in exactly one batch; those without an arrival are in the last. The cuts depend
-    on the data alone, so a restarted job sees the same batches.
+    Every row is in exactly one batch; those without an arrival are in the last. The cuts move
+    with the data and the count, so a job must record which rows it took, not how many batches.
     """
     arrived = F.col(arrival)
     first, last = rows.agg(F.min(arrived).cast("date"), F.max(arrived).cast("date")).first()

@@ -8,6 +8,7 @@ ids ascend from 0, the first batch fixes the columns, and a table has one writer
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
@@ -43,18 +44,27 @@ class _Progress:
     snapshot: str | None = None
     schema: dict[str, Any] | None = None
 
-    @property
-    def pending(self) -> Sequence[int]:
-        """The batches that lie over the snapshot, or over the first batch while there is none."""
-        return self.batches if self.snapshot else self.batches[1:]
 
+class BatchTable(ABC):
+    """Writing batches, keeping track of them and folding them, which both kinds do alike.
 
-class _BatchTable:
-    """Writing batches and keeping track of them, which both kinds of table do alike."""
+    A table with a ``key`` is folded into a snapshot from time to time, sorted by that key. A
+    ``base`` is a table stored elsewhere that serves as batch 0.
+    """
+
+    version: Sequence[str] = ()
 
-    def __init__(self, warehouse: Warehouse, table: str) -> None:
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        table: str,
+        key: Sequence[str] = (),
+        base: DataFrame | None = None,
+    ) -> None:
         self.spark = warehouse.spark
         self.path = warehouse.path(table)
+        self.key = list(key)
+        self.base = base
 
     def exists(self) -> bool:
         """Whether the table has taken a batch, even an empty one."""
@@ -62,15 +72,71 @@ class _BatchTable:
 
     def is_applied(self, batch_id: int) -> bool:
         """Whether the table has taken this batch or a later one."""
-        return batch_id <= self._progress().last_batch
+        return batch_id <= self.last_batch()
+
+    def last_batch(self) -> int:
+        """The id of the latest batch, -1 before the first."""
+        return self._progress().last_batch
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that an applied batch brought."""
+        return self._scan(self._progress(), [batch_id]).drop("batch_id", "_kept")
+
+    def folders(self) -> tuple[str | None, list[str]]:
+        """The folder of the snapshot, if there is one, and those of the batches since."""
+        progress = self._progress()
+        snapshot = progress.snapshot and f"{self.path}/{progress.snapshot}"
+        return snapshot, [f"{self.path}/batch_id={batch_id}" for batch_id in progress.batches]
+
+    def compact(self) -> str:
+        """Fold all batches into one snapshot for any Parquet reader, and return its folder."""
+        progress = self._progress()
+        # The snapshot that is being read must not be the one that is replaced.
+        spare = "snapshot-b" if progress.snapshot == "snapshot-a" else "snapshot-a"
+        folder = f"{self.path}/{spare}"
+        ordered = self._current(progress).orderBy(*self.key, "batch_id")
+        ordered.write.mode("overwrite").parquet(folder)
+        self._advance(progress, snapshot=spare, batches=[])
+        return folder
+
+    @abstractmethod
+    def _current(self, progress: _Progress) -> DataFrame:
+        """The rows that the layers add up to."""
+
+    def _pending(self, progress: _Progress) -> Sequence[int]:
+        """The batches that lie over the snapshot, the base or else the first batch."""
+        return progress.batches[0 if progress.snapshot or self.base is not None else 1 :]
+
+    def _layers(self, progress: _Progress) -> list[DataFrame]:
+        """What the table started from and, if there are any, the changes since."""
+        if progress.snapshot:
+            stored = self.spark.read.parquet(f"{self.path}/{progress.snapshot}")
+        elif self.base is not None:
+            stored = self.base.withColumn("batch_id", F.lit(0).cast("long"))
+        else:
+            stored = self._scan(progress, progress.batches[:1])
+        pending = self._pending(progress)
+        return [stored, self._scan(progress, pending)] if pending else [stored]
+
+    def _needs_compacting(self, progress: _Progress) -> bool:
+        batches = len(progress.batches)
+        if not self.key or batches < COMPACT_AFTER_BATCHES:
+            return False
+        stored, pending = map(estimated_bytes, self._layers(progress))
+        return pending >= COMPACT_AFTER_SHARE * stored or batches >= MOST_PENDING_BATCHES
 
-    def _write(self, rows: DataFrame, batch_id: int) -> _Progress:
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
         progress = self._progress()
         if batch_id <= progress.last_batch:
-            return progress
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+            return
+        if self.base is not None:
+            rows = rows.select(*[F.col(name).cast(kind) for name, kind in self.base.dtypes])
+        ordered = rows.sortWithinPartitions(*self.key) if self.key else rows
+        ordered.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
         batches, schema = [*progress.batches, batch_id], progress.schema or rows.schema.jsonValue()
-        return self._advance(progress, last_batch=batch_id, batches=batches, schema=schema)
+        progress = self._advance(progress, last_batch=batch_id, batches=batches, schema=schema)
+        if self._needs_compacting(progress):
+            self.compact()
 
     def _scan(self, progress: _Progress, batches: Sequence[int]) -> DataFrame:
         if not batches:
@@ -82,7 +148,8 @@ class _BatchTable:
     def _progress(self) -> _Progress:
         notes = [storage.read_note(self.spark, self._note_path(turn)) for turn in (0, 1)]
         found = [_Progress(**note) for note in notes if note]
-        return max(found, key=lambda progress: progress.sequence, default=_Progress())
+        untouched = _Progress(last_batch=-1 if self.base is None else 0)
+        return max(found, key=lambda progress: progress.sequence, default=untouched)
 
     def _advance(self, progress: _Progress, **changes: Any) -> _Progress:
         progress = replace(progress, sequence=progress.sequence + 1, **changes)
@@ -94,7 +161,7 @@ class _BatchTable:
         return f"{self.path}/_progress-{sequence % 2}.json"
 
 
-class AppendTable(_BatchTable):
+class AppendTable(BatchTable):
     """A table that only grows."""
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
@@ -103,11 +170,13 @@ class AppendTable(_BatchTable):
 
     def read(self) -> DataFrame:
         """All rows, with the ``batch_id`` that brought them."""
-        progress = self._progress()
-        return self._scan(progress, progress.batches)
+        return self._current(self._progress())
+
+    def _current(self, progress: _Progress) -> DataFrame:
+        return union_all(self._layers(progress))
 
 
-class UpsertTable(_BatchTable):
+class UpsertTable(BatchTable):
     """A table with one row per ``key``, in which a batch costs what it changes.
 
     Corrections reach lines of any age, so rewriting the partitions that a batch touches would
@@ -119,10 +188,15 @@ class UpsertTable(_BatchTable):
     """
 
     def __init__(
-        self, warehouse: Warehouse, table: str, key: Sequence[str], version: Sequence[str] = ()
+        self,
+        warehouse: Warehouse,
+        table: str,
+        key: Sequence[str],
+        version: Sequence[str] = (),
+        base: DataFrame | None = None,
     ) -> None:
-        super().__init__(warehouse, table)
-        self.key = list(key)
+        marked = None if base is None else base.withColumn("_kept", F.lit(True))
+        super().__init__(warehouse, table, key, marked)
         self.version = list(version)
 
     def upsert(self, changes: DataFrame, batch_id: int, keep: Column | None = None) -> None:
@@ -130,9 +204,7 @@ class UpsertTable(_BatchTable):
 
         A row for which ``keep`` is not true takes its key out of the table instead.
         """
-        marked = changes.withColumn("_kept", F.lit(True) if keep is None else keep)
-        if self._needs_compacting(self._write(marked, batch_id)):
-            self.compact()
+        self._write(changes.withColumn("_kept", F.lit(True) if keep is None else keep), batch_id)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -143,40 +215,16 @@ class UpsertTable(_BatchTable):
         versions = pick(union_all(self._layers(self._progress())))
         return self._newest(versions).where("_kept").drop("batch_id", "_kept")
 
-    def compact(self) -> str:
-        """Fold all batches into one snapshot for any Parquet reader, and return its folder."""
-        progress = self._progress()
-        # The snapshot that is being read must not be the one that is replaced.
-        spare = "snapshot-b" if progress.snapshot == "snapshot-a" else "snapshot-a"
-        folder = f"{self.path}/{spare}"
-        self._current(progress).write.mode("overwrite").parquet(folder)
-        self._advance(progress, snapshot=spare, batches=[])
-        return folder
-
-    def _needs_compacting(self, progress: _Progress) -> bool:
-        batches = len(progress.batches)
-        if batches < COMPACT_AFTER_BATCHES:
-            return False
-        stored, pending = map(estimated_bytes, self._layers(progress))
-        return pending >= COMPACT_AFTER_SHARE * stored or batches >= MOST_PENDING_BATCHES
-
-    def _layers(self, progress: _Progress) -> list[DataFrame]:
-        """The snapshot and, if there are any, the changes since."""
-        if progress.snapshot:
-            stored = self.spark.read.parquet(f"{self.path}/{progress.snapshot}")
-        else:
-            stored = self._scan(progress, progress.batches[:1])
-        return [stored, self._scan(progress, progress.pending)] if progress.pending else [stored]
-
     def _current(self, progress: _Progress) -> DataFrame:
-        if not progress.pending:
+        pending = self._pending(progress)
+        if not pending:
             return self._layers(progress)[0].where("_kept")
         stored, changes = self._layers(progress)
         keys = changes.select(*self.key)
         if self.version:
             rivals = stored.dropna(how="all", subset=self.version)
             changes = changes.unionByName(join_null_safe(rivals, keys, self.key, "semi"))
-        if self.version or len(progress.pending) > 1:
+        if self.version or len(pending) > 1:
             changes = self._newest(changes)
         return join_null_safe(stored, keys, self.key, "anti").unionByName(changes).where("_kept")
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from starwharf.functions.dates import CALENDAR_ATTRIBUTES, day_of_key
 from starwharf.functions.line_facts import derived_columns
 from starwharf.operators.joins import look_up
 from starwharf.schemas import DIMENSIONS, Dimension
+from starwharf.sources.increments import dimension_store, fact_store
 from starwharf.sources.tables import read_table
 from starwharf.sources.warehouse import FACT_PARTITION, FACT_TABLE, Warehouse, dimension_table
 
@@ -30,9 +32,14 @@ class Star:
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> Star:
-        """The star in a folder, which is either a rebuilt warehouse or a data folder."""
+        """The current star of a rebuilt warehouse, a star load's output or a data folder."""
         warehouse = Warehouse(spark, folder)
-        return cls.built(warehouse) if warehouse.has(FACT_TABLE) else cls.stored(spark, folder)
+        if warehouse.has(FACT_TABLE):
+            return cls.built(warehouse)
+        if not (loaded := fact_store(warehouse)).exists():
+            return cls.stored(spark, folder)
+        fact = loaded.read().withColumns(derived_columns())
+        return cls(fact, lambda kind: dimension_store(warehouse, kind).read().drop("batch_id"))
 
     @classmethod
     def stored(cls, spark: SparkSession, data_dir: str) -> Star:
@@ -42,7 +49,7 @@ class Star:
 
     @classmethod
     def built(cls, warehouse: Warehouse) -> Star:
-        """The star that a rebuild wrote to the gold layer of a warehouse.
+        """The star that a rebuild wrote to the gold layer of a warehouse, with all loads since.
 
         A rebuild numbers the members anew and writes the fact last. A dimension that is newer than
         the fact would give its lines the wrong labels, and is refused.
@@ -52,15 +59,35 @@ class Star:
             table = dimension_table(dimension)
             if warehouse.completed_at(table) > warehouse.completed_at(FACT_TABLE):
                 raise IncompleteTableError(f"{table} is newer than the fact; finish the rebuild.")
-            return warehouse.read(table)
+            return dimension_store(warehouse, dimension).read().drop("batch_id")
 
+        if not warehouse.has(FACT_TABLE):
+            raise IncompleteTableError(f"No complete table at {warehouse.path(FACT_TABLE)}.")
         fact = (
-            warehouse.read(FACT_TABLE)
+            fact_store(warehouse)
+            .read()
             .withColumnRenamed(FACT_PARTITION, "year")
             .withColumn("order_date", day_of_key("date_key"))
         )
         return cls(fact, members)
 
+    def ordered_within(self, ranges: Sequence[tuple[date, date]]) -> Star:
+        """The star with only the lines ordered in these ranges of days, ends included.
+
+        The ranges are stated in the columns that the fact stores, so that they reach its scan.
+        """
+
+        def within(column: str, literal: Callable[[date], object]) -> str:
+            tests = [f"{column} >= {literal(a)} AND {column} <= {literal(b)}" for a, b in ranges]
+            return " OR ".join(dict.fromkeys(tests)) or "false"
+
+        if "date_key" in self.fact.columns:
+            in_years = self.fact.where(within("year", lambda day: day.year))
+            fact = in_years.where(within("date_key", lambda day: int(f"{day:%Y%m%d}")))
+        else:
+            fact = self.fact.where(within("order_date", lambda day: f"DATE '{day}'"))
+        return replace(self, fact=fact)
+
     def lines(self, *columns: str, matched_only: bool = False) -> DataFrame:
         """The fact with the named dimension and calendar columns added.
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+from starwharf.functions.literals import quoted
 from starwharf.schemas import DIMENSIONS
+from starwharf.sources.increments import calendar_store, clean_store, dimension_store, fact_store
 from starwharf.sources.warehouse import (
     CALENDAR_TABLE,
     CLEAN_TABLE,
@@ -21,12 +25,19 @@ VIEWS = {
     "gold.fact_sales": FACT_TABLE,
 }
 
+_STORES = {
+    CLEAN_TABLE: clean_store,
+    **{dimension_table(d): partial(dimension_store, dimension=d) for d in DIMENSIONS},
+    CALENDAR_TABLE: calendar_store,
+    FACT_TABLE: fact_store,
+}
+
 
 def publish(warehouse: Warehouse) -> list[str]:
     """Enter the complete tables of the three layers in the session's catalog; return their names.
 
     They are views, so neither publishing again nor dropping one can touch any data. Spark refuses
-    to put a view in the place of someone else's table.
+    to put a view in the place of someone else's table. Publish again to see later loads.
     """
     spark = warehouse.spark
     root = qualified(spark, warehouse.root)
@@ -35,6 +46,31 @@ def publish(warehouse: Warehouse) -> list[str]:
         layer = view.partition(".")[0]
         home = f"{root}/schemas/{layer}"
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION {{home}}", home=home)
-        files = f"{root}/{table}".replace("`", "``")
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{files}`")
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_current_rows(warehouse, table)}")
     return list(complete)
+
+
+def _current_rows(warehouse: Warehouse, table: str) -> str:
+    """A query for a rebuilt table with the changes of all later loads laid over it."""
+    columns = ", ".join(warehouse.read(table).columns)
+
+    def files(folder: str) -> str:
+        return f"parquet.{quoted(qualified(warehouse.spark, folder))}"
+
+    store = _STORES[table](warehouse) if table in _STORES and warehouse.has(FACT_TABLE) else None
+    snapshot, batches = store.folders() if store else (None, [])
+    stored = f"SELECT {columns} FROM {files(snapshot or warehouse.path(table))}"
+    if not batches:
+        return stored
+    changes = [f"SELECT *, {n} AS batch FROM {files(folder)}" for n, folder in enumerate(batches)]
+    (key,) = store.key
+    newest_first = ", ".join(f"{name} DESC" for name in (*store.version, "batch"))
+    return f"""
+        WITH changes AS ({" UNION ALL ".join(changes)}),
+        ranked AS (
+            SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {newest_first}) AS age
+            FROM changes
+        )
+        {stored} ANTI JOIN changes USING ({key})
+        UNION ALL SELECT {columns} FROM ranked WHERE age = 1
+    """

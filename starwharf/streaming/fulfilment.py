@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwharf import storage
@@ -13,6 +13,7 @@ from starwharf.functions.measures import late_lines, line_count, total_sales
 from starwharf.functions.raw_text import clean_column, sources_of
 from starwharf.operators.dedup import first_per_key
 from starwharf.operators.joins import look_up
+from starwharf.operators.ranges import near_keys
 from starwharf.schemas import FEED_VERSION
 from starwharf.sources.sinks import UpsertTable
 from starwharf.sources.warehouse import Warehouse
@@ -25,7 +26,8 @@ class OrderProgress(StreamJob):
     """The state of every order, over the newest version of each of its lines.
 
     Lines are kept as rows of a table and not as a list in the order's state, so an order of any
-    length is spread over many tasks. Only the orders named in a batch are counted again.
+    length is spread over many tasks. Only the orders named in a batch are counted again, from
+    the stretches of that table, which is sorted by order, that they lie in.
     """
 
     name = "order_progress"
@@ -61,8 +63,11 @@ class OrderProgress(StreamJob):
         return self.orders.read()
 
     def _progress_of(self, orders: DataFrame) -> DataFrame:
+        is_near = near_keys(orders, "order_id")
+
         def of_these_orders(lines: DataFrame) -> DataFrame:
-            return look_up(lines, [(orders, ["order_id"])], spread_by="order_item_id", how="inner")
+            near = lines.where(is_near)
+            return look_up(near, [(orders, ["order_id"])], spread_by="order_item_id", how="inner")
 
         return (
             self.lines.read_part(of_these_orders)
@@ -118,7 +123,8 @@ class OverdueLines(StreamJob):
         )
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        with storage.cached(changes) as lines:
+        # Unlike a cache, a written table is never computed twice, which would reopen the state.
+        with storage.staged(changes, "changed-lines") as lines:
             today = self._today(lines, batch_id)
             # Messages without a line id move the clock and nothing else.
             self._judge(lines.dropna(subset="order_item_id").drop("last_sent_on"), today, batch_id)
@@ -132,9 +138,10 @@ class OverdueLines(StreamJob):
         if self.watched.exists():
             fallen_due = self.watched.read().where(is_past_due)
             lines = lines.unionByName(fallen_due.join(lines, "order_item_id", "anti"))
+        is_near = near_keys(lines, "order_item_id")
         # Alerts go first: if the job stops between the two, the watch list still has its lines.
-        self.alerts.upsert(lines, batch_id, keep=is_unmet & is_past_due)
-        self.watched.upsert(lines, batch_id, keep=is_unmet & ~is_past_due)
+        _update(self.alerts, lines, is_unmet & is_past_due, is_near, batch_id)
+        _update(self.watched, lines, is_unmet & ~is_past_due, is_near, batch_id)
 
     def _today(self, changes: DataFrame, batch_id: int) -> date:
         """Advance the clock by this batch. It is noted per batch, so a repeat sees the same day."""
@@ -144,3 +151,15 @@ class OverdueLines(StreamJob):
         today = changes.agg(newest).first()[0]
         storage.write_note(spark, f"{folder}/{batch_id}.json", {"today": today})
         return today
+
+
+def _update(
+    table: UpsertTable, lines: DataFrame, belongs: Column, is_near: Column, batch_id: int
+) -> None:
+    """Write the lines that belong in a table, and take out those of the others that it holds."""
+    belongs = belongs.eqNullSafe(True)
+    changes = lines.where(belongs)
+    if table.exists():
+        held = table.read_part(lambda stored: stored.where(is_near))
+        changes = changes.unionByName(lines.where(~belongs).join(held, table.key, "semi"))
+    table.upsert(changes, batch_id, keep=belongs)

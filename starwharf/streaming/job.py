@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starwharf import storage
+from starwharf.operators.reshape import union_all
 from starwharf.session import default_settings, is_single_machine
 from starwharf.sources.inbox import watch_folder
 from starwharf.sources.sinks import AppendTable
@@ -36,7 +37,7 @@ class StreamJob(ABC):
     """
 
     name: ClassVar[str]
-    # The columns that the job needs of its source.
+    # The columns that the job needs of its source, and an id that tells its rows apart.
     reads: ClassVar[Sequence[str]] = ("*",)
     settings: ClassVar[Mapping[str, str]] = {}
 
@@ -82,15 +83,17 @@ class StreamJob(ABC):
     def replay(self, deliveries: Sequence[DataFrame]) -> DataFrame:
         """Feed stored rows to the job, which stops after each delivery, and return the result.
 
-        Deliveries that an earlier call made are not made again.
+        The inbox keeps what was delivered. If it holds anything, the rows that it lacks make up
+        one further delivery, so the input may have grown or be cut differently since.
         """
         inbox = AppendTable(self.warehouse, f"inbox/{self.name}")
-        for number, delivery in enumerate(deliveries):
-            if number == len(deliveries) - 1 or not inbox.is_applied(number):
-                rows = delivery.select(*self.reads)
-                inbox.append(rows, number)
-                watched = watch_folder(self.warehouse.spark, rows.schema)
-                self.catch_up(watched.parquet(inbox.path, recursiveFileLookup=True))
+        due = [delivery.select(*self.reads) for delivery in deliveries]
+        if inbox.exists():
+            due = [union_all(due).exceptAll(inbox.read().drop("batch_id"))]
+        for rows in due:
+            inbox.append(rows, inbox.last_batch() + 1)
+            watched = watch_folder(self.warehouse.spark, rows.schema)
+            self.catch_up(watched.parquet(inbox.path, recursiveFileLookup=True))
         return self.read()
 
     def _tuned(self) -> AbstractContextManager[None]:

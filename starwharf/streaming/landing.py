@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwharf.operators.ranges import near_keys
 from starwharf.operators.reshape import union_all
-from starwharf.operators.sizing import estimated_bytes, packed
 from starwharf.plans.bronze.load import rejected, sound
 from starwharf.session import in_parallel
-from starwharf.sources.exports import expand_large_files
+from starwharf.sources.exports import LARGE_FILE_BYTES, files_by_position
 from starwharf.sources.sinks import AppendTable
 from starwharf.sources.warehouse import Warehouse
 from starwharf.storage import cached
@@ -17,12 +17,13 @@ from starwharf.streaming.job import StreamJob
 
 
 class ExportLanding(StreamJob):
-    """Append the records of ``exports.stream_by_position`` to the raw layer or to quarantine."""
+    """Append the records of ``exports.arriving_files`` to the raw layer or to quarantine."""
 
     name = "export_landing"
 
-    def __init__(self, warehouse: Warehouse) -> None:
+    def __init__(self, warehouse: Warehouse, large_file_bytes: int = LARGE_FILE_BYTES) -> None:
         super().__init__(warehouse)
+        self.large_file_bytes = large_file_bytes
         self.landed = AppendTable(warehouse, "landing/orders_raw")
         self.quarantine = AppendTable(warehouse, "landing/quarantine")
 
@@ -30,8 +31,7 @@ class ExportLanding(StreamJob):
         return source
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        with cached(packed(changes, estimated_bytes(changes))) as batch:
-            records = expand_large_files(batch)
+        with cached(files_by_position(changes, self.large_file_bytes)) as records:
             raw = sound(records).drop("problem", "record")
             in_parallel(
                 records.sparkSession,
@@ -56,8 +56,8 @@ class FeedDedup(StreamJob):
     """Keep the first copy of each feed message.
 
     Copies may come any time later, so a state store would have to hold every id for ever. The
-    output table holds them already, and a batch is checked against that instead. Its id range
-    lets Parquet skip the files of other batches.
+    output table holds them already, and a batch is checked against that instead. The table is
+    sorted by id, so a batch reads only the stretches that its own ids lie in.
     """
 
     name = "feed_dedup"
@@ -65,7 +65,7 @@ class FeedDedup(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.messages = AppendTable(warehouse, "feed/messages")
+        self.messages = AppendTable(warehouse, "feed/messages", ["feed_id"])
 
     def transform(self, source: DataFrame) -> DataFrame:
         return source.select(*self.reads)
@@ -74,8 +74,7 @@ class FeedDedup(StreamJob):
         # Copies are identical, so they collapse within each task before the shuffle.
         new = changes.distinct()
         if self.messages.exists():
-            lowest, highest = changes.agg(F.min("feed_id"), F.max("feed_id")).first()
-            earlier = self.messages.read().where(F.col("feed_id").between(lowest, highest))
+            earlier = self.messages.read().where(near_keys(changes, "feed_id"))
             # Narrowed to the ids of a small batch first, the history stays out of the shuffle.
             new = new.join(earlier.join(new, "feed_id", "semi"), "feed_id", "anti")
         self.messages.append(new, batch_id)

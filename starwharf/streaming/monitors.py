@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from starwharf.functions import measures as m
 from starwharf.functions.line_facts import is_late
 from starwharf.functions.raw_text import clean_column, sources_of
+from starwharf.operators.sizing import fits_broadcast
 from starwharf.schemas import GEOGRAPHY
 from starwharf.sources.sinks import UpsertTable
 from starwharf.sources.warehouse import Warehouse
 from starwharf.streaming.job import StreamJob
 
+_PUNCTUALITY = ("order_item_id", "days_ship_real", "days_ship_sched")
+
+# A stream cannot count its keys first, so with a large dimension every key gets this many shares.
+_SHARES_PER_KEY = 64
+
 
 class Monitor(StreamJob):
     """A streaming aggregate whose changed groups are upserted."""
@@ -39,7 +45,7 @@ class DailySales(Monitor):
 
     name = "daily_sales"
     key = ("order_date", "market")
-    reads = (*key, "sales", "profit", "quantity", "days_ship_real", "days_ship_sched")
+    reads = (*_PUNCTUALITY, *key, "sales", "profit", "quantity")
 
     def transform(self, source: DataFrame) -> DataFrame:
         return (
@@ -54,18 +60,22 @@ class RegionOnTime(Monitor):
 
     name = "region_on_time"
     key = ("window_start", "order_region")
-    reads = ("order_date", GEOGRAPHY.key, "days_ship_real", "days_ship_sched")
+    reads = (*_PUNCTUALITY, "order_date", GEOGRAPHY.key)
 
     def __init__(self, warehouse: Warehouse, geography: DataFrame) -> None:
         super().__init__(warehouse)
-        self.regions = geography.select(GEOGRAPHY.key, "order_region")
+        regions = geography.select(GEOGRAPHY.key, "order_region")
+        self.shares = 1 if fits_broadcast(regions) else _SHARES_PER_KEY
+        salted = regions.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.shares - 1))))
+        self.regions = F.broadcast(salted) if self.shares == 1 else salted
 
     def transform(self, source: DataFrame) -> DataFrame:
         # Windows count from 1 January 1970, a Thursday; four days on is a Monday.
         ordered_at = F.col("order_date").cast("timestamp_ntz")
         window = F.window(ordered_at, "28 days", slideDuration="7 days", startTime="4 days")
         return (
-            source.join(self.regions, GEOGRAPHY.key, "left")
+            source.withColumn("salt", F.pmod(F.hash("order_item_id"), F.lit(self.shares)))
+            .join(self.regions, [GEOGRAPHY.key, "salt"], "left")
             .select(window.alias("window"), "order_region", is_late().alias("is_late"))
             .groupBy(F.col("window.start").cast("date").alias("window_start"), "order_region")
             .agg(m.line_count(), m.on_time_rate(), m.status_colour())
@@ -84,7 +94,7 @@ class FeedQuality(Monitor):
         "no_order_date": "order_date",
         "no_sales": "sales",
     }
-    reads = ("sent_at", "received_at", *sources_of(*required.values()))
+    reads = ("feed_id", "sent_at", "received_at", *sources_of(*required.values()))
 
     def transform(self, source: DataFrame) -> DataFrame:
         judged = source.select(

@@ -27,7 +27,7 @@ def stream_export_landing(
     files = read_table(spark, data_dir, "order_exports")
     for delivery in arrival_batches(files, "received_at", deliveries):
         archive.restore_exports(delivery, inbox)
-        job.catch_up(exports.stream_by_position(spark, inbox))
+        job.catch_up(exports.arriving_files(spark, inbox))
     return job.read().withColumn("file_name", archive.archived_name(F.col("file_name")))
 
 

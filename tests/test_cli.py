@@ -6,7 +6,7 @@ import pytest
 
 from starwharf.catalog import JOBS
 from starwharf.cli import main
-from tests.support import csv_bytes, raw_row, rows, write_files
+from tests.support import csv_bytes, data_folder, message, raw_row, rows, write_files
 
 EXPORT = csv_bytes(
     [
@@ -95,3 +95,36 @@ def test_exports_can_be_audited_in_their_folder(exports, result_of):
 def test_mistakes_end_in_a_message_and_a_status(tmp_path, capsys, arguments, complaint):
     assert main([argument.format(folder=tmp_path) for argument in arguments]) == 1
     assert complaint in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    "job", ["open_line_backlog", "lateness_definition_agreement", "shipping_days_attribution"]
+)
+def test_jobs_on_shipping_run_on_a_refreshed_warehouse(refreshed, result_of, job):
+    assert result_of("run", job, refreshed)
+
+
+def test_feed_loads_reach_every_report(warehouse, tmp_path, result_of):
+    # The product is filed under two categories, so the rebuild gives each line two fact rows.
+    raw = [raw_row(1), raw_row(2, category_name="Domes")]
+    march = {"order_date_dateorders": "3/1/2023 0:00", "order_region": "coast"}
+    feed = [message(1, "2024-11-02", 1, sales="5"), message(2, "2024-11-02", 3, sales="7", **march)]
+    data_dir = data_folder(tmp_path / "a", orders_raw=raw, order_feed=feed)
+    report = result_of("run", "warehouse_incremental_refresh", data_dir, "--output", warehouse.root)
+    assert report == [(2023, 1, "North", 3, 1, 205, 1), (2023, 3, "Coast", 1, 1, 7, 1)]
+
+    outdated, unusable = message(3, "2024-11-01", 1), message(4, "2024-11-03", 2, sales="n/a")
+    feed += [outdated, unusable, message(5, "2024-11-03", 3, sales="8", **march)]
+    later = data_folder(tmp_path / "b", order_feed=feed)
+    result_of("update", f"{later}/order_feed.parquet", warehouse.root)
+    by_region = result_of("measures", warehouse.root, "total_sales", "--by", "order_region")
+    assert by_region == [("Coast", 8), ("North", 205)]
+    query = """
+        SELECT month_name, order_region, sum(sales), (SELECT count(*) FROM gold.dim_date) AS days,
+            (SELECT sum(sales) FROM silver.orders_clean) AS clean
+        FROM gold.fact_sales JOIN gold.dim_date USING (date_key)
+            JOIN gold.dim_geography USING (geo_key)
+        GROUP BY 1, 2
+    """
+    expected = [("Jan", "North", 205, 56, 113), ("Mar", "Coast", 8, 56, 113)]
+    assert result_of("sql", warehouse.root, query) == expected

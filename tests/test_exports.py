@@ -1,5 +1,7 @@
 """Reading, auditing and landing CSV exports. The malformed files are made up for the tests."""
 
+import gzip
+import zipfile
 from random import Random
 
 import pytest
@@ -37,10 +39,8 @@ def tricky_export(seed, count):
 def large_file_bytes(request, settings):
     if request.param == "whole files":
         return exports.LARGE_FILE_BYTES
-    settings("spark.sql.files.maxPartitionBytes", 8000)
-    settings("spark.sql.files.openCostInBytes", 100)
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
-    return 1000
+    return 4000
 
 
 def test_reading_by_position_gives_back_every_text(spark, tmp_path, large_file_bytes):
@@ -134,3 +134,40 @@ def test_archived_files_are_restored_inside_their_folder_whatever_their_names(sp
     found = restored.select(archive.archived_name(F.col("file_name")), "record")
     assert rows(found) == sorted((name, "é") for name in names)
     assert [path.name for path in tmp_path.iterdir()] == ["in"]
+
+
+@pytest.mark.parametrize("read", [exports.read_by_header, exports.read_by_position])
+def test_size_and_compression_change_nothing(spark, tmp_path, large_file_bytes, read):
+    names = ["Dome"] * 200
+    names[3], names[5], names[50], names[120], names[190] = '12" Pan', 'a""b', '"open', '"x"y', '"'
+    exported = [raw_row(n, product_name=name) for n, name in enumerate(names)]
+    content = csv_bytes(exported).removesuffix(b"\n") + b"\r"
+    folder = write_files(tmp_path / "in", {"a.csv": content, "é.csv.gz": gzip.compress(content)})
+    with zipfile.ZipFile(f"{folder}/c.ZIP", "w", zipfile.ZIP_DEFLATED) as packed:
+        packed.writestr("inner.csv", content)
+
+    found, broken = read(spark, folder, large_file_bytes), (50, 120, 190)
+    loaded = rows(load.sound(found), "order_item_id", "product_name", "shipping_mode")
+    expected = [(str(n), name, "Road") for n, name in enumerate(names) if n not in broken]
+    assert loaded == sorted(expected * 3)
+    lines = [("broken_record", content.decode().split("\n")[n + 1]) for n in broken]
+    assert rows(load.rejected(found), "problem", "record") == sorted(lines * 3)
+
+
+def test_no_record_outgrows_the_limit_and_no_text_is_lost(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starwharf.sources.records.MAX_RECORD_BYTES", 100)
+    content = b'Sales\n"open\n' + b"1\n" * 80 + b'2"\n' + b"x" * 250 + b"\n3\n"
+    found = exports.read_by_header(spark, write_files(tmp_path / "in", {"a.csv": content}), 120)
+    assert rows(load.sound(found), "sales") == [("1",)] * 80 + [('2"',), ("3",)]
+    pieces = ['"open', "x" * 50, "x" * 100, "x" * 100]
+    assert [record for (record,) in rows(load.rejected(found), "record")] == pieces
+
+
+def test_a_large_export_leaves_none_of_its_text_in_shared_storage(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starwharf.storage.shared_folder", lambda _: str(tmp_path / "shared"))
+    # The password is made up.
+    content = csv_bytes(raw_row(n, customer_password="made-up") for n in range(100))
+    found = exports.read_by_header(spark, write_files(tmp_path / "in", {"a.csv": content}), 8000)
+    assert found.count() == 100
+    left = spark.read.parquet(*map(str, tmp_path.rglob("*.parquet")), mergeSchema=True)
+    assert [name for name, kind in left.dtypes if kind == "string"] == ["path"]

@@ -1,5 +1,7 @@
 """Loads that change a stored table in place, and that can be repeated or interrupted."""
 
+import pytest
+
 from starwharf.plans.analysis.revenue import revenue_by_region
 from starwharf.plans.incremental import backfill, queries, star_load
 from starwharf.plans.incremental.clean_table import CurrentOrders
@@ -7,6 +9,7 @@ from starwharf.plans.incremental.history import attribute_history
 from starwharf.plans.incremental.restatements import MonthlySummary, changed_lines
 from starwharf.plans.silver.clean import clean_orders
 from starwharf.schemas import GEOGRAPHY
+from starwharf.sources.star import Star
 from tests.support import LATE, data_files, data_folder, line, message, raw_row, rows, star, table
 
 
@@ -44,12 +47,12 @@ def test_a_star_load_that_stopped_after_one_dimension_ends_whole(warehouse):
         line(None),
     ]
     lines = table("order_lines", incoming)
-    star_load.extend_dimension(lines, GEOGRAPHY, warehouse, batch_id=1)
+    star_load.extend_dimension(lines, GEOGRAPHY, warehouse)
 
     fact = star_load.load_lines(lines, warehouse, batch_id=1)
     keys = rows(fact, "order_item_id", "customer_key", "product_key", "geo_key")
     assert keys == [(1, 1, 1, 1), (2, 1, 1, 5), (3, None, 4, 1)]
-    report = revenue_by_region(star_load.read_star(warehouse))
+    report = revenue_by_region(Star.at(warehouse.spark, warehouse.root))
     assert rows(report, "order_region", "total_sales") == [("Coast", 5), ("North", 107)]
 
 
@@ -99,3 +102,57 @@ def test_history_follows_each_days_majority():
         (1, 2, "B", "2023-01-02", "2023-01-04", False),
         (1, 3, "A", "2023-01-04", None, True),
     ]
+
+
+def test_a_restart_with_other_batches_and_a_grown_feed_loses_nothing(spark, tmp_path, monkeypatch):
+    feed = [message(n, f"2024-11-0{n}", n, sales="1" if n > 1 else "n/a") for n in range(1, 9)]
+    output, merge = str(tmp_path / "out"), CurrentOrders.merge
+
+    def merge_and_die(orders, messages, batch_id):
+        merge(orders, messages, batch_id)
+        raise RuntimeError("made-up crash")
+
+    data_dir = data_folder(tmp_path / "first", order_feed=feed)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up crash"):
+        patch.setattr(CurrentOrders, "merge", merge_and_die)
+        queries.silver_incremental_upsert(spark, data_dir, output, batches=4)
+
+    data_dir = data_folder(tmp_path / "grown", order_feed=[*feed, message(9, "2024-11-01", 9)])
+    found = queries.silver_incremental_upsert(spark, data_dir, output, batches=2)
+    assert rows(found, "feed_id") == [(n,) for n in range(2, 10)]
+    assert spark.read.parquet(f"{output}/silver/rejected_messages").count() == 1
+
+
+@pytest.fixture
+def after_three_loads(spark, tmp_path):
+    """Run a job on one load and then twice on another. Both restate line 1."""
+    first = [line(1, sales=30, order_date="2023-02-01", customer_id=5), line(3, sales=3)]
+    second = [line(1, sales=7, order_date="2023-03-01", customer_id=4), line(4, sales=4)]
+
+    def run(job):
+        for name, lines in [("a", first), ("b", second), ("again", second[::-1])]:
+            data_dir = data_folder(tmp_path / name, order_lines=lines, fact_lines=map(line, (1, 2)))
+            result = job(spark, data_dir, str(tmp_path / "out"))
+        assert not list(tmp_path.rglob("batch_id=3"))
+        return result
+
+    return run
+
+
+def test_a_second_load_extends_the_dimension_once(after_three_loads):
+    merged = rows(after_three_loads(queries.dim_customers_stable_merge))
+    assert merged[4:] == [(8, 5, "Retail", True), (9, 4, "Retail", True)]
+
+
+def test_a_second_load_reaches_the_fact_once(after_three_loads):
+    fact = after_three_loads(queries.star_incremental_load)
+    expected = [(1, 9, 7), (2, 1, 100), (3, 1, 3), (4, 1, 4)]
+    assert rows(fact, "order_item_id", "customer_key", "sales") == expected
+
+
+def test_a_second_load_takes_back_what_the_first_one_added(after_three_loads):
+    assert rows(after_three_loads(queries.monthly_summary_maintenance)) == [
+        (2023, 1, "Road", 3, 107, 0, 1, -93),
+        (2023, 2, "Road", 0, 0, 0, 0, 0),
+        (2023, 3, "Road", 1, 7, 0, 1, 7),
+    ]

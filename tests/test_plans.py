@@ -5,9 +5,12 @@ import re
 import pytest
 
 from starwharf.catalog import JOBS
+from starwharf.operators.joins import look_up
+from starwharf.operators.ranges import near_keys
 from starwharf.plans.gold.build import build_star
 from starwharf.plans.reporting.selection import evaluate
 from starwharf.plans.silver.clean import SOURCE_COLUMNS, clean_orders
+from starwharf.sources.sinks import AppendTable
 from starwharf.sources.star import Star
 from starwharf.sources.tables import read_table
 from tests.support import line, rows, table
@@ -71,8 +74,45 @@ def test_a_year_filter_reads_one_partition_of_a_built_star(warehouse, plan_of):
     assert re.search(r"PartitionFilters: \[[^]]*order_year#\d+ = 2024", plan_of(selected))
     assert rows(selected) == [(1,)]
 
+    one_day = evaluate(Star.built(warehouse), ["line_count"], where={"full_date": "2023-01-05"})
+    plan = plan_of(one_day)
+    assert re.search(r"PartitionFilters: \[[^]]*order_year#\d+ >= 2023", plan)
+    assert "LessThanOrEqual(date_key,20230105)" in plan
+    assert rows(one_day) == [(1,)]
+
+
+def test_a_month_becomes_a_range_of_days_on_a_stored_star(spark, data_dir, plan_of):
+    where = {"year": 2024, "month": 2}
+    plan = plan_of(evaluate(Star.at(spark, data_dir), ["total_sales"], where=where))
+    assert "GreaterThanOrEqual(order_date,2024-02-01)" in plan
+    assert "LessThanOrEqual(order_date,2024-02-29)" in plan
+
 
 @pytest.mark.usefixtures("no_broadcast")
 def test_a_dimension_too_large_to_broadcast_is_joined_with_salt(spark, data_dir, plan_of):
     plan = plan_of(JOBS["segment_order_value"](spark, data_dir))
     assert re.search(r"SortMergeJoin \[customer_key#\w+, _salt", plan)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_the_sliced_measures_join_the_customers_once(spark, data_dir, plan_of):
+    plan = plan_of(JOBS["core_measures_by_slice"](spark, data_dir))
+    assert len(re.findall(r"SortMergeJoin \[customer_key", plan)) == 1
+
+
+def test_small_tables_are_looked_up_before_the_shuffle(spark, plan_of):
+    lines = spark.range(10**9).selectExpr("id", "id AS large", "id AS small")
+    tables = [(spark.range(n).toDF(name), [name]) for name, n in [("large", 10**9), ("small", 9)]]
+    plan = plan_of(look_up(lines, tables, spread_by="id"))
+    assert plan.index("SortMergeJoin [large") < plan.index("BroadcastHashJoin [small")
+
+
+@pytest.mark.parametrize("history", [200_000, 2_000_000])
+def test_a_batch_reads_as_few_rows_of_a_long_history_as_of_a_short_one(spark, warehouse, history):
+    stored = AppendTable(warehouse, "history", ["id"])
+    stored.append(spark.range(history, numPartitions=2), 0)
+    batch = spark.range(history - 50, history).union(spark.range(7, 8))
+    near = stored.read().where(near_keys(batch, "id"))
+    assert len(near.collect()) == 51
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 40_000

@@ -7,9 +7,11 @@ import pandas as pd
 import pytest
 
 from starwharf.functions.measures import AMBER, GREEN, RED
-from starwharf.plans.reporting import date_selections, slices, time_series
+from starwharf.plans.reporting import cube, date_selections, pages, queries, slices, time_series
+from starwharf.plans.reporting.requests import answer_requests
 from starwharf.plans.reporting.selection import evaluate
-from tests.support import LATE, assert_same_rows, line, rows, star
+from starwharf.plans.silver.queries import delivery_status_counts
+from tests.support import LATE, assert_same_rows, data_folder, line, rows, star, table
 
 
 @pytest.fixture(scope="module")
@@ -175,3 +177,159 @@ def test_time_measures_for_any_period_equal_summing_the_days_by_hand():
     found = date_selections.for_periods(star(lines), ranges=ranges).collect()
     assert len(found) == 200 + 30 + 8 + 3 + 2 + 3 + 1
     assert_same_rows(found, [(*row[:3], *by_hand(*row[1:3])) for row in found])
+
+
+def test_a_date_centuries_back_keeps_every_day():
+    old = star([line(1, order_date="1523-01-05", sales=1), line(2)])
+    found = date_selections.for_periods(old, ["day"], [])
+    summary = found.selectExpr("count(*)", "sum(total_sales)", "count(sales_ytd)")
+    assert rows(summary) == [((date(2023, 1, 5) - date(1523, 1, 5)).days + 1, 101, 362)]
+
+
+def test_chosen_ranges_are_cut_to_the_fact(sales):
+    chosen = [(1, "2023-01-01", "2023-01-31"), (2, None, None), (3, "2023-02-02", "2023-02-01")]
+    found = date_selections.for_chosen_ranges(sales, table("report_periods", chosen))
+    assert rows(found) == [
+        (1, "2023-01-01", "2023-01-31", 60, 60, 10, 5, 70 / 3),
+        (2, "2022-12-30", "2023-03-01", 150, 140, 70, 8 / 7, 37.5),
+        (3, *[None] * 7),
+    ]
+
+
+def test_the_counts_of_on_time_and_late_lines_replace_an_outer_is_late(sales):
+    measures = ["line_count", "on_time_orders", "late_orders", "on_time_rate"]
+    late_in_2023 = {"is_late": True, "year": 2023}
+    assert rows(evaluate(sales, measures, where=late_in_2023)) == [(2, 1, 2, 0.5)]
+    assert rows(evaluate(sales, measures, ["market"], late_in_2023)) == [
+        ("EAST", 0, 1, 0, None),
+        ("WEST", 1, 0, 1, 0),
+        (None, 1, 0, 1, 0),
+    ]
+    assert rows(evaluate(sales, measures, ["is_late"], {"year": 2023}, totals=True)) == [
+        (False, 0, 1, 1, 2, 1),
+        (True, 0, 2, 1, 2, 0.5),
+        (None, 1, 3, 1, 2, 1 / 3),
+    ]
+
+
+def test_a_selection_without_lines_has_its_grand_total(sales):
+    found = evaluate(sales, ["line_count", "total_sales"], ["market"], {"year": 1999}, totals=True)
+    assert rows(found) == [(None, 1, 0, None)]
+
+
+def test_the_margin_can_be_both_a_group_and_a_measure(sales):
+    found = evaluate(sales, ["profit_margin"], ["profit_margin"])
+    assert (found.columns, rows(found)) == (["line_profit_margin", "profit_margin"], [(0.1, 0.24)])
+
+
+def test_the_scorecard_flags_the_worst_region_of_a_year(spark, tmp_path):
+    late = {1: 10, 2: 20, 4: 5}
+    lines = [
+        line(200 * key + n, order_id=200 * key + n, geo_key=key, **(LATE if n < late[key] else {}))
+        for key, orders in [(1, 101), (2, 101), (4, 5)]
+        for n in range(orders)
+    ]
+    found = queries.measures_for_any_selection(spark, data_folder(tmp_path, fact_lines=lines))
+    assert rows(found, "request", "year", "order_region", "total_orders", "is_worst_region") == [
+        ("scorecard", 2023, "Isles", 5, 0),
+        ("scorecard", 2023, "North", 101, 0),
+        ("scorecard", 2023, "South", 101, 1),
+        ("scorecard", 2023, None, 207, 0),
+        ("scorecard", None, None, 207, 0),
+        ("weekend_losses", None, None, 0, None),
+    ]
+
+
+def test_requests_are_answered_or_refused_with_a_reason(sales):
+    markets = [("market", ["EAST", None, "WEST"]), ("market", ["EAST", None])]
+    requests = [
+        (1, ["total_sales", "total_sales"], ["market"], markets, "2023-01-01", None),
+        (2, ["status_colour"], [], [("sales", ["10.00"])], None, None),
+        (3, ["total_sales"], ["planet"], [], None, None),
+    ]
+    assert rows(answer_requests(sales, table("report_requests", requests))) == [
+        (1, '["EAST"]', "total_sales", 40, None),
+        (1, "[]", "total_sales", 120, None),
+        (1, "[null]", "total_sales", 80, None),
+        (2, "[]", "status_colour", None, GREEN),
+        (3, None, None, None, "The star has no column named planet."),
+    ]
+
+
+def test_commercial_measures_by_slice(sales):
+    found = slices.core_measures(sales).where("slice_name IN ('market', 'total')")
+    assert rows(found) == [
+        ("market", "EAST", 50, 18, 2, 2, 0.36, 25),
+        ("market", "WEST", 20, 9, 1, 1, 0.45, 20),
+        ("market", None, 80, 9, 1, 1, 0.1125, 80),
+        ("total", None, 150, 36, 3, 4, 0.24, 50),
+    ]
+
+
+def test_delivery_measures_by_slice(sales):
+    found = slices.delivery_measures(sales).where("slice_name IN ('market', 'total')")
+    assert rows(found) == [
+        ("market", "EAST", 2, 0, 1, 0, 0, 7),
+        ("market", "WEST", 0, 1, 0, 1, 0, 6),
+        ("market", None, 0, 1, 0, 1, 0, 0),
+        ("total", None, 2, 2, 0.5, 0.5, 0, 5),
+    ]
+
+
+def test_the_cube_counts_an_order_once_at_every_level(sales):
+    summary = cube.summary_cube(sales, ["year", "order_region"])
+    found = rows(summary, "order_region", "total_sales", "total_orders")
+    assert {row[1:] for row in found if row[0] == "North"} == {(10, 1), (40, 1), (50, 2)}
+    assert {row[1:] for row in found if row[1] > 50} == {(80, 1), (140, 3), (150, 3)}
+
+
+def test_the_executive_page(sales):
+    assert rows(pages.executive_page(sales)) == [
+        ("card", "profit_margin", 0.24),
+        ("card", "total_orders", 3),
+        ("card", "total_profit", 36),
+        ("card", "total_sales", 150),
+        ("profit_by_category", "Tents", 36),
+        ("sales_by_region", "North", 50),
+        ("sales_by_region", "South", 20),
+        ("sales_by_region", None, 80),
+        ("sales_by_year", "2022", 10),
+        ("sales_by_year", "2023", 140),
+    ]
+
+
+def test_the_delivery_page(sales):
+    assert rows(pages.delivery_page(sales)) == [
+        ("card", "avg_delivery_days", 5),
+        ("card", "late_orders", 2),
+        ("card", "on_time_rate", 0.5),
+        ("late_by_mode", "Road", 0.5),
+        ("on_time_by_region", "North", 1),
+        ("on_time_by_region", "South", 0),
+        ("on_time_by_region", None, 0),
+    ]
+
+
+def test_the_customer_and_product_page():
+    lines = [line(1), line(2, product_key=2, profit=1), line(3, product_key=9, customer_key=9)]
+    assert rows(pages.customer_product_page(star(lines), top=2)) == [
+        ("segments", "Retail", 200, 10, 2, 1, 200),
+        ("segments", None, 100, 9, 1, 1, 100),
+        ("top_products", "Dome", 100, 9, 1, 1, 100),
+        ("top_products", None, 100, 9, 1, 1, 100),
+    ]
+
+
+def test_the_extract_keeps_a_line_without_members(warehouse):
+    lines = [line(1), line(2, customer_key=None, product_key=9, geo_key=9, **LATE)]
+    labels = (1, "Retail", "Dome", "Tents", "Camping", "EAST", "North", "Aland")
+    assert rows(pages.export_model(star(lines), warehouse)) == [
+        (1, 1, 20230105, *labels, "Road", 1, 100, 9, 3, False),
+        (2, 1, 20230105, *[None] * 8, "Road", 1, 100, 9, 3, True),
+    ]
+
+
+def test_a_missing_delivery_status_is_counted_too(spark, tmp_path):
+    lines = [line(1), line(2), line(3, delivery_status=None)]
+    found = delivery_status_counts(spark, data_folder(tmp_path, order_lines=lines))
+    assert [row[:2] for row in rows(found)] == [("Delivered", 2), (None, 1)]

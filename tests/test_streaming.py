@@ -7,7 +7,7 @@ from starwharf.sources import exports
 from starwharf.sources.inbox import arrival_batches, watch_folder
 from starwharf.streaming.fulfilment import OrderProgress, OverdueLines
 from starwharf.streaming.landing import ExportLanding, FeedDedup
-from starwharf.streaming.monitors import DailySales, RegionOnTime
+from starwharf.streaming.monitors import DailySales, FeedQuality, RegionOnTime
 from tests.support import LATE, MEMBERS, csv_bytes, line, message, raw_row, rows, table, write_files
 
 UNSHIPPED = {"shipping_date_dateorders": None}
@@ -67,13 +67,13 @@ def test_each_export_lands_once_whatever_its_size(spark, warehouse, tmp_path):
     inbox = write_files(tmp_path / "in", {"a.csv": csv_bytes([raw_row(1)]) + b"too,short\n"})
 
     def arrivals():
-        return exports.stream_by_position(spark, inbox, large_file_bytes=2000)
+        return exports.arriving_files(spark, inbox)
 
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         crashing(ExportLanding(warehouse)).catch_up(arrivals())
     large = csv_bytes(raw_row(n, order_id=str(n % 7)) for n in range(50))
     write_files(tmp_path / "in", {"b [50%].csv": large})
-    job = ExportLanding(warehouse)
+    job = ExportLanding(warehouse, large_file_bytes=2000)
     job.catch_up(arrivals())
     assert rows(job.read()) == [("a.csv", 1, 1, 1), ("b [50%].csv", 50, 0, 7)]
 
@@ -124,5 +124,30 @@ def test_a_line_counts_in_the_four_windows_that_began_on_the_mondays_before(ware
 
 def test_a_folder_in_which_nothing_has_arrived_yet(spark, warehouse, tmp_path):
     job = ExportLanding(warehouse)
-    job.catch_up(exports.stream_by_position(spark, write_files(tmp_path / "in", {})))
+    job.catch_up(exports.arriving_files(spark, write_files(tmp_path / "in", {})))
     assert rows(job.read()) == []
+
+
+def test_a_restart_with_other_cuts_and_more_rows_counts_each_row_once(warehouse):
+    lines = [line(n, shipping_date=f"2023-01-0{n}") for n in range(1, 9)]
+    quarters = arrival_batches(table("order_lines", lines), "shipping_date", 4)
+    DailySales(warehouse).replay(quarters[:1])
+    grown = [*lines, line(9, shipping_date="2023-01-01"), line(None, shipping_date=None)]
+    halves = arrival_batches(table("order_lines", grown), "shipping_date", 2)
+    assert rows(DailySales(warehouse).replay(halves), "line_count") == [(10,)]
+
+
+def test_feed_quality_counts_a_redelivery_that_comes_after_a_restart(warehouse):
+    sound = message(1, "2023-01-02", 1)
+    delayed = message(2, "2023-01-01", None, received_at="2023-01-02 00:00:01", sales="1,5")
+    FeedQuality(warehouse).replay(feed([sound]))
+    found = FeedQuality(warehouse).replay(feed([sound, sound], [delayed]))
+    assert rows(found) == [("2023-01-02", 3, 1, 86_401, 0, 1, 0, 1, 2)]
+
+
+def test_lines_that_were_never_overdue_or_watched_are_not_written(warehouse):
+    job = OverdueLines(warehouse)
+    shipped = [message(n, "2023-01-06", n) for n in range(1, 20)]
+    job.replay(feed([message(0, "2023-01-05", 1, **UNSHIPPED)], shipped))
+    assert rows(job.watched.read_batch(1), "order_item_id") == [(1,)]
+    assert job.watched.read().isEmpty() and job.alerts.read_batch(1).isEmpty()
