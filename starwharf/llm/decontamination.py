@@ -37,8 +37,9 @@ from starwharf.operators.running import running_totals
 from starwharf.storage import materialise
 
 # A span is a run of hit words, as word numbers and as bytes of the text. Its ends are excluded.
+# A text rejoins if it has another window once its spans are cut out.
 _FOUND = (
-    "n_words bigint, items array<string>, "
+    "rejoins boolean, n_words bigint, items array<string>, "
     "spans array<struct<first_word int, end_word int, first_byte int, end_byte int>>"
 )
 
@@ -93,9 +94,12 @@ def decontaminate(
     indexes = _indexes(benchmark, limits)
     scanned = _scan(wrap(docs, text=F.col("text")), indexes)
     usable = scanned.where(_hit_words() <= max_hit_share * F.col("found.n_words"))
-    # From here on, only documents that were cut have a text, so only they are searched again.
-    cut = usable.select("row", F.when(F.size("found.spans") > 0, _cut_text()).alias("text"))
-    clean = _scan(cut, indexes).where(F.size("found.spans") == 0)
+    cut = usable.withColumn("text", F.when(F.size("found.spans") > 0, _cut_text()))
+    if len(indexes) == 1:
+        clean = cut.where(~F.col("found.rejoins"))
+    else:
+        # No search has seen the cuts of the others, so the texts that were cut are searched again.
+        clean = _scan(materialise(cut, "decontamination"), indexes).where("size(found.spans) = 0")
 
     changed = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -181,7 +185,8 @@ def _search(index: Broadcast) -> Column:
         numbers, states, windows = index.value
         automaton = SuffixAutomaton(*states)
         shortest = min((width for ending in windows for width, _ in ending), default=1)
-        for texts in chunks:
+
+        def find(texts: Chunk) -> tuple:
             words = split_words(texts, NON_ALPHANUMERIC)
             codes, firsts = words.numbered_by(numbers), offsets_of(words.counts)
             items, spans = [set() for _ in texts], [[] for _ in texts]
@@ -192,11 +197,22 @@ def _search(index: Broadcast) -> Column:
                     in_words = (first - firsts[text], last - firsts[text] + 1)
                     in_bytes = (words.starts[first], words.starts[last] + words.lengths[last])
                     spans[text].append(in_words + in_bytes)
-            yield [words.counts, [list(ids) for ids in items], spans]
+            return words.counts, [list(ids) for ids in items], spans
+
+        for texts in chunks:
+            counts, items, spans = find(texts)
+            *_, left = find(list(map(_after_cuts, texts, spans)))
+            yield [list(map(bool, left)), counts, items, spans]
 
     return per_text("text", _FOUND, compute)
 
 
+def _after_cuts(text: bytes, spans: list[tuple]) -> bytes:
+    """What ordered spans leave of a text; nothing if there are none, as that needs no search."""
+    edges = [0, *(edge for span in spans for edge in span[2:]), len(text) if spans else 0]
+    return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+
+
 def _known_stretches(codes: np.ndarray, counts: np.ndarray, shortest: int) -> Iterator[tuple]:
     """Text, start and end of each run of the benchmark's words that could hold a window.
 

@@ -152,6 +152,8 @@ def per_text(
         for values in compute(chunks):
             arrays = [pa.array(v, field.type) for v, field in zip(values, arrow_fields)]
             yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
+        # Spark keeps the worker for later tasks, and an idle one should hold no buffers.
+        pa.default_memory_pool().release_unused()
 
     # The flag keeps the optimizer from copying the call into a filter, which would run it twice.
     return F.arrow_udf(in_chunks, schema).asNondeterministic()(text)

@@ -62,7 +62,8 @@ def test_items_that_overlap_each_other_in_any_number_of_automata(limits):
     assert_same_rows(found.drop("spans").collect(), brute_force(records, items, limits))
 
 
-def test_passages_are_cut_and_hopeless_documents_go():
+@pytest.mark.parametrize("limits", [Limits(), Limits(automaton_bytes=16)])
+def test_passages_are_cut_and_hopeless_documents_go(limits):
     texts = [
         "É😀 one, two; RED green\nblue! Three é four",
         "red green blue and little",
@@ -70,7 +71,8 @@ def test_passages_are_cut_and_hopeless_documents_go():
         "red green and blue",
     ]
     docs = documents([*enumerate(texts), *ODD_DOCUMENTS]).withColumn("n_chars", F.lit(-1))
-    clean = decontaminate(docs, frame(BENCHMARK, [(1, "Red, green, blue.")]))
+    benchmark = frame(BENCHMARK, [(1, "Red, green, blue."), (2, "pink or grey")])
+    clean = decontaminate(docs, benchmark, limits)
     assert clean.dtypes == docs.dtypes
     untouched = [(doc_id, text, -1) for doc_id, text, *_ in [(3, texts[3]), *ODD_DOCUMENTS]]
     expected = [(0, "É😀 one, two; ! Three é four", 27), *untouched]
