@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 from starwharf.llm import decontamination, language, mixing, near_duplicates, sharding
 from starwharf.llm.queries import read_corpus_table
+from starwharf.llm.words import CHUNK_BYTES
 from starwharf.session import start_session
 from starwharf.storage import new_folder
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not clearly in one of the languages labelled in the corpus.
@@ -26,6 +29,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Null texts and texts without a letter always go. A null label only keeps a row out of
     training. Repeated rows share a verdict, and rows that stay are unchanged.
     """
+    _limit_batches(spark)
     return language.keep_languages(docs, language.train_language_model(docs))
 
 
@@ -34,6 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A text that is null or has no words resembles nothing and stays. Repeated rows stay once.
     """
+    _limit_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
@@ -42,6 +47,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     All other rows stay as they are, including repeats and those with a null or empty text.
     """
+    _limit_batches(spark)
     return decontamination.decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -64,6 +70,12 @@ def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return sharding.assign_shards(docs)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python no more text at a time than it works on."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, CHUNK_BYTES)
+
+
 STAGES = [
     ("language", identify_language),
     ("near_duplicates", drop_near_duplicates),
