@@ -86,7 +86,9 @@ def plan_curriculum(
 
 def in_training_order(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
     """The rows of ``docs`` with all their columns, once per step and range-sorted by position."""
-    distinct = wrap(docs, key=document_key("source")).dropDuplicates(["key"])
+    # With the very type of the stored keys, the join needs no cast and so no second shuffle.
+    key = document_key("source").cast(curriculum.steps.schema["key"].dataType)
+    distinct = wrap(docs, key=key).dropDuplicates(["key"])
     return unwrap(distinct.join(curriculum.steps, "key").orderBy("step"))
 
 

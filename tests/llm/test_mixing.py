@@ -83,3 +83,11 @@ def test_the_order_follows_the_schedules_whatever_the_partitions(settings):
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
     assert ordered(training_order(docs.repartition(3)), "doc_id", "source") == sequence
+
+
+def test_texts_are_shuffled_once_for_the_join_and_once_for_the_sort(no_broadcast, capsys):
+    docs = documents([(1, "a b", "en", "web")])
+    plan = mixing.plan_curriculum(docs, mixing.schedules_in_turn(docs))
+    mixing.in_training_order(docs, plan).explain()
+    # The third shuffle is that of the steps.
+    assert capsys.readouterr().out.count("Exchange") == 3
