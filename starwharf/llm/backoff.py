@@ -51,7 +51,8 @@ _SETTINGS = {
 _BLOCK = "doc_ids array<bigint>, counts array<bigint>, vocabulary binary, codes binary"
 _GRAMS = "partition int not null, block long, first_slot int, grams array<long>, counts array<int>"
 _COUNTS = "partition int not null, gram bigint, total bigint"
-_TOTALS = "block bigint, slots array<int>, outside array<bigint>"
+_TOTALS = "block bigint, entries binary"
+_ENTRY = np.dtype([("slot", np.int32), ("outside", np.int64)])
 _SCORES = "doc_id bigint, n_words bigint, n_backoffs bigint, n_unknown bigint, log10_score double"
 
 
@@ -188,13 +189,15 @@ def _join_counts(grams: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def _pack_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put consecutive rows of one block into arrays for the way back."""
+    """Put consecutive rows of one block into one value, which Spark only has to copy."""
     for batch in batches:
         blocks = batch["block"].to_numpy()
         firsts = np.flatnonzero(begins_run(blocks))
-        sizes = np.diff(firsts, append=len(blocks))
-        slots, outside = (as_lists(batch[name], sizes) for name in ("slot", "outside"))
-        yield pa.record_batch({"block": blocks[firsts], "slots": slots, "outside": outside})
+        entries = np.rec.fromarrays([batch[name].to_numpy() for name in _ENTRY.names], _ENTRY)
+        bounds = (np.append(firsts, len(blocks)) * _ENTRY.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(entries.tobytes())]
+        packed = pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
+        yield pa.record_batch({"block": blocks[firsts], "entries": packed})
 
 
 def _counts_elsewhere(block: pa.Table, totals: pa.Table, order: int, waves: int) -> np.ndarray:
@@ -210,9 +213,10 @@ def _counts_elsewhere(block: pa.Table, totals: pa.Table, order: int, waves: int)
 
     in_corpus = in_block.copy()
     first_slots = offsets_of(np.bincount(_range_of(grams[new_gram], waves), minlength=waves))
-    sizes = pc.list_value_length(totals["slots"]).to_numpy()
-    slots, found = (pc.list_flatten(totals[name]).to_numpy() for name in ("slots", "outside"))
-    in_corpus[np.repeat(first_slots[totals["wave"].to_numpy()], sizes) + slots] += found
+    sizes = pc.binary_length(totals["entries"]).to_numpy() // _ENTRY.itemsize
+    entries = np.frombuffer(b"".join(totals["entries"].to_numpy()), _ENTRY)
+    slots = np.repeat(first_slots[totals["wave"].to_numpy()], sizes) + entries["slot"]
+    in_corpus[slots] += entries["outside"]
 
     elsewhere = np.zeros(hashes.size, np.int64)
     elsewhere[cells] = np.repeat(in_corpus, in_block) - np.repeat(in_document, in_document)
