@@ -62,7 +62,12 @@ def _current_rows(warehouse: Warehouse, table: str) -> str:
     stored = f"SELECT {columns} FROM {files(snapshot or warehouse.path(table))}"
     if not batches:
         return stored
-    changes = [f"SELECT *, {n} AS batch FROM {files(folder)}" for n, folder in enumerate(batches)]
+    versioned = ", ".join([columns, *store.version])
+    changes = [f"SELECT {versioned}, {n} AS batch FROM {files(f)}" for n, f in enumerate(batches)]
+    if snapshot and store.version:
+        # A row that was folded into the snapshot may still outrank one from a later batch.
+        rivals = f"{files(snapshot)} WHERE {store.version[0]} IS NOT NULL"
+        changes.append(f"SELECT {versioned}, -1 FROM {rivals}")
     (key,) = store.key
     newest_first = ", ".join(f"{name} DESC" for name in (*store.version, "batch"))
     return f"""

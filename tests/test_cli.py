@@ -6,6 +6,7 @@ import pytest
 
 from starwharf.catalog import JOBS
 from starwharf.cli import main
+from starwharf.sources.increments import clean_store
 from tests.support import csv_bytes, data_folder, message, raw_row, rows, write_files
 
 EXPORT = csv_bytes(
@@ -113,6 +114,7 @@ def test_feed_loads_reach_every_report(warehouse, tmp_path, result_of):
     report = result_of("run", "warehouse_incremental_refresh", data_dir, "--output", warehouse.root)
     assert report == [(2023, 1, "North", 3, 1, 205, 1), (2023, 3, "Coast", 1, 1, 7, 1)]
 
+    clean_store(warehouse).compact()
     outdated, unusable = message(3, "2024-11-01", 1), message(4, "2024-11-03", 2, sales="n/a")
     feed += [outdated, unusable, message(5, "2024-11-03", 3, sales="8", **march)]
     later = data_folder(tmp_path / "b", order_feed=feed)
