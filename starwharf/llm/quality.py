@@ -9,18 +9,17 @@ bands of its script.
 
 from __future__ import annotations
 
-import sys
-import unicodedata
-from array import array
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwharf.llm import vocabularies
+from starwharf.llm.lexicon import Lexicon
 from starwharf.llm.matches import bind
 from starwharf.llm.words import (
     SPACED_WORD,
@@ -44,9 +43,6 @@ REPEAT_WORDS = 8
 # Entropy grows with the length of a text up to about this many tokens, and little after that.
 _EVEN_TOKENS = 256
 
-# A task remembers the tokens of this many words.
-_REMEMBERED_WORDS = 2**18
-
 _FIELDS = "n_words bigint, word_chars bigint, n_repeat_words bigint, script string, " + ", ".join(
     f"{name} double" for name in FERTILITY
 )
@@ -105,15 +101,10 @@ def measure_texts(
 
     def compute(chunks: Iterator[Chunk]) -> Iterator[list]:
         loaded = [vocabularies.load(*file) for file in contents.value]
-
-        @lru_cache(_REMEMBERED_WORDS)
-        def describe(word: bytes) -> tuple:
-            text = word.decode(errors="replace")
-            tokens = [array("i", vocabulary.encode(text)).tobytes() for vocabulary in loaded]
-            return len(text), _script(text), *tokens
-
+        lexicon = Lexicon(loaded)
         for texts in chunks:
-            yield _measure(split_words(texts, WHITE_SPACE, fold_case=False), describe, loaded)
+            words = split_words(texts, WHITE_SPACE, fold_case=False)
+            yield _measure(words, lexicon.describe(words.vocabulary), loaded)
 
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(SPACED_WORD))
@@ -182,16 +173,16 @@ def _quartiles(measures: DataFrame, group: str, names: list[str], min_documents:
     return materialise(by_group.toDF(group, f"{group}_quartiles"), "quality-quartiles")
 
 
-def _measure(words: Words, describe: Callable, loaded: list[vocabularies.Vocabulary]) -> list:
-    described = [describe(word) for word in words.vocabulary]
-    lengths, scripts, *encodings = zip(*described) if described else [()] * (2 + len(loaded))
-    owners, characters = owners_of(words.counts), np.array(lengths, np.int64)[words.codes]
+def _measure(
+    words: Words, described: pa.RecordBatch, loaded: list[vocabularies.Vocabulary]
+) -> list:
+    owners, characters = owners_of(words.counts), described["length"].to_numpy()[words.codes]
     word_chars = np.bincount(owners, characters, len(words.counts)).astype(np.int64)
 
     fertility = np.mean(
         [
             _fertility(words, owners, word_chars, tokens, vocabulary.is_fallback)
-            for tokens, vocabulary in zip(encodings, loaded)
+            for tokens, vocabulary in zip(described["tokens"].flatten(), loaded)
         ],
         axis=0,
     )
@@ -199,7 +190,7 @@ def _measure(words: Words, describe: Callable, loaded: list[vocabularies.Vocabul
         words.counts,
         word_chars,
         _repeated_words(words),
-        _main_scripts(words, owners, characters, scripts),
+        _main_scripts(words, owners, characters, described["script"]),
         *(np.ma.array(values, mask=words.counts == 0) for values in fertility),
     ]
 
@@ -208,14 +199,14 @@ def _fertility(
     words: Words,
     owners: np.ndarray,
     word_chars: np.ndarray,
-    encodings: Sequence[bytes],
+    encodings: pa.ListArray,
     is_fallback: np.ndarray,
 ) -> list[np.ndarray]:
-    """The measures in ``FERTILITY`` per text, from the 32-bit tokens of each distinct word."""
-    sizes = np.fromiter(map(len, encodings), np.int64) // 4
+    """The measures in ``FERTILITY`` per text, from the tokens of each distinct word."""
+    sizes = encodings.value_lengths().to_numpy()
     per_word, texts = sizes[words.codes], len(words.counts)
     slots = np.repeat(offsets_of(sizes)[words.codes], per_word) + places_of(per_word)
-    tokens = np.frombuffer(b"".join(encodings), np.int32)[slots]
+    tokens = encodings.flatten().to_numpy()[slots]
 
     uses = np.repeat(owners, per_word) * len(is_fallback) + tokens
     uses = uses.astype(np.min_scalar_type(texts * len(is_fallback)))
@@ -245,17 +236,11 @@ def _repeated_words(words: Words) -> np.ndarray:
 
 
 def _main_scripts(
-    words: Words, owners: np.ndarray, characters: np.ndarray, scripts: Sequence[str]
+    words: Words, owners: np.ndarray, characters: np.ndarray, scripts: pa.Array
 ) -> list[str | None]:
     """Per text: the script with most characters, the first by name in a tie."""
-    names = sorted({"", *scripts})
-    numbers = np.fromiter(map(names.index, scripts), np.int64)[words.codes]
+    names = sorted({"", *scripts.unique().to_pylist()})
+    numbers = pc.index_in(scripts, pa.array(names)).to_numpy()[words.codes]
     cells = len(words.counts) * len(names)
     totals = np.bincount(owners * len(names) + numbers, characters * (numbers > 0), cells)
     return [names[number] or None for number in totals.reshape(-1, len(names)).argmax(axis=1)]
-
-
-def _script(word: str) -> str:
-    """The script of a word's first letter, with which that letter's Unicode name begins."""
-    letter = next(filter(str.isalpha, word), None)
-    return sys.intern(unicodedata.name(letter, "").partition(" ")[0].lower()) if letter else ""

@@ -9,9 +9,12 @@ from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 import tiktoken
 
+from starwharf.llm.words import as_lists
+
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # One vocabulary with byte fallback, and a byte-level one for many languages.
@@ -22,9 +25,9 @@ _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 
 
 class Vocabulary(NamedTuple):
-    """The tokens of a word that follows a space, and per token whether it is raw bytes."""
+    """Per word: its tokens when it follows a space. Per token: whether it is raw bytes."""
 
-    encode: Callable[[str], list[int]]
+    encode: Callable[[list[str]], pa.ListArray]
     is_fallback: np.ndarray
 
 
@@ -46,8 +49,12 @@ def load(suffix: str, content: bytes) -> Vocabulary:
 
 def _from_piece_model(content: bytes) -> Vocabulary:
     model = sentencepiece.SentencePieceProcessor(model_proto=content)
+
+    def encode(words: list[str]) -> pa.ListArray:
+        return pa.array(model.encode(words, num_threads=1), pa.list_(pa.int32()))
+
     tokens = list(range(len(model)))
-    return Vocabulary(model.encode, np.logical_or(model.is_byte(tokens), model.is_unknown(tokens)))
+    return Vocabulary(encode, np.logical_or(model.is_byte(tokens), model.is_unknown(tokens)))
 
 
 def _from_rank_file(content: bytes) -> Vocabulary:
@@ -57,10 +64,19 @@ def _from_rank_file(content: bytes) -> Vocabulary:
     is_fallback = np.zeros(max(ranks.values()) + 1, bool)
     for token, rank in ranks.items():
         is_fallback[rank] = token.decode(errors="ignore").encode() != token
+    # No word holds a line feed. As a special token it lets one call encode many words apart.
+    word_end = len(is_fallback)
     encoding = tiktoken.Encoding(
-        "ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        "ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={"\n": word_end}
     )
-    return Vocabulary(lambda word: encoding.encode_ordinary(" " + word), is_fallback)
+
+    def encode(words: list[str]) -> pa.ListArray:
+        lines = "".join([f" {word}\n" for word in words])
+        tokens = np.array(encoding.encode(lines, allowed_special="all"), np.int32)
+        sizes = np.diff(np.flatnonzero(tokens == word_end), prepend=-1) - 1
+        return as_lists(tokens[tokens != word_end], sizes)
+
+    return Vocabulary(encode, is_fallback)
 
 
 _LOADERS = {".model": _from_piece_model, ".tiktoken": _from_rank_file}
