@@ -30,6 +30,20 @@ class Measure:
     def __call__(self) -> Column:
         return F.expr(f"{self.sql} AS {self.name}")
 
+    @property
+    def parts(self) -> list[Measure]:
+        """The ``ADDITIVE`` aggregates that the measure is made of."""
+        return [part for part in ADDITIVE if part.sql in self.sql]
+
+    def from_parts(self) -> Column:
+        """The measure over rows that hold subtotals of its :attr:`parts` in place of lines."""
+        if total_orders.sql in self.sql:
+            raise ValueError(f"{self.name} counts distinct orders, which do not add up.")
+        sql = self.sql
+        for part in self.parts:
+            sql = sql.replace(part.sql, f"sum({part.name})")
+        return F.expr(f"{sql} AS {self.name}")
+
     def or_empty(self) -> Column:
         """The computed measure, in rows that may have been added for groups without lines."""
         return F.coalesce(self.name, F.lit(self.without_lines)).alias(self.name)
@@ -59,13 +73,22 @@ late_lines = Measure("late_lines", "count_if(is_late)", without_lines=0)
 late_orders = Measure("late_orders", late_lines.sql, without_lines=0)
 on_time_orders = Measure("on_time_orders", "count_if(NOT is_late)", without_lines=0)
 on_time_rate = Measure("on_time_rate", _per(on_time_orders, line_count))
-late_risk_rate = Measure("late_risk_rate", "avg(late_delivery_risk)")
-avg_delivery_days = Measure("avg_delivery_days", "avg(delivery_days)")
+
+_risk_sum = Measure("risk_sum", "sum(late_delivery_risk)")
+_risk_count = Measure("risk_count", "count(late_delivery_risk)")
+_days_sum = Measure("days_sum", "sum(delivery_days)")
+_days_count = Measure("days_count", "count(delivery_days)")
+late_risk_rate = Measure("late_risk_rate", _per(_risk_sum, _risk_count))
+avg_delivery_days = Measure("avg_delivery_days", _per(_days_sum, _days_count))
 
 # A selection without lines has nothing on time, so its late rate is 1 and it shows red.
 late_rate = Measure("late_rate", f"coalesce({_per(late_lines, line_count)}, 1)", without_lines=1)
 status_colour = Measure("status_colour", colour_of(on_time_rate.sql), without_lines=RED)
 
+ADDITIVE = (
+    *(line_count, total_sales, total_profit, total_units, late_lines, on_time_orders),
+    *(_risk_sum, _risk_count, _days_sum, _days_count),
+)
 COMMERCIAL = (total_sales, total_profit, total_orders, total_units, profit_margin, avg_order_value)
 DELIVERY = (on_time_orders, late_orders, on_time_rate, late_rate, late_risk_rate, avg_delivery_days)
 

@@ -7,19 +7,22 @@ from pyspark.sql import functions as F
 
 from starwharf.functions.measures import total_orders, total_profit, total_sales
 from starwharf.functions.numbers import AMOUNT_TYPE, or_zero, ratio, rounded_mean, whole_units
+from starwharf.operators.joins import hot_keys, salted_join
 from starwharf.operators.running import running_totals
+from starwharf.schemas import CUSTOMERS
 from starwharf.sources.star import Star
 
 
 def value_by_segment(star: Star) -> DataFrame:
     """Orders, sales and average order value per segment, largest first."""
+    sales = total_sales().cast(star.fact.agg(total_sales()).schema[0].dataType)
     return (
-        star.lines("customer_segment", matched_only=True)
+        _sales_with_segments(star)
         .groupBy("customer_segment")
         .agg(
             total_orders().alias("orders"),
-            whole_units(total_sales()).alias("total_sales"),
-            rounded_mean(total_sales(), total_orders(), 2).alias("avg_order_value"),
+            whole_units(sales).alias("total_sales"),
+            rounded_mean(sales, total_orders(), 2).alias("avg_order_value"),
         )
         .orderBy(F.desc("total_sales"))
     )
@@ -28,7 +31,7 @@ def value_by_segment(star: Star) -> DataFrame:
 def compare_segments(star: Star) -> DataFrame:
     """Welch's t statistic for the difference in mean order value between each two segments."""
     order_values = (
-        star.lines("customer_segment", matched_only=True)
+        _sales_with_segments(star)
         .where(F.isnotnull("customer_segment"))
         .groupBy("customer_segment", "order_id")
         .agg(total_sales().alias("value"))
@@ -77,3 +80,16 @@ def profit_concentration(star: Star) -> DataFrame:
         F.col("running_profit").cast(AMOUNT_TYPE).alias("cumulative_profit"),
         ratio(F.col("running_profit"), F.col("overall_profit")).alias("cumulative_share"),
     )
+
+
+def _sales_with_segments(star: Star) -> DataFrame:
+    """The ``sales`` of known customers, with ``order_id`` and ``customer_segment``.
+
+    Where the join takes a shuffle, the lines of an order are summed ahead of it.
+    """
+    if star.is_small(CUSTOMERS, "customer_segment"):
+        return star.lines("customer_segment", matched_only=True)
+    key = [CUSTOMERS.key]
+    orders = star.fact.groupBy(*key, "order_id").agg(total_sales().alias("sales"))
+    segments = star.members(CUSTOMERS).select(*key, "customer_segment")
+    return salted_join(orders, segments, key, hot_keys(star.fact, key), "order_id", "inner")

@@ -98,6 +98,8 @@ def build_dimensions(lines: DataFrame, warehouse: Warehouse) -> dict[Dimension,
 def build_star(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace all five tables and return the fact."""
     members = build_dimensions(lines, warehouse)
-    # A folder per year and files in date order let date filters skip data. It takes no shuffle.
-    rows = fact_rows(lines, members).sortWithinPartitions(FACT_PARTITION, "date_key")
+    # Each file holds a stretch of days of its own, so a date filter skips all other files. The
+    # line id lets a busy day span several tasks.
+    in_time = (FACT_PARTITION, "date_key", "order_item_id")
+    rows = fact_rows(lines, members).repartitionByRange(*in_time).sortWithinPartitions(*in_time)
     return warehouse.build(FACT_TABLE, lambda: rows, [FACT_PARTITION]).select(*FACT_COLUMNS)

@@ -16,6 +16,7 @@ from starwharf.operators.joins import join_null_safe
 from starwharf.operators.rollup import rolled_up_mask, totals_by_level
 from starwharf.plans.analysis.delivery import on_time_by_region
 from starwharf.plans.reporting.selection import evaluate
+from starwharf.schemas import CUSTOMERS
 from starwharf.sources.star import Star
 
 SLICES = ("year", "market", "order_region", "customer_segment", "category_name", "shipping_mode")
@@ -38,13 +39,23 @@ def core_measures(star: Star, slices: Sequence[str] = SLICES) -> DataFrame:
 
 
 def delivery_measures(star: Star, slices: Sequence[str] = SLICES) -> DataFrame:
-    """Punctuality, flagged risk and delivery days, in total and by each slice."""
-    return (
-        star.lines(*slices)
-        .groupingSets(_levels(slices), *slices)
-        .agg(F.grouping_id().alias("rolled_up"), *[measure() for measure in m.DELIVERY])
-        .select(*_slice_and_member(slices), *[measure.name for measure in m.DELIVERY])
-    )
+    """Punctuality, flagged risk and delivery days, in total and by each slice.
+
+    Customers too many to broadcast are joined to one subtotal each, and not to every line.
+    """
+    apart = [name for name in slices if name in CUSTOMERS.attributes]
+    if apart and star.is_small(CUSTOMERS, *apart):
+        apart = []
+    direct = [name for name in slices if name not in apart]
+    result = _sliced(star.lines(*direct), _levels(direct), [measure() for measure in m.DELIVERY])
+    if not apart:
+        return result
+
+    parts = dict.fromkeys(part for measure in m.DELIVERY for part in measure.parts)
+    subtotals = star.fact.groupBy(CUSTOMERS.key).agg(*[part() for part in parts])
+    customers = subtotals.join(star.members(CUSTOMERS), CUSTOMERS.key, "left")
+    measures = [measure.from_parts() for measure in m.DELIVERY]
+    return result.unionByName(_sliced(customers, _levels(apart)[1:], measures))
 
 
 def status_matrix(star: Star) -> DataFrame:
@@ -100,11 +111,17 @@ def _levels(slices: Sequence[str]) -> list[list[str]]:
     return [[], *[[name] for name in slices]]
 
 
+def _sliced(rows: DataFrame, levels: list[list[str]], measures: Sequence[Column]) -> DataFrame:
+    slices = [name for level in levels for name in level]
+    totals = rows.groupingSets(levels, *slices).agg(F.grouping_id().alias("rolled_up"), *measures)
+    return totals.select(*_slice_and_member(slices), *totals.columns[-len(measures) :])
+
+
 def _slice_and_member(slices: Sequence[str]) -> list[Column]:
     """The column that a row is grouped by, or ``total``, and its value as text."""
-    names = [f"WHEN {rolled_up_mask(slices, [name])} THEN '{name}'" for name in slices]
-    values = [f"string({name})" for name in slices]
+    names = [F.when(F.col("rolled_up") == rolled_up_mask(slices, [name]), name) for name in slices]
+    values = [F.col(name).cast("string") for name in slices]
     return [
-        F.expr(f"CASE rolled_up {' '.join(names)} ELSE 'total' END AS slice_name"),
-        F.expr(f"coalesce({', '.join(values)}) AS member"),
+        F.coalesce(*names, F.lit("total")).alias("slice_name"),
+        F.coalesce(*values, F.lit(None).cast("string")).alias("member"),
     ]

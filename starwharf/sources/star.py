@@ -13,6 +13,7 @@ from starwharf.errors import IncompleteTableError
 from starwharf.functions.dates import CALENDAR_ATTRIBUTES, day_of_key
 from starwharf.functions.line_facts import derived_columns
 from starwharf.operators.joins import look_up
+from starwharf.operators.sizing import fits_broadcast
 from starwharf.schemas import DIMENSIONS, Dimension
 from starwharf.sources.increments import dimension_store, fact_store
 from starwharf.sources.tables import read_table
@@ -111,3 +112,7 @@ class Star:
             if name in wanted
         ]
         return look_up(self.fact, tables, spread_by="order_item_id", how=how).select("*", *dates)
+
+    def is_small(self, dimension: Dimension, *labels: str) -> bool:
+        """Whether these columns of a dimension can be looked up without shuffling the fact."""
+        return fits_broadcast(self.members(dimension).select(dimension.key, *labels))

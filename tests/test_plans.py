@@ -1,8 +1,10 @@
 """Properties of the physical plans that the jobs need in order to scale."""
 
 import re
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from starwharf.catalog import JOBS
 from starwharf.operators.joins import look_up
@@ -100,6 +102,24 @@ def test_the_sliced_measures_join_the_customers_once(spark, data_dir, plan_of):
     assert len(re.findall(r"SortMergeJoin \[customer_key", plan)) == 1
 
 
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("job", ["segment_order_value", "delivery_measures_by_slice"])
+def test_lines_are_summed_before_they_meet_many_customers(spark, data_dir, plan_of, job):
+    _, ahead_of_join = plan_of(JOBS[job](spark, data_dir)).split("SortMergeJoin [customer_key")
+    assert re.search(r"HashAggregate\(keys=\[customer_key.*partial_sum", ahead_of_join)
+
+
+def test_the_files_of_the_fact_hold_separate_days_and_share_a_busy_one(warehouse, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    days = [f"2023-01-{1 + n % 28:02}" for n in range(200)] + ["2023-01-09"] * 100
+    lines = [line(n, order_date=day) for n, day in enumerate(days)]
+    fact = build_star(table("order_lines", lines), warehouse)
+    files = fact.withColumn("file", F.input_file_name()).groupBy("file")
+    spans = rows(files.agg(F.min("date_key"), F.max("date_key"), F.count("*")).drop("file"))
+    assert all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
+    assert max(count for *_, count in spans) < 60
+
+
 def test_small_tables_are_looked_up_before_the_shuffle(spark, plan_of):
     lines = spark.range(10**9).selectExpr("id", "id AS large", "id AS small")
     tables = [(spark.range(n).toDF(name), [name]) for name, n in [("large", 10**9), ("small", 9)]]
