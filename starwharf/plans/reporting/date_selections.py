@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starwharf.functions.literals import text_array
@@ -31,25 +31,37 @@ GRAINS = ("day", "week", "month", "quarter", "year")
 TRAILING_DAYS = (7, 30, 90)
 
 
-def time_measures(daily: DataFrame, selections: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def time_measures(daily: DataFrame, selected: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Evaluate ``total_sales`` and the time measures per selection of days and group.
 
-    ``daily`` holds ``total_sales`` per group and ``full_date``. ``selections`` has an array
-    ``days``; its other columns name the selection. Only daily totals are joined, never lines.
+    ``daily`` holds ``total_sales`` per group and ``full_date``. ``selected`` has a row for each
+    ``selected_day``; its other columns name the selection. Both meet month by month, with the days
+    of a month as the bits of one number, so a selected day makes 18 rows at most.
     """
-    names = [name for name in selections.columns if name != "days"]
-    needed = selections.select(*names, F.explode(_days_per_use()).alias("use", "days")).select(
-        *names, "use", F.explode("days").alias("full_date")
+    names = [name for name in selected.columns if name != "selected_day"]
+
+    def by_month(rows: DataFrame, day: str, groups: Sequence[str]) -> GroupedData:
+        marked = rows.withColumn("bit", _day_bits(F.day(day), F.day(day)))
+        return marked.groupBy(*groups, F.trunc(day, "month").alias("_month"))
+
+    entries = F.collect_list(F.struct("bit", "total_sales")).alias("_sold")
+    sold = by_month(daily, "full_date", by).agg(entries)
+    months = by_month(selected, "selected_day", names).agg(
+        F.bit_or("bit").alias("_days"), F.max("selected_day").alias("_last")
     )
+    ends = months.groupBy(*names).agg(F.max("_last").alias("_last"))
+    needed = months.select(*names, _this_and_last_month()).unionByName(_months_up_to(ends, names))
+    on_needed_days = F.filter("_sold", lambda it: it["bit"].bitwiseAND(F.col("_days")) != 0)
 
     def sales(use: str) -> Column:
-        return F.when(F.col("use") == use, F.col("total_sales"))
+        return F.when(F.col("_use") == use, F.col("total_sales"))
 
     def summed(use: str) -> Column:
         return F.sum(sales(use)).cast(AMOUNT_TYPE)
 
     return (
-        needed.join(daily, "full_date", "inner" if by else "left")
+        needed.join(sold, "_month")
+        .select(*names, *by, "_use", F.inline(on_needed_days))
         .groupBy(*names, *by)
         .agg(*_measures(summed, ratio(F.sum(sales("rolling")), F.count(sales("rolling")))))
     )
@@ -166,20 +178,41 @@ def _months_before(day: Column, months: int) -> Column:
     return F.when(day == F.last_day(day), F.last_day(earlier)).otherwise(earlier)
 
 
-def _days_per_use() -> Column:
-    """Map each use to the days it sums over. No array is longer than the calendar or a year."""
-    days = F.col("days")
-    last = F.array_max(days)
+def _this_and_last_month() -> Column:
+    """What the selected ``_days`` of a ``_month`` need of it and of the month before."""
+    month, days = F.col("_month"), F.col("_days")
+    length, length_before = F.day(F.last_day(month)), F.day(F.date_sub(month, 1))
+
+    def among(first: Column, last: Column) -> Column:
+        return days.bitwiseAND(_day_bits(first, last))
+
+    same_days = among(F.lit(1), length_before)
+    closes_month = F.bit_count(among(length - 1, length)) == 2
+    month_end = _day_bits(F.least(length, length_before), length_before)
+    earlier = F.when(closes_month | (same_days != days), same_days.bitwiseOR(month_end))
+    this_month = F.lit("selected"), month, days
+    last_month = F.lit("last_month"), F.add_months(month, -1), earlier.otherwise(same_days)
+    return F.stack(F.lit(2), *this_month, *last_month).alias("_use", "_month", "_days")
 
-    def month_earlier(day: Column) -> Column:
-        earlier = F.add_months(day, -1)
-        closes_month = (day == F.last_day(day)) & F.array_contains(days, F.date_sub(day, 1))
-        return F.sequence(earlier, F.when(closes_month, F.last_day(earlier)).otherwise(earlier))
 
-    uses = {
-        "selected": days,
-        "year": F.sequence(F.trunc(last, "year"), last),
-        "last_month": F.array_distinct(F.flatten(F.transform(days, month_earlier))),
-        "rolling": F.sequence(F.date_add(_months_before(last, ROLLING_MONTHS), 1), last),
+def _months_up_to(ends: DataFrame, names: Sequence[str]) -> DataFrame:
+    """What the year to date and the rolling mean need of each month, given the ``_last`` day."""
+    first, last, month = F.col("_first"), F.col("_last"), F.col("_month")
+    starts = {
+        "year": F.trunc(last, "year"),
+        "rolling": F.date_add(_months_before(last, ROLLING_MONTHS), 1),
     }
-    return F.map_from_arrays(text_array(uses), F.array(*uses.values()))
+    uses = F.map_from_arrays(text_array(starts), F.array(*starts.values()))
+    later_months = 12 * (F.year(last) - F.year(first)) + F.month(last) - F.month(first)
+    days = _day_bits(F.day(F.greatest(first, month)), F.day(F.least(last, F.last_day(month))))
+    return (
+        ends.select("*", F.explode(uses).alias("_use", "_first"))
+        .withColumn("_step", F.explode(F.sequence(F.lit(0), later_months)))
+        .withColumn("_month", F.add_months(F.trunc(first, "month"), F.col("_step")))
+        .select(*names, "_use", "_month", days.alias("_days"))
+    )
+
+
+def _day_bits(first: Column, last: Column) -> Column:
+    """The days of a month from ``first`` to ``last``, with day 1 as the lowest bit."""
+    return (F.pow(2.0, last) - F.pow(2.0, first - 1)).cast("long")

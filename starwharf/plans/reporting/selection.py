@@ -174,8 +174,8 @@ def _time_measures(
         groups = [name for name in level if name in labels]
         periods = [name for name in level if name not in labels]
         sales = daily.groupBy("full_date", *groups).agg(F.sum("total_sales").alias("total_sales"))
-        selections = days.groupBy(*periods).agg(F.collect_list("full_date").alias("days"))
-        timed = time_measures(sales, selections, groups).drop("total_sales")
+        selected = days.select(*periods, F.col("full_date").alias("selected_day"))
+        timed = time_measures(sales, selected, groups).drop("total_sales")
         return timed.withColumn("rolled_up", F.lit(len(by) - len(level)))
 
     return union_all(map(at_level, levels))

@@ -179,6 +179,43 @@ def test_time_measures_for_any_period_equal_summing_the_days_by_hand():
     assert_same_rows(found, [(*row[:3], *by_hand(*row[1:3])) for row in found])
 
 
+@pytest.mark.parametrize("period", ["full_date", "month"])
+def test_time_measures_for_scattered_days_equal_summing_the_days_by_hand(period):
+    random = Random(7)
+    days = [date(2023, 10, 20) + timedelta(n) for n in range(200)]
+    sold = {day: random.randint(1, 99) for day in days}
+    month_ends = [date(2024, 2, 28), date(2024, 2, 29), date(2024, 3, 31), date(2024, 4, 30)]
+    chosen = {*random.sample(days, 90), *month_ends} - {date(2024, 3, 29), date(2024, 4, 29)}
+
+    def back(day, months, to_month_end=False):
+        step = pd.offsets.MonthEnd(months) if to_month_end else pd.DateOffset(months=months)
+        return (day - step).date()
+
+    def by_hand(selection):
+        last, earlier = max(selection), {back(day, 1) for day in selection}
+        for day in selection:
+            if pd.Timestamp(day).is_month_end and day - timedelta(1) in selection:
+                earlier |= {d for d in days if back(day, 1) <= d <= back(day, 1, True)}
+        start = back(last, 3, pd.Timestamp(last).is_month_end)
+        rolling = [sold[day] for day in days if start < day <= last]
+        ytd = sum(sold[day] for day in days if day.year == last.year and day <= last)
+        return ytd, sum(sold.get(day, 0) for day in earlier) or None, sum(rolling) / len(rolling)
+
+    selections = {}
+    for day in chosen:
+        selections.setdefault(day.month if period == "month" else day, set()).add(day)
+    lines = [line(n, order_date=day, sales=sales) for n, (day, sales) in enumerate(sold.items())]
+    measures = ["sales_ytd", "sales_last_month", "sales_rolling_avg"]
+    found = evaluate(star(lines), measures, [period], {"full_date": sorted(chosen)})
+    assert_same_rows(found.collect(), [(name, *by_hand(s)) for name, s in selections.items()])
+
+
+def test_a_request_by_day_takes_a_date_centuries_back():
+    old = star([line(1, order_date="1523-01-05", sales=1), line(2)])
+    found = evaluate(old, ["sales_ytd"], ["full_date"]).groupBy("sales_ytd").count()
+    assert rows(found) == [(1, 361), (100, 1)]
+
+
 def test_a_date_centuries_back_keeps_every_day():
     old = star([line(1, order_date="1523-01-05", sales=1), line(2)])
     found = date_selections.for_periods(old, ["day"], [])
@@ -276,6 +313,21 @@ def test_delivery_measures_by_slice(sales):
     ]
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_delivery_measures_from_customer_subtotals_weigh_every_line_alike():
+    lines = [
+        *[line(n, customer_key=2, late_delivery_risk=1) for n in (1, 2, 3)],
+        line(4, customer_key=3, shipping_date="2023-01-12", **LATE),
+        line(5, customer_key=None, late_delivery_risk=None),
+        line(6, customer_key=99, late_delivery_risk=None, **LATE),
+    ]
+    assert rows(slices.delivery_measures(star(lines), ["customer_segment"])) == [
+        ("customer_segment", "Trade", 3, 1, 0.75, 0.25, 0.75, 4),
+        ("customer_segment", None, 1, 1, 0.5, 0.5, None, 3),
+        ("total", None, 4, 2, 4 / 6, 2 / 6, 0.75, 22 / 6),
+    ]
+
+
 def test_the_cube_counts_an_order_once_at_every_level(sales):
     summary = cube.summary_cube(sales, ["year", "order_region"])
     found = rows(summary, "order_region", "total_sales", "total_orders")
