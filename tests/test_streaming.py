@@ -3,12 +3,26 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starwharf.catalog import JOBS
 from starwharf.sources import exports
 from starwharf.sources.inbox import arrival_batches, watch_folder
 from starwharf.streaming.fulfilment import OrderProgress, OverdueLines
 from starwharf.streaming.landing import ExportLanding, FeedDedup
 from starwharf.streaming.monitors import DailySales, FeedQuality, RegionOnTime
-from tests.support import LATE, MEMBERS, csv_bytes, line, message, raw_row, rows, table, write_files
+from tests.support import (
+    LATE,
+    MEMBERS,
+    assert_matches_sql,
+    csv_bytes,
+    data_folder,
+    line,
+    message,
+    raw_row,
+    rows,
+    sql_of,
+    table,
+    write_files,
+)
 
 UNSHIPPED = {"shipping_date_dateorders": None}
 
@@ -17,6 +31,10 @@ def feed(*deliveries):
     return [table("order_feed", messages) for messages in deliveries]
 
 
+def region_on_time(warehouse):
+    return RegionOnTime(warehouse, table("dim_geography", MEMBERS["dim_geography"]))
+
+
 def crashing(job):
     """The job, made to die after it has written a batch but before Spark has committed it."""
     write_batch = job.write_batch
@@ -110,7 +128,7 @@ def test_an_alert_is_raised_by_time_alone_and_withdrawn_by_a_late_message(wareho
 
 
 def test_a_line_counts_in_the_four_windows_that_began_on_the_mondays_before(warehouse):
-    job = RegionOnTime(warehouse, table("dim_geography", MEMBERS["dim_geography"]))
+    job = region_on_time(warehouse)
     sunday, monday = line(1, order_date="2023-01-29"), line(2, order_date="2023-01-30", **LATE)
     found = job.replay([table("fact_lines", [monday]), table("fact_lines", [sunday])])
     assert rows(found, "window_start", "on_time_rate") == [
@@ -137,6 +155,33 @@ def test_a_restart_with_other_cuts_and_more_rows_counts_each_row_once(warehouse)
     assert rows(DailySales(warehouse).replay(halves), "line_count") == [(10,)]
 
 
+@pytest.mark.parametrize(
+    ("name", "make_job", "source", "arrival"),
+    [
+        ("stream_feed_dedup", FeedDedup, "order_feed", "received_at"),
+        ("stream_order_progress", OrderProgress, "order_feed", "received_at"),
+        ("stream_overdue_lines", OverdueLines, "order_feed", "received_at"),
+        ("stream_region_on_time", region_on_time, "fact_lines", "shipping_date"),
+    ],
+)
+def test_a_job_stopped_early_and_given_more_rows_ends_like_a_fresh_one(
+    spark, warehouse, tmp_path, monkeypatch, name, make_job, source, arrival
+):
+    # With Spark's own handling of checkpoints, as on a cluster.
+    monkeypatch.setattr("starwharf.streaming.job.is_single_machine", lambda spark: False)
+
+    def record(n, day):
+        if source == "fact_lines":
+            return line(n, shipping_date=day, geo_key=n % 3, days_ship_real=n)
+        return message(n, day, n % 5, order_id=str(n % 2), **(UNSHIPPED if n % 3 else {}))
+
+    first = [record(n, f"2023-01-{5 + n:02}") for n in range(1, 9)]
+    make_job(warehouse).replay(arrival_batches(table(source, first), arrival, 4)[:1])
+    grown = [*first, record(9, "2023-01-05"), record(10, "2023-01-20")]
+    data_dir = data_folder(tmp_path / "data", **{source: grown})
+    assert_matches_sql(JOBS[name](spark, data_dir, warehouse.root), data_dir, sql_of(name))
+
+
 def test_feed_quality_counts_a_redelivery_that_comes_after_a_restart(warehouse):
     sound = message(1, "2023-01-02", 1)
     delayed = message(2, "2023-01-01", None, received_at="2023-01-02 00:00:01", sales="1,5")
