@@ -1,11 +1,12 @@
 """The stages together, and all jobs on empty tables."""
 
 from collections import Counter
+from functools import partial
 
 import corpus_pipeline
 from starwharf.llm import queries
 from starwharf.session import in_parallel
-from tests.llm.corpus import ODD_DOCUMENTS, corpus_folder
+from tests.llm.corpus import ODD_DOCUMENTS, corpus_folder, prose, spaced_words
 from tests.support import assert_same_rows, rows
 
 JOBS = (
@@ -50,6 +51,25 @@ def test_every_stage_takes_effect_though_work_is_lost(spark, realistic, tmp_path
     assert_same_rows(rows(shards, "doc_id", "text"), mixed)
 
 
+def test_each_stage_on_its_own_gives_odd_rows_their_stated_result(spark, tmp_path):
+    data_dir = corpus_folder(tmp_path, ODD_DOCUMENTS, [(1, prose("unseen", 30)), (None, None)])
+    docs = queries.read_corpus_table(spark, data_dir, "documents")
+
+    def counted(stage):
+        result = stage(spark, docs, data_dir)
+        assert stage is corpus_pipeline.shard or result.dtypes == docs.dtypes
+        return Counter(rows(result, "doc_id", "text", "lang", "source"))
+
+    runs = [partial(counted, stage) for _, stage in corpus_pipeline.STAGES]
+    spoken, distinct, clean, mixed, sharded = in_parallel(spark, *runs)
+    assert spoken == Counter(row for row in ODD_DOCUMENTS if any(map(str.isalpha, row[1] or "")))
+    assert distinct == Counter(set(ODD_DOCUMENTS))
+    assert clean == sharded == Counter(ODD_DOCUMENTS)
+    # The small sources are read twice. A second reading of the long book would overshoot further.
+    with_words = {row for row in ODD_DOCUMENTS if spaced_words(row[1])}
+    assert mixed == {row: 1 if row[3] == "books" else 2 for row in with_words}
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     data_dir = corpus_folder(tmp_path)
     runs = [lambda job=job: job(spark.newSession(), data_dir).collect() for job in JOBS]
