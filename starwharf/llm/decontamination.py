@@ -5,8 +5,10 @@ longest match with any item at every word. A match counts once it reaches a leng
 covers a given share of an item that is too short for that. Words are runs of anything but ASCII
 punctuation, white space and control characters, with A to Z in lower case.
 
-The documents are never shuffled. An automaton is broadcast, so it takes a bounded part of the
-benchmark, and a larger benchmark is searched for part by part.
+An automaton is broadcast, so it takes a bounded part of the benchmark. If there are several parts,
+a sieve of bounded size first clears the documents that can match none, and only the suspects go
+through every automaton. The cleared documents are neither shuffled nor stored, and however large
+the benchmark is, the corpus is read at most twice.
 """
 
 from __future__ import annotations
@@ -18,23 +20,26 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwharf.llm.matches import bind, gaps_between
 from starwharf.llm.rows import unwrap, wrap
+from starwharf.llm.sieve import Sieve
 from starwharf.llm.suffix_automaton import SuffixAutomaton
 from starwharf.llm.words import (
     NON_ALPHANUMERIC,
     Chunk,
+    Words,
     begins_run,
     offsets_of,
     owners_of,
     per_text,
     split_words,
 )
+from starwharf.operators.reshape import union_all
 from starwharf.operators.running import running_totals
-from starwharf.storage import materialise
+from starwharf.storage import Stage, materialise, staging
 
 # A span is a run of hit words, as word numbers and as bytes of the text. Its ends are excluded.
 # A text rejoins if it has another window once its spans are cut out.
@@ -46,7 +51,7 @@ _FOUND = (
 
 @dataclass(frozen=True)
 class Limits:
-    """When a match counts, and how much of the benchmark one automaton takes.
+    """When a match counts, how much of the benchmark an automaton takes, and the largest sieve.
 
     An item's *windows* are its runs of ``match_words`` words, or of the share ``item_coverage``
     of its words if that is less. A word of a document is *hit* if it lies in such a window.
@@ -55,6 +60,7 @@ class Limits:
     match_words: int = 10
     item_coverage: float = 1.0
     automaton_bytes: int = 2 * 2**20
+    sieve_bytes: int = 64 * 2**20
 
     def window_words(self, item_words: int) -> int:
         return max(1, min(self.match_words, math.ceil(round(self.item_coverage * item_words, 9))))
@@ -72,13 +78,20 @@ def find_contamination(
     Every row gets a result, repeats and null ids included. Null and empty texts have no words,
     and long ones are searched whole. No documents give no rows, and other columns are ignored.
     """
-    scanned = _scan(docs.select("doc_id", "text"), _indexes(benchmark, limits))
+    indexes, sieve = _prepare(benchmark, limits)
+    rows = docs.select("doc_id", "text")
+    if sieve is None:
+        scanned = _search(rows, indexes[0])
+    else:
+        cleared, suspects = _sift(rows, sieve)
+        unhit = cleared.withColumns({"items": F.array(), "spans": F.array()})
+        scanned = _search_parts(suspects, indexes).unionByName(unhit)
     return scanned.select(
         "doc_id",
-        "found.n_words",
+        "n_words",
         _hit_words().alias("n_hit"),
-        F.sort_array("found.spans").alias("spans"),
-        F.sort_array("found.items").alias("items"),
+        F.sort_array("spans").alias("spans"),
+        F.sort_array("items").alias("items"),
     )
 
 
@@ -91,15 +104,21 @@ def decontaminate(
     on both sides of a cut joins up to another window. ``n_chars``, if present, follows a cut
     text. All other rows stay exactly as they are, repeats and rows without text included.
     """
-    indexes = _indexes(benchmark, limits)
-    scanned = _scan(wrap(docs, text=F.col("text")), indexes)
-    usable = scanned.where(_hit_words() <= max_hit_share * F.col("found.n_words"))
-    cut = usable.withColumn("text", F.when(F.size("found.spans") > 0, _cut_text()))
-    if len(indexes) == 1:
-        clean = cut.where(~F.col("found.rejoins"))
+
+    def cut(scanned: DataFrame) -> DataFrame:
+        usable = scanned.where(_hit_words() <= max_hit_share * F.col("n_words"))
+        text = F.when(F.size("spans") > 0, _cut_text())
+        return usable.withColumn("text", text).drop("items", "spans")
+
+    indexes, sieve = _prepare(benchmark, limits)
+    rows = wrap(docs, text=F.col("text"))
+    if sieve is None:
+        clean = cut(_search(rows, indexes[0])).where(~F.col("rejoins"))
     else:
+        cleared, suspects = _sift(rows, sieve)
         # No search has seen the cuts of the others, so the texts that were cut are searched again.
-        clean = _scan(materialise(cut, "decontamination"), indexes).where("size(found.spans) = 0")
+        searched_again = _search_parts(cut(_search_parts(suspects, indexes)), indexes)
+        clean = union_all([cleared.select("row"), searched_again.where("size(spans) = 0")])
 
     changed = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -110,14 +129,14 @@ def decontaminate(
 
 
 def _hit_words() -> Column:
-    spans, n_words = F.col("found.spans"), F.col("found.n_words")
+    spans, n_words = F.col("spans"), F.col("n_words")
     gaps = gaps_between(spans["first_word"], spans["end_word"], n_words)
     return F.aggregate(gaps, n_words, lambda left, gap: left - (gap["end"] - gap["start"]))
 
 
 def _cut_text() -> Column:
     def without_spans(text: Column) -> Column:
-        spans = F.col("found.spans")
+        spans = F.col("spans")
         pieces = F.transform(
             gaps_between(spans["first_byte"], spans["end_byte"], F.length(text)),
             lambda gap: F.substr(text, gap["start"] + 1, gap["end"] - gap["start"]).cast("string"),
@@ -127,37 +146,48 @@ def _cut_text() -> Column:
     return bind(F.col("row.text").cast("binary"), without_spans)
 
 
-def _indexes(benchmark: DataFrame, limits: Limits) -> list[Broadcast]:
-    """An index per part of the benchmark, each at most one item over ``automaton_bytes``."""
+def _prepare(benchmark: DataFrame, limits: Limits) -> tuple[list[Broadcast], Broadcast | None]:
+    """An index per part of the benchmark and, if there are several, a sieve of all windows."""
     items = benchmark.where(F.col("text") != "").select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text"
     )
-    size = F.octet_length("item_id") + F.octet_length("text")
-    count = math.ceil((items.agg(F.sum(size)).first()[0] or 0) / limits.automaton_bytes)
-    parts = [items]
-    if count > 1:
-        queued = running_totals(items.distinct(), {"size": size}, ["item_id", "text"])
-        part = F.floor((F.col("running_size") - size) / limits.automaton_bytes)
-        numbered = materialise(queued.withColumn("part", part), "benchmark-parts")
-        parts = [numbered.where(F.col("part") == number) for number in range(count)]
+    items = items.withColumn("size", F.octet_length("item_id") + F.octet_length("text"))
+    n_bytes = items.agg(F.sum("size")).first()[0] or 0
     context = benchmark.sparkSession.sparkContext
-    return [context.broadcast(_build_index(part.collect(), limits)) for part in parts]
-
-
-def _build_index(items: list[Row], limits: Limits) -> tuple:
+    indexes, sieve = [], Sieve.empty(min(n_bytes, limits.sieve_bytes))
+    with staging("benchmark-parts") as stage:
+        for part in _parts(items, n_bytes, limits.automaton_bytes, stage):
+            held = part.select("item_id", "text").collect()
+            words = split_words([text.encode() for _, text in held], NON_ALPHANUMERIC)
+            widths = [limits.window_words(count) for count in words.counts.tolist()]
+            index = _build_index([item_id for item_id, _ in held], words, widths)
+            indexes.append(context.broadcast(index))
+            sieve.add(words, np.array(widths, np.int64))
+    return indexes, context.broadcast(tuple(sieve)) if len(indexes) > 1 else None
+
+
+def _parts(items: DataFrame, n_bytes: int, part_bytes: int, stage: Stage) -> list[DataFrame]:
+    """The items in parts, each at most one item over ``part_bytes``."""
+    if n_bytes <= part_bytes:
+        return [items]
+    queued = running_totals(items.distinct(), {"size": F.col("size")}, ["item_id", "text"])
+    part = F.floor((F.col("running_size") - F.col("size")) / part_bytes)
+    numbered = stage(queued.withColumn("part", part))
+    return [numbered.where(F.col("part") == n) for n in range(math.ceil(n_bytes / part_bytes))]
+
+
+def _build_index(item_ids: list[str], words: Words, widths: list[int]) -> tuple:
     """The word numbers, the automaton, and per state the windows that its runs end with.
 
     A window is its length and the ids of the items that have it.
     """
-    words = split_words([item.text.encode() for item in items], NON_ALPHANUMERIC)
     sequences = [codes.tolist() for codes in np.split(words.codes, np.cumsum(words.counts))[:-1]]
     automaton = SuffixAutomaton.of(sequences)
 
     holders = defaultdict(lambda: defaultdict(set))
-    for item, sequence in zip(items, sequences):
-        width = limits.window_words(len(sequence))
+    for item_id, sequence, width in zip(item_ids, sequences, widths):
         for state in automaton.window_states(sequence, width):
-            holders[state][width].add(item.item_id)
+            holders[state][width].add(item_id)
 
     windows = [()] * len(automaton.links)
     for state in sorted(range(1, len(windows)), key=automaton.longest.__getitem__):
@@ -166,21 +196,38 @@ def _build_index(items: list[Row], limits: Limits) -> tuple:
     return {word: code for code, word in enumerate(words.vocabulary)}, tuple(automaton), windows
 
 
-def _scan(rows: DataFrame, indexes: list[Broadcast]) -> DataFrame:
-    """Add what is ``found`` in ``text``. Rows are stored between indexes, so a task holds one."""
-    rows = rows.withColumn("found", _search(indexes[0]))
-    for index in indexes[1:]:
-        both = (
-            F.col("found")
-            .withField("items", F.array_union("found.items", "more.items"))
-            .withField("spans", F.concat("found.spans", "more.spans"))
+def _sift(rows: DataFrame, sieve: Broadcast) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``text`` surely has no window, and the others, both with ``n_words``."""
+
+    def compute(chunks: Iterator[Chunk]) -> Iterator[list]:
+        for texts in chunks:
+            words = split_words(texts, NON_ALPHANUMERIC)
+            yield [words.counts, Sieve(*sieve.value).may_hold(words)]
+
+    sifted = _with_fields(rows, per_text("text", "n_words bigint, is_suspect boolean", compute))
+    cleared, suspects = sifted.where("NOT is_suspect"), sifted.where("is_suspect")
+    return cleared.drop("is_suspect"), suspects.drop("is_suspect")
+
+
+def _search_parts(suspects: DataFrame, indexes: list[Broadcast]) -> DataFrame:
+    """Add the ``items`` and ``spans`` of all indexes. Each has its own job, so a task holds one."""
+    with staging("decontamination") as stage:
+        numbered = stage(suspects.withColumn("suspect", F.monotonically_increasing_id()))
+        texts = numbered.select("suspect", "text")
+        searches = (_search(texts, index).where("size(spans) > 0") for index in indexes)
+        hits = union_all([stage(found.select("suspect", "items", "spans")) for found in searches])
+        merged = hits.groupBy("suspect").agg(
+            F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
+            F.flatten(F.collect_list("spans")).alias("spans"),
         )
-        rows = materialise(rows, "decontamination").withColumn("more", _search(index))
-        rows = rows.withColumn("found", both).drop("more")
-    return rows
+        or_none = {name: F.coalesce(name, F.array()) for name in ("items", "spans")}
+        searched = numbered.join(merged, "suspect", "left").withColumns(or_none).drop("suspect")
+        return materialise(searched, "suspect-documents")
 
 
-def _search(index: Broadcast) -> Column:
+def _search(rows: DataFrame, index: Broadcast) -> DataFrame:
+    """Add the columns of ``_FOUND``: what one automaton finds in ``text``."""
+
     def compute(chunks: Iterator[Chunk]) -> Iterator[list]:
         numbers, states, windows = index.value
         automaton = SuffixAutomaton(*states)
@@ -204,7 +251,11 @@ def _search(index: Broadcast) -> Column:
             *_, left = find(list(map(_after_cuts, texts, spans)))
             yield [list(map(bool, left)), counts, items, spans]
 
-    return per_text("text", _FOUND, compute)
+    return _with_fields(rows, per_text("text", _FOUND, compute))
+
+
+def _with_fields(rows: DataFrame, fields: Column) -> DataFrame:
+    return rows.withColumn("fields", fields).select(*rows.columns, "fields.*")
 
 
 def _after_cuts(text: bytes, spans: list[tuple]) -> bytes:

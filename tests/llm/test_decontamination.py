@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,10 +16,11 @@ from tests.llm.corpus import (
     corpus_folder,
     documents,
     plain_words,
+    prose,
     runs,
     stored,
 )
-from tests.support import assert_same_rows, frame, rows
+from tests.support import assert_same_rows, data_files, frame, rows
 
 
 def brute_force(records, items, limits=Limits()):
@@ -52,7 +54,13 @@ def test_hits_and_items_are_those_of_all_windows(spark, realistic, data_root, tm
 
 
 @pytest.mark.parametrize(
-    "limits", [Limits(6), Limits(6, item_coverage=0.8), Limits(6, automaton_bytes=120)]
+    "limits",
+    [
+        Limits(6),
+        Limits(6, item_coverage=0.8),
+        Limits(6, automaton_bytes=120),
+        Limits(6, automaton_bytes=200, sieve_bytes=1),
+    ],
 )
 def test_items_that_overlap_each_other_in_any_number_of_automata(limits):
     draw = random.Random(2)
@@ -79,6 +87,16 @@ def test_passages_are_cut_and_hopeless_documents_go(limits):
     assert_same_rows(rows(clean, "doc_id", "text", "n_chars"), expected)
 
 
+def test_a_benchmark_of_many_parts_stores_no_cleared_document(monkeypatch, tmp_path):
+    monkeypatch.setattr("starwharf.storage.shared_folder", lambda spark: str(tmp_path))
+    items = [(n, prose(("item", n), 30)) for n in range(12)]
+    records = [(n, prose(n, 40)) for n in range(200)] + [(200, f"{items[0][1]} {items[9][1]}")]
+    limits = Limits(automaton_bytes=1000)
+    found = find_contamination(documents(records), frame(BENCHMARK, items), limits)
+    assert_same_rows(found.drop("spans").collect(), brute_force(records, items))
+    assert pq.read_table(list(data_files(tmp_path)))["doc_id"].to_pylist() == [200]
+
+
 def test_an_empty_benchmark_hits_nothing():
     found = find_contamination(documents([(1, "a b")]), frame(BENCHMARK, []))
     assert rows(found) == [(1, 2, 0, [], [])]
