@@ -157,5 +157,22 @@ def fertility_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        curriculum_mix,
+        personal_data_spans,
+        benchmark_contamination,
+        corpus_shards,
+        near_duplicate_components,
+        language_predictions,
+        url_verdicts,
+        license_labels,
+        backoff_scores,
+        fertility_verdicts,
+    )
+}
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents"))

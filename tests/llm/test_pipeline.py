@@ -9,19 +9,7 @@ from starwharf.session import in_parallel
 from tests.llm.corpus import ODD_DOCUMENTS, corpus_folder, prose, spaced_words
 from tests.support import assert_same_rows, rows
 
-JOBS = (
-    queries.curriculum_mix,
-    queries.personal_data_spans,
-    queries.benchmark_contamination,
-    queries.corpus_shards,
-    queries.near_duplicate_components,
-    queries.language_predictions,
-    queries.url_verdicts,
-    queries.license_labels,
-    queries.backoff_scores,
-    queries.fertility_verdicts,
-    corpus_pipeline.run,
-)
+JOBS = (*queries.JOBS.values(), corpus_pipeline.run)
 
 
 def test_every_stage_takes_effect_though_work_is_lost(spark, realistic, tmp_path, lose_work):
