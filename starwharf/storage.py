@@ -6,7 +6,9 @@ an object store.
 
 from __future__ import annotations
 
+import atexit
 import json
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -27,7 +29,8 @@ Stage = Callable[[DataFrame], DataFrame]
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach and that outlives any of them.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset, and then gets a temporary folder, which is removed
+    when the process ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -36,6 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_single_machine(spark):
             raise SharedFolderError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors share.")
         folder = tempfile.mkdtemp(prefix="starwharf-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if in_use is None or not in_use.startswith(qualified(spark, folder)):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -1,6 +1,7 @@
 """Shared storage, replaced tables, and tables that take batches."""
 
 from dataclasses import replace
+from contextlib import ExitStack
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -39,6 +40,17 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         storage.shared_folder(cluster_session(None))
 
 
+def test_only_a_temporary_folder_is_removed_when_the_process_ends(monkeypatch, tmp_path):
+    with ExitStack() as process:
+        monkeypatch.setattr(storage.atexit, "register", process.callback)
+        sessions = [cluster_session(None), cluster_session(str(tmp_path))]
+        for session in sessions:
+            session.sparkContext.master = "local[2]"
+        temporary, named = (Path(storage.shared_folder(session)) for session in sessions)
+        assert temporary.exists()
+    assert named.exists() and not temporary.exists()
+
+
 def test_staged_rows_are_removed_after_use():
     with storage.staged(pairs(("a", 1)), "test") as stored:
         folder = Path(stored.inputFiles()[0].removeprefix("file:")).parent
