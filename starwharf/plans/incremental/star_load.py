@@ -58,7 +58,8 @@ def extend_dimension(lines: DataFrame, dimension: Dimension, warehouse: Warehous
     table = dimension_store(warehouse, dimension)
     stored = table.read()
     seen = lines.select(*dimension.attributes).distinct()
-    new = with_keys(join_null_safe(seen, stored, dimension.attributes, "anti"), dimension)
+    known = _members_named_by(lines, dimension, stored)
+    new = with_keys(join_null_safe(seen, known, dimension.attributes, "anti"), dimension)
     if not new.isEmpty():
         key = F.col(dimension.key) + or_zero(stored.agg(F.max(dimension.key)).scalar())
         table.append(new.withColumn(dimension.key, key), table.last_batch() + 1)
@@ -84,7 +85,8 @@ def keyed_lines(lines: DataFrame, members: Mapping[Dimension, DataFrame]) -> Dat
     identity = {d: f"_{d.key}_member" for d in members}
     tables = [
         (
-            rows.dropna(subset=d.match_on)
+            _members_named_by(lines, d, rows)
+            .dropna(subset=d.match_on)
             .groupBy(F.struct(*d.attributes).alias(identity[d]))
             .agg(F.min(d.key).alias(d.key)),
             [identity[d]],
@@ -117,6 +119,12 @@ def load_lines(lines: DataFrame, warehouse: Warehouse, batch_id: int) -> DataFra
     return table.read()
 
 
+def _members_named_by(lines: DataFrame, dimension: Dimension, members: DataFrame) -> DataFrame:
+    """The members that some line equals. For a small batch the others stay out of any shuffle."""
+    named = lines.select(*dimension.attributes).distinct()
+    return join_null_safe(members, named, dimension.attributes, "semi")
+
+
 def _check_keys(
     fact: DataFrame, members: Mapping[Dimension, DataFrame], warehouse: Warehouse
 ) -> None:
