@@ -60,8 +60,8 @@ def plan_curriculum(
 
     ``schedules`` has ``source`` and ``weights``. The sources share ``budget`` times the words of
     the corpus by weight. None gives more than ``max_epochs`` times its own words, and the others
-    make up for it. A source is read in a new order in each epoch, and stops at the end of a
-    document as near to its target as possible.
+    make up for it. A source is read in a new order in each epoch. Its last epoch is a sample of
+    whole documents that misses the target by at most half a document, usually a short one.
 
     A null source is a source like any other, and a null id an id. A document without text or
     words has size 0 and is never read; a long one is never cut. Rows equal in id, source and text
@@ -80,7 +80,8 @@ def plan_curriculum(
         targets = stage(_with_targets(stage(sources), budget, max_epochs))
         documents = look_up(sized, [(targets, ["origin"])], spread_by="key")
         documents = materialise(documents, "mix-documents")
-    steps = number_rows(_positions(documents, seed), "step", ["position", "key", "epoch"])
+    positions = _positions(_readings(documents, seed), seed)
+    steps = number_rows(positions, "step", ["position", "key", "epoch"])
     return Curriculum(documents.select("key", "size", "source_size", "target"), steps)
 
 
@@ -139,15 +140,28 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFra
     return weighted.withColumn("target", F.least(max_epochs * size, per_weight * weight))
 
 
-def _positions(documents: DataFrame, seed: int) -> DataFrame:
-    """Queue each source's documents, epoch after epoch, and place those within its target."""
-    last_epoch = F.ceil(F.col("target") / F.col("source_size")).cast("int") - 1
-    readings = (
-        documents.where("size > 0 AND target > 0")
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
-        .withColumn("lot", F.xxhash64("key", "epoch", F.lit(seed)))
-    )
-    queued = running_totals(readings, {"size": F.col("size")}, ["epoch", "lot", "key"], ["origin"])
-    share = (F.col("running_size") - F.col("size") / 2) / F.col("target")
-    position = time_of_demand(F.col("weights"), share)
-    return queued.where(share <= 1).select("key", "epoch", position.alias("position"))
+def _readings(documents: DataFrame, seed: int) -> DataFrame:
+    """Each document once per ``epoch`` in which it is read.
+
+    What full epochs leave of a target is drawn by lot, unless a document is too long to be taken
+    or to be left out. The shortest documents are then added or put back until the words fit.
+    """
+    size, whole, lot = F.col("size"), F.col("source_size"), F.xxhash64("key", F.lit(seed))
+    full_epochs = F.floor(F.col("target") / whole).cast("int")
+    rest = F.col("target") - full_epochs * whole
+    is_long = size > F.least(rest, whole - rest)
+    is_drawn = F.when(is_long, 2 * rest > whole).otherwise(F.pmod(lot, whole) < rest)
+    order = [F.when(is_drawn, -size).otherwise(size), lot, "key"]
+    readable = documents.where("size > 0 AND target > 0")
+    queued = running_totals(readable, {"size": size}, order, ["origin"])
+    epochs = full_epochs + (F.col("running_size") - size / 2 <= rest).cast("int")
+    epoch = F.explode(F.sequence(F.lit(0), epochs - 1)).alias("epoch")
+    return queued.where(epochs > 0).select("key", "origin", "size", "weights", epoch)
+
+
+def _positions(readings: DataFrame, seed: int) -> DataFrame:
+    """Queue each source's readings, epoch after epoch, and place them where demand reaches them."""
+    order = ["epoch", F.xxhash64("key", "epoch", F.lit(seed)), "key"]
+    queued = running_totals(readings, {"size": F.col("size")}, order, ["origin"])
+    share = (F.col("running_size") - F.col("size") / 2) / F.col("overall_size")
+    return queued.select("key", "epoch", time_of_demand(F.col("weights"), share).alias("position"))

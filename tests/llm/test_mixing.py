@@ -48,6 +48,19 @@ def test_each_source_comes_near_its_capped_target(spark, realistic, tmp_path):
     assert all(abs(taken[s] - target) <= largest[s] / 2 for s, target in targets.items())
 
 
+def test_short_documents_make_up_for_a_long_one():
+    sizes = {f"lumpy {n}": [1000, *range(20, 60)] for n in range(20)} | {"even": [1, 30] * 1000}
+    texts = [("a " * size, None, source) for source in sizes for size in sizes[source]]
+    docs = documents((doc_id, *record) for doc_id, record in enumerate(texts))
+    by_size = frame(SCHEDULES, [(source, [sum(sizes[source])]) for source in sizes])
+    plan = mixing.plan_curriculum(docs, by_size, budget=0.7)
+    read = ordered(plan.steps.join(plan.documents, "key"), "key.source", "size")
+    for source in sizes:
+        taken = sum(size for name, size in read if name == source)
+        assert taken == pytest.approx(0.7 * sum(sizes[source]), abs=30)
+    assert read.count(("even", 30)) == pytest.approx(700, abs=25)
+
+
 @pytest.mark.parametrize(
     "weights, share, time",
     [
