@@ -2,11 +2,13 @@
 
 Both steps are one-versus-one votes of linear support vector machines on hashed byte n-grams of
 the whole text. A machine for two related languages sees only those two, so it spends all its
-weight on what tells them apart. Each machine is trained by a task of its own on a bounded sample.
+weight on what tells them apart. Each machine is trained by a task of its own, which gets the
+features of a bounded sample and not the texts, so long texts cost it no more than short ones.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import combinations
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwharf.llm.rows import unwrap, wrap
-from starwharf.llm.words import Chunk, chunks_of, per_text
+from starwharf.llm.words import Chunk, per_text
 from starwharf.session import default_settings
 
 UNDETERMINED = "und"
@@ -105,7 +107,8 @@ def train_language_model(
     limits = F.broadcast(entered.select("lang", "last_lot").distinct())
     sample = examples.join(limits, "lang").where("lot <= last_lot").dropDuplicates(["lang", "lot"])
     trained = (
-        sample.select("lang", "text", rank.alias("rank"))
+        sample.select("lang", "lot", _packed_features().alias("point"))
+        .withColumn("rank", rank)
         .join(F.broadcast(entered), "lang")
         .where("rank <= quota")
         .groupBy("contest")
@@ -194,6 +197,15 @@ def _features(texts: Chunk) -> np.ndarray:
     return np.sqrt(shares / np.maximum(shares.sum(axis=1, keepdims=True), 1))
 
 
+def _packed_features() -> Column:
+    """The features of each text, compressed, since most of those of a short text are zero."""
+
+    def compute(chunks: Iterator[Chunk]) -> Iterator[list]:
+        return ([[zlib.compress(point, 1) for point in _features(texts)]] for texts in chunks)
+
+    return per_text("text", "point binary", compute, _TEXTS_PER_CHUNK)["point"]
+
+
 def _prose(text: bytes) -> bytes:
     """The text in lower case, without ASCII words that have digits, as keys and addresses do."""
     if len(text.translate(None, _DIGITS)) < len(text):
@@ -205,8 +217,7 @@ def _prose(text: bytes) -> bytes:
 def _train_machine(sample: pa.Table) -> pa.Table:
     """Fit one machine by dual coordinate descent on the hinge loss (Hsieh et al., 2008)."""
     sample = sample.sort_by([("lang", "ascending"), ("rank", "ascending")])
-    chunks = chunks_of(sample["text"], max_texts=_TEXTS_PER_CHUNK)
-    points = [point for chunk in chunks for point in _features(chunk)]
+    points = [np.frombuffer(zlib.decompress(each.as_py()), np.float32) for each in sample["point"]]
     signs = sample["sign"].to_pylist()
 
     weights, support = np.zeros(1 << FEATURE_BITS, np.float32), [0.0] * len(points)
