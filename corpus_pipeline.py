@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starwharf.llm import decontamination, language, mixing, near_duplicates, sharding
 from starwharf.llm.queries import read_corpus_table
 from starwharf.llm.words import CHUNK_BYTES
-from starwharf.session import start_session
+from starwharf.session import default_settings, start_session
 from starwharf.storage import new_folder
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -89,14 +89,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Take ``documents`` through all stages and return the shards.
 
     Each stage is written as Parquet to a new folder of its name in ``output``, by default in
-    shared storage, and read again by the next. The last folder holds one file per shard.
+    shared storage, and read again by the next. The last folder holds one file per shard. The
+    session's settings end as they began.
     """
     output = output or new_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     *earlier, (last_name, last_stage) = STAGES
-    for name, stage in earlier:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+    with default_settings(spark, {_BATCH_SETTING: str(CHUNK_BYTES)}):
+        for name, stage in earlier:
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+            docs = spark.read.parquet(f"{output}/{name}")
     return sharding.write_shards(last_stage(spark, docs, sf_dir), f"{output}/{last_name}")
 
 

@@ -22,8 +22,10 @@ def test_every_stage_takes_effect_though_work_is_lost(spark, realistic, tmp_path
         (20_003, passage, *base[1][2:]),
     ]
     data_dir = corpus_folder(tmp_path, base + added + ODD_DOCUMENTS, [(1, passage)])
+    settings_before = spark.conf.getAll
     with lose_work(every=2.0):
         shards = corpus_pipeline.run(spark, data_dir, f"{tmp_path}/out")
+    assert spark.conf.getAll == settings_before
 
     stages = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES]
     given = spark.read.parquet(f"{data_dir}/documents.parquet")
