silver_row_reconciliation: shuffle only lines that may lose a row

Symptom: The job wrote and read 215 MB of shuffle for 53 MB of raw rows.
Evidence: One stage typed all 900,000 rows and sent them to the ranking window (211 MB), though only 82,612 are removed.
Fix: Find the lines that lose a row from four columns, mark their hashes in a broadcast table of bounded size, and rank only the rows that pass it. The filter weakens as it fills (half of the sound rows pass at 23 million such lines); results do not depend on it.
Effect: at 1 GB of input CPU 523 -> 421 s, shuffle 2.28 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.46 GB, longest task 29 -> 13 s, peak JVM execution memory of a task 176 -> 105 MB; at 6 GB of input CPU 1972 -> 1197 s, shuffle 13.76 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 2.54 GB, longest task 46 -> 20 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 548 -> 386 s, shuffle 2.28 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.45 GB, longest task 30 -> 10 s, peak JVM execution memory of a task 176 -> 105 MB.

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwharf.functions.raw_text import clean_column, read_as
+from starwharf.functions.raw_text import clean_column, gives_value, read_as
 from starwharf.operators.dedup import flag_first_per_key
 from starwharf.operators.joins import hot_keys
 from starwharf.operators.reshape import union_all, with_row_for_each
+from starwharf.operators.sifting import sift
 from starwharf.operators.sizing import spread
 from starwharf.plans.silver.clean import LINE_KEY, shipping_text, version_order
 from starwharf.plans.silver.readings import clean_columns, with_readings
 from starwharf.schemas import Kind
 from starwharf.sources.warehouse import Warehouse
+from starwharf.storage import staging
 
 QUARANTINE_TABLE = "silver/removed_rows"
 OUTCOMES = ("no_order_id", "duplicate", "no_order_date", "no_sales", "kept")
@@ -69,8 +71,15 @@ def row_outcomes(raw: DataFrame) -> DataFrame:
 
 
 def reconcile_rows(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Quarantine the rows that cleaning removes, and total rows and sales per outcome."""
-    removed = warehouse.replace(QUARANTINE_TABLE, row_outcomes(raw).where("outcome != 'kept'"))
+    """Quarantine the rows that cleaning removes, and total rows and sales per outcome.
+
+    Most lines have a single, complete row. It is kept for certain, so it need not be typed or
+    shuffled for a contest.
+    """
+    with staging("reconciliation") as stage:
+        losing = stage(_lines_losing_rows(raw))
+        outcomes = row_outcomes(sift(raw, clean_column(LINE_KEY), losing, stage))
+        removed = warehouse.replace(QUARANTINE_TABLE, outcomes.where("outcome != 'kept'"))
 
     # Every raw row is booked as kept, and each removed one is then moved to its own outcome.
     bookings = [
@@ -85,3 +94,15 @@ def reconcile_rows(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
         .agg(rows.alias("row_count"), F.when(rows > 0, F.sum("sales")).alias("total_sales"))
     )
     return with_row_for_each(totals, "outcome", OUTCOMES).fillna(0, ["row_count"])
+
+
+def _lines_losing_rows(raw: DataFrame) -> DataFrame:
+    """The ids of the lines that have several rows, or one without order id, order date or sales."""
+    complete = gives_value("order_id") & gives_value("order_date") & gives_value("sales")
+    # An incomplete row counts twice, so one sum per line finds both kinds.
+    return (
+        raw.groupBy(clean_column(LINE_KEY))
+        .agg(F.sum(F.when(complete, 1).otherwise(2)).alias("weight"))
+        .where("weight > 1")
+        .select(LINE_KEY)
+    )

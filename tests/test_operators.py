@@ -17,6 +17,7 @@ from starwharf.operators.quantiles import distribution, interpolated_quantile, q
 from starwharf.operators.reshape import cells, with_row_for_each
 from starwharf.operators.rollup import totals_by_level
 from starwharf.operators.running import number_rows, running_totals
+from starwharf.operators.sifting import sift
 from tests.support import assert_same_rows, frame, ordered, rows
 
 # A third of the rows have key 1 and another third have no key.
@@ -77,6 +78,22 @@ def test_flagging_keeps_all_rows_and_marks_one_per_key(skewed, rows_per_share):
     assert_same_rows(winners, {key: number for number, key in SKEWED}.items())
 
 
+@pytest.mark.parametrize("keys", [[], [1], [None, 2, 5, 99]])
+def test_sifting_keeps_every_row_of_the_wanted_keys(skewed, keys):
+    wanted = frame("key bigint", [(key,) for key in keys])
+    found = sift(skewed.union(skewed), F.col("key"), wanted, lambda marks: marks)
+    assert_same_rows(rows(found), [row for row in SKEWED * 2 if row[1] in keys])
+
+
+def test_sifting_broadcasts_no_more_and_loses_nothing_when_keys_outnumber_slots(spark):
+    def stage(marks):
+        assert marks.count() == 4
+        return marks
+
+    found = sift(spark.range(-900, 900), F.col("id"), spark.range(-900, 900, 3), stage, buckets=4)
+    assert set(range(-900, 900, 3)) <= {key for (key,) in rows(found)} < set(range(-900, 900))
+
+
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_rows_are_numbered_densely_however_they_are_split(settings, partitions):

@@ -4,8 +4,11 @@ import pytest
 from pyspark.sql import Observation
 
 from starwharf.errors import UnreadableValuesError
+from starwharf.operators.dedup import flag_first_per_key
 from starwharf.plans.silver import clean, validation, values, versions
+from starwharf.sources.tables import read_table
 from starwharf.sources.warehouse import CLEAN_TABLE
+from tests.awkward import write_awkward_folder
 from tests.support import LATE, line, raw_row, rows, table
 
 SEPTEMBER = {"shipping_date_dateorders": "9/9/2023 0:00"}
@@ -91,6 +94,46 @@ def test_every_raw_row_is_accounted_for(raw, warehouse):
     assert ("no_sales", "1,204.50") in removed
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_line_with_one_complete_row_is_kept_without_a_contest(warehouse, monkeypatch):
+    contestants = []
+
+    def counting(entered, *rules):
+        contestants.append(entered.count())
+        return flag_first_per_key(entered, *rules)
+
+    monkeypatch.setattr(versions, "flag_first_per_key", counting)
+    raw = table("orders_raw", [*RAW, *map(raw_row, range(100, 300))])
+    assert ("kept", 205) in rows(versions.reconcile_rows(raw, warehouse), "outcome", "row_count")
+    assert contestants == [len(RAW)]
+
+
+def test_quarantine_holds_what_a_contest_of_all_rows_removes(spark, warehouse, tmp_path):
+    raw = read_table(spark, write_awkward_folder(tmp_path / "awkward"), "orders_raw")
+    versions.reconcile_rows(raw, warehouse)
+    expected = versions.row_outcomes(raw).where("outcome != 'kept'")
+    assert rows(warehouse.read(versions.QUARANTINE_TABLE)) == rows(expected)
+
+
+@pytest.mark.parametrize(
+    ("records", "expected"),
+    [
+        ([], {}),
+        ([raw_row(None)], {"kept": 1}),
+        ([raw_row(None), raw_row("x")], {"kept": 1, "duplicate": 1}),
+        (
+            [raw_row(1, order_id=""), raw_row(2, order_date_dateorders=""), raw_row(3, sales="x")],
+            {"no_order_id": 1, "no_order_date": 1, "no_sales": 1},
+        ),
+    ],
+    ids=["no rows", "one null id", "two null ids", "incomplete"],
+)
+def test_lone_rows_and_null_ids_are_accounted_for(warehouse, records, expected):
+    found = versions.reconcile_rows(table("orders_raw", records), warehouse)
+    counts = dict(rows(found, "outcome", "row_count"))
+    assert counts == dict.fromkeys(versions.OUTCOMES, 0) | expected
+
+
 def test_the_calendar_can_pick_another_shipment_than_the_text(raw):
     found = rows(versions.latest_shipments(raw).drop("order_id", "order_date"))
     assert found[:2] == [
