core_measures_by_slice: sum straight into the slices

Symptom: The job wrote and read 178 MB of shuffle for 16 MB of input and a result of 95 rows.
Evidence: It shuffled 404,167 subtotals (33 MB) over combinations of all six slices, a level that the report never shows.
Fix: totals_by_level subtotals by the finest cell only if that level is asked for. Otherwise each task adds its orders straight into the requested levels. The cube's plan is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 348 -> 302 s, shuffle 1.22 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.11 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 575 -> 386 MB; at 6 GB of input CPU 1300 -> 949 s, shuffle 9.63 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.92 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 709 -> 604 MB; with hot keys, at 1 GB of input CPU 413 -> 317 s, shuffle 1.18 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.11 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 575 -> 420 MB.

@@ -15,6 +15,9 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The mask of the level that groups by all columns.
+_FINEST = 0
+
 
 def rolled_up_mask(columns: Sequence[str], level: Collection[str]) -> int:
     """The mask of the ``columns`` that a level does not group by, like Spark's ``grouping_id``."""
@@ -63,7 +66,7 @@ def _partial_totals(
         f"if(size(array_distinct(_cells.{name})) > 1, {bit}, 0)" for name, bit in bits.items()
     )
     needed = _array([_array({mask & vary for mask in masks}) for vary in range(2 ** len(bits))])
-    return (
+    per_id = (
         cells.groupBy(counted)
         .agg(F.collect_list(F.struct(*cells.columns[1:])).alias("_cells"))
         .withColumn("_varying", F.expr(varying))
@@ -72,9 +75,12 @@ def _partial_totals(
         .withColumns(_blanked(bits, "_done"))
         .groupBy(counted, "_varying", "_done", *bits)
         .agg(*summed)
-        .groupBy("_varying", "_done", *bits)
-        .agg(*summed, F.count("*").alias("distinct_count"))
     )
+    if _FINEST not in masks:
+        # Finest cells that no level asks for can be nearly as many as the rows. Shuffle none.
+        return per_id.withColumn("distinct_count", F.lit(1))
+    ids = F.count("*").alias("distinct_count")
+    return per_id.groupBy("_varying", "_done", *bits).agg(*summed, ids)
 
 
 def _bits(columns: Sequence[str]) -> dict[str, int]:

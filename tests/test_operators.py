@@ -147,6 +147,33 @@ def test_totals_by_level_equal_a_cube_with_a_distinct_count():
     assert rows(found, *columns, "rolled_up", "n", "distinct_count") == rows(cube)
 
 
+@pytest.mark.parametrize(
+    "levels",
+    [["abcd", "abc", "bcd", "ac", "bd", "a", "d", ""], ["", *"abcd"], ["ad", "bc"]],
+    ids=["nested", "single", "apart"],
+)
+def test_totals_by_level_hold_whichever_columns_an_id_varies_in(levels):
+    random, columns, levels = Random(6), list("abcd"), [list(level) for level in levels]
+
+    def record(key, varying):
+        labels = [random.choice(["x", "", None]) if varying & 2**n else "x" for n in range(4)]
+        return key, *labels, None if labels[0] == "" else random.choice([None, 1, 30])
+
+    records = [record(key, key % 16) for key in range(160) for _ in range(1 + key % 7)]
+    records += [record(key, 15) for key in (None, 999) for _ in range(60)]
+    schema = "id bigint, a string, b string, c string, d string, n bigint"
+    lines = frame(schema, records + records[::3]).repartition(5)
+    found = totals_by_level(lines, columns, levels, [F.sum("n").alias("n")], "id")
+    groups = lines.groupingSets(levels, *columns)
+    expected = groups.agg(F.grouping_id(), F.sum("n"), F.count_distinct(F.struct("id")))
+    assert rows(found, *columns, "rolled_up", "n", "distinct_count") == rows(expected)
+
+
+def test_no_rows_have_no_totals_at_any_level():
+    nothing = frame("id bigint, a string", [])
+    assert totals_by_level(nothing, ["a"], [[], ["a"]], [F.count("*").alias("n")], "id").isEmpty()
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_components_follow_long_chains_and_large_stars():
     chain = Random(4).sample(range(100), 40)

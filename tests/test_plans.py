@@ -102,6 +102,11 @@ def test_the_sliced_measures_join_the_customers_once(spark, data_dir, plan_of):
     assert len(re.findall(r"SortMergeJoin \[customer_key", plan)) == 1
 
 
+def test_the_sliced_measures_shuffle_no_subtotals_across_slices(spark, data_dir, plan_of):
+    plan = plan_of(JOBS["core_measures_by_slice"](spark, data_dir))
+    assert set(re.findall(r"Exchange hashpartitioning\((\w+)", plan)) == {"order_id", "rolled_up"}
+
+
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("job", ["segment_order_value", "delivery_measures_by_slice"])
 def test_lines_are_summed_before_they_meet_many_customers(spark, data_dir, plan_of, job):
