measure_cube: bring an order's lines together in one shuffle

Symptom: The job wrote and read 124 MB of shuffle for 16 MB of input.
Evidence: The lines were shuffled by order and cell (38 MB, and only 800,000 -> 684,299 rows), then again by order as lists of cells (41 MB).
Fix: totals_by_level shuffles plain lines once by order and counts an order where its sorted lines enter a group. Orders of more than 5,000 lines are still summed per cell first, so that no task gets all their lines; finding them costs a scan of order_id.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 388 -> 336 s, shuffle 0.85 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.11 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 505 -> 304 MB; at 6 GB of input CPU 1140 -> 979 s, shuffle 6.80 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.92 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 841 -> 740 MB; with hot keys, at 1 GB of input CPU 347 -> 295 s, shuffle 0.85 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.11 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 707 -> 354 MB.

@@ -12,9 +12,16 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starwharf.functions.literals import is_one_of
+from starwharf.operators.joins import hot_keys
+from starwharf.operators.reshape import union_all
+
+# An id with more rows than this is hot: its rows are summed per cell before they meet in one task.
+MAX_ROWS_PER_ID = 5_000
+
 # The mask of the level that groups by all columns.
 _FINEST = 0
 
@@ -30,57 +37,92 @@ def totals_by_level(
     levels: Collection[Collection[str]],
     sums: Sequence[Column],
     counted: str,
+    ids: DataFrame | None = None,
 ) -> DataFrame:
     """Group by each of ``levels``, which are subsets of ``columns`` that have few values.
 
     The result has the level's ``rolled_up`` mask, the columns, the additive aggregates ``sums``,
     and ``distinct_count``, the number of different ids in the non-null column ``counted``.
+
+    Rows are shuffled once, by id, unless their id is hot. The call runs a job to find the hot ones,
+    over ``ids`` if given: a cheaper source of that column, such as the fact ahead of its joins.
     """
     bits, masks = _bits(columns), [rolled_up_mask(columns, level) for level in levels]
-    cells = rows.groupBy(counted, *columns).agg(*sums)
-    amounts = cells.schema.fields[1 + len(columns) :]
+    amounts = rows.agg(*sums).schema.fields
     summed = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in amounts]
-    completions = F.expr(f"filter({_array(masks)}, mask -> (mask & _varying) = _done)")
+    hot = hot_keys(rows if ids is None else ids, [counted], MAX_ROWS_PER_ID)
+    parts = [(rows, sums)]
+    if listed := [row[counted] for row in hot.collect()]:
+        # The filter is pushed to the scan, so each part computes only its own rows.
+        is_hot = is_one_of(F.col(counted), listed).eqNullSafe(True)
+        cells = rows.where(is_hot).groupBy(counted, *columns).agg(*sums)
+        parts = [(rows.where(~is_hot), sums), (cells, summed)]
     return (
-        _partial_totals(cells, bits, masks, counted, summed)
-        .withColumn("rolled_up", F.explode(completions))
-        .withColumns(_blanked(bits, "rolled_up"))
+        union_all(_partial_totals(part, bits, masks, counted, own) for part, own in parts)
         .groupBy("rolled_up", *columns)
         .agg(*summed, F.sum("distinct_count").alias("distinct_count"))
     )
 
 
 def _partial_totals(
-    cells: DataFrame,
+    rows: DataFrame,
     bits: Mapping[str, int],
     masks: Sequence[int],
     counted: str,
-    summed: Sequence[Column],
+    sums: Sequence[Column],
 ) -> DataFrame:
-    """Sums and ids per cell, apart by the columns the ids are ``_varying`` in, some ``_done``.
+    """Sums and numbers of ids that add up to those of each level's groups."""
+    copies = _copies_in_order(rows, bits, masks, counted)
+    opens_group = F.expr("_changed IS NULL OR (_changed & ~rolled_up) != 0")
+    if _FINEST not in masks:
+        # Finest cells that no level asks for can be nearly as many as the rows. Shuffle none.
+        groups = _at_levels(copies, bits, masks).groupBy("rolled_up", *bits)
+        return groups.agg(*sums, F.count_if(opens_group).alias("distinct_count"))
+    cells = copies.groupBy("_varying", "_done", "_changed", *bits)
+    totals = _at_levels(cells.agg(*sums, F.count("*").alias("_rows")), bits, masks)
+    return totals.withColumn("distinct_count", F.when(opens_group, F.col("_rows")).otherwise(0))
+
 
-    ``cells`` has one row per id and cell of the finest level, so however many rows an id had, its
-    task gathers no more than that. The sums travel along, and the input is read only once.
+def _copies_in_order(
+    rows: DataFrame, bits: Mapping[str, int], masks: Sequence[int], counted: str
+) -> DataFrame:
+    """Each id's rows, once per set of its ``_varying`` columns that a level wants ``_done``.
+
+    Within a copy, the rows of a level's group are neighbours, so what ``_changed`` from the row
+    before tells where the id enters a group. That holds with or without the last column that the
+    id varies in, which therefore needs no copies. Nor do rows that just repeat a cell.
     """
-    varying = " + ".join(
-        f"if(size(array_distinct(_cells.{name})) > 1, {bit}, 0)" for name, bit in bits.items()
-    )
+    varying = F.coalesce(F.bit_or("_changed").over(Window.partitionBy(counted)), F.lit(0))
     needed = _array([_array({mask & vary for mask in masks}) for vary in range(2 ** len(bits))])
-    per_id = (
-        cells.groupBy(counted)
-        .agg(F.collect_list(F.struct(*cells.columns[1:])).alias("_cells"))
-        .withColumn("_varying", F.expr(varying))
-        .select(counted, "_varying", F.inline("_cells"))
+    all_but_last = F.expr("_varying & (_varying - 1)")
+    repeats, changed_in_copy = F.col("_repeats"), _changes(bits, counted, "_repeats", "_done")
+    return (
+        rows.withColumn("_changed", _changes(bits, counted))
+        .withColumns({"_repeats": F.expr("_changed <=> 0"), "_varying": varying})
+        .withColumn("_varying", F.when(repeats, 0).otherwise(all_but_last))
         .withColumn("_done", F.explode(F.expr(f"{needed}[_varying]")))
         .withColumns(_blanked(bits, "_done"))
-        .groupBy(counted, "_varying", "_done", *bits)
-        .agg(*summed)
+        .withColumn("_changed", F.when(repeats, 0).otherwise(changed_in_copy))
+    )
+
+
+def _changes(bits: Mapping[str, int], *within: str) -> Column:
+    """The columns in which a row differs from the one sorted before it; null for the first row."""
+    in_order = Window.partitionBy(*within).orderBy(*sorted(bits, key=bits.get, reverse=True))
+    changed = sum(
+        F.when(F.col(name).eqNullSafe(F.lag(name).over(in_order)), 0).otherwise(bit)
+        for name, bit in bits.items()
+    )
+    return F.when(F.row_number().over(in_order) > 1, changed)
+
+
+def _at_levels(partial: DataFrame, bits: Mapping[str, int], masks: Sequence[int]) -> DataFrame:
+    """Each row once per level that rolls up just the ``_done`` of its ``_varying`` columns."""
+    return (
+        partial.withColumn("rolled_up", F.explode(F.expr(_array(masks))))
+        .where("(rolled_up & _varying) = _done")
+        .withColumns(_blanked(bits, "rolled_up"))
     )
-    if _FINEST not in masks:
-        # Finest cells that no level asks for can be nearly as many as the rows. Shuffle none.
-        return per_id.withColumn("distinct_count", F.lit(1))
-    ids = F.count("*").alias("distinct_count")
-    return per_id.groupBy("_varying", "_done", *bits).agg(*summed, ids)
 
 
 def _bits(columns: Sequence[str]) -> dict[str, int]:

@@ -22,7 +22,8 @@ def summary_cube(star: Star, filters: Sequence[str] = FILTERS) -> DataFrame:
     """
     subsets = [kept for size in range(len(filters) + 1) for kept in combinations(filters, size)]
     sums = [m.line_count(), m.total_sales(), m.total_profit(), m.late_lines()]
-    return totals_by_level(star.lines(*filters), filters, subsets, sums, "order_id").select(
+    totals = totals_by_level(star.lines(*filters), filters, subsets, sums, "order_id", star.fact)
+    return totals.select(
         "rolled_up",
         *filters,
         "line_count",

@@ -25,7 +25,8 @@ SLICES = ("year", "market", "order_region", "customer_segment", "category_name",
 def core_measures(star: Star, slices: Sequence[str] = SLICES) -> DataFrame:
     """Sales, profit, orders, units, margin and order value, in total and by each slice."""
     sums = [m.total_sales(), m.total_profit(), m.total_units()]
-    totals = totals_by_level(star.lines(*slices), slices, _levels(slices), sums, "order_id")
+    levels = _levels(slices)
+    totals = totals_by_level(star.lines(*slices), slices, levels, sums, "order_id", star.fact)
     sales, profit, orders = map(F.col, ("total_sales", "total_profit", "distinct_count"))
     return totals.select(
         *_slice_and_member(slices),

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starwharf.operators import sizing
+from starwharf.operators import rollup, sizing
 from starwharf.operators.calendar import calendar, fill_periods
 from starwharf.operators.components import component_roots
 from starwharf.operators.dedup import first_per_key, flag_first_per_key
@@ -147,12 +147,14 @@ def test_totals_by_level_equal_a_cube_with_a_distinct_count():
     assert rows(found, *columns, "rolled_up", "n", "distinct_count") == rows(cube)
 
 
+@pytest.mark.parametrize("hot_from", [20, 10_000])
 @pytest.mark.parametrize(
     "levels",
     [["abcd", "abc", "bcd", "ac", "bd", "a", "d", ""], ["", *"abcd"], ["ad", "bc"]],
     ids=["nested", "single", "apart"],
 )
-def test_totals_by_level_hold_whichever_columns_an_id_varies_in(levels):
+def test_totals_by_level_hold_whichever_columns_an_id_varies_in(monkeypatch, levels, hot_from):
+    monkeypatch.setattr(rollup, "MAX_ROWS_PER_ID", hot_from)
     random, columns, levels = Random(6), list("abcd"), [list(level) for level in levels]
 
     def record(key, varying):

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from starwharf.catalog import JOBS
 from starwharf.operators.joins import look_up
 from starwharf.operators.ranges import near_keys
+from starwharf.operators.rollup import totals_by_level
 from starwharf.plans.gold.build import build_star
+from starwharf.plans.reporting.cube import summary_cube
 from starwharf.plans.reporting.selection import evaluate
+from starwharf.plans.reporting.slices import core_measures
 from starwharf.plans.silver.clean import SOURCE_COLUMNS, clean_orders
 from starwharf.sources.sinks import AppendTable
 from starwharf.sources.star import Star
@@ -107,6 +110,21 @@ def test_the_sliced_measures_shuffle_no_subtotals_across_slices(spark, data_dir,
     assert set(re.findall(r"Exchange hashpartitioning\((\w+)", plan)) == {"order_id", "rolled_up"}
 
 
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("measures", [summary_cube, core_measures])
+def test_orders_are_counted_at_all_levels_in_one_shuffle(spark, data_dir, plan_of, measures):
+    plan = plan_of(measures(Star.at(spark, data_dir)))
+    assert plan.count("Exchange hashpartitioning(order_id") == 1
+
+
+def test_only_a_hot_id_is_summed_before_its_rows_meet(spark, plan_of):
+    lines = spark.range(30_000).selectExpr("if(id % 3 = 0, -7, id) AS key", "id % 2 AS label")
+    totals = totals_by_level(lines, ["label"], [[]], [F.count("*").alias("n")], "key")
+    _, summed = re.split(r"HashAggregate\(keys=\[key#\w+, label.*partial_count", plan_of(totals))
+    assert re.search(r"Filter (?!NOT).*-7", summed)
+    assert rows(totals, "n", "distinct_count") == [(30_000, 20_001)]
+
+
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("job", ["segment_order_value", "delivery_measures_by_slice"])
 def test_lines_are_summed_before_they_meet_many_customers(spark, data_dir, plan_of, job):
